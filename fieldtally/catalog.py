@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from pathlib import Path
 
@@ -24,11 +25,16 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+@cache
 def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def plain_sql(name: str) -> str:
-    """DuckDB SQL for a query, over views named like the tables. ``${other}`` includes another SQL file."""
+def plain_sql(name: str, *arguments: str) -> str:
+    """DuckDB SQL that states what a query returns, over views named like the tables.
+
+    ``${other a b}`` in a file includes the file ``other`` in brackets, with a and b for its $1 and $2.
+    """
     text = sql_files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda included: f"(\n{plain_sql(included[1])})", text)
+    text = re.sub(r"\$(\d)", lambda slot: arguments[int(slot[1]) - 1], text)
+    return re.sub(r"\$\{(.+?)\}", lambda included: f"(\n{plain_sql(*included[1].split())})", text)

@@ -16,8 +16,8 @@ _ISO_TIME = rf"\A{_DATE}(?:[T ]{_CLOCK}(?:\.\d+)?(?:Z|[+-]\d{{2}}:\d{{2}})?)?\z"
 _MONTH_FIRST_TIME = rf"\A(\d{{2}})/(\d{{2}})/(\d{{4}})( {_CLOCK})?\z"
 _DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,3})? *\z"
 
-# Seconds since 1970 of the first and last second of the years 1 to 9999.
-_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+# Seconds since 1970 at which the year 1 starts and the year 9999 ends.
+_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_800)
 # Spreadsheets count days from 1899-12-30; this is 1970-01-01 on that scale.
 _SERIAL_OF_1970 = 25_569
 
@@ -42,7 +42,7 @@ def parse_sheet_time(text: Column) -> Column:
 
 def serial_time(serial: Column) -> Column:
     """A spreadsheet's day number as a UTC instant, rounded to the nearest second."""
-    return _calendar_time(F.floor((serial.try_cast("double") - _SERIAL_OF_1970) * SECONDS_PER_DAY + 0.5))
+    return _calendar_time((serial.try_cast("double") - _SERIAL_OF_1970) * SECONDS_PER_DAY + 0.5)
 
 
 def parse_money(text: Column) -> Column:
@@ -57,4 +57,6 @@ def plain_number(text: Column) -> Column:
 
 
 def _calendar_time(seconds: Column) -> Column:
-    return F.timestamp_seconds(F.when(seconds.between(*_CALENDAR_SECONDS), seconds))
+    """The instant at the start of that second since 1970, if the calendar has it."""
+    start, end = _CALENDAR_SECONDS
+    return F.timestamp_seconds(F.when((seconds >= start) & (seconds < end), F.floor(seconds)))

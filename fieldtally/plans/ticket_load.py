@@ -17,8 +17,10 @@ from fieldtally.scratch import staged
 from fieldtally.sinks import quarantine
 from fieldtally.sinks.archive import write_archive
 from fieldtally.sinks.store import Store
+from fieldtally.sources.messages import parse_fetch_requests
 from fieldtally.sources.ticket_service import (
     LOOK_BACK_DAYS,
+    REQUEST,
     TicketService,
     plan_monthly_requests,
     plan_recent_requests,
@@ -41,6 +43,13 @@ def backfill_history(
     fetch_and_load(store, service, plan_monthly_requests(suppliers(parties), start, end), run_time)
 
 
+def fetch_queued(store: Store, service: TicketService, messages: DataFrame, run_time: datetime) -> None:
+    """Fetch and load what queued fetch messages ask for. Unusable messages go to the quarantine."""
+    with staged(parse_fetch_requests(messages)) as parsed:
+        quarantine.set_aside(store, quarantine.bad_messages(parsed))
+        fetch_and_load(store, service, parsed.select(*REQUEST).dropna(subset="duns").distinct(), run_time)
+
+
 def fetch_and_load(store: Store, service: TicketService, requests: DataFrame, run_time: datetime) -> None:
     """Load the answers to ``requests``. Requests that fail go to the quarantine."""
     responses = service.fetch(requests)

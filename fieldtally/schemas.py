@@ -49,6 +49,10 @@ class TableSpec:
     def data_columns(self) -> list[str]:
         return [name for name in self.columns if name not in AUDIT_COLUMNS]
 
+    def path_in(self, data_dir: str) -> str:
+        """Where a folder of plain tables keeps this one, as a Parquet file or folder."""
+        return f"{data_dir}/{self.name}.parquet"
+
 
 def record(**fields: DataType) -> StructType:
     """A struct of nullable fields, in the order given."""

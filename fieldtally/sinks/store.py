@@ -25,7 +25,6 @@ from fieldtally.operators.skew import lookup
 from fieldtally.operators.upsert import last_per_key
 from fieldtally.schemas import INVOICE_LINKS, INVOICES, PARTIES, TICKETS, TableSpec
 from fieldtally.scratch import new_folder
-from fieldtally.sources.tables import table_path
 
 STORED_TABLES = (TICKETS, INVOICES, INVOICE_LINKS, PARTIES)
 
@@ -55,6 +54,9 @@ class Table:
         """The number of completed writes. Compaction changes no content and does not count."""
         return max((write.version for write in self._live_writes()), default=0)
 
+    def exists(self) -> bool:
+        return bool(self._live_writes())
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not show in the result."""
         writes = self._live_writes()
@@ -144,7 +146,7 @@ class Store:
         """Start a new store from the tables in ``data_dir``, which are neither copied nor ever changed."""
         if filesystem.child_names(spark, root):
             raise FileExistsError(f"{root} is already in use.")
-        paths = {spec.name: filesystem.qualified(spark, table_path(data_dir, spec)) for spec in STORED_TABLES}
+        paths = {spec.name: filesystem.qualified(spark, spec.path_in(data_dir)) for spec in STORED_TABLES}
         origins = {name: path for name, path in paths.items() if filesystem.exists(spark, path)}
         if not origins:
             raise FileNotFoundError(f"{data_dir} holds none of the tables {', '.join(paths)}.")

@@ -2,32 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fieldtally import filesystem
 from fieldtally.schemas import TableSpec
+from fieldtally.sinks.store import Store
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def table_path(data_dir: str, spec: TableSpec) -> str:
-    return f"{data_dir}/{spec.name}.parquet"
+def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    return spark.read.schema(spec.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read ``<data_dir>/<table name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(spec.schema).parquet(table_path(data_dir, spec))
+    """Read ``<data_dir>/<table name>.parquet`` or, if ``data_dir`` is a store, its table of that name."""
+    path = spec.path_in(data_dir)
+    if not filesystem.exists(spark, path) and (stored := Store(spark, data_dir).table(spec)).exists():
+        return stored.read()
+    return read_parquet(spark, path, spec)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
     return [read_table(spark, data_dir, spec) for spec in specs]
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes late files. By default Spark skips any that are a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_files(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """One row per file below a folder: ``file_key`` (its relative path), ``uploaded_at`` and ``content``.
 
     Spark does not list files of zero bytes, nor names that start with a dot or an underscore.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream_reader(spark) if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder, recursiveFileLookup=True)
     prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
     return files.select(

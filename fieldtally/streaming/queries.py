@@ -48,8 +48,8 @@ def stream_ticket_status_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replay messages that fail, after the whole queue has streamed in."""
-    files = read_table(spark, data_dir, RECEIPT_FILES)
-    start = partial(replay_queue.start_replay_queue, files=files, repair=False)
+    read_files = partial(read_table, spark, data_dir, RECEIPT_FILES)
+    start = partial(replay_queue.start_replay_queue, read_files=read_files, repair=False)
     return _replay(spark, data_dir, QUEUE_MESSAGES, "sent_at", start).table(replay_queue.DEAD_LETTERS).read()
 
 

@@ -1,5 +1,7 @@
 """Working through the queue of archive replay messages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,17 +24,24 @@ DEAD_LETTERS = TableSpec(
 
 
 def start_replay_queue(
-    store: Store, messages: DataFrame, files: DataFrame, settings: StreamSettings, *, repair: bool = True
+    store: Store,
+    messages: DataFrame,
+    read_files: Callable[[], DataFrame],
+    settings: StreamSettings,
+    *,
+    repair: bool = True,
 ) -> StreamingQuery:
-    """Replay the ``files`` that messages name, and send each message that fails to the dead letters.
+    """Replay the files that messages name, and send each message that fails to the dead letters.
 
-    Within a batch a ticket's latest list wins; across batches, the one replayed last. Without ``repair``
-    the files are only checked, and tickets and links stay as they are.
+    ``read_files`` is called for every batch, so files that are archived meanwhile are found. Within a
+    batch a ticket's latest list wins; across batches, the one replayed last. Without ``repair`` the
+    files are only checked, and tickets and links stay as they are.
     """
 
     def handle_batch(batch: DataFrame) -> None:
         with staged(parse_file_notifications(batch, "replay")) as notifications:
-            named = files.join(notifications.select("file_key").distinct(), "file_key", "left_semi")
+            file_keys = notifications.select("file_key").distinct()
+            named = read_files().join(file_keys, "file_key", "left_semi")
             store.table(DEAD_LETTERS).upsert(dead_letters(notifications, named))
             if repair:
                 replay_archive(store, open_receipt_files(named, REPLAY_FIELDS), settings.clock())

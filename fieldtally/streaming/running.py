@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.schemas import TableSpec
 from fieldtally.scratch import own_folder
+from fieldtally.sources.tables import file_stream_reader
 
 
 def utc_now() -> datetime:
@@ -33,8 +34,7 @@ class StreamSettings:
 def watch_folder(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, with the declared schema."""
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return spark.readStream.schema(spec.schema).options(maxFileAge="36500d", **limits).parquet(folder)
+    return file_stream_reader(spark).schema(spec.schema).options(**limits).parquet(folder)
 
 
 def replay_table(
