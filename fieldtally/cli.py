@@ -216,11 +216,12 @@ def repair_party_ids(store: Store, args: Namespace) -> None:
     maintenance.repair_party_ids(store, args.run_time)
 
 
-@_job()
+@_job(_optional("--buckets", "bucket tickets and invoices by key from now on; about one per GB", type=int))
 def compact(store: Store, args: Namespace) -> None:
     """Fold each table into one snapshot, and list the folders that are no longer needed."""
     for table in map(store.table, (*STORED_TABLES, quarantine.QUARANTINE)):
-        table.compact()
+        if table.exists():
+            table.compact(args.buckets if table.spec in (schemas.TICKETS, schemas.INVOICES) else None)
         for folder in table.superseded():
             print(folder)
 

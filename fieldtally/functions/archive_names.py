@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.parsing import parse_time
 
 # Supplier ids can hold hyphens, so the id is whatever precedes the last date and time.
-_NAME = r"(?s)\A(.+)-(\d{4})(\d{2})(\d{2})-(\d{2})(\d{2})(\d{2})(?:\.json)?\z"
+_NAME = r"(?:\A|/)([^/]+)-(\d{8}-\d{6})(?:\.json)?\z"
 
 
 def archive_name(supplier_duns: Column, fetched_at: Column) -> Column:
@@ -15,13 +15,12 @@ def archive_name(supplier_duns: Column, fetched_at: Column) -> Column:
     return F.concat(supplier_duns, F.lit("-"), stamp, F.lit(".json"))
 
 
-def archived_at(file_key: Column) -> Column:
+def archived_at(file_key: str) -> Column:
     """The fetch time in a file's name; null if the name does not fit or the time is impossible."""
-    name = F.substring_index(file_key, "/", -1)
-    return F.when(name.rlike(_NAME), parse_time(F.regexp_replace(name, _NAME, "$2-$3-$4T$5:$6:$7Z")))
+    stamp = f"regexp_extract({file_key}, r'{_NAME}', 2)"
+    return parse_time(f"regexp_replace({stamp}, '(....)(..)(..)-(..)(..)(..)', '$1-$2-$3 $4:$5:$6')")
 
 
-def archived_supplier(file_key: Column) -> Column:
+def archived_supplier(file_key: str) -> Column:
     """The supplier id in a file's name; null whenever ``archived_at`` is."""
-    name = F.substring_index(file_key, "/", -1)
-    return F.when(archived_at(file_key).isNotNull(), F.regexp_extract(name, _NAME, 1))
+    return F.when(archived_at(file_key).isNotNull(), F.regexp_extract(file_key, _NAME, 1))

@@ -18,10 +18,9 @@ _STRICT = {
 }
 _SPACE = r"[ \t\r\n]*+"
 _NOTHING = rf"\A{_SPACE}(?:null|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}\z"
-# Group 1 skips strings, integers and punctuation; group 2 is the next number that is no integer.
-_NEXT_FRACTION = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)'
-)
+# The end of a member's name, and its value if that is a number but no integer. A quote that follows a
+# letter always closes a string, so this cannot match inside one.
+_FRACTION_MEMBER = r'"(?<=\w")\s*+:\s*+(-?\d++[.eE][-+\deE]*+)'
 
 
 def is_object(text: Column) -> Column:
@@ -42,7 +41,7 @@ def holds_nothing(text: Column) -> Column:
 
 def parse_json(text: Column, schema: DataType | str) -> Column:
     """Read valid JSON. A number in a text field keeps its spelling; a field of another shape is null."""
-    return F.from_json(F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"'), schema)
+    return F.from_json(F.regexp_replace(text, _FRACTION_MEMBER, '":"$1"'), schema)
 
 
 def _sole_value(text: Column, shape: str) -> Column:

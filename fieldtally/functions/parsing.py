@@ -1,7 +1,8 @@
 """Lenient conversion of delivered text: whatever is not a valid value becomes null.
 
 Spark's casts accept more than we want (a bare year, a time alone, named zones), so a pattern decides
-which forms count and the cast decides whether the value is possible.
+which forms count and the cast decides whether the value is possible. Arguments are column names or SQL
+expressions: a load converts a dozen columns per batch, and SQL text is far quicker to build.
 """
 
 from pyspark.sql import Column
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from fieldtally.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from fieldtally.schemas import MONEY
 
-_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_CLOCK = r"\d{2}:\d{2}:\d{2}"
-_ISO_TIME = rf"\A{_DATE}(?:[T ]{_CLOCK}(?:\.\d+)?(?:Z|[+-]\d{{2}}:\d{{2}})?)?\z"
-_MONTH_FIRST_TIME = rf"\A(\d{{2}})/(\d{{2}})/(\d{{4}})( {_CLOCK})?\z"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d"
+_ISO_TIME = rf"\A{_DATE}(?:[T ]{_CLOCK}(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
+_MONTH_FIRST_TIME = rf"\A(\d\d)/(\d\d)/(\d\d\d\d)( {_CLOCK})?\z"
 _DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,3})? *\z"
 
 # Seconds since 1970 at which the year 1 starts and the year 9999 ends.
@@ -22,41 +23,52 @@ _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_800)
 _SERIAL_OF_1970 = 25_569
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> Column:
     """A ``yyyy-MM-dd`` date."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
+    return F.expr(rf"IF({text} RLIKE r'\A{_DATE}\z', try_cast({text} AS date), NULL)")
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> Column:
     """An ISO date with optional time, fraction and offset; UTC by default, rounded to whole seconds."""
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    default_zone = F.when(F.octet_length(text) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z")
-    exact = F.when(text.rlike(_ISO_TIME), F.concat(text, default_zone)).try_cast("timestamp")
-    return _calendar_time(F.unix_seconds(F.timestamp_micros(F.unix_micros(exact) + MICROS_PER_SECOND // 2)))
+    return _calendar_time(_iso_seconds(text))
 
 
-def parse_sheet_time(text: Column) -> Column:
-    """What ``parse_time`` accepts, or ``MM/dd/yyyy`` with an optional time."""
-    return parse_time(F.regexp_replace(text, _MONTH_FIRST_TIME, "$3-$1-$2$4"))
+def parse_money(text: str) -> Column:
+    """A plain decimal number, rounded half away from zero to cents. Separators and symbols give null."""
+    return F.expr(_decimal(text, MONEY.simpleString()))
 
 
-def serial_time(serial: Column) -> Column:
-    """A spreadsheet's day number as a UTC instant, rounded to the nearest second."""
-    return _calendar_time((serial.try_cast("double") - _SERIAL_OF_1970) * SECONDS_PER_DAY + 0.5)
+def cell_time(text: str, is_number: str) -> Column:
+    """A cell's time: a day number, what ``parse_time`` accepts, or ``MM/dd/yyyy`` with an optional time."""
+    days = f"nanvl(try_cast({text} AS double), NULL) - {_SERIAL_OF_1970}"
+    written = _iso_seconds(f"regexp_replace({text}, r'{_MONTH_FIRST_TIME}', '$3-$1-$2$4')")
+    return _calendar_time(f"IF({is_number}, floor(({days}) * {SECONDS_PER_DAY} + 0.5), {written})")
 
 
-def parse_money(text: Column) -> Column:
-    """A plain decimal number, rounded half away from zero to cents. Separators and symbols give null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast(MONEY))
+def cell_money(text: str, is_number: str) -> Column:
+    """A cell's amount. Number cells spell out a double to 17 digits; its shortest form is what was typed."""
+    return parse_money(f"IF({is_number}, string(try_cast({text} AS double)), {text})")
+
+
+def cell_text(text: str, is_number: str) -> Column:
+    """A cell's text, with whole numbers as plain digits: ``1.2E3`` and ``1200.0`` read ``1200``."""
+    digits = f"coalesce(string({_decimal(text, 'decimal(38,0)')}), {text})"
+    return F.expr(f"IF({is_number} AND try_cast({text} AS double) % 1 = 0, {digits}, {text})")
+
+
+def _decimal(text: str, kind: str) -> str:
+    return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS {kind}), NULL)"
 
 
-def plain_number(text: Column) -> Column:
-    """A whole number as plain digits, so that ``1.2E3`` and ``1200.0`` read ``1200``; others unchanged."""
-    whole = F.when(text.rlike(_DECIMAL), text.try_cast("decimal(38,0)"))
-    return F.when(whole.cast("double") == text.try_cast("double"), whole.cast("string")).otherwise(text)
+def _iso_seconds(text: str) -> str:
+    default_zone = f"""
+        CASE WHEN octet_length({text}) = 10 THEN 'T00:00:00Z'
+             WHEN endswith({text}, 'Z') OR substring({text}, -6, 1) IN ('+', '-') THEN ''
+             ELSE 'Z' END"""
+    exact = f"IF({text} RLIKE r'{_ISO_TIME}', try_cast({text} || {default_zone} AS timestamp_ltz), NULL)"
+    return f"unix_seconds(timestamp_micros(unix_micros({exact}) + {MICROS_PER_SECOND // 2}))"
 
 
-def _calendar_time(seconds: Column) -> Column:
-    """The instant at the start of that second since 1970, if the calendar has it."""
+def _calendar_time(seconds: str) -> Column:
     start, end = _CALENDAR_SECONDS
-    return F.timestamp_seconds(F.when((seconds >= start) & (seconds < end), F.floor(seconds)))
+    return F.expr(f"timestamp_seconds(IF({seconds} >= {start} AND {seconds} < {end}, {seconds}, NULL))")

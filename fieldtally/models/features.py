@@ -4,7 +4,7 @@ Nothing that happens later goes in, so a model cannot see the outcome that it pr
 hashed: there is no vocabulary to collect, the model has a fixed size, and unseen values need no care.
 """
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ CATEGORIES = (
 )
 
 # The smallest and largest hash space, as powers of two.
-_HASH_BITS = (12, 20)
+_HASH_BITS = (13, 18)
+_TICKETS_PER_SLOT = 32
 # Amounts enter as the logarithm of their ratio to this one, which keeps the feature near zero.
 _TYPICAL_AMOUNT = 1_000
 
@@ -41,7 +42,7 @@ def with_features(tickets: DataFrame, training_count: int) -> DataFrame:
     measured = tickets.withColumns({name: F.zeroifnull(value.cast("double")) for name, value in measures.items()})
 
     fewest, most = _HASH_BITS
-    slots = 2 ** min(max(training_count.bit_length(), fewest), most)
-    hashed = FeatureHasher(inputCols=CATEGORIES, outputCol="_categories", numFeatures=slots).transform(measured)
-    inputs = [*measures, "_categories"]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(hashed).drop(*inputs)
+    slots = 2 ** min(max((training_count // _TICKETS_PER_SLOT).bit_length(), fewest), most)
+    # The measures are hashed too: a VectorAssembler would put metadata for every slot into the plan.
+    hasher = FeatureHasher(inputCols=[*CATEGORIES, *measures], outputCol="features", numFeatures=slots)
+    return hasher.transform(measured).drop(*measures)

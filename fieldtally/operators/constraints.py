@@ -1,6 +1,7 @@
 """Fitting rows to a declared table and checking them against its rules."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,28 +24,45 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def check_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``violations``: every required value that a row lacks and every text beyond its width."""
-    missing = [_violation(name, "missing", f"{name} IS NULL", "CAST(NULL AS INT)") for name in spec.required]
-    too_long = [
-        _violation(name, "too_long", f"length({name}) > {width}", f"length({name})")
-        for name, width in spec.widths.items()
-    ]
-    return rows.withColumn("violations", F.array_compact(F.array(*missing, *too_long)))
+    """Add ``is_valid``: whether a row has every required value and no text beyond its width."""
+    is_broken = " OR ".join(rule.is_broken for rule in _rules(spec))
+    return rows.withColumn("is_valid", ~F.expr(is_broken))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where(F.size("violations") == 0).drop("violations")
+    return checked.where("is_valid")
 
 
 def refused(checked: DataFrame) -> DataFrame:
-    return checked.where(F.size("violations") > 0)
+    return checked.where("NOT is_valid")
+
+
+def violations(spec: TableSpec) -> Column:
+    """The ``column_name``, ``rule`` and ``actual_length`` of every rule that a row breaks."""
+    entries = (
+        f"IF({rule.is_broken}, struct('{rule.column}' AS column_name, '{rule.name}' AS rule, "
+        f"{rule.length} AS actual_length), NULL)"
+        for rule in _rules(spec)
+    )
+    return F.expr(f"array_compact(array({', '.join(entries)}))")
 
 
-def list_violations(checked: DataFrame, row_key: Sequence[str]) -> DataFrame:
+def list_violations(rows: DataFrame, spec: TableSpec, row_key: Sequence[str]) -> DataFrame:
     """One row per refused row and broken rule. A row that was delivered twice is listed once."""
-    return checked.select(*row_key, F.inline("violations")).distinct()
+    return rows.select(*row_key, F.inline(violations(spec))).distinct()
 
 
-def _violation(name: str, rule: str, condition: str, length: str) -> Column:
-    found = f"named_struct('column_name', '{name}', 'rule', '{rule}', 'actual_length', {length})"
-    return F.expr(f"CASE WHEN {condition} THEN {found} END")
+class _Rule(NamedTuple):
+    column: str
+    name: str
+    is_broken: str
+    length: str = "CAST(NULL AS INT)"
+
+
+def _rules(spec: TableSpec) -> list[_Rule]:
+    missing = [_Rule(name, "missing", f"{name} IS NULL") for name in spec.required]
+    too_long = [
+        _Rule(name, "too_long", f"(length({name}) > {width}) IS TRUE", f"length({name})")
+        for name, width in spec.widths.items()
+    ]
+    return missing + too_long

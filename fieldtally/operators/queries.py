@@ -41,7 +41,7 @@ def ticket_constraint_violations(spark: SparkSession, data_dir: str) -> DataFram
     """Every rule that a delivered receipt breaks. The receipts go to the quarantine of a trial store."""
     invalid = stage(refused(tickets.check_receipts(read_table(spark, data_dir, RECEIPTS))))
     quarantine.set_aside(trial_store(spark), quarantine.invalid_receipts(invalid, RECEIPT_ARRIVAL))
-    return list_violations(invalid, _DELIVERY)
+    return list_violations(invalid, TICKETS, _DELIVERY)
 
 
 def invoice_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def invoice_constraint_violations(spark: SparkSession, data_dir: str) -> DataFra
     """Every rule that a workbook row breaks. The rows go to the quarantine of a trial store."""
     invalid = stage(refused(check_rows(_invoice_rows(spark, data_dir), INVOICES)))
     quarantine.set_aside(trial_store(spark), quarantine.invalid_invoice_rows(invalid, WORKBOOK_ARRIVAL))
-    return list_violations(invalid, _SHEET_ROW)
+    return list_violations(invalid, INVOICES, _SHEET_ROW)
 
 
 def _invoice_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,23 +57,25 @@ def flatten_receipts(receipts: DataFrame) -> DataFrame:
     The channel stays raw. The supplier id is the one that was asked for, not the one in the receipt.
     """
     actions = F.col("receipt.actions")
-    texts = receipts.withColumn("_creation", creation_action(actions)).withColumns(
-        {
-            **{name: F.col(f"receipt.{field}") for name, field in RECEIPT_FIELDS.items()},
-            "href": F.get("receipt.links", 0).href,
-            "ticket_created_timestamp": F.col("_creation.actionDatetime"),
-            "ticket_created_action": F.col("_creation.action"),
-            "ticket_created_name": F.col("_creation.actionByUserFullName"),
-            "ticket_created_email": F.col("_creation.actionByUserEmailAddress"),
-            "cancelled_timestamp": cancelled_at(actions),
-            "last_disputed_timestamp": last_disputed_at(actions),
-        }
+    milestones = {
+        "_creation": creation_action(actions),
+        "cancelled_timestamp": cancelled_at(actions),
+        "last_disputed_timestamp": last_disputed_at(actions),
+    }
+    texts = receipts.withColumns(milestones).selectExpr(
+        "*",
+        *(f"receipt.{field} AS {name}" for name, field in RECEIPT_FIELDS.items()),
+        "get(receipt.links, 0).href AS href",
+        "_creation.actionDatetime AS ticket_created_timestamp",
+        "_creation.action AS ticket_created_action",
+        "_creation.actionByUserFullName AS ticket_created_name",
+        "_creation.actionByUserEmailAddress AS ticket_created_email",
     )
     times = [name for name in (*RECEIPT_FIELDS, *MILESTONES) if TICKETS.columns[name] == TIME]
     return texts.drop("_creation").withColumns(
         {
-            **{name: parse_time(F.col(name)) for name in times},
-            "total_amount": parse_money(F.col("total_amount")),
+            **{name: parse_time(name) for name in times},
+            "total_amount": parse_money("total_amount"),
             "ingested_at": F.col("fetched_at"),
         }
     )
@@ -88,7 +90,7 @@ def normalize_tickets(receipts: DataFrame) -> DataFrame:
 def check_receipts(receipts: DataFrame) -> DataFrame:
     """Normalize and validate receipts. Only refused rows keep the raw receipt, as JSON ``content``."""
     checked = check_rows(normalize_tickets(receipts), TICKETS)
-    content = F.when(F.size("violations") > 0, F.to_json("receipt"))
+    content = F.when(~F.col("is_valid"), F.to_json("receipt"))
     return checked.withColumn("content", content).drop("receipt")
 
 

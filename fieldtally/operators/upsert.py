@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.operators.skew import near_keys
 from fieldtally.schemas import INVOICES, TICKETS, TableSpec
 
 
@@ -83,7 +84,7 @@ def upsert_changes(
     first cut down to the batch's keys, so a small batch does not shuffle it.
     """
     key = list(rule.table.key)
-    stored = current.join(batch.select(*key).distinct(), key, "left_semi").select(
+    stored = near_keys(current, batch, key).select(
         *key,
         F.struct(*rule.fixed).alias("stored_fixed"),
         F.struct(*rule.changing).alias("stored"),

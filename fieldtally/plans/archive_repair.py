@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.links import compare_with_links, listed_pairs, mark_orphans
+from fieldtally.operators.skew import near_keys
 from fieldtally.operators.tickets import check_receipts, invoice_list_patches, patch_invoice_lists
 from fieldtally.plans.ticket_load import add_links, merge_checked
 from fieldtally.schemas import ARCHIVE_ARRIVAL, TICKETS
@@ -27,8 +28,9 @@ def replay_archive(store: Store, opened: DataFrame, run_time: datetime) -> DataF
     with staged(opened) as archive:
         patches = invoice_list_patches(archive, ARCHIVE_ARRIVAL)
         is_overlong = F.length("invoice_number") > TICKETS.widths["invoice_number"]
-        patched = patch_invoice_lists(store.tickets.read(), patches.where(~is_overlong), ARCHIVE_ARRIVAL, run_time)
-        compared = _compare_pairs(store, patches)
+        tickets = near_keys(store.tickets.read(), patches, TICKETS.key)
+        patched = patch_invoice_lists(tickets, patches.where(~is_overlong), ARCHIVE_ARRIVAL, run_time)
+        compared = _compare_pairs(store, patches, tickets)
         entries = [
             quarantine.broken_receipt_files(archive),
             quarantine.overlong_lists(patches.where(is_overlong), ARCHIVE_ARRIVAL),
@@ -46,7 +48,9 @@ def replay_archive(store: Store, opened: DataFrame, run_time: datetime) -> DataF
 def backfill_links(store: Store, opened: DataFrame, run_time: datetime) -> DataFrame:
     """Add the archived pairs that are new and have a stored ticket. Returns every pair's ``outcome``."""
     with staged(opened) as archive:
-        compared = stage(_compare_pairs(store, invoice_list_patches(archive, ARCHIVE_ARRIVAL)))
+        patches = invoice_list_patches(archive, ARCHIVE_ARRIVAL)
+        tickets = near_keys(store.tickets.read(), patches, TICKETS.key)
+        compared = stage(_compare_pairs(store, patches, tickets))
         entries = [quarantine.broken_receipt_files(archive), quarantine.overlong_numbers(compared)]
         run_together(
             store.spark,
@@ -65,6 +69,5 @@ def rebuild_store(store: Store, opened: DataFrame, run_time: datetime) -> None:
         merge_checked(store, receipts_of(checked), ARCHIVE_ARRIVAL, run_time, broken)
 
 
-def _compare_pairs(store: Store, patches: DataFrame) -> DataFrame:
-    ticket_ids = store.tickets.read().join(patches.select("receipt_id").distinct(), "receipt_id", "left_semi")
-    return mark_orphans(compare_with_links(listed_pairs(patches), store.invoice_links.read()), ticket_ids)
+def _compare_pairs(store: Store, patches: DataFrame, tickets: DataFrame) -> DataFrame:
+    return mark_orphans(compare_with_links(listed_pairs(patches), store.invoice_links.read()), tickets)

@@ -64,7 +64,7 @@ def dispute_resolutions(receipts: DataFrame) -> DataFrame:
         F.col("entry.action") == "DISPUTE"
     )
     resolution = F.coalesce("ending.action", F.lit("OPEN")).alias("resolution")
-    opened, ended = parse_time(F.col("entry.actionDatetime")), parse_time(F.col("ending.actionDatetime"))
+    opened, ended = parse_time("entry.actionDatetime"), parse_time("ending.actionDatetime")
     return disputes.groupBy("buyer", "submission_source", resolution).agg(
         F.count("*").alias("dispute_count"), F.avg(fractional_hours(opened, ended)).alias("avg_hours")
     )

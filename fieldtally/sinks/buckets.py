@@ -1,0 +1,40 @@
+"""Parquet folders that are bucketed by a table's key, so that joins on the key need not shuffle them.
+
+Spark handles buckets only through the catalog. An external table is registered just long enough to
+write the folder or to plan its scan; dropping an external table leaves its files alone.
+"""
+
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldtally import filesystem
+from fieldtally.schemas import TableSpec
+
+
+def write_bucketed(
+    rows: DataFrame, folder: str, spec: TableSpec, buckets: int, options: Mapping[str, str]
+) -> None:
+    """Write a new folder with one sorted file per bucket."""
+    spark = rows.sparkSession
+    writer = rows.repartition(buckets, *spec.key).write.bucketBy(buckets, *spec.key).sortBy(*spec.key)
+    with _passing_name(spark) as name:
+        writer.saveAsTable(name, "parquet", path=filesystem.qualified(spark, folder), **options)
+
+
+def read_bucketed(spark: SparkSession, folder: str, spec: TableSpec, buckets: int) -> DataFrame:
+    layout = f"({spec.schema.toDDL()}) USING parquet CLUSTERED BY ({', '.join(spec.key)}) INTO {buckets} BUCKETS"
+    with _passing_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} {layout} LOCATION :folder", {"folder": filesystem.qualified(spark, folder)})
+        return spark.table(name)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    name = f"fieldtally_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.json_text import EXACT_TIMES
-from fieldtally.operators.constraints import refused
+from fieldtally.operators.constraints import refused, violations
 from fieldtally.operators.links import PAIR, is_overlong_number
-from fieldtally.schemas import INVOICES, TEXT, TableSpec
+from fieldtally.schemas import INVOICES, TEXT, TICKETS, TableSpec
 from fieldtally.sinks.store import Store
 from fieldtally.sources.receipt_files import BROKEN_FILE_ERROR
 from fieldtally.sources.ticket_service import REQUEST
@@ -39,12 +39,12 @@ def summary(store: Store) -> DataFrame:
 
 
 def invalid_receipts(checked: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    return _invalid_rows(checked, "receipt", arrival, F.col("content"))
+    return _invalid_rows(checked, TICKETS, "receipt", arrival, F.col("content"))
 
 
 def invalid_invoice_rows(checked: DataFrame, arrival: Sequence[str]) -> DataFrame:
     values = F.to_json(F.struct(*INVOICES.data_columns), EXACT_TIMES)
-    return _invalid_rows(checked, "invoice_row", arrival, values)
+    return _invalid_rows(checked, INVOICES, "invoice_row", arrival, values)
 
 
 def overlong_numbers(pairs: DataFrame) -> DataFrame:
@@ -85,8 +85,10 @@ def failed_requests(failed: DataFrame) -> DataFrame:
     return _entries(failed, "request", REQUEST, "fetch_failed", F.col("error_text"), message)
 
 
-def _invalid_rows(checked: DataFrame, kind: str, item: Sequence[str], content: Column) -> DataFrame:
-    described = F.transform("violations", lambda found: F.concat_ws(": ", found.column_name, found.rule))
+def _invalid_rows(
+    checked: DataFrame, spec: TableSpec, kind: str, item: Sequence[str], content: Column
+) -> DataFrame:
+    described = F.transform(violations(spec), lambda found: F.concat_ws(": ", found.column_name, found.rule))
     return _entries(refused(checked), kind, item, "invalid_row", F.array_join(described, ", "), content)
 
 

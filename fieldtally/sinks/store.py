@@ -13,7 +13,7 @@ ever deleted here. One job writes to a table at a time; any number can read it.
 
 import json
 import re
-import uuid
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +25,22 @@ from fieldtally.operators.skew import lookup
 from fieldtally.operators.upsert import last_per_key
 from fieldtally.schemas import INVOICE_LINKS, INVOICES, PARTIES, TICKETS, TableSpec
 from fieldtally.scratch import new_folder
+from fieldtally.sinks.buckets import read_bucketed, write_bucketed
 
 STORED_TABLES = (TICKETS, INVOICES, INVOICE_LINKS, PARTIES)
 
 # A table is folded into a new snapshot when this many writes have followed the last one.
 WRITES_PER_SNAPSHOT = 32
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(additions|changes|snapshot)-\w+")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_FOLDER_NAME = re.compile(r"(\d{8})-(additions|changes|snapshot)-\w+(?:-in-(\d+)-buckets)?")
 
 
 class _Write(NamedTuple):
     version: int
     kind: str
     path: str
+    buckets: int = 0
 
 
 class Table:
@@ -59,19 +62,15 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not show in the result."""
-        writes = self._live_writes()
-        if not writes:
+        if not (writes := self._live_writes()):
             return conform(self.spark.range(0).select(), self.spec.schema).limit(0)
-        rows = self._scan(*(write.path for write in writes if write.kind != "changes"))
-        change_paths = [write.path for write in writes if write.kind == "changes"]
-        if not change_paths:
-            return rows
-        changes = self._scan(*change_paths)
-        unchanged = lookup(rows, changes.select(*self.spec.key), self.spec.key, "left_anti", match_nulls=True)
-        if len(change_paths) > 1:
-            in_write_order = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = last_per_key(in_write_order, self.spec.key, ["_file"]).drop("_file")
-        return unchanged.unionByName(changes)
+        snapshot, *later = writes
+        rows = self._scan_snapshot(snapshot)
+        if additions := [write.path for write in later if write.kind == "additions"]:
+            rows = rows.union(self._scan(*additions))
+        if changes := [write.path for write in later if write.kind == "changes"]:
+            rows = self._with_changes(rows, changes)
+        return rows
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, at most one per key. Like all writes, returns the rows as written."""
@@ -83,12 +82,20 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._scan(self._write(rows, self.version + 1, "snapshot"))
+        buckets = max((write.buckets for write in self._live_writes()), default=0)
+        return self._scan(self._write(rows, self.version + 1, "snapshot", buckets))
 
-    def compact(self) -> str:
-        """Fold all writes into one snapshot, and return its path for readers that only know Parquet."""
-        writes = self._live_writes()
-        return writes[0].path if len(writes) == 1 else self._write(self.read(), self.version, "snapshot")
+    def compact(self, buckets: int | None = None) -> str:
+        """Fold all writes into one snapshot, and return its path for readers that only know Parquet.
+
+        With ``buckets``, this and all later snapshots are bucketed by key. However large a batch is,
+        loads and reads then shuffle only the rows that it touches.
+        """
+        snapshot, *later = self._live_writes()
+        buckets = snapshot.buckets if buckets is None else buckets
+        if not later and buckets == snapshot.buckets:
+            return snapshot.path
+        return self._write(self.read(), self.version, "snapshot", buckets)
 
     def superseded(self) -> list[str]:
         """Folders from before the last snapshot. They can go once no running job still reads them."""
@@ -107,10 +114,14 @@ class Table:
             self.compact()
         return self._scan(path)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        path = f"{self.folder}/{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = conform(rows, self.spec.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    def _write(self, rows: DataFrame, version: int, kind: str, buckets: int = 0) -> str:
+        path = f"{self.folder}/{version:08d}-{kind}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        rows = conform(rows, self.spec.schema)
+        if buckets:
+            path += f"-in-{buckets}-buckets"
+            write_bucketed(rows, path, self.spec, buckets, _MARK_SUCCESS)
+        else:
+            rows.write.options(**_MARK_SUCCESS).parquet(path)
         return path
 
     def _live_writes(self) -> list[_Write]:
@@ -119,11 +130,27 @@ class Table:
         for name in reversed(filesystem.child_names(self.spark, self.folder)):
             match = _FOLDER_NAME.fullmatch(name)
             if match and filesystem.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                writes.insert(0, _Write(int(match[1]), match[2], f"{self.folder}/{name}"))
+                writes.insert(0, _Write(int(match[1]), match[2], f"{self.folder}/{name}", int(match[3] or 0)))
                 if match[2] == "snapshot":
                     return writes
         return [_Write(0, "snapshot", self._origin), *writes] if self._origin else writes
 
+    def _with_changes(self, rows: DataFrame, paths: list[str]) -> DataFrame:
+        key, changes = list(self.spec.key), self._scan(*paths)
+        if set(key) <= set(self.spec.required):
+            unchanged = rows.join(changes, key, "left_anti").select(*self.spec.columns)
+        else:
+            unchanged = lookup(rows, changes.select(*key), key, "left_anti", match_nulls=True)
+        if len(paths) > 1:
+            in_write_order = changes.withColumn("_file", F.col("_metadata.file_path"))
+            changes = last_per_key(in_write_order, key, ["_file"]).drop("_file")
+        return unchanged.unionByName(changes)
+
+    def _scan_snapshot(self, snapshot: _Write) -> DataFrame:
+        if snapshot.buckets:
+            return read_bucketed(self.spark, snapshot.path, self.spec, snapshot.buckets)
+        return self._scan(snapshot.path)
+
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
 

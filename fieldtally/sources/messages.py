@@ -45,8 +45,8 @@ def parse_fetch_requests(messages: DataFrame, look_back_days: int = LOOK_BACK_DA
     default_start = F.date_sub(utc_date("sent_at"), look_back_days)
     request = {
         "duns": F.col("asked.duns"),
-        "start_date": F.coalesce(parse_date(F.col("asked.start_date")), default_start),
-        "end_date": parse_date(F.col("asked.end_date")),
+        "start_date": F.coalesce(parse_date("asked.start_date"), default_start),
+        "end_date": parse_date("asked.end_date"),
     }
     return _where_accepted(asked.withColumn("outcome", outcome), request).drop("asked")
 

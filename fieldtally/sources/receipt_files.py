@@ -37,13 +37,13 @@ def open_receipt_files(files: DataFrame, fields: Sequence[str] = tuple(RECEIPT.n
     Receipt rows have ``item_pos`` and a ``receipt`` of the given ``fields``. The row of a broken file has
     ``broken_body`` instead. ``supplier_duns`` and ``fetched_at`` come from the file's name.
     """
-    body, file_key = F.col("body"), F.col("file_key")
+    body = F.col("body")
     schema = ArrayType(StructType([RECEIPT[name] for name in fields]))
     judged = files.where(~holds_nothing(body)).withColumn("is_readable", is_array_of_objects(body))
     parsed = judged.select(
-        file_key,
-        archived_supplier(file_key).alias("supplier_duns"),
-        archived_at(file_key).alias("fetched_at"),
+        "file_key",
+        archived_supplier("file_key").alias("supplier_duns"),
+        archived_at("file_key").alias("fetched_at"),
         F.when(~F.col("is_readable"), body).alias("broken_body"),
         F.when(F.col("is_readable"), parse_json(body, schema)).alias("receipts"),
     )

@@ -87,7 +87,7 @@ def request_volumes(requests: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def last_action_date() -> Column:
-    return utc_date(parse_time(F.col("receipt.lastActionDatetime")))
+    return utc_date(parse_time("receipt.lastActionDatetime"))
 
 
 def _is_requested() -> Column:

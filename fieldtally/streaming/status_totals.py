@@ -49,7 +49,7 @@ def current_totals(store: Store) -> DataFrame:
 def update_totals(store: Store, receipts: DataFrame, run_time: datetime) -> None:
     """Apply one batch, and publish the totals as the view ``ticket_status_totals``."""
     states, totals = store.table(TICKET_STATES), store.table(STATUS_TOTALS)
-    needed = dict.fromkeys([*TICKET_STATES.data_columns, *RECEIPT_ARRIVAL, "violations"])
+    needed = dict.fromkeys([*TICKET_STATES.data_columns, *RECEIPT_ARRIVAL, "is_valid"])
     before = states.read()
     with (
         staged(check_receipts(receipts).select(*needed)) as checked,

@@ -44,7 +44,7 @@ def test_a_day_in_the_life_of_a_store(spark, run, small_data_dir, tmp_path, caps
         run(f"{command} TMP/store")
     run("refresh-reports TMP/store")
     assert "ticket_quarterly_scorecard" in capsys.readouterr().out
-    run("compact TMP/store")
+    run("compact TMP/store --buckets 2")
     assert "/tickets/00000001-changes" in capsys.readouterr().out
     run("export-audit TMP/store --to TMP/audit")
     run(f"load-database TMP/store --url '{Database.embedded(spark).url}'")

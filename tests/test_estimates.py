@@ -61,7 +61,8 @@ def test_distinct_estimates_are_close(spark, data_root, awkward_dir, folder):
     exact = run_sql(
         data_dir,
         """SELECT if(grouping(month) = 1, 'all', 'month') AS grain, buyer, month, count(DISTINCT receipt_id),
-                  count(DISTINCT ticket_number), count(DISTINCT link.invoice_number), count(DISTINCT ticket_created_email)
+                  count(DISTINCT ticket_number), count(DISTINCT link.invoice_number),
+                  count(DISTINCT ticket_created_email)
            FROM (SELECT *, date_trunc('month', timezone('UTC', ticket_created_timestamp))::DATE AS month FROM tickets)
            LEFT JOIN invoice_links link USING (receipt_id)
            GROUP BY GROUPING SETS ((buyer, month), (buyer))""",
@@ -121,7 +122,8 @@ def test_models_without_anything_to_learn_from(spark, history):
     newer = ticket("new", ticket_created_timestamp=CUTOFF, submitted_timestamp=CUTOFF)
     tickets = frame(spark, TICKETS, [*older, newer])
     assert values(predictions.dispute_risk(tickets, CUTOFF)) == [("new", False, 0.0)]
-    assert values(predictions.approval_time(tickets, CUTOFF), "predicted_days") == pytest.approx([2 if history else 0.9])
+    predicted = values(predictions.approval_time(tickets, CUTOFF), "predicted_days")
+    assert predicted == pytest.approx([2 if history else 0.9])
 
 
 def test_the_channel_effect_is_the_least_squares_coefficient(spark, awkward_dir):

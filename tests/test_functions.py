@@ -14,9 +14,10 @@ from tests.compare import records, session_settings
 def check(spark, request):
     """Asserts that a column function maps each key of a dict to its value."""
 
-    def check_cases(function, cases: dict, kind: str = "string"):
+    def check_cases(function, cases: dict, kind: str = "string", by_name: bool = False):
         given = spark.createDataFrame([(value,) for value in cases], f"value {kind}")
-        results = [row["result"] for row in records(given.select(function(F.col("value")).alias("result")))]
+        result = function("value" if by_name else F.col("value")).alias("result")
+        results = [row["result"] for row in records(given.select(result))]
         assert dict(zip(cases, results)) == cases
 
     with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
@@ -36,7 +37,7 @@ def test_parse_time(check):
     }
     other_forms = ["2025", "2025-1-1", " 2025-01-01", "2025-01-01\n", "2025-01-01T10:00", "2025-01-01Z", "now", ""]
     impossible = ["2025-02-29", "2025-01-01T24:00:00", "2025-01-01T00:00:60", "0000-01-01", "9999-12-31T23:59:59.9"]
-    check(parsing.parse_time, valid | dict.fromkeys([*other_forms, *impossible, None]))
+    check(parsing.parse_time, valid | dict.fromkeys([*other_forms, *impossible, None]), by_name=True)
 
 
 def test_sheet_times(check):
@@ -45,19 +46,24 @@ def test_sheet_times(check):
         "05/01/2026 13:14:15": at("2026-05-01T13:14:15"),
         "2026-05-01T01:00:00+01:00": at("2026-05-01"),
     }
-    check(parsing.parse_sheet_time, texts | dict.fromkeys(["13/01/2026", "5/1/2026", "46143"]))
+    texts |= dict.fromkeys(["13/01/2026", "5/1/2026", "46143"])
+    check(lambda cell: parsing.cell_time(cell, "false"), texts, by_name=True)
     serials = {"46143": at("2026-05-01"), "46143.9999999": at("2026-05-02"), "0.25": at("1899-12-30T06:00:00")}
-    check(parsing.serial_time, serials | dict.fromkeys(["3000000", "1e300", "-1e300", "NaN", "x"]))
+    serials |= dict.fromkeys(["3000000", "1e300", "-1e300", "NaN", "x"])
+    check(lambda cell: parsing.cell_time(cell, "true"), serials, by_name=True)
 
 
 def test_parse_money(check):
     amounts = {"1.005": "1.01", "-1.005": "-1.01", " +1.25E3 ": "1250", ".5": "0.5", "5.": "5", "1e-30": "0"}
     rejected = ["1,200.50", "$5", "", "NaN", "1e400", "9999999999.995", "1 2", "1d", None]
-    check(parsing.parse_money, {given: Decimal(amount) for given, amount in amounts.items()} | dict.fromkeys(rejected))
+    cases = {given: Decimal(amount) for given, amount in amounts.items()} | dict.fromkeys(rejected)
+    check(parsing.parse_money, cases, by_name=True)
 
 
 def test_plain_number(check):
-    check(parsing.plain_number, {"1200": "1200", "1200.0": "1200", "1.2E3": "1200", "0.0": "0", "12.5": "12.5"})
+    digits = {"1200": "1200", "1200.0": "1200", "1.2E3": "1200", "0.0": "0", "12.5": "12.5"}
+    check(lambda cell: parsing.cell_text(cell, "true"), digits, by_name=True)
+    check(lambda cell: parsing.cell_text(cell, "false"), {given: given for given in digits}, by_name=True)
 
 
 def test_periods_are_utc(check):
@@ -135,5 +141,5 @@ def test_archive_names(check):
     check(lambda duns: archive_names.archive_name(duns, F.lit(fetched)), {"007": "007-20250309-023001.json"})
     fitting = {"a/00-111-2222-20250309-023001.json": "00-111-2222", "007-20250309-023001": "007"}
     unfit = ["a/copy.json", "007-20250230-000000.json", "-20250309-023001.json", "007-20250309-023001/x"]
-    check(archive_names.archived_supplier, fitting | dict.fromkeys(unfit))
-    check(archive_names.archived_at, dict.fromkeys(fitting, fetched) | dict.fromkeys(unfit))
+    check(archive_names.archived_supplier, fitting | dict.fromkeys(unfit), by_name=True)
+    check(archive_names.archived_at, dict.fromkeys(fitting, fetched) | dict.fromkeys(unfit), by_name=True)

@@ -57,18 +57,18 @@ def test_scorecards(quarter_of_tickets):
 
 
 def test_a_null_key_is_listed_once_without_measures(spark):
-    facts = ticket_facts(frame(spark, TICKETS, [ticket("R1")])), invoice_facts(
-        frame(spark, INVOICES, [invoice("1", submission_type="AUTO")])
-    )
+    invoices = frame(spark, INVOICES, [invoice("1", submission_type="AUTO")])
+    facts = ticket_facts(frame(spark, TICKETS, [ticket("R1")])), invoice_facts(invoices)
     assert values(volumes.joined_monthly(*facts), "month", "invoice_count", "ticket_count") == [(None, None, None)]
     complete = volumes.joined_monthly(*facts, measure_null_keys=True)
     assert values(complete, "month", "invoice_count", "ticket_count") == [(None, 1, 1)]
 
 
 def test_payroll_cost_follows_its_assumptions(spark):
+    manual = {"submission_source": "WEB"}
     tickets = [
-        ticket("R1", submission_source="WEB", ticket_created_timestamp="2025-01-31"),
-        ticket("R2", submission_source="WEB", ticket_created_timestamp="2025-03-01", last_disputed_timestamp="2025-03-02"),
+        ticket("R1", **manual, ticket_created_timestamp="2025-01-31"),
+        ticket("R2", **manual, ticket_created_timestamp="2025-03-01", last_disputed_timestamp="2025-03-02"),
         ticket("R3"),
     ]
     effort = manual_entry.EntryEffort(minutes_per_ticket=15, minutes_per_correction=30, hourly_cost=Decimal("20.00"))
@@ -79,7 +79,8 @@ def test_payroll_cost_follows_its_assumptions(spark):
 
 def test_a_ticket_counts_once_per_matching_ledger_row(spark):
     tickets = frame(spark, TICKETS, [ticket("R1", invoice_number="A, É 1,a,C\xa0"), ticket("R2", invoice_number=" ")])
-    ledger = [{"number": number, "remit_to_duns": "007", "bill_to_duns": "b-1"} for number in ("a", "e1", "e1", "C ", "")]
+    numbers = ("a", "e1", "e1", "C ", "")
+    ledger = [{"number": number, "remit_to_duns": "007", "bill_to_duns": "b-1"} for number in numbers]
     counts = ledgers.flipped_counts(tickets, frame(spark, LEDGER_INVOICES, ledger))
     assert values(counts, "auto_flipped_count", "ticket_count") == [(3, 4)]
 

@@ -1,5 +1,6 @@
 """The paths that only large or skewed data would take, forced on small data, and the shape of plans."""
 
+import math
 import random
 import re
 from itertools import product
@@ -9,11 +10,20 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldtally import catalog
-from fieldtally.operators import components
+from fieldtally.operators import components, skew
+from fieldtally.operators.constraints import accepted
 from fieldtally.operators.ids import with_new_ids
 from fieldtally.operators.similar_names import within_two_edits
 from fieldtally.operators.skew import lookup, number_within
-from tests.compare import assert_same_rows, physical_plan, session_settings, values
+from fieldtally.operators.tickets import check_receipts
+from fieldtally.operators.upsert import TICKET_UPSERT, upsert_changes
+from fieldtally.plans.ticket_load import upsert_tickets
+from fieldtally.schemas import RECEIPT_ARRIVAL, RECEIPTS
+from fieldtally.scratch import stage
+from fieldtally.sinks.store import Store
+from fieldtally.sources.tables import read_table
+from tests.builders import RUN_TIME
+from tests.compare import assert_same_rows, physical_plan, run_sql, session_settings, values
 
 QUERIES = catalog.all_queries()
 READ_ONLY = [name for name, query in QUERIES.items() if re.search("reports|audits", query.__module__)]
@@ -24,6 +34,15 @@ MANY_PARTITIONS = {
 }
 
 
+def steps_above(plan: str, marker: str) -> str:
+    """The lines of a plan on the way from the line that holds ``marker`` up to the root."""
+    path, depth = [], math.inf
+    for line in reversed(plan[: plan.index(marker)].splitlines()):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            path, depth = [*path, line], indent
+    return "\n".join(path)
+
+
 @pytest.mark.parametrize("hot_rows", [0, 100, 10_000])
 def test_numbering_in_slices_equals_a_window(spark, hot_rows):
     rows = spark.range(3_000).selectExpr(
@@ -53,7 +72,8 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_splits_a_hot_key_even_between_two_aggregations(spark, how):
-    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "md5(string(id)) AS text")
+    key = "if(id % 3 = 0, 'hot', string(id)) AS key"
+    rows = spark.range(0, 60_000, 1, 12).selectExpr(key, "md5(string(id)) AS text")
     table = spark.range(20_000).groupBy(F.col("id").cast("string").alias("key")).count()
     tiny_limits = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -67,6 +87,25 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregations(spark, how):
     assert "skew=true" in physical_plan(result)
 
 
+def test_a_large_load_shuffles_only_the_touched_rows_of_a_bucketed_table(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
+    store = Store.adopt(spark, str(tmp_path / "it's a store"), awkward_dir)
+    known_tables = spark.catalog.listTables()
+    store.tickets.compact(buckets=8)
+    batch = stage(accepted(check_receipts(read_table(spark, awkward_dir, RECEIPTS))))
+    with session_settings(spark, MANY_PARTITIONS):
+        upsert_tickets(store, batch, RECEIPT_ARRIVAL, RUN_TIME)
+        loaded = store.tickets.read()
+        assert "Exchange" not in steps_above(physical_plan(loaded), "Bucketed: true")
+        next_load = upsert_changes(loaded, batch, TICKET_UPSERT, RECEIPT_ARRIVAL, RUN_TIME)
+        whole_table, cut_to_batch, _ = steps_above(physical_plan(next_load), "Bucketed: true").partition("LeftSemi")
+        assert cut_to_batch and "Exchange" not in whole_table
+        assert_same_rows(loaded, run_sql(awkward_dir, catalog.plain_sql("ticket_ingest")))
+    assert store.tickets.compact().endswith("-in-8-buckets")
+    assert_same_rows(store.tickets.read(), loaded)
+    assert spark.catalog.listTables() == known_tables
+
+
 def test_new_ids_rise_across_partitions(spark):
     rows = spark.range(5_000).selectExpr("id * 7919 % 5000 AS arrival")
     with session_settings(spark, MANY_PARTITIONS):

@@ -103,7 +103,8 @@ def test_workbooks_load_as_they_land_however_old_they_are(spark, store, tmp_path
     def upload(name: str, content: bytes, modified: str) -> None:
         (folder / name).write_bytes(content)
         os.utime(folder / name, (at(modified).timestamp(),) * 2)
-        loads.start_invoice_load(store, workbook_folder(spark, str(folder), streaming=True), settings).awaitTermination()
+        stream = workbook_folder(spark, str(folder), streaming=True)
+        loads.start_invoice_load(store, stream, settings).awaitTermination()
 
     upload("new.xlsx", invoice_report(status_row("1", "Paid", "2026-05-09")), "2026-05-10")
     upload("bad.xlsx", b"not a workbook", "2026-05-11")
@@ -132,4 +133,5 @@ def test_replays_repair_tickets_while_failures_become_dead_letters(spark, store,
         return values(store.table(replay_queue.DEAD_LETTERS).read(), "message_id", "reason")
 
     assert deliver() == deliver() == [("", "incomplete"), ("absent", "missing_file"), ("cut", "broken_file")]
-    assert values(store.tickets.read(), "invoice_number") == values(store.invoice_links.read(), "invoice_number") == ["A"]
+    assert values(store.tickets.read(), "invoice_number") == ["A"]
+    assert values(store.invoice_links.read(), "invoice_number") == ["A"]

@@ -56,7 +56,8 @@ def test_only_a_strictly_newer_version_overwrites_and_parties_stay(store):
         receipt("R1", "2026-05-03", status="CANCELLED"),
     )
     load(store, versions)
-    assert values(store.tickets.read(), "ticket_status", "buyer", "invoice_number") == [("APPROVED", "Basin Oil", "B, B,")]
+    tickets = store.tickets.read()
+    assert values(tickets, "ticket_status", "buyer", "invoice_number") == [("APPROVED", "Basin Oil", "B, B,")]
     assert values(store.invoice_links.read(), "invoice_number", "created_at") == [(n, RUN_TIME) for n in ("", "A", "B")]
     assert values(store.parties.read()) == [
         ("007", "Acme Hauling", "supplier", RUN_TIME, RUN_TIME),
@@ -65,12 +66,14 @@ def test_only_a_strictly_newer_version_overwrites_and_parties_stay(store):
 
 
 def test_bad_rows_are_quarantined_with_their_raw_content(store):
-    load(store, response(receipt("R1", invoiceNumber="A," + "9" * 41), receipt(None, "soon", currencyCode="x" * 11)) * 2)
+    rows = response(receipt("R1", invoiceNumber="A," + "9" * 41), receipt(None, "soon", currencyCode="x" * 11))
+    load(store, rows * 2)
     link, row = records(store.table(QUARANTINE).read().orderBy("kind"))
     assert (link["kind"], link["content"]) == ("invoice_link", "9" * 41)
     assert row["error_text"] == "receipt_id: missing, last_action_timestamp: missing, currency: too_long"
     assert json.loads(row["content"])["lastActionDatetime"] == "soon"
-    assert json.loads(row["item"]) == {"fetched_at": "2026-05-25T00:00:00.000000Z", "supplier_duns": "007", "item_pos": 1}
+    delivery = {"fetched_at": "2026-05-25T00:00:00.000000Z", "supplier_duns": "007", "item_pos": 1}
+    assert json.loads(row["item"]) == delivery
     assert values(store.invoice_links.read(), "receipt_id", "invoice_number") == [("R1", "A")]
 
 
@@ -152,17 +155,19 @@ def test_a_store_can_be_rebuilt_from_its_own_archive(spark, store, awkward_dir,
 
 
 def test_a_replay_patches_lists_adds_links_and_sets_the_rest_aside(spark, store):
-    store.tickets.replace(frame(spark, TICKETS, [ticket("R1", invoice_number="old"), ticket("R2", invoice_number="kept")]))
+    def body(texts: list) -> str:
+        return json.dumps([receipt(item, invoiceNumber=text) for text in texts for item in ("R1", "R9")])
+
+    stored = [ticket("R1", invoice_number="old"), ticket("R2", invoice_number="kept")]
+    store.tickets.replace(frame(spark, TICKETS, stored))
     lists = {"007-20260101-000000": ["A"], "007-20260102-000000": ["B", None, "C," * 126], "copy": ["D"]}
-    files = [
-        {"file_key": key, "body": json.dumps([receipt(item, invoiceNumber=text) for text in texts for item in ("R1", "R9")])}
-        for key, texts in lists.items()
-    ]
+    files = [{"file_key": key, "body": body(texts)} for key, texts in lists.items()]
     # A made-up file that was cut off.
     files.append({"file_key": "cut", "body": '[{"itemID": "R2", "invoiceNumber": "E"}, {'})
     opened = open_receipt_files(frame(spark, RECEIPT_FILES, files), archive_repair.REPLAY_FIELDS)
     archive_repair.replay_archive(store, opened, RUN_TIME)
-    assert values(store.tickets.read(), "invoice_number", *AUDIT_COLUMNS) == [("B", None, RUN_TIME), ("kept", None, None)]
+    patched = store.tickets.read()
+    assert values(patched, "invoice_number", *AUDIT_COLUMNS) == [("B", None, RUN_TIME), ("kept", None, None)]
     assert values(store.invoice_links.read(), "receipt_id", "invoice_number") == [("R1", n) for n in ("", *"ABCD")]
     assert values(store.table(QUARANTINE).read(), "kind", "content") == [
         *[("invoice_list", "C," * 126)] * 2,

@@ -61,7 +61,10 @@ def test_audit_times_move_only_with_a_change(spark):
     changes = upsert_changes(
         frame(spark, NOTES, stored), frame(spark, DELIVERED, batch), rule(True), ["arrival"], LATER_RUN_TIME
     )
-    assert values(changes, "key", *AUDIT_COLUMNS) == [(2, RUN_TIME, LATER_RUN_TIME), (3, LATER_RUN_TIME, LATER_RUN_TIME)]
+    assert values(changes, "key", *AUDIT_COLUMNS) == [
+        (2, RUN_TIME, LATER_RUN_TIME),
+        (3, LATER_RUN_TIME, LATER_RUN_TIME),
+    ]
 
 
 def test_a_newer_ticket_overwrites_nineteen_columns():
