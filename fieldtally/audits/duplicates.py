@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.links import PAIR
 from fieldtally.operators.skew import number_within
+from fieldtally.scratch import stage
 
 
 def resubmissions(tickets: DataFrame, *, include_unnumbered: bool = True) -> DataFrame:
     """Every ticket whose number is used more than once, with the group's size and its order of creation.
 
-    Tickets without a number form one group, unless they are left out.
+    Tickets without a number form one group, unless they are left out. Only three columns go through the
+    numbering; the others are fetched for the few tickets that turn out to be repeated.
     """
+    order = ["ticket_created_timestamp", "receipt_id"]
+    numbers = tickets.select("ticket_number", *order)
     if not include_unnumbered:
-        tickets = tickets.where(F.col("ticket_number").isNotNull())
-    numbered = number_within(tickets, ["ticket_number"], ["ticket_created_timestamp", "receipt_id"])
-    created_order = F.col("position").cast("int").alias("created_order")
-    return (
-        numbered.where(F.col("group_size") > 1)
-        .select(*tickets.columns, F.col("group_size").alias("cnt"), created_order)
-        .orderBy("ticket_number", "created_order")
+        numbers = numbers.dropna(subset="ticket_number")
+    repeated = stage(
+        number_within(numbers, ["ticket_number"], order)
+        .where(F.col("group_size") > 1)
+        .select("receipt_id", F.col("group_size").alias("cnt"), F.col("position").cast("int").alias("created_order"))
     )
+    return tickets.join(repeated, "receipt_id").orderBy("ticket_number", "created_order")
 
 
 def true_duplicates(tickets: DataFrame) -> DataFrame:

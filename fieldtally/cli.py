@@ -10,6 +10,7 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldtally import catalog, schemas
 from fieldtally.operators.skew import spread
@@ -82,6 +83,11 @@ def _optional(flag: str, description: str, **settings) -> Option:
     return flag, {"help": description, **settings}
 
 
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 _RECEIPTS = _required("--receipts", "Parquet table of delivered receipts")
 _WORKBOOKS = _required("--workbooks", "folder of XLSX files, or a *.parquet table of them")
 _FILES = _required("--files", "folder of archived JSON files, or a *.parquet table of them")
@@ -232,6 +238,13 @@ def refresh_reports(store: Store, args: Namespace) -> None:
     _output(reporting.refresh_reports(store, args.database))
 
 
+@_job(_required("--since", "run time of the first load since the last refresh", type=_instant), _DATABASE)
+def update_scorecard(store: Store, args: Namespace) -> None:
+    """Bring the published monthly scorecard up to date, and show the rows that changed."""
+    changed = store.tickets.read().where(F.col("last_updated") >= args.since)
+    _output(reporting.update_scorecard(store, changed, args.database))
+
+
 @_job(_required("--to", "a new folder for the CSV files"))
 def export_audit(store: Store, args: Namespace) -> None:
     """Export the line-level view of tickets and invoices as CSV."""
@@ -337,11 +350,6 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _instant(text: str) -> datetime:
-    parsed = datetime.fromisoformat(text)
-    return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
-
-
 def _output(result: DataFrame, folder: str | None = None, file_format: str = "parquet") -> None:
     if folder is None:
         result.show(truncate=False)

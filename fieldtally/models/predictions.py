@@ -19,7 +19,8 @@ from fieldtally.models.features import with_features
 
 # The ridge penalty on the summed loss. For disputes it expects effects of about 0.3 in log-odds.
 RIDGE_STRENGTH = 10.0
-MAX_ITERATIONS = 40
+# Each iteration is a pass over the training tickets; held-out accuracy stops improving before this many.
+MAX_ITERATIONS = 20
 # Keeps the logarithm of an instant approval finite.
 _DAYS_OFFSET = 0.1
 # No prediction exceeds the span of the calendar.

@@ -7,9 +7,9 @@ from fieldtally.operators.constraints import check_rows, list_violations, refuse
 from fieldtally.schemas import INVOICES, PARTIES, RECEIPT_ARRIVAL, RECEIPTS, TICKETS, WORKBOOK_ARRIVAL
 from fieldtally.scratch import stage
 from fieldtally.sinks import quarantine
-from fieldtally.sinks.store import trial_store
 from fieldtally.sources.tables import read_table, read_tables
 from fieldtally.sources.workbooks import open_workbooks, rows_of, workbook_table
+from fieldtally.trial import trial_store
 
 _DELIVERY = ("supplier_duns", "fetched_at", "item_pos")
 _SHEET_ROW = ("file_key", "row_no")

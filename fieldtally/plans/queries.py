@@ -1,12 +1,11 @@
 """Each job as a trial run over a folder of tables.
 
 The job writes to a new store in the shared scratch folder, which starts from those tables and never
-changes them. The result is read back from what was written. Times and dates default to fixed values, so
-that two runs can be compared.
+changes them. The result is read back from what was written.
 """
 
 import uuid
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +31,11 @@ from fieldtally.scratch import new_folder, staged
 from fieldtally.sinks import quarantine
 from fieldtally.sinks.database import Database
 from fieldtally.sinks.logs import Log
-from fieldtally.sinks.store import trial_store
 from fieldtally.sources.receipt_files import open_receipt_files, receipt_file_table
 from fieldtally.sources.tables import read_table
 from fieldtally.sources.ticket_service import RecordedService
 from fieldtally.sources.workbooks import workbook_table
-
-RUN_TIME = datetime(2026, 6, 1, tzinfo=UTC)
-SYNC_DATE = date(2026, 5, 25)
-HISTORY_START = date(2025, 1, 1)
+from fieldtally.trial import HISTORY_START, RUN_TIME, SYNC_DATE, trial_store
 
 
 def ticket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,6 @@ from fieldtally.operators.constraints import conform
 from fieldtally.operators.skew import lookup
 from fieldtally.operators.upsert import last_per_key
 from fieldtally.schemas import INVOICE_LINKS, INVOICES, PARTIES, TICKETS, TableSpec
-from fieldtally.scratch import new_folder
 from fieldtally.sinks.buckets import read_bucketed, write_bucketed
 
 STORED_TABLES = (TICKETS, INVOICES, INVOICE_LINKS, PARTIES)
@@ -57,6 +56,11 @@ class Table:
         """The number of completed writes. Compaction changes no content and does not count."""
         return max((write.version for write in self._live_writes()), default=0)
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets of the current snapshot; 0 if it has none."""
+        return max((write.buckets for write in self._live_writes()), default=0)
+
     def exists(self) -> bool:
         return bool(self._live_writes())
 
@@ -82,8 +86,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        buckets = max((write.buckets for write in self._live_writes()), default=0)
-        return self._scan(self._write(rows, self.version + 1, "snapshot", buckets))
+        return self._scan(self._write(rows, self.version + 1, "snapshot", self.buckets))
 
     def compact(self, buckets: int | None = None) -> str:
         """Fold all writes into one snapshot, and return its path for readers that only know Parquet.
@@ -91,10 +94,9 @@ class Table:
         With ``buckets``, this and all later snapshots are bucketed by key. However large a batch is,
         loads and reads then shuffle only the rows that it touches.
         """
-        snapshot, *later = self._live_writes()
-        buckets = snapshot.buckets if buckets is None else buckets
-        if not later and buckets == snapshot.buckets:
-            return snapshot.path
+        writes, buckets = self._live_writes(), self.buckets if buckets is None else buckets
+        if len(writes) == 1 and buckets == writes[0].buckets:
+            return writes[0].path
         return self._write(self.read(), self.version, "snapshot", buckets)
 
     def superseded(self) -> list[str]:
@@ -182,9 +184,3 @@ class Store:
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, spec, f"{self.root}/{spec.name}", self._origins.get(spec.name))
-
-
-def trial_store(spark: SparkSession, data_dir: str | None = None) -> Store:
-    """A new store in the shared scratch folder, empty or starting from the tables in ``data_dir``."""
-    root = new_folder(spark, "store")
-    return Store.adopt(spark, root, data_dir) if data_dir else Store(spark, root)

@@ -28,5 +28,6 @@ def register_view(table: Table, database: str | None = None) -> DataFrame:
     if database:
         snapshot = filesystem.qualified(spark, table.compact()).replace("`", "``")
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{snapshot}`")
-    table.read().createOrReplaceTempView(name)
-    return spark.table(name)
+    published = table.read()
+    published.createOrReplaceTempView(name)
+    return published

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.parties import suppliers
 from fieldtally.operators.tickets import flatten_receipts
-from fieldtally.plans.queries import HISTORY_START, SYNC_DATE
 from fieldtally.schemas import PARTIES, QUEUE_MESSAGES, RECEIPTS
 from fieldtally.scratch import stage
 from fieldtally.sinks import quarantine
-from fieldtally.sinks.store import trial_store
 from fieldtally.sources import messages, ticket_service
 from fieldtally.sources.receipt_files import open_receipt_files, receipt_file_table, receipts_of
 from fieldtally.sources.tables import read_table
 from fieldtally.sources.workbooks import files_of, open_workbooks, rows_of, workbook_table
+from fieldtally.trial import HISTORY_START, SYNC_DATE, trial_store
 
 
 def fetch_request_triage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,4 +93,5 @@ def last_action_date() -> Column:
 def _is_requested() -> Column:
     day = F.col("action_date")
     in_range = (day >= F.col("start_date")) & (F.col("end_date").isNull() | (day <= F.col("end_date")))
-    return (F.col("supplier_duns") == F.col("duns")) & in_range
+    # Null-safe for the same reason as in skew.lookup: it lets Spark split a hot supplier.
+    return F.col("supplier_duns").eqNullSafe(F.col("duns")) & in_range

@@ -10,6 +10,7 @@ from fieldtally.operators.upsert import INVOICE_UPSERT, current_state
 from fieldtally.plans.invoice_load import load_workbooks
 from fieldtally.plans.ticket_load import load_receipts
 from fieldtally.schemas import INVOICE_LOG, INVOICES, LOG_ARRIVAL
+from fieldtally.session import session_settings
 from fieldtally.sinks.store import Store
 from fieldtally.streaming.running import StreamSettings
 
@@ -34,4 +35,6 @@ def start_latest_invoices(store: Store, status_rows: DataFrame, settings: Stream
     """
     rule = replace(INVOICE_UPSERT, table=LATEST_INVOICES)
     states = current_state(status_rows.dropna(subset=INVOICES.key), rule, LOG_ARRIVAL)
-    return settings.start(states, store.table(LATEST_INVOICES).upsert)
+    partitions = {"spark.sql.shuffle.partitions": settings.state_partitions} if settings.state_partitions else {}
+    with session_settings(states.sparkSession, partitions):
+        return settings.start(states, store.table(LATEST_INVOICES).upsert)

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldtally.plans.queries import RUN_TIME
 from fieldtally.schemas import (
     AUDIT_COLUMNS,
     INVOICE_LOG,
@@ -16,50 +15,56 @@ from fieldtally.schemas import (
     RECEIPTS,
     TableSpec,
 )
-from fieldtally.sinks.store import Store, trial_store
+from fieldtally.sinks.store import Store
 from fieldtally.sources.tables import read_table
 from fieldtally.streaming import loads, replay_queue, status_totals
 from fieldtally.streaming.running import StreamSettings, replay_table
+from fieldtally.trial import RUN_TIME, trial_store
 
 
 def stream_ticket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table after the receipts have streamed in."""
-    store = _replay(spark, data_dir, RECEIPTS, "fetched_at", loads.start_ticket_load)
+    store = trial_store(spark, data_dir)
+    _replay(store, data_dir, RECEIPTS, "fetched_at", loads.start_ticket_load)
     return store.tickets.read().drop(*AUDIT_COLUMNS)
 
 
 def stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice table after the workbooks have streamed in."""
-    store = _replay(spark, data_dir, INVOICE_WORKBOOKS, "uploaded_at", loads.start_invoice_load)
+    store = trial_store(spark, data_dir)
+    _replay(store, data_dir, INVOICE_WORKBOOKS, "uploaded_at", loads.start_invoice_load)
     return store.invoices.read().drop(*AUDIT_COLUMNS)
 
 
 def stream_latest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice's current state after the log's status rows have streamed in."""
-    store = _replay(spark, data_dir, INVOICE_LOG, "log_id", loads.start_latest_invoices)
+    store = trial_store(spark)
+    _replay(store, data_dir, INVOICE_LOG, "log_id", loads.start_latest_invoices)
     return store.table(loads.LATEST_INVOICES).read()
 
 
 def stream_ticket_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live totals per supplier, channel and status after the receipts have streamed in."""
-    store = _replay(spark, data_dir, RECEIPTS, "fetched_at", status_totals.start_status_totals)
+    store = trial_store(spark)
+    _replay(store, data_dir, RECEIPTS, "fetched_at", status_totals.start_status_totals)
     return status_totals.current_totals(store)
 
 
 def stream_replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replay messages that fail, after the whole queue has streamed in."""
-    read_files = partial(read_table, spark, data_dir, RECEIPT_FILES)
+    store, read_files = trial_store(spark), partial(read_table, spark, data_dir, RECEIPT_FILES)
     start = partial(replay_queue.start_replay_queue, read_files=read_files, repair=False)
-    return _replay(spark, data_dir, QUEUE_MESSAGES, "sent_at", start).table(replay_queue.DEAD_LETTERS).read()
+    _replay(store, data_dir, QUEUE_MESSAGES, "sent_at", start)
+    return store.table(replay_queue.DEAD_LETTERS).read()
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, spec: TableSpec, arrived: str, start_job: Callable[..., StreamingQuery]
-) -> Store:
-    store = trial_store(spark, data_dir)
+    store: Store, data_dir: str, spec: TableSpec, arrived: str, start_job: Callable[..., StreamingQuery]
+) -> None:
+    cores = store.spark.sparkContext.defaultParallelism
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
-        return start_job(store, stream, settings=StreamSettings(checkpoint, clock=lambda: RUN_TIME))
+        settings = StreamSettings(checkpoint, clock=lambda: RUN_TIME, state_partitions=cores)
+        return start_job(store, stream, settings=settings)
 
-    replay_table(read_table(spark, data_dir, spec), spec, arrived, start)
-    return store
+    replay_table(read_table(store.spark, data_dir, spec), spec, arrived, start)

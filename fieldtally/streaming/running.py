@@ -19,11 +19,17 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Without an ``interval`` such as ``"5 minutes"``, a stream takes what has landed and then stops."""
+    """How a stream runs.
+
+    Without an ``interval`` such as ``"5 minutes"``, it takes what has landed and then stops.
+    ``state_partitions`` is for jobs that use Spark's state store; the first start fixes it for the life of
+    the checkpoint. It defaults to the session's shuffle partitions.
+    """
 
     checkpoint: str
     interval: str | None = None
     clock: Callable[[], datetime] = utc_now
+    state_partitions: int | None = None
 
     def start(self, stream: DataFrame, handle_batch: Callable[[DataFrame], object]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -49,12 +55,12 @@ def replay_table(
     ``start`` takes the stream and a checkpoint folder. It is called again after each batch has landed, so
     the job stops and resumes from its checkpoint every time, as it would under a scheduler.
     """
-    spark, position = rows.sparkSession, F.col(arrived).cast("long")
+    spark, position = rows.sparkSession, F.col(arrived)
     quantiles = F.percentile_approx(position, [(batch + 1) / batches for batch in range(batches)])
     batch_ends = sorted(set(rows.select(quantiles).first()[0] or []))
     with own_folder(spark, "replay") as folder:
         for end in batch_ends:
-            landing = rows if end == batch_ends[-1] else rows.where(position <= end)
+            landing = rows if end == batch_ends[-1] else rows.where(position.isNull() | (position <= end))
             landing.write.mode("append").parquet(f"{folder}/landing")
             start(watch_folder(spark, f"{folder}/landing", spec), f"{folder}/checkpoint").awaitTermination()
             rows = rows.where(position > end)

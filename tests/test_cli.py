@@ -30,7 +30,12 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
 
 def test_a_day_in_the_life_of_a_store(spark, run, small_data_dir, tmp_path, capsys):
     run("adopt TMP/store --tables DATA")
+    run("refresh-reports TMP/store")
+    assert "ticket_quarterly_scorecard" in capsys.readouterr().out
     run("load-tickets TMP/store --receipts DATA/receipts.parquet --run-time 2026-06-01")
+    run("update-scorecard TMP/store --since 2026-06-01")
+    whole_scorecard = catalog.all_queries()["ticket_monthly_scorecard"](spark, str(tmp_path / "store"))
+    assert_same_rows(spark.table("ticket_monthly_scorecard"), whole_scorecard)
     tickets = Store(spark, str(tmp_path / "store")).tickets
     assert_same_rows(tickets.read(), run_sql(small_data_dir, catalog.plain_sql("ticket_ingest")))
 
@@ -42,8 +47,6 @@ def test_a_day_in_the_life_of_a_store(spark, run, small_data_dir, tmp_path, caps
     run("backfill-links TMP/store --files DATA/receipt_files.parquet")
     for command in ("replay-archive", "clean-links", "relabel-channels", "repair-party-ids", "show-quarantine"):
         run(f"{command} TMP/store")
-    run("refresh-reports TMP/store")
-    assert "ticket_quarterly_scorecard" in capsys.readouterr().out
     run("compact TMP/store --buckets 2")
     assert "/tickets/00000001-changes" in capsys.readouterr().out
     run("export-audit TMP/store --to TMP/audit")

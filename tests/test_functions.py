@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.functions import archive_names, channels, json_text, numbers, parsing, text, times
+from fieldtally.session import session_settings
 from tests.builders import at
-from tests.compare import records, session_settings
+from tests.compare import records
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

@@ -20,10 +20,11 @@ from fieldtally.operators.upsert import TICKET_UPSERT, upsert_changes
 from fieldtally.plans.ticket_load import upsert_tickets
 from fieldtally.schemas import RECEIPT_ARRIVAL, RECEIPTS
 from fieldtally.scratch import stage
+from fieldtally.session import session_settings
 from fieldtally.sinks.store import Store
 from fieldtally.sources.tables import read_table
 from tests.builders import RUN_TIME
-from tests.compare import assert_same_rows, physical_plan, run_sql, session_settings, values
+from tests.compare import assert_same_rows, physical_plan, run_sql, values
 
 QUERIES = catalog.all_queries()
 READ_ONLY = [name for name, query in QUERIES.items() if re.search("reports|audits", query.__module__)]

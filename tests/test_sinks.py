@@ -13,7 +13,7 @@ from fieldtally.sinks.quarantine import QUARANTINE
 from tests.builders import RUN_TIME, frame, invoice, receipt, response, ticket
 from tests.compare import assert_same_rows, values
 
-HARD_TEXTS = [None, "", " ", '""', '"', 'a "b", c', "a\nb", "a\r\nb", "\r", "a\\", '\\"', " é\t", "#1", "null", "😀"]
+HARD_TEXTS = [None, "", " ", '""', '"', 'a "b", c', "a\nb", "a\r\nb", "\r", "a\\", '\\"', " é\t", "#1", "null", "😀", "\0a\0"]
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
