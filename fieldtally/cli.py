@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally import catalog, schemas
+from fieldtally import catalog, filesystem, schemas
 from fieldtally.operators.skew import spread
 from fieldtally.plans import archive_repair, invoice_load, log_load, maintenance, reporting, ticket_load
 from fieldtally.session import build_session
@@ -37,6 +37,7 @@ _JOBS: dict[Job, Sequence[Option]] = {}
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fieldtally").setLevel(logging.INFO)
     args = build_parser().parse_args(arguments)
     if args.command == "queries":
         for name, query in catalog.all_queries().items():
@@ -44,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif args.command == "query":
         _output(catalog.all_queries()[args.name](build_session(), args.data_dir), args.to, args.format)
     else:
-        args.job(Store(build_session(), args.store), args)
+        args.job(_open_store(args), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -54,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("store", help="the store's root folder")
+        command.add_argument("--create", action="store_true", help="start an empty store if there is none")
         command.add_argument("--run-time", type=_instant, default=utc_now(), help="ISO time; default: now")
         for flag, settings in options:
             command.add_argument(flag, **settings)
@@ -67,6 +69,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _open_store(args: Namespace) -> Store:
+    """A mistyped path must not pass for an empty store, or a refresh would publish empty reports."""
+    spark = build_session()
+    starts_store = args.job in (adopt, backfill, rebuild) or args.create
+    if not starts_store and not filesystem.exists(spark, args.store):
+        raise SystemExit(f"There is no store at {args.store}. Pass --create to start an empty one.")
+    return Store(spark, args.store)
+
+
 def _job(*options: Option) -> Callable[[Job], Job]:
     def register(job: Job) -> Job:
         _JOBS[job] = options
@@ -140,7 +151,7 @@ def sync(store: Store, args: Namespace) -> None:
 )
 def backfill(store: Store, args: Namespace) -> None:
     """Fetch and load every supplier's tickets of a date range, month by month."""
-    parties = read_parquet(store.spark, args.parties, schemas.PARTIES) if args.parties else store.parties.read()
+    parties = _input(store, args.parties, schemas.PARTIES) if args.parties else store.parties.read()
     ticket_load.backfill_history(store, _service(store, args), parties, args.start, args.end, args.run_time)
 
 
@@ -163,7 +174,7 @@ def load_invoices(store: Store, args: Namespace) -> None:
 @_job(_required("--log", "Parquet table of logged invoice statuses"))
 def migrate_invoice_log(store: Store, args: Namespace) -> None:
     """Merge the append-only invoice log into the invoice table."""
-    log = read_parquet(store.spark, args.log, schemas.INVOICE_LOG)
+    log = _input(store, args.log, schemas.INVOICE_LOG)
     invoice_load.migrate_invoice_log(store, log, args.run_time)
 
 
@@ -304,23 +315,31 @@ def stream_replays(store: Store, args: Namespace) -> None:
     replay_queue.start_replay_queue(store, messages, read_files, _stream_settings(args)).awaitTermination()
 
 
+def _input(store: Store, path: str, spec: schemas.TableSpec) -> DataFrame:
+    """A Parquet input. Without this check, the wrong table would be read as rows full of nulls."""
+    present = store.spark.read.parquet(path).columns
+    if absent := [name for name in spec.data_columns if name not in present]:
+        raise SystemExit(f"{path} is no {spec.name} table: it lacks {', '.join(absent)}.")
+    return read_parquet(store.spark, path, spec)
+
+
 def _receipts(store: Store, args: Namespace) -> DataFrame:
-    return read_parquet(store.spark, args.receipts, schemas.RECEIPTS)
+    return _input(store, args.receipts, schemas.RECEIPTS)
 
 
 def _messages(store: Store, args: Namespace) -> DataFrame:
-    return read_parquet(store.spark, args.messages, schemas.QUEUE_MESSAGES)
+    return _input(store, args.messages, schemas.QUEUE_MESSAGES)
 
 
 def _workbooks(store: Store, args: Namespace) -> DataFrame:
     if _is_table(args.workbooks):
-        return spread(read_parquet(store.spark, args.workbooks, schemas.INVOICE_WORKBOOKS))
+        return spread(_input(store, args.workbooks, schemas.INVOICE_WORKBOOKS))
     return workbook_folder(store.spark, args.workbooks)
 
 
 def _receipt_files(store: Store, args: Namespace) -> DataFrame:
     if _is_table(args.files):
-        return spread(read_parquet(store.spark, args.files, schemas.RECEIPT_FILES))
+        return spread(_input(store, args.files, schemas.RECEIPT_FILES))
     return receipt_file_folder(store.spark, args.files)
 
 
@@ -332,7 +351,7 @@ def _archived(store: Store, args: Namespace, fields: Sequence[str]) -> DataFrame
 
 def _service(store: Store, args: Namespace) -> TicketService:
     if not args.service.startswith("https://"):
-        return RecordedService(read_parquet(store.spark, args.service, schemas.RECEIPTS), args.run_time)
+        return RecordedService(_input(store, args.service, schemas.RECEIPTS), args.run_time)
     if not (args.certificate and args.key):
         raise SystemExit("The ticket service needs --certificate and --key.")
     return LiveService(HttpsTransport(args.service, args.certificate, args.key))

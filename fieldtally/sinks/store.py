@@ -12,6 +12,7 @@ ever deleted here. One job writes to a table at a time; any number can read it.
 """
 
 import json
+import logging
 import re
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from fieldtally.operators.upsert import last_per_key
 from fieldtally.schemas import INVOICE_LINKS, INVOICES, PARTIES, TICKETS, TableSpec
 from fieldtally.sinks.buckets import read_bucketed, write_bucketed
 
+logger = logging.getLogger(__name__)
+
 STORED_TABLES = (TICKETS, INVOICES, INVOICE_LINKS, PARTIES)
 
 # A table is folded into a new snapshot when this many writes have followed the last one.
@@ -124,6 +127,7 @@ class Table:
             write_bucketed(rows, path, self.spec, buckets, _MARK_SUCCESS)
         else:
             rows.write.options(**_MARK_SUCCESS).parquet(path)
+        logger.info("Wrote %s", path)
         return path
 
     def _live_writes(self) -> list[_Write]:
@@ -175,10 +179,11 @@ class Store:
         """Start a new store from the tables in ``data_dir``, which are neither copied nor ever changed."""
         if filesystem.child_names(spark, root):
             raise FileExistsError(f"{root} is already in use.")
-        paths = {spec.name: filesystem.qualified(spark, spec.path_in(data_dir)) for spec in STORED_TABLES}
-        origins = {name: path for name, path in paths.items() if filesystem.exists(spark, path)}
-        if not origins:
-            raise FileNotFoundError(f"{data_dir} holds none of the tables {', '.join(paths)}.")
+        folder = filesystem.qualified(spark, data_dir)
+        tables = [name for name in filesystem.child_names(spark, folder) if name.endswith(".parquet")]
+        origins = {name.removesuffix(".parquet"): f"{folder}/{name}" for name in tables}
+        if not any(spec.name in origins for spec in STORED_TABLES):
+            raise FileNotFoundError(f"{data_dir} is not a folder of plain tables such as tickets.parquet.")
         filesystem.write_note(spark, f"{root}/origins.json", json.dumps(origins, indent=2))
         return cls(spark, root)
 

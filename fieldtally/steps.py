@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-logger = logging.getLogger("fieldtally")
+logger = logging.getLogger(__name__)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

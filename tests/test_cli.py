@@ -52,6 +52,7 @@ def test_a_day_in_the_life_of_a_store(spark, run, small_data_dir, tmp_path, caps
     run("export-audit TMP/store --to TMP/audit")
     run(f"load-database TMP/store --url '{Database.embedded(spark).url}'")
 
+    run("query ledger_reconciliation TMP/store")
     run("query store_integrity_audit TMP/store --to TMP/rules")
     violations = {row.rule: row.violating_rows for row in spark.read.parquet(str(tmp_path / "rules")).collect()}
     assert violations["link_pair_unique"] == violations["invoice_channel_allowed"] == 0
@@ -66,7 +67,7 @@ def test_a_backfill_and_a_rebuild_from_its_archive(spark, run, small_data_dir, t
 
 
 def test_the_older_reports_read_the_logs_of_a_store(spark, run, tmp_path):
-    run("append-ticket-log TMP/store --receipts DATA/receipts.parquet --table command_line_tickets")
+    run("append-ticket-log TMP/store --create --receipts DATA/receipts.parquet --table command_line_tickets")
     run("append-invoice-log TMP/store --workbooks DATA/invoice_workbooks.parquet --table command_line_invoices")
     for report in ("legacy_supplier_report", "legacy_invoice_monthly"):
         run(f"query {report} TMP/store --to TMP/{report} --format csv")
@@ -89,10 +90,19 @@ def test_streams(spark, run, small_data_dir, tmp_path, command, source, table):
     else:
         (tmp_path / "landing").mkdir()
         (tmp_path / "landing" / "report.xlsx").write_bytes(invoice_report(status_row("1")))
-    run(f"{command} TMP/store --source TMP/landing --checkpoint TMP/checkpoint")
+    run(f"{command} TMP/store --create --source TMP/landing --checkpoint TMP/checkpoint")
     assert not spark.read.parquet(f"{tmp_path}/store/{table}/00000001-*").isEmpty()
 
 
-def test_the_live_service_needs_a_certificate(run):
-    with pytest.raises(SystemExit, match="certificate"):
-        run("sync TMP/store --service https://tickets.example/receipts")
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("refresh-reports TMP/mistyped", "no store"),
+        ("load-tickets TMP/store --create --receipts DATA/tickets.parquet", "lacks fetched_at"),
+        ("sync TMP/store --create --service https://tickets.example/receipts", "certificate"),
+    ],
+)
+def test_mistakes_stop_a_job_before_it_writes(run, tmp_path, line, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(line)
+    assert not list(tmp_path.iterdir())
