@@ -1,38 +1,16 @@
 """Run the jobs, streams and queries from the command line."""
 
 import argparse
-import json
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
-from functools import partial
-from pathlib import Path
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from fieldtally import catalog, filesystem, schemas
-from fieldtally.operators.skew import spread
-from fieldtally.plans import archive_repair, invoice_load, log_load, maintenance, reporting, ticket_load
+from fieldtally import catalog, filesystem
+from fieldtally.commands import JOBS, loads, repairs
+from fieldtally.commands.options import OUTPUT_OPTIONS, instant, output
 from fieldtally.session import build_session
-from fieldtally.sinks import archive, quarantine
-from fieldtally.sinks.csv_export import write_csv
-from fieldtally.sinks.database import Database
-from fieldtally.sinks.logs import Log
-from fieldtally.sinks.store import STORED_TABLES, Store
-from fieldtally.sources.live_service import HttpsTransport, LiveService
-from fieldtally.sources.receipt_files import open_receipt_files, receipt_file_folder
-from fieldtally.sources.tables import read_parquet
-from fieldtally.sources.ticket_service import LOOK_BACK_DAYS, RecordedService, TicketService
-from fieldtally.sources.workbooks import workbook_folder
-from fieldtally.streaming import loads, replay_queue, status_totals
-from fieldtally.streaming.running import StreamSettings, utc_now, watch_folder
-
-Job = Callable[[Store, Namespace], None]
-Option = tuple[str, dict]
-
-_JOBS: dict[Job, Sequence[Option]] = {}
+from fieldtally.sinks.store import Store
+from fieldtally.streaming.running import utc_now
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in catalog.all_queries().items():
             print(f"{name:32}{query.__doc__}")
     elif args.command == "query":
-        _output(catalog.all_queries()[args.name](build_session(), args.data_dir), args.to, args.format)
+        output(catalog.all_queries()[args.name](build_session(), args.data_dir), args.to, args.format)
     else:
         args.job(_open_store(args), args)
 
@@ -51,12 +29,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for job, options in _JOBS.items():
+    for job, options in JOBS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("store", help="the store's root folder")
         command.add_argument("--create", action="store_true", help="start an empty store if there is none")
-        command.add_argument("--run-time", type=_instant, default=utc_now(), help="ISO time; default: now")
+        command.add_argument("--run-time", type=instant, default=utc_now(), help="ISO time; default: now")
         for flag, settings in options:
             command.add_argument(flag, **settings)
 
@@ -64,315 +42,15 @@ def build_parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query.")
     query.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
     query.add_argument("data_dir", help="a folder of <table>.parquet, or a store")
-    query.add_argument("--to", help="a new folder for the result; default: show its first rows")
-    query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    for flag, settings in OUTPUT_OPTIONS:
+        query.add_argument(flag, **settings)
     return parser
 
 
 def _open_store(args: Namespace) -> Store:
     """A mistyped path must not pass for an empty store, or a refresh would publish empty reports."""
     spark = build_session()
-    starts_store = args.job in (adopt, backfill, rebuild) or args.create
+    starts_store = args.job in (loads.adopt, loads.backfill, repairs.rebuild) or args.create
     if not starts_store and not filesystem.exists(spark, args.store):
         raise SystemExit(f"There is no store at {args.store}. Pass --create to start an empty one.")
     return Store(spark, args.store)
-
-
-def _job(*options: Option) -> Callable[[Job], Job]:
-    def register(job: Job) -> Job:
-        _JOBS[job] = options
-        return job
-
-    return register
-
-
-def _required(flag: str, description: str, **settings) -> Option:
-    return flag, {"help": description, "required": True, **settings}
-
-
-def _optional(flag: str, description: str, **settings) -> Option:
-    return flag, {"help": description, **settings}
-
-
-def _instant(text: str) -> datetime:
-    parsed = datetime.fromisoformat(text)
-    return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
-
-
-_RECEIPTS = _required("--receipts", "Parquet table of delivered receipts")
-_WORKBOOKS = _required("--workbooks", "folder of XLSX files, or a *.parquet table of them")
-_FILES = _required("--files", "folder of archived JSON files, or a *.parquet table of them")
-_DATABASE = _optional("--database", "catalog database in which to publish views for other sessions")
-_LOG_TABLE = _required("--table", "catalog name of the log; it is created inside the store if absent")
-_ARCHIVE = (
-    _optional("--files", "folder of archived JSON files, or a *.parquet table of them"),
-    _optional("--archive", "without --files, the archive folder of a store; default: this store's"),
-)
-_SERVICE = (
-    _required("--service", "https URL of the ticket service, or a Parquet table of receipts to answer from"),
-    _optional("--certificate", "client certificate file, readable on every executor"),
-    _optional("--key", "the certificate's private key file"),
-)
-_STREAM = (
-    _required("--source", "folder in which new files land"),
-    _required("--checkpoint", "shared folder for the stream's progress"),
-    _optional("--interval", 'such as "5 minutes"; default: take what has landed and stop'),
-)
-
-
-@_job(_required("--tables", "folder of existing <table>.parquet, which is never changed"))
-def adopt(store: Store, args: Namespace) -> None:
-    """Start a new store from existing tables, without copying them."""
-    Store.adopt(store.spark, store.root, args.tables)
-
-
-@_job(_RECEIPTS)
-def load_tickets(store: Store, args: Namespace) -> None:
-    """Archive delivered receipts and merge them into tickets, links and parties."""
-    ticket_load.load_receipts(store, _receipts(store, args), args.run_time)
-
-
-@_job(
-    *_SERVICE,
-    _optional("--as-of", "default: the run's date", type=date.fromisoformat),
-    _optional("--look-back-days", "default: %(default)s", type=int, default=LOOK_BACK_DAYS),
-)
-def sync(store: Store, args: Namespace) -> None:
-    """Fetch and load every supplier's recently changed tickets."""
-    as_of = args.as_of or args.run_time.date()
-    ticket_load.sync_recent(store, _service(store, args), as_of, args.run_time, args.look_back_days)
-
-
-@_job(
-    *_SERVICE,
-    _required("--start", "first day", type=date.fromisoformat),
-    _required("--end", "last day", type=date.fromisoformat),
-    _optional("--parties", "Parquet table that lists the suppliers; default: the store's parties"),
-)
-def backfill(store: Store, args: Namespace) -> None:
-    """Fetch and load every supplier's tickets of a date range, month by month."""
-    parties = _input(store, args.parties, schemas.PARTIES) if args.parties else store.parties.read()
-    ticket_load.backfill_history(store, _service(store, args), parties, args.start, args.end, args.run_time)
-
-
-@_job(*_SERVICE, _required("--messages", "Parquet table of queue messages"))
-def fetch_queued(store: Store, args: Namespace) -> None:
-    """Fetch and load what queued fetch messages ask for."""
-    ticket_load.fetch_queued(store, _service(store, args), _messages(store, args), args.run_time)
-
-
-@_job(_WORKBOOKS, _optional("--messages", "Parquet table of queue messages; default: load every file"))
-def load_invoices(store: Store, args: Namespace) -> None:
-    """Merge invoice workbooks into the invoice table."""
-    workbooks = _workbooks(store, args)
-    if args.messages:
-        invoice_load.load_announced_workbooks(store, _messages(store, args), workbooks, args.run_time)
-    else:
-        invoice_load.load_workbooks(store, workbooks, args.run_time)
-
-
-@_job(_required("--log", "Parquet table of logged invoice statuses"))
-def migrate_invoice_log(store: Store, args: Namespace) -> None:
-    """Merge the append-only invoice log into the invoice table."""
-    log = _input(store, args.log, schemas.INVOICE_LOG)
-    invoice_load.migrate_invoice_log(store, log, args.run_time)
-
-
-@_job(_RECEIPTS, _WORKBOOKS, _DATABASE)
-def load_and_publish(store: Store, args: Namespace) -> None:
-    """Load receipts, then workbooks, and publish the dashboard's joined report."""
-    inputs = _receipts(store, args), _workbooks(store, args)
-    reporting.load_and_publish(store, *inputs, args.run_time, args.database)
-
-
-@_job(_RECEIPTS, _LOG_TABLE)
-def append_ticket_log(store: Store, args: Namespace) -> None:
-    """Append delivered receipts to the append-only ticket log."""
-    log_load.append_receipts(_log(store, args, schemas.TICKET_LOG), _receipts(store, args))
-
-
-@_job(_WORKBOOKS, _LOG_TABLE)
-def append_invoice_log(store: Store, args: Namespace) -> None:
-    """Append workbook rows to the append-only invoice log."""
-    log_load.append_workbooks(_log(store, args, schemas.INVOICE_LOG), store, _workbooks(store, args))
-
-
-@_job(*_ARCHIVE)
-def replay_archive(store: Store, args: Namespace) -> None:
-    """Repair tickets' invoice lists and links from the raw archive."""
-    archive_repair.replay_archive(store, _archived(store, args, archive_repair.REPLAY_FIELDS), args.run_time)
-
-
-@_job(*_ARCHIVE)
-def backfill_links(store: Store, args: Namespace) -> None:
-    """Add the links that only the raw archive knows."""
-    archive_repair.backfill_links(store, _archived(store, args, archive_repair.REPLAY_FIELDS), args.run_time)
-
-
-@_job(*_ARCHIVE)
-def rebuild(store: Store, args: Namespace) -> None:
-    """Fill a new store from a raw archive alone."""
-    archive_repair.rebuild_store(store, _archived(store, args, schemas.RECEIPT.names), args.run_time)
-
-
-@_job()
-def clean_links(store: Store, args: Namespace) -> None:
-    """Remove repeated pairs from the link table."""
-    maintenance.clean_links(store)
-
-
-@_job()
-def relabel_channels(store: Store, args: Namespace) -> None:
-    """Rewrite raw channel values in the invoice table."""
-    maintenance.relabel_invoice_channels(store, args.run_time)
-
-
-@_job()
-def repair_party_ids(store: Store, args: Namespace) -> None:
-    """Fill in the party ids that stored invoices lack."""
-    maintenance.repair_party_ids(store, args.run_time)
-
-
-@_job(_optional("--buckets", "bucket tickets and invoices by key from now on; about one per GB", type=int))
-def compact(store: Store, args: Namespace) -> None:
-    """Fold each table into one snapshot, and list the folders that are no longer needed."""
-    for table in map(store.table, (*STORED_TABLES, quarantine.QUARANTINE)):
-        if table.exists():
-            table.compact(args.buckets if table.spec in (schemas.TICKETS, schemas.INVOICES) else None)
-        for folder in table.superseded():
-            print(folder)
-
-
-@_job(_DATABASE)
-def refresh_reports(store: Store, args: Namespace) -> None:
-    """Publish the nine current reports and show their control totals."""
-    _output(reporting.refresh_reports(store, args.database))
-
-
-@_job(_required("--since", "run time of the first load since the last refresh", type=_instant), _DATABASE)
-def update_scorecard(store: Store, args: Namespace) -> None:
-    """Bring the published monthly scorecard up to date, and show the rows that changed."""
-    changed = store.tickets.read().where(F.col("last_updated") >= args.since)
-    _output(reporting.update_scorecard(store, changed, args.database))
-
-
-@_job(_required("--to", "a new folder for the CSV files"))
-def export_audit(store: Store, args: Namespace) -> None:
-    """Export the line-level view of tickets and invoices as CSV."""
-    reporting.export_audit(store, args.to)
-
-
-@_job(
-    _required("--url", "JDBC URL"),
-    _optional("--table", "default: %(default)s", default=schemas.INVOICES.name),
-    _optional("--properties", "JSON file of JDBC properties, such as user and password", type=Path),
-)
-def load_database(store: Store, args: Namespace) -> None:
-    """Copy the invoice table to a relational database."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    reporting.load_invoice_database(store, Database(store.spark, args.url, properties), args.table)
-
-
-@_job()
-def show_quarantine(store: Store, args: Namespace) -> None:
-    """Show how many inputs were set aside, per kind and reason."""
-    _output(quarantine.summary(store).orderBy("kind", "reason"))
-
-
-@_job(*_STREAM)
-def stream_tickets(store: Store, args: Namespace) -> None:
-    """Load receipts as Parquet files of them land."""
-    receipts = watch_folder(store.spark, args.source, schemas.RECEIPTS)
-    loads.start_ticket_load(store, receipts, _stream_settings(args)).awaitTermination()
-
-
-@_job(*_STREAM)
-def stream_invoices(store: Store, args: Namespace) -> None:
-    """Load XLSX workbooks as they land."""
-    workbooks = workbook_folder(store.spark, args.source, streaming=True)
-    loads.start_invoice_load(store, workbooks, _stream_settings(args)).awaitTermination()
-
-
-@_job(*_STREAM)
-def stream_latest_invoices(store: Store, args: Namespace) -> None:
-    """Keep each invoice's current state as Parquet files of log rows land, in any order."""
-    rows = watch_folder(store.spark, args.source, schemas.INVOICE_LOG)
-    loads.start_latest_invoices(store, rows, _stream_settings(args)).awaitTermination()
-
-
-@_job(*_STREAM)
-def stream_status_totals(store: Store, args: Namespace) -> None:
-    """Keep live totals per supplier, channel and status as Parquet files of receipts land."""
-    receipts = watch_folder(store.spark, args.source, schemas.RECEIPTS)
-    status_totals.start_status_totals(store, receipts, _stream_settings(args)).awaitTermination()
-
-
-@_job(*_STREAM, _FILES)
-def stream_replays(store: Store, args: Namespace) -> None:
-    """Replay archived files as Parquet files of queue messages land, dead-lettering the failures."""
-    messages = watch_folder(store.spark, args.source, schemas.QUEUE_MESSAGES)
-    read_files = partial(_receipt_files, store, args)
-    replay_queue.start_replay_queue(store, messages, read_files, _stream_settings(args)).awaitTermination()
-
-
-def _input(store: Store, path: str, spec: schemas.TableSpec) -> DataFrame:
-    """A Parquet input. Without this check, the wrong table would be read as rows full of nulls."""
-    present = store.spark.read.parquet(path).columns
-    if absent := [name for name in spec.data_columns if name not in present]:
-        raise SystemExit(f"{path} is no {spec.name} table: it lacks {', '.join(absent)}.")
-    return read_parquet(store.spark, path, spec)
-
-
-def _receipts(store: Store, args: Namespace) -> DataFrame:
-    return _input(store, args.receipts, schemas.RECEIPTS)
-
-
-def _messages(store: Store, args: Namespace) -> DataFrame:
-    return _input(store, args.messages, schemas.QUEUE_MESSAGES)
-
-
-def _workbooks(store: Store, args: Namespace) -> DataFrame:
-    if _is_table(args.workbooks):
-        return spread(_input(store, args.workbooks, schemas.INVOICE_WORKBOOKS))
-    return workbook_folder(store.spark, args.workbooks)
-
-
-def _receipt_files(store: Store, args: Namespace) -> DataFrame:
-    if _is_table(args.files):
-        return spread(_input(store, args.files, schemas.RECEIPT_FILES))
-    return receipt_file_folder(store.spark, args.files)
-
-
-def _archived(store: Store, args: Namespace, fields: Sequence[str]) -> DataFrame:
-    if args.files:
-        return open_receipt_files(_receipt_files(store, args), fields)
-    return archive.archived_receipts(archive.read_pages(store.spark, args.archive or store.archive))
-
-
-def _service(store: Store, args: Namespace) -> TicketService:
-    if not args.service.startswith("https://"):
-        return RecordedService(_input(store, args.service, schemas.RECEIPTS), args.run_time)
-    if not (args.certificate and args.key):
-        raise SystemExit("The ticket service needs --certificate and --key.")
-    return LiveService(HttpsTransport(args.service, args.certificate, args.key))
-
-
-def _log(store: Store, args: Namespace, spec: schemas.TableSpec) -> Log:
-    return Log(store.spark, args.table, spec.path_in(store.root), spec)
-
-
-def _stream_settings(args: Namespace) -> StreamSettings:
-    return StreamSettings(args.checkpoint, args.interval, utc_now if args.interval else lambda: args.run_time)
-
-
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
-def _output(result: DataFrame, folder: str | None = None, file_format: str = "parquet") -> None:
-    if folder is None:
-        result.show(truncate=False)
-    elif file_format == "csv":
-        write_csv(result, folder)
-    else:
-        result.write.parquet(folder)

@@ -53,3 +53,9 @@ def read_note(spark: SparkSession, location: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, path = locate(spark, location)
+    return system.getContentSummary(path).getLength()

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*columns)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that Spark knows to be empty, so that it plans no join with it."""
+    return conform(spark.range(0).select(), schema).limit(0)
+
+
 def check_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``is_valid``: whether a row has every required value and no text beyond its width."""
     is_broken = " OR ".join(rule.is_broken for rule in _rules(spec))

@@ -45,9 +45,13 @@ def near_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is costly per byte but has too few splits."""
+    """Give every core a share of a small scan that is costly per byte. Large scans are left as they are.
+
+    Spark cuts a small input into about one split per core, but a Parquet row group cannot be cut, so most
+    of those splits can be empty.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def number_within(

@@ -84,10 +84,12 @@ def upsert_changes(
     first cut down to the batch's keys, so a small batch does not shuffle it.
     """
     key = list(rule.table.key)
+    # A strictly newer version is a change in itself, so the stored values need not even be read.
+    compared = rule.changing if rule.ties_overwrite else [rule.version]
     stored = near_keys(current, batch, key).select(
         *key,
         F.struct(*rule.fixed).alias("stored_fixed"),
-        F.struct(*rule.changing).alias("stored"),
+        F.struct(*compared).alias("stored"),
         "created_at",
     )
     is_new = F.col("stored").isNull()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fieldtally.operators.invoices import complete_invoices
 from fieldtally.operators.tickets import flatten_receipts
-from fieldtally.schemas import RECEIPT_ARRIVAL, TICKETS, WORKBOOK_ARRIVAL
+from fieldtally.schemas import RECEIPT_ARRIVAL, TICKETS, WORKBOOK_ARRIVAL, TableSpec
 from fieldtally.scratch import staged
 from fieldtally.sinks import quarantine
 from fieldtally.sinks.logs import Log
@@ -15,6 +15,14 @@ from fieldtally.sources.workbooks import open_workbooks, rows_of
 from fieldtally.steps import run_together
 
 
+def open_log(store: Store, spec: TableSpec, name: str) -> Log:
+    """The store's log under a catalog ``name``. An adopted log is never changed, so it is first copied in."""
+    log, adopted = Log(store.spark, name, spec.path_in(store.root), spec), store.table(spec)
+    if adopted.exists() and log.read().isEmpty():
+        log.append(adopted.read())
+    return log
+
+
 def append_receipts(log: Log, receipts: DataFrame) -> None:
     """Append every receipt, cleaned but with its raw channel."""
     log.append_in_order(flatten_receipts(receipts), RECEIPT_ARRIVAL)

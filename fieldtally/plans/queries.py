@@ -14,7 +14,7 @@ from fieldtally.operators.constraints import accepted
 from fieldtally.operators.links import PAIR, compare_with_links, listed_pairs
 from fieldtally.operators.tickets import check_receipts
 from fieldtally.operators.upsert import TICKET_STATUS_UPSERT
-from fieldtally.plans import archive_repair, invoice_load, log_load, maintenance, reporting, ticket_load
+from fieldtally.plans import archive_repair, exchange, invoice_load, log_load, maintenance, reporting, ticket_load
 from fieldtally.schemas import (
     AUDIT_COLUMNS,
     INVOICE_LOG,
@@ -31,6 +31,7 @@ from fieldtally.scratch import new_folder, staged
 from fieldtally.sinks import quarantine
 from fieldtally.sinks.database import Database
 from fieldtally.sinks.logs import Log
+from fieldtally.sinks.store import Store
 from fieldtally.sources.receipt_files import open_receipt_files, receipt_file_table
 from fieldtally.sources.tables import read_table
 from fieldtally.sources.ticket_service import RecordedService
@@ -147,21 +148,22 @@ def invoice_party_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_ticket_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket log after appending every delivered receipt."""
-    log = _trial_log(spark, data_dir, TICKET_LOG)
+    log = _trial_log(trial_store(spark, data_dir), TICKET_LOG)
     log_load.append_receipts(log, read_table(spark, data_dir, RECEIPTS))
     return log.read()
 
 
 def legacy_invoice_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice log after appending the rows of every workbook that loads."""
-    log = _trial_log(spark, data_dir, INVOICE_LOG)
-    log_load.append_workbooks(log, trial_store(spark, data_dir), workbook_table(spark, data_dir))
+    store = trial_store(spark, data_dir)
+    log = _trial_log(store, INVOICE_LOG)
+    log_load.append_workbooks(log, store, workbook_table(spark, data_dir))
     return log.read()
 
 
 def ticket_log_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket log after it was widened to take the stored tickets, read as one table."""
-    log = _trial_log(spark, data_dir, TICKET_LOG)
+    log = _trial_log(trial_store(spark, data_dir), TICKET_LOG)
     log_load.append_full_tickets(log, read_table(spark, data_dir, TICKETS), RUN_TIME)
     return log.read().select("log_id", *TICKETS.columns)
 
@@ -171,6 +173,11 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.refresh_reports(trial_store(spark, data_dir))
 
 
+def legacy_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the older reports over the logs, after publishing each under its name."""
+    return reporting.refresh_legacy_reports(trial_store(spark, data_dir))
+
+
 def scorecard_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the published monthly scorecard that loading the delivered receipts changes."""
     store = trial_store(spark, data_dir)
@@ -196,12 +203,12 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_invoice_audit_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-level view of tickets and invoices, as read back from its CSV export."""
-    return reporting.export_audit(trial_store(spark, data_dir), new_folder(spark, "export"))
+    return exchange.export_audit(trial_store(spark, data_dir), new_folder(spark, "export"))
 
 
 def invoice_database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The invoices as read back from a database, by default a new one inside this process."""
-    return reporting.load_invoice_database(trial_store(spark, data_dir), database or Database.embedded(spark))
+    return exchange.copy_to_database(trial_store(spark, data_dir), INVOICES, database or Database.embedded(spark))
 
 
 def _valid_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,8 +227,5 @@ def _mark_new(stored: DataFrame, added: DataFrame) -> DataFrame:
     return stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
-def _trial_log(spark: SparkSession, data_dir: str, spec: TableSpec) -> Log:
-    """A copy of a log under a name of its own."""
-    log = Log(spark, f"{spec.name}_{uuid.uuid4().hex[:12]}", new_folder(spark, spec.name), spec)
-    log.append(read_table(spark, data_dir, spec))
-    return log
+def _trial_log(store: Store, spec: TableSpec) -> Log:
+    return log_load.open_log(store, spec, f"{spec.name}_{uuid.uuid4().hex[:12]}")

@@ -1,4 +1,4 @@
-"""Getting the store's content to its readers: published reports, exports and the dashboard database."""
+"""Getting reports to SQL clients and dashboards: as published tables, or as views that compute on demand."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -7,60 +7,76 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.audits.billing import ticket_invoice_lines
 from fieldtally.functions.numbers import money_total
-from fieldtally.operators.constraints import accepted, check_rows
 from fieldtally.plans.invoice_load import load_workbooks
 from fieldtally.plans.ticket_load import load_receipts
-from fieldtally.reports import manual_entry, scorecards, volumes
+from fieldtally.reports import legacy, scorecards, volumes
 from fieldtally.reports.facts import condense, invoice_facts, ticket_facts
-from fieldtally.schemas import INVOICES, MONEY_TOTAL
+from fieldtally.reports.suites import DASHBOARD_REPORT, MONTHLY_SCORECARD, current_reports, legacy_reports
+from fieldtally.schemas import INVOICE_LOG, LEDGERS, LOGS, MONEY_TOTAL, TICKET_LOG
 from fieldtally.scratch import stage, staged
 from fieldtally.sinks import quarantine
-from fieldtally.sinks.csv_export import read_csv, write_csv
-from fieldtally.sinks.database import Database
-from fieldtally.sinks.store import Store
+from fieldtally.sinks.store import STORED_TABLES, Store
 from fieldtally.sinks.views import publish, register_view, report_table
+from fieldtally.sources.tables import read_stored
 from fieldtally.steps import run_together
 
-MONTHLY_SCORECARD = "ticket_monthly_scorecard"
-DASHBOARD_REPORT = "joined_monthly_wide"
-
 
 def refresh_reports(store: Store, database: str | None = None) -> DataFrame:
     """Publish the nine current reports, and return control totals of what was published.
 
     Each table is condensed once, and eight of the reports are derived from those small summaries.
     """
-    stored_tickets = store.tickets.read()
+    tickets = store.tickets.read()
     with (
-        staged(condense(ticket_facts(stored_tickets))) as tickets,
-        staged(condense(invoice_facts(store.invoices.read()))) as invoices,
+        staged(condense(ticket_facts(tickets))) as ticket_summary,
+        staged(condense(invoice_facts(store.invoices.read()))) as invoice_summary,
     ):
-        monthly = scorecards.monthly_scorecard(tickets)
-        reports = {
-            MONTHLY_SCORECARD: monthly,
-            "ticket_quarterly_scorecard": scorecards.quarterly_scorecard(monthly),
-            "manual_entry_by_user": manual_entry.by_user(stored_tickets),
-            "manual_entry_by_buyer": manual_entry.by_buyer(tickets),
-            "invoice_monthly": volumes.invoice_monthly(invoices),
-            "joined_monthly": volumes.joined_monthly(tickets, invoices),
-            DASHBOARD_REPORT: volumes.joined_monthly_wide(tickets, invoices),
-            "joined_monthly_by_buyer": volumes.joined_monthly_by_buyer(tickets, invoices),
-            "joined_monthly_by_buyer_wide": volumes.joined_monthly_by_buyer_wide(tickets, invoices),
-        }
-        steps = [partial(publish, store, name, report, database) for name, report in reports.items()]
-        return control_totals(dict(zip(reports, run_together(store.spark, *steps))))
-
-
-def control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Per report, its number of rows and the totals of its ticket amounts and invoice amounts."""
+        published = _publish_all(store, current_reports(tickets, ticket_summary, invoice_summary), database)
+    return control_totals(
+        published, ticket_amount=("ticket_amount", "ot_amount"), invoice_amount=("invoice_amount", "oi_amount")
+    )
+
+
+def refresh_legacy_reports(store: Store, database: str | None = None) -> DataFrame:
+    """Publish the older reports, deduplicating each log only once, and return their control totals."""
+    with (
+        staged(legacy.latest_tickets(read_stored(store, TICKET_LOG))) as tickets,
+        staged(legacy.latest_invoice_statuses(read_stored(store, INVOICE_LOG))) as statuses,
+    ):
+        published = _publish_all(store, legacy_reports(tickets, statuses), database)
+    return control_totals(published, total_amount=("total_amount",))
+
+
+def register_live_views(store: Store) -> list[str]:
+    """Make the store's tables and all reports queryable in this session, and return their names.
+
+    Nothing is computed or written until a view is queried. The views show the tables as they are now.
+    """
+    tables = {spec.name: read_stored(store, spec) for spec in (*STORED_TABLES, *LOGS, *LEDGERS)}
+    tickets, invoices = tables["tickets"], tables["invoices"]
+    latest_tickets = legacy.latest_tickets(tables["ticket_log"])
+    latest_statuses = legacy.latest_invoice_statuses(tables["invoice_log"])
+    views = {
+        **tables,
+        "quarantine": quarantine.read(store),
+        **current_reports(tickets, ticket_facts(tickets), invoice_facts(invoices)),
+        "legacy_latest_tickets": latest_tickets,
+        "legacy_latest_invoice_statuses": latest_statuses,
+        **legacy_reports(latest_tickets, latest_statuses),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return list(views)
+
+
+def control_totals(reports: Mapping[str, DataFrame], **totals: tuple[str, ...]) -> DataFrame:
+    """Per report, its ``row_count`` and each of ``totals``: the sum of all columns with those prefixes."""
     parts = [
         report.select(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            _grand_total(report, ("ticket_amount", "ot_amount")).alias("ticket_amount"),
-            _grand_total(report, ("invoice_amount", "oi_amount")).alias("invoice_amount"),
+            *(_grand_total(report, prefixes).alias(total) for total, prefixes in totals.items()),
         )
         for name, report in reports.items()
     ]
@@ -93,22 +109,9 @@ def load_and_publish(
     return publish(store, DASHBOARD_REPORT, volumes.joined_monthly_wide(*facts), database)
 
 
-def export_audit(store: Store, folder: str) -> DataFrame:
-    """Write the line-level view of tickets and invoices to a new CSV folder, and read it back."""
-    lines = ticket_invoice_lines(store.tickets.read(), store.invoice_links.read(), store.invoices.read())
-    write_csv(lines, folder)
-    return read_csv(store.spark, folder, lines.schema)
-
-
-def load_invoice_database(store: Store, database: Database, table: str = INVOICES.name) -> DataFrame:
-    """Copy the invoices that fit the declared columns to a database table, and read that table back."""
-    checked = check_rows(store.invoices.read(), INVOICES)
-    run_together(
-        store.spark,
-        lambda: database.load(table, accepted(checked), INVOICES),
-        lambda: quarantine.set_aside(store, quarantine.invalid_invoice_rows(checked, INVOICES.key)),
-    )
-    return database.read_loaded(table, INVOICES)
+def _publish_all(store: Store, reports: Mapping[str, DataFrame], database: str | None) -> dict[str, DataFrame]:
+    steps = [partial(publish, store, name, report, database) for name, report in reports.items()]
+    return dict(zip(reports, run_together(store.spark, *steps)))
 
 
 def _whole_scorecard(store: Store) -> DataFrame:

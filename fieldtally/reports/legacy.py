@@ -2,7 +2,8 @@
 
 They are kept so that past figures can be reproduced, and differ from the current ones on purpose: they
 identify tickets and invoices by number alone, count API submissions as automated, and report plain
-means that include negative lags.
+means that include negative lags. Each takes the ``latest`` rows of its log, so that several reports can
+share one deduplication.
 """
 
 from collections.abc import Sequence
@@ -38,32 +39,28 @@ def party_names(latest: DataFrame, role: str) -> DataFrame:
     return latest.groupBy(f"{role}_duns").agg(F.min(role).alias(role))
 
 
-def ticket_report(log: DataFrame, roles: Sequence[str], *, monthly: bool = False) -> DataFrame:
+def ticket_report(latest: DataFrame, roles: Sequence[str], *, monthly: bool = False) -> DataFrame:
     """Volume, value and lags per party in ``roles`` and channel, optionally by month of first submission."""
     channel = classify_channel(F.col("submission_source"), AUTOMATED_LOGGED_TICKETS).alias(_CHANNEL)
     period = [_month("submitted_timestamp").alias("activity_month")] if monthly else []
-    report = (
-        latest_tickets(log)
-        .groupBy(*(f"{role}_duns" for role in roles), channel, *period)
-        .agg(
-            F.count("*").alias("ticket_count"),
-            money_total("total_amount").alias("total_amount"),
-            F.avg(elapsed_days("last_submitted_timestamp", "approved_timestamp")).alias("avg_approval_days"),
-            F.avg(elapsed_days("service_date_to", "submitted_timestamp")).alias("avg_submission_lag_days"),
-            *(F.min(role).alias(role) for role in roles),
-        )
+    report = latest.groupBy(*(f"{role}_duns" for role in roles), channel, *period).agg(
+        F.count("*").alias("ticket_count"),
+        money_total("total_amount").alias("total_amount"),
+        F.avg(elapsed_days("last_submitted_timestamp", "approved_timestamp")).alias("avg_approval_days"),
+        F.avg(elapsed_days("service_date_to", "submitted_timestamp")).alias("avg_submission_lag_days"),
+        *(F.min(role).alias(role) for role in roles),
     )
     return report.withColumns({role: _display_name(role) for role in roles})
 
 
-def invoice_monthly(log: DataFrame) -> DataFrame:
+def invoice_monthly(latest: DataFrame) -> DataFrame:
     """Volume, value and lags per supplier name, channel and status month. Each status counts once."""
-    return _invoice_groups(log, "supplier").where(F.col("invoice_count") > 0)
+    return _invoice_groups(latest, "supplier").where(F.col("invoice_count") > 0)
 
 
-def invoice_monthly_by_id(log: DataFrame) -> DataFrame:
+def invoice_monthly_by_id(latest: DataFrame) -> DataFrame:
     """``invoice_monthly`` per supplier id. Rows with excluded statuses still offer their names."""
-    groups = _invoice_groups(log, "supplier_duns", F.min("supplier").alias("supplier"))
+    groups = _invoice_groups(latest, "supplier_duns", F.min("supplier").alias("supplier"))
     return groups.withColumn("supplier", _display_name("supplier")).where(F.col("invoice_count") > 0)
 
 
@@ -71,22 +68,18 @@ def is_active_invoice() -> Column:
     return F.col("status").isNull() | ~F.col("status").isin(*EXCLUDED_STATUSES)
 
 
-def _invoice_groups(log: DataFrame, party: str, *extras: Column) -> DataFrame:
+def _invoice_groups(latest: DataFrame, party: str, *extras: Column) -> DataFrame:
     def mean_lag(*statuses: str) -> Column:
         is_covered = F.col("status").isNull() | F.col("status").isin(*statuses)
         return F.avg(F.when(is_covered, elapsed_days("invoice_date", "status_date")))
 
     channel = classify_channel(F.col("submission_type"), AUTOMATED_LOGGED_INVOICES).alias(_CHANNEL)
-    return (
-        latest_invoice_statuses(log)
-        .groupBy(party, channel, _month("status_date").alias("invoice_month"))
-        .agg(
-            F.count_if(is_active_invoice()).alias("invoice_count"),
-            money_total(F.when(is_active_invoice(), F.col("amount"))).alias("total_amount"),
-            mean_lag("Approved").alias("avg_approval_days"),
-            mean_lag(*SUBMISSION_STATUSES).alias("avg_submission_lag_days"),
-            *extras,
-        )
+    return latest.groupBy(party, channel, _month("status_date").alias("invoice_month")).agg(
+        F.count_if(is_active_invoice()).alias("invoice_count"),
+        money_total(F.when(is_active_invoice(), F.col("amount"))).alias("total_amount"),
+        mean_lag("Approved").alias("avg_approval_days"),
+        mean_lag(*SUBMISSION_STATUSES).alias("avg_submission_lag_days"),
+        *extras,
     )
 
 

@@ -175,37 +175,37 @@ def legacy_invoice_supplier_names(spark: SparkSession, data_dir: str) -> DataFra
 
 def legacy_supplier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged tickets per supplier id and channel."""
-    return legacy.ticket_report(read_table(spark, data_dir, TICKET_LOG), ["supplier"])
+    return legacy.ticket_report(legacy_latest_tickets(spark, data_dir), ["supplier"])
 
 
 def legacy_buyer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged tickets per buyer id and channel."""
-    return legacy.ticket_report(read_table(spark, data_dir, TICKET_LOG), ["buyer"])
+    return legacy.ticket_report(legacy_latest_tickets(spark, data_dir), ["buyer"])
 
 
 def legacy_supplier_buyer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged tickets per supplier id, buyer id and channel."""
-    return legacy.ticket_report(read_table(spark, data_dir, TICKET_LOG), ["supplier", "buyer"])
+    return legacy.ticket_report(legacy_latest_tickets(spark, data_dir), ["supplier", "buyer"])
 
 
 def legacy_supplier_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged tickets per supplier id, channel and month of first submission."""
-    return legacy.ticket_report(read_table(spark, data_dir, TICKET_LOG), ["supplier"], monthly=True)
+    return legacy.ticket_report(legacy_latest_tickets(spark, data_dir), ["supplier"], monthly=True)
 
 
 def legacy_buyer_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged tickets per buyer id, channel and month of first submission."""
-    return legacy.ticket_report(read_table(spark, data_dir, TICKET_LOG), ["buyer"], monthly=True)
+    return legacy.ticket_report(legacy_latest_tickets(spark, data_dir), ["buyer"], monthly=True)
 
 
 def legacy_invoice_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged invoice statuses per supplier name, channel and status month."""
-    return legacy.invoice_monthly(read_table(spark, data_dir, INVOICE_LOG))
+    return legacy.invoice_monthly(legacy_latest_invoice_statuses(spark, data_dir))
 
 
 def legacy_invoice_monthly_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged invoice statuses per supplier id, channel and status month."""
-    return legacy.invoice_monthly_by_id(read_table(spark, data_dir, INVOICE_LOG))
+    return legacy.invoice_monthly_by_id(legacy_latest_invoice_statuses(spark, data_dir))
 
 
 def _ticket_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,7 +138,7 @@ PARTIES = TableSpec(
     {
         "duns": VarcharType(20),
         "name": VarcharType(200),
-        "party_type": TEXT,
+        "party_type": VarcharType(30),
         "created_at": TIME,
         "last_updated": TIME,
     },
@@ -174,6 +174,8 @@ INVOICE_LOG = TableSpec(
     {"log_id": LongType(), **{name: INVOICES.schema[name].dataType for name in INVOICES.data_columns}},
 )
 
+LOGS = (TICKET_LOG, INVOICE_LOG)
+
 # Inputs
 
 # A ticket as the ticket service sends it. Times and amounts stay text until they are cleaned.
@@ -233,6 +235,8 @@ LEDGER_TICKETS = TableSpec(
 
 LEDGER_INVOICES = TableSpec("ledger_invoices", {"number": TEXT, "remit_to_duns": TEXT, "bill_to_duns": TEXT})
 
+LEDGERS = (LEDGER_TICKETS, LEDGER_INVOICES)
+
 # The columns that put each kind of input in the order in which it arrived. The last one is always the
 # position within one response or file.
 RECEIPT_ARRIVAL = ("fetched_at", "supplier_duns", "item_pos")

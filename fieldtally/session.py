@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load generates more classes than the default cache holds, so a stream would recompile every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every restart of a stream compiles the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,18 +2,25 @@
 
 ``kind`` says what was set aside and ``item`` which one, as JSON. Together they are the key, so meeting the
 same bad input again adds nothing. ``content`` holds enough to fix the input and load it again.
+
+All jobs share the quarantine and may run at the same time. So each write gets a Parquet folder of its own,
+below one folder per day, and repeats are dropped on reading.
 """
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally import filesystem
 from fieldtally.functions.json_text import EXACT_TIMES
-from fieldtally.operators.constraints import refused, violations
+from fieldtally.operators.constraints import no_rows, refused, violations
 from fieldtally.operators.links import PAIR, is_overlong_number
-from fieldtally.schemas import INVOICES, TEXT, TICKETS, TableSpec
+from fieldtally.operators.upsert import last_per_key
+from fieldtally.schemas import INVOICES, TEXT, TICKETS, TIME, TableSpec, record
 from fieldtally.sinks.store import Store
 from fieldtally.sources.receipt_files import BROKEN_FILE_ERROR
 from fieldtally.sources.ticket_service import REQUEST
@@ -23,19 +30,32 @@ QUARANTINE = TableSpec(
     {"kind": TEXT, "item": TEXT, "reason": TEXT, "error_text": TEXT, "content": TEXT},
     key=("kind", "item"),
 )
+_AS_WRITTEN = record(**QUARANTINE.columns, seen_at=TIME)
 
 MISSING_FILE_ERROR = "the announced file does not exist"
 
 
 def set_aside(store: Store, *entries: DataFrame) -> None:
     """Write entries, as made by the functions below, to the store's quarantine."""
-    store.table(QUARANTINE).upsert(reduce(DataFrame.union, entries).dropDuplicates(list(QUARANTINE.key)))
+    now = datetime.now(UTC)
+    distinct = reduce(DataFrame.union, entries).dropDuplicates(list(QUARANTINE.key))
+    distinct.withColumn("seen_at", F.lit(now)).write.parquet(f"{store.quarantine}/{now:%Y-%m-%d}/{uuid.uuid4().hex}")
+
+
+def read(store: Store, since: datetime | None = None) -> DataFrame:
+    """Each item in quarantine, or only those that a job has met from ``since`` on."""
+    spark = store.spark
+    if not filesystem.exists(spark, store.quarantine):
+        return no_rows(spark, QUARANTINE.schema)
+    entries = spark.read.schema(_AS_WRITTEN).parquet(store.quarantine, recursiveFileLookup=True)
+    if since:
+        entries = entries.where(F.col("seen_at") >= since)
+    return last_per_key(entries, QUARANTINE.key, ["seen_at"]).drop("seen_at")
 
 
-def summary(store: Store) -> DataFrame:
+def summary(store: Store, since: datetime | None = None) -> DataFrame:
     """How much is in quarantine per kind and reason, for monitoring."""
-    entries = store.table(QUARANTINE).read()
-    return entries.groupBy("kind", "reason").agg(F.count("*").alias("item_count"))
+    return read(store, since).groupBy("kind", "reason").agg(F.count("*").alias("item_count"))
 
 
 def invalid_receipts(checked: DataFrame, arrival: Sequence[str]) -> DataFrame:
@@ -47,6 +67,11 @@ def invalid_invoice_rows(checked: DataFrame, arrival: Sequence[str]) -> DataFram
     return _invalid_rows(checked, INVOICES, "invoice_row", arrival, values)
 
 
+def unfit_for_database(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    values = F.to_json(F.struct(*spec.columns), EXACT_TIMES)
+    return _invalid_rows(checked, spec, f"stored_{spec.name}", spec.key, values)
+
+
 def overlong_numbers(pairs: DataFrame) -> DataFrame:
     overlong = pairs.where(is_overlong_number())
     error_text = "the invoice number is too long for the link table"

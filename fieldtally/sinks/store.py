@@ -3,8 +3,9 @@
 Spark cannot update Parquet in place, and rewriting a large table for every load would cost far more
 than the load. So each write goes to a new numbered folder and holds only the rows that it touches::
 
-    tickets/00000001-snapshot-…/    the whole table
-    tickets/00000002-changes-…/     rows that replace those with the same key
+    tickets/00000001-snapshot-…/           the whole table
+    tickets/00000002-changes-…/            rows that replace those with the same key
+    tickets/00000033-changes-…-folded/     all writes since the snapshot, as one
     invoice_links/00000002-additions-…/    rows with new keys
 
 A folder counts once Spark has left its ``_SUCCESS`` marker, so a failed write is never read. Nothing is
@@ -15,13 +16,14 @@ import json
 import logging
 import re
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally import filesystem
-from fieldtally.operators.constraints import conform
+from fieldtally.operators.constraints import conform, no_rows
 from fieldtally.operators.skew import lookup
 from fieldtally.operators.upsert import last_per_key
 from fieldtally.schemas import INVOICE_LINKS, INVOICES, PARTIES, TICKETS, TableSpec
@@ -31,11 +33,15 @@ logger = logging.getLogger(__name__)
 
 STORED_TABLES = (TICKETS, INVOICES, INVOICE_LINKS, PARTIES)
 
-# A table is folded into a new snapshot when this many writes have followed the last one.
-WRITES_PER_SNAPSHOT = 32
+# When this many writes follow a snapshot, they are folded into one, so that readers open few folders.
+WRITES_PER_FOLD = 32
+# A fold rewrites the snapshot too only if those writes have grown to this share of its size.
+REWRITE_SHARE = 0.2
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_FOLDER_NAME = re.compile(r"(\d{8})-(additions|changes|snapshot)-\w+(?:-in-(\d+)-buckets)?")
+_FOLDER_NAME = re.compile(
+    r"(?P<version>\d{8})-(?P<kind>additions|changes|snapshot)-\w+(?:-in-(?P<buckets>\d+)-buckets|(?P<folded>-folded))?"
+)
 
 
 class _Write(NamedTuple):
@@ -56,7 +62,7 @@ class Table:
 
     @property
     def version(self) -> int:
-        """The number of completed writes. Compaction changes no content and does not count."""
+        """The number of completed writes. Folds and compactions change no content and do not count."""
         return max((write.version for write in self._live_writes()), default=0)
 
     @property
@@ -70,7 +76,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not show in the result."""
         if not (writes := self._live_writes()):
-            return conform(self.spark.range(0).select(), self.spec.schema).limit(0)
+            return no_rows(self.spark, self.spec.schema)
         snapshot, *later = writes
         rows = self._scan_snapshot(snapshot)
         if additions := [write.path for write in later if write.kind == "additions"]:
@@ -92,7 +98,7 @@ class Table:
         return self._scan(self._write(rows, self.version + 1, "snapshot", self.buckets))
 
     def compact(self, buckets: int | None = None) -> str:
-        """Fold all writes into one snapshot, and return its path for readers that only know Parquet.
+        """Merge all writes into one snapshot, and return its path for readers that only know Parquet.
 
         With ``buckets``, this and all later snapshots are bucketed by key. However large a batch is,
         loads and reads then shuffle only the rows that it touches.
@@ -103,24 +109,35 @@ class Table:
         return self._write(self.read(), self.version, "snapshot", buckets)
 
     def superseded(self) -> list[str]:
-        """Folders from before the last snapshot. They can go once no running job still reads them."""
-        writes = self._live_writes()
-        paths = [f"{self.folder}/{name}" for name in filesystem.child_names(self.spark, self.folder)]
-        if not writes or writes[0].path not in paths:
-            return []
-        return paths[: paths.index(writes[0].path)]
+        """Folders that a later one has replaced. They can go once no running job still reads them."""
+        live = [write.path for write in self._live_writes() if write.path != self._origin]
+        names = filter(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.folder))
+        paths = [f"{self.folder}/{name}" for name in names]
+        return [path for path in paths if path not in live and path < max(live, default="")]
 
     def _add(self, rows: DataFrame, kind: str) -> DataFrame:
         earlier = self._live_writes()
         if not earlier:
             return self.replace(rows)
         path = self._write(rows, earlier[-1].version + 1, kind)
-        if len(earlier) >= WRITES_PER_SNAPSHOT:
-            self.compact()
+        if len(earlier) >= WRITES_PER_FOLD:
+            self._fold()
         return self._scan(path)
 
-    def _write(self, rows: DataFrame, version: int, kind: str, buckets: int = 0) -> str:
-        path = f"{self.folder}/{version:08d}-{kind}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    def _fold(self) -> None:
+        """Merge the writes since the snapshot. Many small batches thus never rewrite a large table."""
+        snapshot, *later = self._live_writes()
+        paths, version = [write.path for write in later], later[-1].version
+        size = partial(filesystem.total_bytes, self.spark)
+        if sum(map(size, paths)) >= REWRITE_SHARE * size(snapshot.path):
+            self.compact()
+        elif all(write.kind == "additions" for write in later):
+            self._write(self._scan(*paths), version, "additions", suffix="-folded")
+        else:
+            self._write(self._newest(paths), version, "changes", suffix="-folded")
+
+    def _write(self, rows: DataFrame, version: int, kind: str, buckets: int = 0, suffix: str = "") -> str:
+        path = f"{self.folder}/{version:08d}-{kind}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}{suffix}"
         rows = conform(rows, self.spec.schema)
         if buckets:
             path += f"-in-{buckets}-buckets"
@@ -131,26 +148,35 @@ class Table:
         return path
 
     def _live_writes(self) -> list[_Write]:
-        """The last completed snapshot and the completed writes after it, oldest first."""
-        writes = []
+        """The last completed snapshot and the completed writes that still count after it, oldest first."""
+        writes, behind_fold = [], False
         for name in reversed(filesystem.child_names(self.spark, self.folder)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match and filesystem.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                writes.insert(0, _Write(int(match[1]), match[2], f"{self.folder}/{name}", int(match[3] or 0)))
-                if match[2] == "snapshot":
+            parts, path = _FOLDER_NAME.fullmatch(name), f"{self.folder}/{name}"
+            if not parts or (behind_fold and parts["kind"] != "snapshot"):
+                continue
+            if filesystem.exists(self.spark, f"{path}/_SUCCESS"):
+                writes.insert(0, _Write(int(parts["version"]), parts["kind"], path, int(parts["buckets"] or 0)))
+                if parts["kind"] == "snapshot":
                     return writes
+                behind_fold = bool(parts["folded"])
         return [_Write(0, "snapshot", self._origin), *writes] if self._origin else writes
 
     def _with_changes(self, rows: DataFrame, paths: list[str]) -> DataFrame:
-        key, changes = list(self.spec.key), self._scan(*paths)
+        key = list(self.spec.key)
+        changed_keys = self._scan(*paths).select(*key)
         if set(key) <= set(self.spec.required):
-            unchanged = rows.join(changes, key, "left_anti").select(*self.spec.columns)
+            unchanged = rows.join(changed_keys, key, "left_anti").select(*self.spec.columns)
         else:
-            unchanged = lookup(rows, changes.select(*key), key, "left_anti", match_nulls=True)
-        if len(paths) > 1:
-            in_write_order = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = last_per_key(in_write_order, key, ["_file"]).drop("_file")
-        return unchanged.unionByName(changes)
+            unchanged = lookup(rows, changed_keys, key, "left_anti", match_nulls=True)
+        return unchanged.unionByName(self._newest(paths))
+
+    def _newest(self, paths: list[str]) -> DataFrame:
+        """Each key's row from the last of these writes that has one."""
+        rows = self._scan(*paths)
+        if len(paths) == 1:
+            return rows
+        in_write_order = rows.withColumn("_file", F.col("_metadata.file_path"))
+        return last_per_key(in_write_order, self.spec.key, ["_file"]).drop("_file")
 
     def _scan_snapshot(self, snapshot: _Write) -> DataFrame:
         if snapshot.buckets:
@@ -168,6 +194,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.archive = f"{self.root}/archive"
+        self.quarantine = f"{self.root}/quarantine"
         self._origins = json.loads(filesystem.read_note(spark, f"{self.root}/origins.json") or "{}")
         self.tickets = self.table(TICKETS)
         self.invoices = self.table(INVOICES)

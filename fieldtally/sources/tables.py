@@ -27,6 +27,12 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
     return [read_table(spark, data_dir, spec) for spec in specs]
 
 
+def read_stored(store: Store, spec: TableSpec) -> DataFrame:
+    """A store's table, or the plain Parquet table in its root, such as a log. Empty if it has neither."""
+    path = spec.path_in(store.root)
+    return read_parquet(store.spark, path, spec) if filesystem.exists(store.spark, path) else store.table(spec).read()
+
+
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that takes late files. By default Spark skips any that are a week older than the newest."""
     return spark.readStream.option("maxFileAge", "36500d")

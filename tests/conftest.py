@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Denver",
         "spark.ui.showConsoleProgress": "false",

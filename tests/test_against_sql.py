@@ -1,30 +1,48 @@
 """Every query that SQL can state gives the same rows as its SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fieldtally import catalog
 from tests.builders import write_tables
-from tests.compare import assert_same_rows, records, run_sql
+from tests.compare import assert_same_rows, run_sql
 
 QUERIES = catalog.all_queries()
 STATED = [name for name in QUERIES if name in catalog.sql_files()]
 
+QUERIES_AT_ONCE = 6
+
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def folders(data_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    return {"realistic": data_dir, "awkward": awkward_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders) -> dict:
+    """The selected tests' queries, run several at a time because one alone leaves most cores idle."""
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
 
 
+@pytest.mark.parametrize("tables", ["realistic", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, any_dir, name):
-    expected = run_sql(any_dir, catalog.plain_sql(name))
-    result = QUERIES[name](spark, any_dir)
+def test_query_matches_its_sql(folders, outcomes, name, tables):
+    expected = run_sql(folders[tables], catalog.plain_sql(name))
+    result = outcomes[name, tables].result()
     assert expected, "these tables give the query nothing to do"
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+    assert result.column_names == list(expected[0])
+    assert_same_rows(result.to_pylist(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    expected = run_sql(empty_dir, catalog.plain_sql(name)) if name in STATED else []
-    assert_same_rows(records(QUERIES[name](spark, empty_dir)), expected)
+def test_query_copes_with_empty_tables(folders, outcomes, name, tables):
+    expected = run_sql(folders[tables], catalog.plain_sql(name)) if name in STATED else []
+    assert_same_rows(outcomes[name, tables].result().to_pylist(), expected)

@@ -7,7 +7,7 @@ from fieldtally.schemas import AUDIT_COLUMNS
 from fieldtally.sinks.database import Database
 from fieldtally.sinks.store import Store
 from tests.builders import invoice_report, status_row
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, values
 
 
 @pytest.fixture
@@ -47,6 +47,9 @@ def test_a_day_in_the_life_of_a_store(spark, run, small_data_dir, tmp_path, caps
     run("backfill-links TMP/store --files DATA/receipt_files.parquet")
     for command in ("replay-archive", "clean-links", "relabel-channels", "repair-party-ids", "show-quarantine"):
         run(f"{command} TMP/store")
+    with pytest.raises(SystemExit, match="set aside"):
+        run("show-quarantine TMP/store --alert")
+    run("show-quarantine TMP/store --alert --since 9999-01-01")
     run("compact TMP/store --buckets 2")
     assert "/tickets/00000001-changes" in capsys.readouterr().out
     run("export-audit TMP/store --to TMP/audit")
@@ -58,6 +61,19 @@ def test_a_day_in_the_life_of_a_store(spark, run, small_data_dir, tmp_path, caps
     assert violations["link_pair_unique"] == violations["invoice_channel_allowed"] == 0
 
 
+def test_sql_sees_the_tables_and_both_generations_of_reports(spark, run, small_data_dir, tmp_path):
+    run("adopt TMP/store --tables DATA")
+    statement = """
+        SELECT (SELECT count(*) FROM tickets) - (SELECT sum(ticket_count) FROM ticket_quarterly_scorecard) AS unscored,
+               (SELECT count(*) FROM legacy_latest_tickets)
+                   - (SELECT sum(ticket_count) FROM legacy_buyer_report) AS lost,
+               (SELECT count(*) FROM quarantine) AS set_aside"""
+    run(f"sql TMP/store --statement '{statement}' --to TMP/answer")
+    assert values(spark.read.parquet(str(tmp_path / "answer"))) == [(0, 0, 0)]
+    for name in ("joined_monthly_wide", "legacy_invoice_monthly_by_id"):
+        assert_same_rows(spark.table(name), run_sql(small_data_dir, catalog.plain_sql(name)))
+
+
 def test_a_backfill_and_a_rebuild_from_its_archive(spark, run, small_data_dir, tmp_path):
     inputs = "--service DATA/receipts.parquet --parties DATA/parties.parquet"
     run(f"backfill TMP/first {inputs} --start 2025-01-01 --end 2026-05-25")
@@ -69,7 +85,9 @@ def test_a_backfill_and_a_rebuild_from_its_archive(spark, run, small_data_dir, t
 def test_the_older_reports_read_the_logs_of_a_store(spark, run, tmp_path):
     run("append-ticket-log TMP/store --create --receipts DATA/receipts.parquet --table command_line_tickets")
     run("append-invoice-log TMP/store --workbooks DATA/invoice_workbooks.parquet --table command_line_invoices")
+    run("refresh-legacy-reports TMP/store")
     for report in ("legacy_supplier_report", "legacy_invoice_monthly"):
+        assert not spark.table(report).isEmpty()
         run(f"query {report} TMP/store --to TMP/{report} --format csv")
         assert not spark.read.csv(str(tmp_path / report), header=True).isEmpty()
 

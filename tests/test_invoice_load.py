@@ -2,7 +2,7 @@ import json
 
 from fieldtally.plans import invoice_load, maintenance, reporting
 from fieldtally.schemas import AUDIT_COLUMNS, INVOICE_LOG, INVOICE_WORKBOOKS, PARTIES, QUEUE_MESSAGES, RECEIPTS
-from fieldtally.sinks.quarantine import QUARANTINE
+from fieldtally.sinks import quarantine
 from fieldtally.sinks.store import Store
 from tests.builders import (
     LATER_RUN_TIME,
@@ -44,7 +44,7 @@ def test_ties_go_to_the_last_row_and_a_null_date_freezes_an_invoice(spark, store
         ("1", at("2026-01-02"), "Approved", "A"),
         ("2", None, "Saved", "A"),
     ]
-    assert values(store.table(QUARANTINE).read(), "item", "error_text") == [('{"log_id":6}', "invoice_number: missing")]
+    assert values(quarantine.read(store), "item", "error_text") == [('{"log_id":6}', "invoice_number: missing")]
 
 
 def test_everything_unusable_is_quarantined_once(spark, store):
@@ -62,7 +62,7 @@ def test_everything_unusable_is_quarantined_once(spark, store):
         invoice_load.load_announced_workbooks(store, *inputs, run_time)
 
     assert values(store.invoices.read(), "invoice_number", *AUDIT_COLUMNS) == [("1", RUN_TIME, RUN_TIME)]
-    entries = values(store.table(QUARANTINE).read(), "kind", "reason", "content")
+    entries = values(quarantine.read(store), "kind", "reason", "content")
     assert [entry[:2] for entry in entries] == [
         ("invoice_row", "invalid_row"),
         ("message", "incomplete"),

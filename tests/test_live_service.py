@@ -10,8 +10,7 @@ from pyspark import TaskContext
 
 from fieldtally.plans import ticket_load
 from fieldtally.schemas import QUEUE_MESSAGES
-from fieldtally.sinks import archive
-from fieldtally.sinks.quarantine import QUARANTINE
+from fieldtally.sinks import archive, quarantine
 from fieldtally.sources.live_service import HttpsTransport, LiveService
 from fieldtally.sources.ticket_service import plan_recent_requests
 from tests.builders import RUN_TIME, frame, message, receipt
@@ -42,7 +41,7 @@ def test_failures_are_retried_then_set_aside_while_the_others_load(spark, store,
     assert values(store.tickets.read(), "receipt_id", "supplier_duns") == [("R1", "good"), ("R2", "flaky")]
     responses = archive.list_responses(archive.read_pages(spark, store.archive))
     assert values(responses, "supplier_duns", "receipt_count") == [("flaky", 1), ("good", 1), ("quiet", 0)]
-    assert values(store.table(QUARANTINE).read(), "reason", "content") == [
+    assert values(quarantine.read(store), "reason", "content") == [
         ("fetch_failed", '{"duns":"down","start_date":"2026-05-18"}'),
         ("fetch_failed", '{"duns":"garbled","start_date":"2026-05-18"}'),
         ("missing_duns", '{"duns": ""}'),

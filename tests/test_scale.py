@@ -18,7 +18,7 @@ from fieldtally.operators.skew import lookup, number_within
 from fieldtally.operators.tickets import check_receipts
 from fieldtally.operators.upsert import TICKET_UPSERT, upsert_changes
 from fieldtally.plans.ticket_load import upsert_tickets
-from fieldtally.schemas import RECEIPT_ARRIVAL, RECEIPTS
+from fieldtally.schemas import RECEIPT_ARRIVAL, RECEIPTS, TICKETS
 from fieldtally.scratch import stage
 from fieldtally.session import session_settings
 from fieldtally.sinks.store import Store
@@ -107,6 +107,22 @@ def test_a_large_load_shuffles_only_the_touched_rows_of_a_bucketed_table(spark,
     assert spark.catalog.listTables() == known_tables
 
 
+def test_a_ticket_load_does_not_read_the_stored_columns_that_it_overwrites(spark, small_data_dir):
+    batch = stage(accepted(check_receipts(read_table(spark, small_data_dir, RECEIPTS))))
+    stored = read_table(spark, small_data_dir, TICKETS)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(upsert_changes(stored, batch, TICKET_UPSERT, RECEIPT_ARRIVAL, RUN_TIME))
+    scanned = re.findall(r"(\w+):", re.search(r"tickets\.parquet.*ReadSchema: struct<(.*)>", plan)[1])
+    assert set(scanned) == {*TICKETS.key, *TICKET_UPSERT.fixed, TICKET_UPSERT.version, "created_at"}
+
+
+def test_a_file_of_one_row_group_is_spread_although_spark_splits_it(spark, tmp_path):
+    spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id))").write.parquet(str(tmp_path / "rows"))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        rows = skew.spread(spark.read.parquet(str(tmp_path / "rows")))
+        assert rows.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_new_ids_rise_across_partitions(spark):
     rows = spark.range(5_000).selectExpr("id * 7919 % 5000 AS arrival")
     with session_settings(spark, MANY_PARTITIONS):

@@ -1,19 +1,37 @@
 import csv
 import uuid
 from contextlib import closing
+from datetime import UTC, datetime
+from functools import partial
 
 import pytest
-
-from fieldtally.plans import log_load, reporting
-from fieldtally.schemas import INVOICES, RECEIPTS, TEXT, TICKET_LOG, TICKETS, TableSpec
+from pyspark.sql import functions as F
+
+from fieldtally.plans import exchange, log_load
+from fieldtally.schemas import (
+    INVOICE_LINKS,
+    INVOICES,
+    LEDGER_INVOICES,
+    LEDGER_TICKETS,
+    PARTIES,
+    RECEIPTS,
+    TEXT,
+    TICKET_LOG,
+    TICKETS,
+    TableSpec,
+)
+from fieldtally.sinks import quarantine
 from fieldtally.sinks.csv_export import read_csv, write_csv
 from fieldtally.sinks.database import Database
 from fieldtally.sinks.logs import Log
-from fieldtally.sinks.quarantine import QUARANTINE
-from tests.builders import RUN_TIME, frame, invoice, receipt, response, ticket
+from fieldtally.sinks.store import Store
+from fieldtally.sources.tables import read_table
+from fieldtally.steps import run_together
+from tests.builders import RUN_TIME, frame, invoice, receipt, response, ticket, write_tables
 from tests.compare import assert_same_rows, values
 
-HARD_TEXTS = [None, "", " ", '""', '"', 'a "b", c', "a\nb", "a\r\nb", "\r", "a\\", '\\"', " é\t", "#1", "null", "😀", "\0a\0"]
+QUOTED_TEXTS = ['""', '"', 'a "b", c', "a\\", '\\"']
+HARD_TEXTS = [None, "", " ", "a\nb", "a\r\nb", *QUOTED_TEXTS, "\r", " é\t", "#1", "null", "😀", "\0a\0"]
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
@@ -41,20 +59,61 @@ def test_the_database_keeps_near_equal_keys_apart_and_loads_only_once(spark, sto
         for number, owner in zip(numbers, HARD_TEXTS)
     ]
     database = Database.embedded(spark)
-    assert reporting.load_invoice_database(store, database).isEmpty()
+    assert exchange.copy_to_database(store, INVOICES, database).isEmpty()
 
     store.invoices.replace(frame(spark, INVOICES, [*rows, invoice("x" * 41)]))
-    assert_same_rows(reporting.load_invoice_database(store, database), frame(spark, INVOICES, rows))
-    assert values(store.table(QUARANTINE).read(), "error_text") == ["invoice_number: too_long"]
+    assert_same_rows(exchange.copy_to_database(store, INVOICES, database), frame(spark, INVOICES, rows))
+    assert values(quarantine.read(store), "error_text") == ["invoice_number: too_long"]
 
     rows[0]["status"] = "Paid"
     store.invoices.upsert(frame(spark, INVOICES, rows[:1]))
-    assert_same_rows(reporting.load_invoice_database(store, database), frame(spark, INVOICES, rows))
+    assert_same_rows(exchange.copy_to_database(store, INVOICES, database), frame(spark, INVOICES, rows))
 
     database.load("invoices", frame(spark, INVOICES, []), INVOICES)
     assert_same_rows(database.read_loaded("invoices", INVOICES), frame(spark, INVOICES, rows))
 
 
+@pytest.mark.parametrize("spec", [TICKETS, INVOICE_LINKS, PARTIES], ids=lambda spec: spec.name)
+def test_every_stored_table_can_be_copied_to_a_database(spark, small_data_dir, tmp_path, spec):
+    store = Store.adopt(spark, str(tmp_path / "store"), small_data_dir)
+    assert_same_rows(exchange.copy_to_database(store, spec, Database.embedded(spark)), store.table(spec).read())
+
+
+def test_a_ledger_is_imported_in_slices_and_a_wrong_table_is_refused(spark, store):
+    rows = [{"number": number, "remit_to_duns": "007"} for number in ("A", "A", " é", None)]
+    database, slices = Database.embedded(spark), ["ID < 2", "ID >= 2"]
+    ledger = frame(spark, LEDGER_INVOICES, rows).withColumn("id", F.monotonically_increasing_id())
+    ledger.toDF(*map(str.upper, ledger.columns)).write.jdbc(database.url, "billed")
+    exchange.import_ledger(store, LEDGER_INVOICES, database, "billed", slices)
+    assert_same_rows(read_table(spark, store.root, LEDGER_INVOICES), frame(spark, LEDGER_INVOICES, rows))
+    with pytest.raises(ValueError, match="lacks vendor_duns"):
+        exchange.import_ledger(store, LEDGER_TICKETS, database, "billed", slices)
+
+
+def test_jobs_can_share_the_quarantine_and_ask_what_is_recent(spark, store):
+    def set_aside(*file_keys: str) -> None:
+        missing = spark.createDataFrame(zip(file_keys), "file_key string")
+        quarantine.set_aside(store, quarantine.missing_workbooks(missing))
+
+    assert quarantine.read(store).isEmpty()
+    run_together(spark, *(partial(set_aside, "shared", own) for own in "abcd"))
+    later = datetime.now(UTC)
+    set_aside("a", "e")
+    assert values(quarantine.summary(store)) == [("workbook", "missing_file", 6)]
+    assert values(quarantine.read(store, later), "item") == ['{"file_key":"a"}', '{"file_key":"e"}']
+
+
+def test_appending_to_an_adopted_log_continues_its_history(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", ticket_log=[{"log_id": 41, "ticket_number": "adopted"}])
+    store = Store.adopt(spark, str(tmp_path / "store"), data_dir)
+    for number in ("first", "second"):
+        log = log_load.open_log(store, TICKET_LOG, f"log_{uuid.uuid4().hex}")
+        log_load.append_receipts(log, frame(spark, RECEIPTS, response(receipt("R1", receiptNumber=number))))
+    logged = values(read_table(spark, store.root, TICKET_LOG), "log_id", "ticket_number")
+    assert logged == [(41, "adopted"), (42, "first"), (43, "second")]
+    assert read_table(spark, data_dir, TICKET_LOG).count() == 1
+
+
 def test_rows_that_a_retried_task_sends_twice_are_stored_once(spark):
     database = Database.embedded(spark)
     database.load("invoices", frame(spark, INVOICES, [invoice("1")] * 2), INVOICES)

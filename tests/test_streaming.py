@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldtally import catalog
 from fieldtally.plans import ticket_load
 from fieldtally.schemas import INVOICE_LOG, PARTIES, QUEUE_MESSAGES, RECEIPTS, TICKETS
-from fieldtally.sinks.quarantine import QUARANTINE
+from fieldtally.sinks import quarantine
 from fieldtally.sinks.store import STORED_TABLES, Store, Table
 from fieldtally.sources.receipt_files import receipt_file_folder
 from fieldtally.sources.tables import read_table
@@ -68,8 +68,9 @@ def test_a_ticket_stream_that_fails_mid_batch_ends_like_one_load(
 
     at_once = Store(spark, str(tmp_path / "at_once"))
     ticket_load.load_receipts(at_once, receipts, RUN_TIME)
-    for spec in (*STORED_TABLES, QUARANTINE):
+    for spec in STORED_TABLES:
         assert_same_rows(store.table(spec).read().drop("id"), at_once.table(spec).read().drop("id"))
+    assert_same_rows(quarantine.read(store), quarantine.read(at_once))
 
 
 @pytest.mark.parametrize("failing_table", ["ticket_status_totals", "ticket_states"])
@@ -114,7 +115,7 @@ def test_workbooks_load_as_they_land_however_old_they_are(spark, store, tmp_path
         ("1", "Paid", None, at("2026-05-10")),
         ("2", "Submitted", "B-1", at("2025-01-01")),
     ]
-    assert values(store.table(QUARANTINE).read(), "reason") == ["unreadable"]
+    assert values(quarantine.read(store), "reason") == ["unreadable"]
 
 
 def test_replays_repair_tickets_while_failures_become_dead_letters(spark, store, tmp_path, land, settings):

@@ -7,8 +7,7 @@ import pytest
 from fieldtally.operators.tickets import MILESTONES, flatten_receipts
 from fieldtally.plans import archive_repair, ticket_load
 from fieldtally.schemas import AUDIT_COLUMNS, PARTIES, RECEIPT_FILES, RECEIPTS, TICKETS
-from fieldtally.sinks import archive
-from fieldtally.sinks.quarantine import QUARANTINE
+from fieldtally.sinks import archive, quarantine
 from fieldtally.sinks.store import STORED_TABLES, Store
 from fieldtally.sources.receipt_files import open_receipt_files
 from fieldtally.sources.tables import read_table
@@ -22,7 +21,7 @@ def load(store: Store, rows: list[dict]) -> None:
 
 
 def everything(store: Store) -> list:
-    return [values(store.table(spec).read()) for spec in (*STORED_TABLES, QUARANTINE)]
+    return [*(values(store.table(spec).read()) for spec in STORED_TABLES), values(quarantine.read(store))]
 
 
 def fail(*_):
@@ -68,7 +67,7 @@ def test_only_a_strictly_newer_version_overwrites_and_parties_stay(store):
 def test_bad_rows_are_quarantined_with_their_raw_content(store):
     rows = response(receipt("R1", invoiceNumber="A," + "9" * 41), receipt(None, "soon", currencyCode="x" * 11))
     load(store, rows * 2)
-    link, row = records(store.table(QUARANTINE).read().orderBy("kind"))
+    link, row = records(quarantine.read(store).orderBy("kind"))
     assert (link["kind"], link["content"]) == ("invoice_link", "9" * 41)
     assert row["error_text"] == "receipt_id: missing, last_action_timestamp: missing, currency: too_long"
     assert json.loads(row["content"])["lastActionDatetime"] == "soon"
@@ -169,7 +168,7 @@ def test_a_replay_patches_lists_adds_links_and_sets_the_rest_aside(spark, store)
     patched = store.tickets.read()
     assert values(patched, "invoice_number", *AUDIT_COLUMNS) == [("B", None, RUN_TIME), ("kept", None, None)]
     assert values(store.invoice_links.read(), "receipt_id", "invoice_number") == [("R1", n) for n in ("", *"ABCD")]
-    assert values(store.table(QUARANTINE).read(), "kind", "content") == [
+    assert values(quarantine.read(store), "kind", "content") == [
         *[("invoice_list", "C," * 126)] * 2,
         ("receipt_file", files[-1]["body"]),
     ]
