@@ -9,6 +9,8 @@ from fieldtally.schemas import TableSpec
 from fieldtally.sinks.store import Store
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The most file keys that are ever spelled out in a filter, as hashes.
+LISTED_KEYS = 20_000
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -46,8 +48,23 @@ def read_files(spark: SparkSession, folder: str, *, streaming: bool = False) ->
     reader = file_stream_reader(spark) if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder, recursiveFileLookup=True)
     prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
+    # Unlike the column "path", this one lets a filter on the key skip files before they are opened.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_key"),
+        F.substr(path, F.lit(len(prefix) + 1)).alias("file_key"),
         F.col("modificationTime").alias("uploaded_at"),
         "content",
     )
+
+
+def named_files(files: DataFrame, named: DataFrame) -> DataFrame:
+    """The ``files`` whose ``file_key`` occurs in ``named``.
+
+    A join alone would read the content of a whole folder for every batch of messages. So up to
+    ``LISTED_KEYS`` keys also become a filter, which Spark applies to the folder's listing.
+    """
+    keys = named.select("file_key").dropna().distinct()
+    hashes = [f"{row[0]}L" for row in keys.select(F.xxhash64("file_key")).take(LISTED_KEYS + 1)]
+    if len(hashes) <= LISTED_KEYS:
+        files = files.where(f"xxhash64(file_key) IN ({', '.join(hashes) or 'NULL'})")
+    return files.join(keys, "file_key", "left_semi")

@@ -14,6 +14,7 @@ from fieldtally.sinks.quarantine import MISSING_FILE_ERROR
 from fieldtally.sinks.store import Store
 from fieldtally.sources.messages import ACCEPTED, parse_file_notifications
 from fieldtally.sources.receipt_files import BROKEN_FILE_ERROR, is_broken, open_receipt_files
+from fieldtally.sources.tables import named_files
 from fieldtally.streaming.running import StreamSettings
 
 DEAD_LETTERS = TableSpec(
@@ -40,8 +41,7 @@ def start_replay_queue(
 
     def handle_batch(batch: DataFrame) -> None:
         with staged(parse_file_notifications(batch, "replay")) as notifications:
-            file_keys = notifications.select("file_key").distinct()
-            named = read_files().join(file_keys, "file_key", "left_semi")
+            named = named_files(read_files(), notifications)
             store.table(DEAD_LETTERS).upsert(dead_letters(notifications, named))
             if repair:
                 replay_archive(store, open_receipt_files(named, REPLAY_FIELDS), settings.clock())

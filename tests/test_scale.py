@@ -22,6 +22,7 @@ from fieldtally.schemas import RECEIPT_ARRIVAL, RECEIPTS, TICKETS
 from fieldtally.scratch import stage
 from fieldtally.session import session_settings
 from fieldtally.sinks.store import Store
+from fieldtally.sources import tables
 from fieldtally.sources.tables import read_table
 from tests.builders import RUN_TIME
 from tests.compare import assert_same_rows, physical_plan, run_sql, values
@@ -203,3 +204,22 @@ def test_log_deduplication_drops_rows_before_the_shuffle(spark, small_data_dir):
 
 def test_cleaning_receipts_needs_no_shuffle_and_no_python(spark, small_data_dir):
     assert not re.search("Exchange|Python|Arrow", physical_plan(QUERIES["ticket_normalize"](spark, small_data_dir)))
+
+
+@pytest.mark.parametrize(("listed_keys", "opened_files"), [(100, 4), (2, 24)])
+def test_only_the_named_files_of_a_folder_are_opened(spark, tmp_path, monkeypatch, listed_keys, opened_files):
+    monkeypatch.setattr(tables, "LISTED_KEYS", listed_keys)
+    wanted = ["100%25 #1?.json", "a b.json", "a+b.json", "sub folder/é😀.json"]
+    folder = tmp_path / "it's 5% + more"
+    (folder / "sub folder").mkdir(parents=True)
+    for name in [*wanted, *map(str, range(20))]:
+        (folder / name).write_bytes(name.encode())
+
+    files = tables.read_files(spark, str(folder))
+    named = spark.createDataFrame(zip([*wanted, *wanted, "absent", None]), "file_key string")
+    one_file_per_task = {"spark.sql.files.openCostInBytes": "1g"}
+    with session_settings(spark, one_file_per_task):
+        found = tables.named_files(files, stage(named))
+        assert values(found, "file_key", "content") == [(name, name.encode()) for name in wanted]
+        assert found.rdd.getNumPartitions() == opened_files
+    assert tables.named_files(files, named.limit(0)).isEmpty()
