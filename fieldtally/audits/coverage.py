@@ -1,14 +1,17 @@
-"""Days that were never fetched. The weekly look-back has no margin, so a missed run leaves a hole."""
+"""What the loads never saw: days that no request covered, and workbooks that no message announced."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.times import utc_date
-from fieldtally.sources.messages import parse_fetch_requests
+from fieldtally.sources.messages import parse_fetch_requests, parse_file_notifications
 
 
 def coverage_gaps(messages: DataFrame) -> DataFrame:
-    """Each run of days between a supplier's first and last covered day that no request covers."""
+    """Each run of days between a supplier's first and last covered day that no request covers.
+
+    The weekly look-back has no margin, so every missed run leaves such a hole.
+    """
     last_day = F.coalesce("end_date", utc_date("sent_at"))
     # With one range per start day, the calendar bounds the window below however many requests there are.
     ranges = (
@@ -24,3 +27,19 @@ def coverage_gaps(messages: DataFrame) -> DataFrame:
         F.date_sub("start_date", 1).alias("gap_end"),
     )
     return gaps.withColumn("gap_days", F.date_diff("gap_end", "gap_start") + 1).where(F.col("gap_days") > 0)
+
+
+def upload_gaps(messages: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Workbooks that were ``never_announced`` and announcements of a ``missing_file``, with the time of each.
+
+    No workbook is opened. A load that goes by messages skips the first kind without any sign.
+    """
+    announced = parse_file_notifications(messages, "upload").select("file_key", "sent_at").dropna()
+    uploaded, sent = F.min("uploaded_at"), F.min("sent_at")
+    problem = F.when(sent.isNull(), "never_announced").when(uploaded.isNull(), "missing_file")
+    return (
+        announced.unionByName(workbooks.select("file_key", "uploaded_at"), allowMissingColumns=True)
+        .groupBy("file_key")
+        .agg(problem.alias("problem"), F.coalesce(uploaded, sent).alias("since"))
+        .where(F.col("problem").isNotNull())
+    )

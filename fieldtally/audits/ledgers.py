@@ -111,5 +111,35 @@ def ticket_exceptions(tickets: DataFrame, ticket_ledger: DataFrame) -> DataFrame
     )
 
 
+def invoice_exceptions(tickets: DataFrame, links: DataFrame, invoice_ledger: DataFrame) -> DataFrame:
+    """Invoices of automated tickets that the ledger lacks, and ledger invoices that no ticket links to.
+
+    Spellings that match are one invoice, shown by the smallest, with the ``row_count`` of its links or
+    ledger rows. Both sides are stacked and aggregated, because a full outer join could not split a hot invoice.
+    """
+    shown = ("invoice_number", "supplier_duns", "buyer_duns")
+    # The ledger need not know the invoices of manual tickets, but they do explain its rows.
+    needs_match = (F.col("submission_source") == AUTOMATED).alias("needs_match")
+    linked = (
+        links.where(F.col("invoice_number") != "")
+        .join(tickets.drop("invoice_number"), "receipt_id")
+        .select(*shown, needs_match, F.lit("not_in_ledger").alias("problem"))
+    )
+    booked = invoice_ledger.select("number", "remit_to_duns", "bill_to_duns", F.lit(True), F.lit("not_in_store"))
+    # An invoice with a null part matches nothing, so its two sides are kept apart.
+    side = F.when(F.concat(*shown).isNull(), F.col("problem"))
+    return (
+        linked.union(booked)
+        .groupBy(*_match_keys("invoice_number"), side)
+        .agg(
+            F.min(F.when(F.col("needs_match"), F.struct(*shown))).alias("shown"),
+            F.when(F.min("problem") == F.max("problem"), F.min("problem")).alias("problem"),
+            F.count_if("needs_match").alias("row_count"),
+        )
+        .dropna(subset=["shown", "problem"])
+        .select("shown.*", "problem", "row_count")
+    )
+
+
 def _match_keys(number: Column | str, supplier: str = "supplier_duns", buyer: str = "buyer_duns") -> list[Column]:
     return [match_key(text).alias(name) for text, name in zip((number, supplier, buyer), _MATCH)]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.audits import billing, coverage, duplicates, integrity, ledgers, parties
 from fieldtally.schemas import (
     INVOICE_LINKS,
+    INVOICE_WORKBOOKS,
     INVOICES,
     LEDGER_INVOICES,
     LEDGER_TICKETS,
@@ -31,6 +32,11 @@ def ledger_ticket_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledgers.ticket_exceptions(*read_tables(spark, data_dir, TICKETS, LEDGER_TICKETS))
 
 
+def ledger_invoice_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that only the store's links or only the invoice ledger know."""
+    return ledgers.invoice_exceptions(*read_tables(spark, data_dir, TICKETS, INVOICE_LINKS, LEDGER_INVOICES))
+
+
 def ticket_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickets that share their number with another, in order of creation."""
     return duplicates.resubmissions(read_table(spark, data_dir, TICKETS))
@@ -71,6 +77,11 @@ def fetch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.coverage_gaps(read_table(spark, data_dir, QUEUE_MESSAGES))
 
 
+def upload_notification_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks that no message announced, and announced workbooks that never arrived."""
+    return coverage.upload_gaps(*read_tables(spark, data_dir, QUEUE_MESSAGES, INVOICE_WORKBOOKS))
+
+
 def billing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket value against invoice value, per group of tickets and invoices that links tie together."""
     return billing.billing_clusters(*read_tables(spark, data_dir, TICKETS, INVOICE_LINKS, INVOICES))

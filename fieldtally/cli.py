@@ -5,9 +5,12 @@ import logging
 from argparse import Namespace
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from fieldtally import catalog, filesystem
 from fieldtally.commands import JOBS, loads, repairs
 from fieldtally.commands.options import OUTPUT_OPTIONS, instant, output
+from fieldtally.scratch import scratch_scope
 from fieldtally.session import build_session
 from fieldtally.sinks.store import Store
 from fieldtally.streaming.running import utc_now
@@ -20,10 +23,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command == "queries":
         for name, query in catalog.all_queries().items():
             print(f"{name:32}{query.__doc__}")
-    elif args.command == "query":
-        output(catalog.all_queries()[args.name](build_session(), args.data_dir), args.to, args.format)
-    else:
-        args.job(_open_store(args), args)
+        return
+    spark = build_session()
+    with scratch_scope(spark):
+        if args.command == "query":
+            output(catalog.all_queries()[args.name](spark, args.data_dir), args.to, args.format)
+        else:
+            args.job(_open_store(spark, args), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -47,9 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _open_store(args: Namespace) -> Store:
+def _open_store(spark: SparkSession, args: Namespace) -> Store:
     """A mistyped path must not pass for an empty store, or a refresh would publish empty reports."""
-    spark = build_session()
     starts_store = args.job in (loads.adopt, loads.backfill, repairs.rebuild) or args.create
     if not starts_store and not filesystem.exists(spark, args.store):
         raise SystemExit(f"There is no store at {args.store}. Pass --create to start an empty one.")

@@ -21,6 +21,7 @@ from fieldtally.sources.live_service import HttpsTransport, LiveService
 from fieldtally.sources.ticket_service import LOOK_BACK_DAYS, RecordedService, TicketService
 
 _LOG_TABLE = required("--table", "catalog name of the log; it is created inside the store if absent")
+_MESSAGES = required("--messages", "Parquet table of queue messages")
 _SERVICE = (
     required("--service", "https URL of the ticket service, or a Parquet table of receipts to answer from"),
     optional("--certificate", "client certificate file, readable on every executor"),
@@ -63,12 +64,18 @@ def backfill(store: Store, args: Namespace) -> None:
     ticket_load.backfill_history(store, _service(store, args), parties, args.start, args.end, args.run_time)
 
 
-@job(*_SERVICE, required("--messages", "Parquet table of queue messages"))
+@job(*_SERVICE, _MESSAGES)
 def fetch_queued(store: Store, args: Namespace) -> None:
     """Fetch and load what queued fetch messages ask for."""
     ticket_load.fetch_queued(store, _service(store, args), given_messages(store, args), args.run_time)
 
 
+@job(*_SERVICE, _MESSAGES)
+def refetch_gaps(store: Store, args: Namespace) -> None:
+    """Fetch and load the days that none of the past fetch messages covered."""
+    ticket_load.refetch_gaps(store, _service(store, args), given_messages(store, args), args.run_time)
+
+
 @job(WORKBOOKS_OPTION, optional("--messages", "Parquet table of queue messages; default: load every file"))
 def load_invoices(store: Store, args: Namespace) -> None:
     """Merge invoice workbooks into the invoice table."""

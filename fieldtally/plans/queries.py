@@ -62,6 +62,13 @@ def ticket_history_backfill(
     return store.tickets.read().drop(*AUDIT_COLUMNS)
 
 
+def ticket_gap_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket table after requests for the days that were never fetched, which the delivered receipts answer."""
+    store, messages = trial_store(spark, data_dir), read_table(spark, data_dir, QUEUE_MESSAGES)
+    ticket_load.refetch_gaps(store, _recorded_service(spark, data_dir), messages, RUN_TIME)
+    return store.tickets.read().drop(*AUDIT_COLUMNS)
+
+
 def ticket_upsert_status_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table after a load in which newer versions move only status, amount and version."""
     store = trial_store(spark, data_dir)

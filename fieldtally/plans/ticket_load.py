@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.audits.coverage import coverage_gaps
 from fieldtally.operators.constraints import accepted
 from fieldtally.operators.ids import with_new_ids
 from fieldtally.operators.links import compare_with_links, listed_pairs
@@ -50,6 +51,13 @@ def fetch_queued(store: Store, service: TicketService, messages: DataFrame, run_
         fetch_and_load(store, service, parsed.select(*REQUEST).dropna(subset="duns").distinct(), run_time)
 
 
+def refetch_gaps(store: Store, service: TicketService, messages: DataFrame, run_time: datetime) -> None:
+    """Fetch and load exactly the days that past fetch messages left uncovered, as after a missed sync."""
+    requests = coverage_gaps(messages).select("duns", "gap_start", "gap_end").toDF(*REQUEST)
+    with staged(requests) as gaps:
+        fetch_and_load(store, service, gaps, run_time)
+
+
 def fetch_and_load(store: Store, service: TicketService, requests: DataFrame, run_time: datetime) -> None:
     """Load the answers to ``requests``. Requests that fail go to the quarantine."""
     responses = service.fetch(requests)

@@ -31,14 +31,17 @@ _CHANNEL_SUFFIXES = {AUTOMATED: "auto", MANUAL: "direct_entry"}
 
 
 def invoice_monthly(invoice_facts: DataFrame) -> DataFrame:
+    """Invoice count and value per supplier, month and channel, whatever their status."""
     return _totals(invoice_facts, _MONTHLY, _INVOICE_MEASURES).orderBy(*_MONTHLY)
 
 
 def invoice_monthly_by_buyer(invoice_facts: DataFrame) -> DataFrame:
+    """The invoice side of ``joined_monthly_by_buyer``."""
     return _totals(invoice_facts, _MONTHLY_BY_BUYER, _INVOICE_MEASURES).withColumnsRenamed(_BY_BUYER_NAMES)
 
 
 def ticket_monthly_by_buyer(ticket_facts: DataFrame) -> DataFrame:
+    """The ticket side of ``joined_monthly_by_buyer``."""
     return _totals(ticket_facts, _MONTHLY_BY_BUYER, _TICKET_MEASURES).withColumnsRenamed(_BY_BUYER_NAMES)
 
 

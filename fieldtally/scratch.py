@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally import filesystem
 
+# The session setting that names the folder of the current ``scratch_scope``. Streams inherit it.
+_SCOPE = "spark.fieldtally.scratchScope"
+
 
 def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -32,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A location in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/fieldtally-{label}-{uuid.uuid4().hex}"
+    return f"{spark.conf.get(_SCOPE, None) or shared_folder(spark)}/fieldtally-{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -46,8 +49,21 @@ def own_folder(spark: SparkSession, label: str) -> Iterator[str]:
         system.delete(path, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove everything that the block puts in the shared folder when it ends. Use all results inside it."""
+    if spark.conf.get(_SCOPE, None):
+        raise RuntimeError("This session is already inside a scratch scope.")
+    with own_folder(spark, "run") as folder:
+        spark.conf.set(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_SCOPE)
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and read them back. The files stay, as the result may be used at any time."""
+    """Compute ``rows`` now and read them back. The files stay until a surrounding ``scratch_scope`` ends."""
     return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
 
 

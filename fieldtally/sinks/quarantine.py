@@ -24,6 +24,7 @@ from fieldtally.schemas import INVOICES, TEXT, TICKETS, TIME, TableSpec, record
 from fieldtally.sinks.store import Store
 from fieldtally.sources.receipt_files import BROKEN_FILE_ERROR
 from fieldtally.sources.ticket_service import REQUEST
+from fieldtally.steps import log_written
 
 QUARANTINE = TableSpec(
     "quarantine",
@@ -39,7 +40,9 @@ def set_aside(store: Store, *entries: DataFrame) -> None:
     """Write entries, as made by the functions below, to the store's quarantine."""
     now = datetime.now(UTC)
     distinct = reduce(DataFrame.union, entries).dropDuplicates(list(QUARANTINE.key))
-    distinct.withColumn("seen_at", F.lit(now)).write.parquet(f"{store.quarantine}/{now:%Y-%m-%d}/{uuid.uuid4().hex}")
+    folder = f"{store.quarantine}/{now:%Y-%m-%d}/{uuid.uuid4().hex}"
+    distinct.withColumn("seen_at", F.lit(now)).write.parquet(folder)
+    log_written(store.spark, folder, _AS_WRITTEN)
 
 
 def read(store: Store, since: datetime | None = None) -> DataFrame:

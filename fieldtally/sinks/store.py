@@ -13,7 +13,6 @@ ever deleted here. One job writes to a table at a time; any number can read it.
 """
 
 import json
-import logging
 import re
 from datetime import UTC, datetime
 from functools import partial
@@ -28,8 +27,7 @@ from fieldtally.operators.skew import lookup
 from fieldtally.operators.upsert import last_per_key
 from fieldtally.schemas import INVOICE_LINKS, INVOICES, PARTIES, TICKETS, TableSpec
 from fieldtally.sinks.buckets import read_bucketed, write_bucketed
-
-logger = logging.getLogger(__name__)
+from fieldtally.steps import log_written
 
 STORED_TABLES = (TICKETS, INVOICES, INVOICE_LINKS, PARTIES)
 
@@ -144,7 +142,7 @@ class Table:
             write_bucketed(rows, path, self.spec, buckets, _MARK_SUCCESS)
         else:
             rows.write.options(**_MARK_SUCCESS).parquet(path)
-        logger.info("Wrote %s", path)
+        log_written(self.spark, path, rows.schema)
         return path
 
     def _live_writes(self) -> list[_Write]:

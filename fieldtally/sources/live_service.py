@@ -1,6 +1,7 @@
 """Fetching receipts from the remote ticket service, from inside Spark tasks."""
 
 import http.client
+import json
 import ssl
 import time
 from collections.abc import Callable, Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DateType, IntegerType
 
-from fieldtally.functions.json_text import is_object, parse_json
+from fieldtally.functions.json_text import parse_json
 from fieldtally.schemas import RECEIPT, RECEIPTS, TEXT, TIME, record
 from fieldtally.scratch import stage
 from fieldtally.sources.ticket_service import REQUEST, Responses
@@ -95,11 +96,8 @@ class LiveService:
         """
         lanes = requests.select(*REQUEST).distinct().repartition(self.concurrency)
         calls = lanes.mapInArrow(self._call_each, _CALL)
-        not_json = F.when(~is_object(F.col("body")), "the response is not one complete JSON object")
-        judged = calls.withColumn("error_text", F.coalesce("error_text", not_json))
         receipts = parse_json(F.col("body"), record(receipts=ArrayType(RECEIPT))).receipts
-        answered = judged.withColumn("receipts", F.when(F.col("error_text").isNull(), receipts))
-        return stage(answered.drop("body"))
+        return stage(calls.withColumn("receipts", receipts).drop("body"))
 
     def _call_each(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(_CALL)
@@ -111,7 +109,9 @@ class LiveService:
     def _attempt(self, request: dict) -> dict:
         for attempt in range(1, self.max_attempts + 1):
             try:
-                return {"attempts": attempt, "body": self.transport(*(request[name] for name in REQUEST))}
+                body = self.transport(*(request[name] for name in REQUEST))
+                _require_object(body)
+                return {"attempts": attempt, "body": body}
             except Exception as error:
                 if attempt == self.max_attempts:
                     return {"attempts": attempt, "error_text": repr(error)}
@@ -129,3 +129,9 @@ def split_calls(calls: DataFrame) -> Responses:
         empty=answered.where(is_empty).select("supplier_duns", "fetched_at"),
         failed=calls.where(F.col("error_text").isNotNull()).select(*REQUEST, "error_text"),
     )
+
+
+def _require_object(body: str) -> None:
+    """A response that was cut off counts as a failed call. Its content is left for Spark to read."""
+    if json.loads(body, object_pairs_hook=lambda _: {}) != {}:
+        raise ValueError("the response is not a JSON object")

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
 
@@ -29,3 +30,9 @@ def optional_step(description: str) -> Iterator[None]:
         yield
     except Exception:
         logger.warning("Could not %s; carrying on.", description, exc_info=True)
+
+
+def log_written(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Report how many rows a step wrote. The count comes from the Parquet footers, and only if it is logged."""
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Wrote %d rows to %s", spark.read.schema(schema).parquet(folder).count(), folder)

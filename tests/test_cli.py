@@ -1,3 +1,6 @@
+import logging
+import os
+import re
 import shlex
 
 import pytest
@@ -11,9 +14,10 @@ from tests.compare import assert_same_rows, run_sql, values
 
 
 @pytest.fixture
-def run(spark, monkeypatch, small_data_dir, tmp_path):
+def run(spark, monkeypatch, caplog, small_data_dir, tmp_path):
     """Runs a command line on the tests' session. DATA and TMP stand for the two folders."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
+    caplog.set_level(logging.INFO, "fieldtally")
 
     def run_line(line: str) -> None:
         cli.main([word.replace("DATA", small_data_dir).replace("TMP", str(tmp_path)) for word in shlex.split(line)])
@@ -61,6 +65,14 @@ def test_a_day_in_the_life_of_a_store(spark, run, small_data_dir, tmp_path, caps
     assert violations["link_pair_unique"] == violations["invoice_channel_allowed"] == 0
 
 
+def test_a_run_logs_what_it_wrote_and_leaves_no_scratch_files(spark, run, tmp_path, caplog):
+    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    run("query invoice_link_cleanup DATA --to TMP/links")
+    kept = spark.read.parquet(str(tmp_path / "links")).count()
+    assert kept and re.search(f"Wrote {kept} rows to .*/invoice_links/", caplog.text)
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == before
+
+
 def test_sql_sees_the_tables_and_both_generations_of_reports(spark, run, small_data_dir, tmp_path):
     run("adopt TMP/store --tables DATA")
     statement = """

@@ -37,7 +37,7 @@ def test_failures_are_retried_then_set_aside_while_the_others_load(spark, store,
     messages = frame(spark, QUEUE_MESSAGES, [*queued, message("again", "fetch", {"duns": "good"})])
     ticket_load.fetch_queued(store, LiveService(transport, first_pause_seconds=0), messages, RUN_TIME)
 
-    assert sorted(call_log.read_text().split()) == ["down"] * 3 + ["flaky"] * 3 + ["garbled", "good", "quiet"]
+    assert sorted(call_log.read_text().split()) == ["down"] * 3 + ["flaky"] * 3 + ["garbled"] * 3 + ["good", "quiet"]
     assert values(store.tickets.read(), "receipt_id", "supplier_duns") == [("R1", "good"), ("R2", "flaky")]
     responses = archive.list_responses(archive.read_pages(spark, store.archive))
     assert values(responses, "supplier_duns", "receipt_count") == [("flaky", 1), ("good", 1), ("quiet", 0)]

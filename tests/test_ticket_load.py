@@ -6,13 +6,13 @@ import pytest
 
 from fieldtally.operators.tickets import MILESTONES, flatten_receipts
 from fieldtally.plans import archive_repair, ticket_load
-from fieldtally.schemas import AUDIT_COLUMNS, PARTIES, RECEIPT_FILES, RECEIPTS, TICKETS
+from fieldtally.schemas import AUDIT_COLUMNS, PARTIES, QUEUE_MESSAGES, RECEIPT_FILES, RECEIPTS, TICKETS
 from fieldtally.sinks import archive, quarantine
 from fieldtally.sinks.store import STORED_TABLES, Store
 from fieldtally.sources.receipt_files import open_receipt_files
 from fieldtally.sources.tables import read_table
 from fieldtally.sources.ticket_service import RecordedService, plan_monthly_requests
-from tests.builders import LATER_RUN_TIME, RUN_TIME, action, at, frame, receipt, response, ticket
+from tests.builders import LATER_RUN_TIME, RUN_TIME, action, at, frame, message, receipt, response, ticket
 from tests.compare import assert_same_rows, records, values
 
 
@@ -119,6 +119,14 @@ def test_the_sync_archives_empty_responses_too(spark, store):
     ]
 
 
+def test_a_refetch_brings_only_the_days_that_a_missed_sync_left_out(spark, store):
+    syncs = [message(day, "fetch", {"duns": "007"}, sent_at=day) for day in ("2026-05-08", "2026-05-22")]
+    days = ["2026-05-08", "2026-05-09", "2026-05-14", "2026-05-15"]
+    service = RecordedService(frame(spark, RECEIPTS, response(*(receipt(day, day) for day in days))), RUN_TIME)
+    ticket_load.refetch_gaps(store, service, frame(spark, QUEUE_MESSAGES, syncs), RUN_TIME)
+    assert values(store.tickets.read(), "receipt_id") == ["2026-05-09", "2026-05-14"]
+
+
 def test_monthly_requests_are_cut_to_the_range(spark):
     suppliers = frame(spark, PARTIES, [{"duns": "007"}])
     requests = plan_monthly_requests(suppliers, date(2024, 1, 31), date(2024, 3, 1))
