@@ -9,7 +9,7 @@ from fieldtally import schemas
 from fieldtally.commands.options import given_receipt_files, instant, job, optional, output
 from fieldtally.plans import archive_repair, maintenance
 from fieldtally.sinks import archive, quarantine
-from fieldtally.sinks.store import STORED_TABLES, Store
+from fieldtally.sinks.store import Store
 from fieldtally.sources.receipt_files import open_receipt_files
 
 _ARCHIVE = (
@@ -54,14 +54,11 @@ def repair_party_ids(store: Store, args: Namespace) -> None:
     maintenance.repair_party_ids(store, args.run_time)
 
 
-@job(optional("--buckets", "bucket tickets and invoices by key from now on; about one per GB", type=int))
+@job(optional("--buckets", "buckets for tickets and invoices; default: by their size", type=int))
 def compact(store: Store, args: Namespace) -> None:
     """Merge each table into one snapshot, and list the folders that are no longer needed."""
-    for table in map(store.table, STORED_TABLES):
-        if table.exists():
-            table.compact(args.buckets if table.spec in (schemas.TICKETS, schemas.INVOICES) else None)
-        for folder in table.superseded():
-            print(folder)
+    for folder in maintenance.compact_store(store, args.buckets):
+        print(folder)
 
 
 @job(

@@ -54,6 +54,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
+def sort_with_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows of which very many may be equal in ``order``.
+
+    A plain sort sends equal rows to one task. The input partition breaks the tie, and unlike a random
+    number it stays the same when a task is run again.
+    """
+    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+
+
 def number_within(
     rows: DataFrame,
     keys: Sequence[str],

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from fieldtally import filesystem
 from fieldtally.operators.constraints import conform
 from fieldtally.operators.ids import with_new_ids
+from fieldtally.operators.skew import sort_with_copies
 from fieldtally.schemas import TableSpec
 
 
@@ -31,7 +32,7 @@ class Log:
 
     def append_in_order(self, rows: DataFrame, arrival: Sequence[str]) -> None:
         """Add rows under new ``log_id`` values that rise with ``arrival``."""
-        self.append(with_new_ids(rows.orderBy(*arrival), "log_id", self.read()))
+        self.append(with_new_ids(sort_with_copies(rows, arrival), "log_id", self.read()))
 
     def widen(self, schema: StructType, defaults: Mapping[str, datetime] | None = None) -> None:
         """Add the columns of ``schema`` that the table lacks, without touching a file.

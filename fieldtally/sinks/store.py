@@ -15,7 +15,6 @@ ever deleted here. One job writes to a table at a time; any number can read it.
 import json
 import re
 from datetime import UTC, datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +67,11 @@ class Table:
         """The number of buckets of the current snapshot; 0 if it has none."""
         return max((write.buckets for write in self._live_writes()), default=0)
 
+    @property
+    def total_bytes(self) -> int:
+        """The size of the files that the table is read from."""
+        return sum(filesystem.total_bytes(self.spark, write.path) for write in self._live_writes())
+
     def exists(self) -> bool:
         return bool(self._live_writes())
 
@@ -126,8 +130,7 @@ class Table:
         """Merge the writes since the snapshot. Many small batches thus never rewrite a large table."""
         snapshot, *later = self._live_writes()
         paths, version = [write.path for write in later], later[-1].version
-        size = partial(filesystem.total_bytes, self.spark)
-        if sum(map(size, paths)) >= REWRITE_SHARE * size(snapshot.path):
+        if self.total_bytes >= (1 + REWRITE_SHARE) * filesystem.total_bytes(self.spark, snapshot.path):
             self.compact()
         elif all(write.kind == "additions" for write in later):
             self._write(self._scan(*paths), version, "additions", suffix="-folded")

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -124,6 +125,15 @@ def test_a_file_of_one_row_group_is_spread_although_spark_splits_it(spark, tmp_p
         assert rows.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
 
 
+def test_the_copies_of_one_row_are_sorted_by_many_tasks(spark):
+    rows = spark.range(0, 9_000, 1, 30).selectExpr("if(id % 3 = 0, id, 4500) AS arrival")
+    with session_settings(spark, MANY_PARTITIONS):
+        numbered = with_new_ids(skew.sort_with_copies(rows, ["arrival"]), "id", spark.range(0))
+        _, arrivals, tasks = zip(*values(numbered.withColumn("task", F.spark_partition_id()), "id", "arrival", "task"))
+    assert list(arrivals) == values(rows)
+    assert max(Counter(tasks).values()) < 9_000 / 4
+
+
 def test_new_ids_rise_across_partitions(spark):
     rows = spark.range(5_000).selectExpr("id * 7919 % 5000 AS arrival")
     with session_settings(spark, MANY_PARTITIONS):

@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally import scratch
+from fieldtally.plans import maintenance
 from fieldtally.schemas import PARTIES, TEXT, TableSpec
 from fieldtally.sinks import store as store_module
 from fieldtally.sinks.store import Store, Table
 from fieldtally.sources.tables import read_table
 from tests.builders import frame, write_tables
-from tests.compare import values
+from tests.compare import assert_same_rows, values
 
 
 @pytest.fixture
@@ -100,6 +101,17 @@ def test_a_fold_keeps_the_change_to_an_added_row_and_survives_a_failure(store, n
     assert len(store.parties.superseded()) == 4
 
 
+def test_compaction_buckets_a_table_once_it_is_large(spark, small_data_dir, tmp_path, monkeypatch):
+    store = Store.adopt(spark, str(tmp_path / "store"), small_data_dir)
+    before = store.tickets.read()
+    assert maintenance.compact_store(store) == [] and store.tickets.buckets == 0
+
+    monkeypatch.setattr(maintenance, "BYTES_PER_BUCKET", store.tickets.total_bytes // 16)
+    maintenance.compact_store(store)
+    assert (store.tickets.buckets, store.invoices.buckets, store.parties.buckets) == (16, 0, 0)
+    assert_same_rows(store.tickets.read(), before)
+
+
 def test_adopted_tables_are_read_in_place_and_never_changed(spark, tmp_path, named):
     data_dir = write_tables(tmp_path / "tables", parties=[{"duns": "a", "name": "1"}, {"duns": "b", "name": "1"}])
     root = str(tmp_path / "store")
