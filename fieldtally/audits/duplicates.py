@@ -23,7 +23,7 @@ def resubmissions(tickets: DataFrame, *, include_unnumbered: bool = True) -> Dat
         .where(F.col("group_size") > 1)
         .select("receipt_id", F.col("group_size").alias("cnt"), F.col("position").cast("int").alias("created_order"))
     )
-    return tickets.join(repeated, "receipt_id").orderBy("ticket_number", "created_order")
+    return _sorted(tickets.join(repeated, "receipt_id"), "ticket_number", "created_order")
 
 
 def true_duplicates(tickets: DataFrame) -> DataFrame:
@@ -33,11 +33,8 @@ def true_duplicates(tickets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("cnt"))
         .where(F.col("cnt") > 1)
     )
-    return (
-        tickets.join(groups.select("ticket_number", "cnt"), "ticket_number")
-        .select(*tickets.columns, "cnt")
-        .orderBy("ticket_number", "receipt_id")
-    )
+    found = tickets.join(groups.select("ticket_number", "cnt"), "ticket_number").select(*tickets.columns, "cnt")
+    return _sorted(found, "ticket_number", "receipt_id")
 
 
 def resubmission_count(tickets: DataFrame) -> DataFrame:
@@ -52,5 +49,10 @@ def link_duplicate_counts(links: DataFrame) -> DataFrame:
     return sizes.select(_surplus().alias("surplus_count"), singletons.alias("singleton_count"))
 
 
+def _sorted(found: DataFrame, *order: str) -> DataFrame:
+    """A sort reads its input twice. Shuffling the found tickets first spares a second scan of all tickets."""
+    return found.repartition("receipt_id").orderBy(*order)
+
+
 def _surplus() -> Column:
     return F.sum(F.when(F.col("count") > 1, F.col("count") - 1))

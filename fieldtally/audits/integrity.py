@@ -28,6 +28,7 @@ def integrity_audit(tickets: DataFrame, invoices: DataFrame, links: DataFrame, p
 
 
 def check_unique(values: DataFrame) -> DataFrame:
+    """Every row whose values another row repeats is a violation."""
     return _tally(_occurrences(values), F.col("count") > 1)
 
 
@@ -38,6 +39,7 @@ def check_known(values: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def check_allowed(values: DataFrame, allowed: tuple[str, ...]) -> DataFrame:
+    """The frame has one column, and every value outside ``allowed`` is a violation."""
     return _tally(_occurrences(values.toDF("value")), ~F.col("value").isin(*allowed))
 
 

@@ -27,6 +27,7 @@ def all_queries() -> dict[str, Query]:
 
 @cache
 def sql_files() -> dict[str, Path]:
+    """The packages' SQL files by name: whole queries, and the parts that they include."""
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 

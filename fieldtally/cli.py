@@ -17,6 +17,7 @@ from fieldtally.streaming.running import utc_now
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and remove its scratch files afterwards."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fieldtally").setLevel(logging.INFO)
     args = build_parser().parse_args(arguments)

@@ -41,6 +41,7 @@ def optional(flag: str, description: str, **settings) -> Option:
 
 
 def instant(text: str) -> datetime:
+    """An ISO time from the command line; UTC unless it names an offset."""
     parsed = datetime.fromisoformat(text)
     return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
@@ -82,6 +83,7 @@ def given_receipt_files(store: Store, args: Namespace) -> DataFrame:
 
 
 def output(result: DataFrame, folder: str | None = None, file_format: str = "parquet") -> None:
+    """Write a result to a new folder, or without one show its first rows."""
     if folder is None:
         result.show(_SHOWN_ROWS, truncate=False)
     elif file_format == "csv":

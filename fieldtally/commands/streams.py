@@ -3,6 +3,8 @@
 from argparse import Namespace
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from fieldtally import schemas
 from fieldtally.commands.options import given_receipt_files, job, optional, required
 from fieldtally.sinks.store import Store
@@ -15,44 +17,49 @@ _STREAM = (
     required("--source", "folder in which new files land"),
     required("--checkpoint", "shared folder for the stream's progress"),
     optional("--interval", 'such as "5 minutes"; default: take what has landed and stop'),
+    optional("--files-per-batch", "works off a backlog in steps, oldest first; default: all at once", type=int),
 )
 
 
 @job(*_STREAM)
 def stream_tickets(store: Store, args: Namespace) -> None:
     """Load receipts as Parquet files of them land."""
-    receipts = watch_folder(store.spark, args.source, schemas.RECEIPTS)
+    receipts = _landed(store, args, schemas.RECEIPTS)
     loads.start_ticket_load(store, receipts, _stream_settings(args)).awaitTermination()
 
 
 @job(*_STREAM)
 def stream_invoices(store: Store, args: Namespace) -> None:
     """Load XLSX workbooks as they land."""
-    workbooks = workbook_folder(store.spark, args.source, streaming=True)
+    workbooks = workbook_folder(store.spark, args.source, streaming=True, files_per_batch=args.files_per_batch)
     loads.start_invoice_load(store, workbooks, _stream_settings(args)).awaitTermination()
 
 
 @job(*_STREAM)
 def stream_latest_invoices(store: Store, args: Namespace) -> None:
     """Keep each invoice's current state as Parquet files of log rows land, in any order."""
-    rows = watch_folder(store.spark, args.source, schemas.INVOICE_LOG)
+    rows = _landed(store, args, schemas.INVOICE_LOG)
     loads.start_latest_invoices(store, rows, _stream_settings(args)).awaitTermination()
 
 
 @job(*_STREAM)
 def stream_status_totals(store: Store, args: Namespace) -> None:
     """Keep live totals per supplier, channel and status as Parquet files of receipts land."""
-    receipts = watch_folder(store.spark, args.source, schemas.RECEIPTS)
+    receipts = _landed(store, args, schemas.RECEIPTS)
     status_totals.start_status_totals(store, receipts, _stream_settings(args)).awaitTermination()
 
 
 @job(*_STREAM, _FILES)
 def stream_replays(store: Store, args: Namespace) -> None:
     """Replay archived files as Parquet files of queue messages land, dead-lettering the failures."""
-    messages = watch_folder(store.spark, args.source, schemas.QUEUE_MESSAGES)
+    messages = _landed(store, args, schemas.QUEUE_MESSAGES)
     read_files = partial(given_receipt_files, store, args)
     replay_queue.start_replay_queue(store, messages, read_files, _stream_settings(args)).awaitTermination()
 
 
+def _landed(store: Store, args: Namespace, spec: schemas.TableSpec) -> DataFrame:
+    return watch_folder(store.spark, args.source, spec, args.files_per_batch)
+
+
 def _stream_settings(args: Namespace) -> StreamSettings:
     return StreamSettings(args.checkpoint, args.interval, utc_now if args.interval else lambda: args.run_time)

@@ -20,6 +20,7 @@ def ratio(dividend: Column, divisor: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """A share in percent, rounded like ``ratio``."""
     return ratio(part * 100, whole)
 
 

@@ -30,6 +30,7 @@ def quarter_start(day: Column | str) -> Column:
 
 
 def half_year_start(day: Column | str) -> Column:
+    """1 January or 1 July."""
     return F.make_date(F.year(day), F.when(F.month(day) > 6, 7).otherwise(1), F.lit(1))
 
 

@@ -35,10 +35,12 @@ def check_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The rows that passed ``check_rows``."""
     return checked.where("is_valid")
 
 
 def refused(checked: DataFrame) -> DataFrame:
+    """The rows that failed ``check_rows``."""
     return checked.where("NOT is_valid")
 
 

@@ -17,6 +17,7 @@ def listed_pairs(tickets: DataFrame) -> DataFrame:
 
 
 def is_overlong_number() -> Column:
+    """Whether a pair's invoice number does not fit the link table."""
     return F.length("invoice_number") > INVOICE_LINKS.widths["invoice_number"]
 
 

@@ -30,6 +30,7 @@ class UpsertRule:
 
     @property
     def changing(self) -> list[str]:
+        """The columns that a newer version overwrites."""
         return [name for name in self.table.data_columns if name not in (*self.table.key, *self.fixed)]
 
     def changing_only(self, *names: str) -> "UpsertRule":

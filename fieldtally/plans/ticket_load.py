@@ -52,7 +52,7 @@ def fetch_queued(store: Store, service: TicketService, messages: DataFrame, run_
 
 
 def refetch_gaps(store: Store, service: TicketService, messages: DataFrame, run_time: datetime) -> None:
-    """Fetch and load exactly the days that past fetch messages left uncovered, as after a missed sync."""
+    """Fetch and load exactly the days that past fetch messages left uncovered, as after a missed week."""
     requests = coverage_gaps(messages).select("duns", "gap_start", "gap_end").toDF(*REQUEST)
     with staged(requests) as gaps:
         fetch_and_load(store, service, gaps, run_time)

@@ -57,6 +57,7 @@ def condense(facts: DataFrame, by: Sequence[Column | str] = DIMENSIONS) -> DataF
 
 
 def total(measure: str, only_where: Column | None = None) -> Column:
+    """The sum of a measure, optionally over some of the facts; null if there is no value."""
     value = F.col(measure) if only_where is None else F.when(only_where, F.col(measure))
     return money_total(value) if measure.endswith("_amount") else F.sum(value)
 

@@ -65,6 +65,7 @@ def invoice_monthly_by_id(latest: DataFrame) -> DataFrame:
 
 
 def is_active_invoice() -> Column:
+    """Whether a status row counts. One without a status does."""
     return F.col("status").isNull() | ~F.col("status").isin(*EXCLUDED_STATUSES)
 
 

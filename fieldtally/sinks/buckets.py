@@ -25,6 +25,7 @@ def write_bucketed(
 
 
 def read_bucketed(spark: SparkSession, folder: str, spec: TableSpec, buckets: int) -> DataFrame:
+    """Read a folder that ``write_bucketed`` wrote with the same number of buckets."""
     layout = f"({spec.schema.toDDL()}) USING parquet CLUSTERED BY ({', '.join(spec.key)}) INTO {buckets} BUCKETS"
     with _passing_name(spark) as name:
         spark.sql(f"CREATE TABLE {name} {layout} LOCATION :folder", {"folder": filesystem.qualified(spark, folder)})

@@ -28,6 +28,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read a folder that ``write_csv`` wrote."""
     # Spark reads a quoted empty field as null too, unless the null marker is some other text.
     unused_marker = uuid.uuid4().hex
     return spark.read.schema(schema).options(multiLine=True, nullValue=unused_marker, **_DIALECT).csv(folder)

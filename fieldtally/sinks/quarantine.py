@@ -62,47 +62,56 @@ def summary(store: Store, since: datetime | None = None) -> DataFrame:
 
 
 def invalid_receipts(checked: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Receipts that break the ticket table's rules, with their raw JSON."""
     return _invalid_rows(checked, TICKETS, "receipt", arrival, F.col("content"))
 
 
 def invalid_invoice_rows(checked: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Workbook or log rows that break the invoice table's rules, with their cleaned values."""
     values = F.to_json(F.struct(*INVOICES.data_columns), EXACT_TIMES)
     return _invalid_rows(checked, INVOICES, "invoice_row", arrival, values)
 
 
 def unfit_for_database(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """Stored rows that a database table with the declared columns would refuse."""
     values = F.to_json(F.struct(*spec.columns), EXACT_TIMES)
     return _invalid_rows(checked, spec, f"stored_{spec.name}", spec.key, values)
 
 
 def overlong_numbers(pairs: DataFrame) -> DataFrame:
+    """Pairs that cannot become links. Their tickets still load."""
     overlong = pairs.where(is_overlong_number())
     error_text = "the invoice number is too long for the link table"
     return _entries(overlong, "invoice_link", PAIR, "too_long", error_text, F.col("invoice_number"))
 
 
 def overlong_lists(patches: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Archived invoice lists, already found too long to patch a ticket with."""
     error_text = "the invoice list is too long for the ticket table"
     item = ["receipt_id", *arrival]
     return _entries(patches, "invoice_list", item, "too_long", error_text, F.col("invoice_number"))
 
 
 def broken_receipt_files(opened: DataFrame) -> DataFrame:
+    """Archived files that are no JSON array of objects, with their raw body."""
     body = F.col("broken_body")
     broken = opened.where(body.isNotNull())
     return _entries(broken, "receipt_file", ["file_key"], "broken_file", BROKEN_FILE_ERROR, body)
 
 
 def bad_workbooks(opened: DataFrame) -> DataFrame:
+    """Workbooks that neither load nor are merely empty."""
     bad = opened.where(F.col("error_text").isNotNull())
     return _entries(bad, "workbook", ["file_key"], F.col("outcome"), F.col("error_text"))
 
 
 def missing_workbooks(file_keys: DataFrame) -> DataFrame:
+    """Announced files that were not found."""
     return _entries(file_keys, "workbook", ["file_key"], "missing_file", MISSING_FILE_ERROR)
 
 
 def bad_messages(parsed: DataFrame) -> DataFrame:
+    """Queue messages that cannot be acted on, with their raw body."""
     bad = parsed.where(F.col("error_text").isNotNull())
     return _entries(bad, "message", ["message_id"], F.col("outcome"), F.col("error_text"), F.col("body"))
 

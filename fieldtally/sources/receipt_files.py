@@ -51,4 +51,5 @@ def open_receipt_files(files: DataFrame, fields: Sequence[str] = tuple(RECEIPT.n
 
 
 def receipts_of(opened: DataFrame) -> DataFrame:
+    """The receipts among opened files, without the rows that stand for broken ones."""
     return opened.where(F.col("item_pos").isNotNull()).drop("broken_body")

@@ -35,17 +35,20 @@ def read_stored(store: Store, spec: TableSpec) -> DataFrame:
     return read_parquet(store.spark, path, spec) if filesystem.exists(store.spark, path) else store.table(spec).read()
 
 
-def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes late files. By default Spark skips any that are a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.options(maxFileAge="36500d", **limits)
 
 
-def read_files(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
+def read_files(
+    spark: SparkSession, folder: str, *, streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """One row per file below a folder: ``file_key`` (its relative path), ``uploaded_at`` and ``content``.
 
     Spark does not list files of zero bytes, nor names that start with a dot or an underscore.
     """
-    reader = file_stream_reader(spark) if streaming else spark.read
+    reader = file_stream_reader(spark, files_per_batch) if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder, recursiveFileLookup=True)
     prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
     # Unlike the column "path", this one lets a filter on the key skip files before they are opened.

@@ -32,6 +32,7 @@ class Responses:
 
 
 class TicketService(Protocol):
+    """Whatever answers requests: the remote service, or receipts recorded earlier."""
     def fetch(self, requests: DataFrame) -> Responses:
         """Answer all requests. One that fails is reported, not raised."""
 
@@ -87,6 +88,7 @@ def request_volumes(requests: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def last_action_date() -> Column:
+    """The UTC date by which the service selects a receipt."""
     return utc_date(parse_time("receipt.lastActionDatetime"))
 
 

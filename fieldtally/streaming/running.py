@@ -32,6 +32,7 @@ class StreamSettings:
     state_partitions: int | None = None
 
     def start(self, stream: DataFrame, handle_batch: Callable[[DataFrame], object]) -> StreamingQuery:
+        """Start the stream, or resume it from the checkpoint, with a handler that is safe to run twice."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle_batch(batch))
         return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
@@ -39,8 +40,7 @@ class StreamSettings:
 
 def watch_folder(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, with the declared schema."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return file_stream_reader(spark).schema(spec.schema).options(**limits).parquet(folder)
+    return file_stream_reader(spark, files_per_batch).schema(spec.schema).parquet(folder)
 
 
 def replay_table(

@@ -39,10 +39,12 @@ _STATE_UPSERT = UpsertRule(TICKET_STATES, "last_action_timestamp", fixed=("suppl
 
 
 def start_status_totals(store: Store, receipts: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Keep the totals current from receipts that come in arrival order."""
     return settings.start(receipts, lambda batch: update_totals(store, batch, settings.clock()))
 
 
 def current_totals(store: Store) -> DataFrame:
+    """The totals after the last completed batch."""
     return store.table(STATUS_TOTALS).read().drop("amount_count")
 
 

@@ -124,6 +124,17 @@ def test_streams(spark, run, small_data_dir, tmp_path, command, source, table):
     assert not spark.read.parquet(f"{tmp_path}/store/{table}/00000001-*").isEmpty()
 
 
+def test_a_backlog_is_worked_off_in_steps_oldest_first(spark, run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for landed_at, status in enumerate(["Submitted", "Approved"], 1):
+        report = tmp_path / "landing" / f"{status}.xlsx"
+        report.write_bytes(invoice_report(status_row("1", status)))
+        os.utime(report, (landed_at, landed_at))
+    run("stream-invoices TMP/store --create --source TMP/landing --checkpoint TMP/checkpoint --files-per-batch 1")
+    invoices = Store(spark, str(tmp_path / "store")).invoices
+    assert (invoices.version, values(invoices.read(), "status")) == (2, ["Approved"])
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [

@@ -207,6 +207,11 @@ def test_the_scorecard_reads_only_its_columns_and_shuffles_only_totals(spark, sm
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_sorting_duplicates_samples_a_shuffle_instead_of_the_table(spark, small_data_dir):
+    plan = physical_plan(QUERIES["ticket_true_duplicates"](spark, small_data_dir))
+    assert re.search(r"Exchange rangepartitioning.*\n.*Exchange hashpartitioning", plan)
+
+
 def test_log_deduplication_drops_rows_before_the_shuffle(spark, small_data_dir):
     plan = physical_plan(QUERIES["legacy_latest_tickets"](spark, small_data_dir))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
