@@ -4,15 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldtally.functions.parsing import parse_time
+from fieldtally.functions.times import utc_text
 
 # Supplier ids can hold hyphens, so the id is whatever precedes the last date and time.
 _NAME = r"(?:\A|/)([^/]+)-(\d{8}-\d{6})(?:\.json)?\z"
 
 
 def archive_name(supplier_duns: Column, fetched_at: Column) -> Column:
-    # Unlike date_format, to_csv takes a time zone.
-    stamp = F.to_csv(F.struct(fetched_at), {"timestampFormat": "yyyyMMdd-HHmmss", "timeZone": "UTC"})
-    return F.concat(supplier_duns, F.lit("-"), stamp, F.lit(".json"))
+    return F.concat(supplier_duns, F.lit("-"), utc_text(fetched_at, "yyyyMMdd-HHmmss"), F.lit(".json"))
 
 
 def archived_at(file_key: str) -> Column:

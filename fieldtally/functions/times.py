@@ -49,3 +49,8 @@ def fractional_days(start: Column | str, end: Column | str) -> Column:
 
 def fractional_hours(start: Column | str, end: Column | str) -> Column:
     return elapsed_micros(start, end) / MICROS_PER_HOUR
+
+
+def utc_text(time: Column, pattern: str) -> Column:
+    """An instant spelled in UTC. Unlike ``date_format``, ``to_csv`` takes a time zone, but it fails on a null."""
+    return F.when(time.isNotNull(), F.to_csv(F.struct(time), {"timestampFormat": pattern, "timeZone": "UTC"}))

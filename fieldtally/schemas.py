@@ -41,6 +41,10 @@ class TableSpec:
     def widths(self) -> dict[str, int]:
         return {name: kind.length for name, kind in self.columns.items() if isinstance(kind, VarcharType)}
 
+    @property
+    def times(self) -> list[str]:
+        return [name for name, kind in self.columns.items() if kind == TIME]
+
     @property
     def schema(self) -> StructType:
         return record(**{**self.columns, **dict.fromkeys(self.widths, TEXT)})

@@ -79,6 +79,22 @@ def test_every_stored_table_can_be_copied_to_a_database(spark, small_data_dir, t
     assert_same_rows(exchange.copy_to_database(store, spec, Database.embedded(spark)), store.table(spec).read())
 
 
+def test_the_database_holds_utc_whatever_the_zone_of_the_jvm(spark):
+    skipped_hour, repeated_hour = ["2025-03-09T02:30:00.25"], ["2025-11-02T07:30:00", "2025-11-02T08:30:00"]
+    times = ["1900-01-01", *skipped_hour, *repeated_hour, "9999-12-31T23:59:59.999999", None]
+    rows = frame(spark, INVOICES, [invoice(str(time), status_date=time) for time in times])
+    database, zones = Database.embedded(spark), spark._jvm.java.util.TimeZone
+    usual_zone = zones.getDefault()
+    try:
+        zones.setDefault(zones.getTimeZone("America/Denver"))
+        database.load("invoices", rows, INVOICES)
+        assert_same_rows(database.read_loaded("invoices", INVOICES), rows)
+        zones.setDefault(zones.getTimeZone("UTC"))
+        assert_same_rows(spark.read.jdbc(database.url, "invoices").select(*INVOICES.columns), rows)
+    finally:
+        zones.setDefault(usual_zone)
+
+
 def test_a_ledger_is_imported_in_slices_and_a_wrong_table_is_refused(spark, store):
     rows = [{"number": number, "remit_to_duns": "007"} for number in ("A", "A", " é", None)]
     database, slices = Database.embedded(spark), ["ID < 2", "ID >= 2"]
