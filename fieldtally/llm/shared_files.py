@@ -1,0 +1,22 @@
+"""Reaching the cluster's shared storage from inside a task."""
+
+from urllib.parse import quote, unquote
+
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+# Hadoop's names for stores that Arrow knows under another scheme.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def files_of(table: DataFrame) -> list[str]:
+    """The locations of the files that ``table`` reads."""
+    return sorted(unquote(uri) for uri in table.inputFiles())
+
+
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a location that has a scheme and is not URL-encoded."""
+    scheme, _, path = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, safe='/:@')}")
