@@ -22,7 +22,7 @@ BATCH_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
-    """Give every ``node`` of the text columns ``source`` and ``target`` a ``component`` label.
+    """Give every ``node`` of the columns ``source`` and ``target`` a ``component`` label.
 
     The label is some node of the component. Fewer passes are needed if related sources sort together.
     """
@@ -30,15 +30,7 @@ def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> Da
 
 
 def _label(edges: DataFrame, batch_edges: int, seed: int) -> DataFrame:
-    ranked = edges.orderBy("source", "target").select(
-        "*",
-        F.xxhash64(F.lit(seed), "source").alias("source_rank"),
-        F.xxhash64(F.lit(seed), "target").alias("target_rank"),
-    )
-    merged = ranked.mapInArrow(
-        lambda batches: map(_merge_batch, _rebatch(batches, batch_edges)), "node string, piece string"
-    )
-    with staged(merged) as pieces:
+    with staged(edges) as known, staged(_merge_neighbours(known, batch_edges, seed)) as pieces:
         nodes = stage(
             pieces.groupBy("node").agg(
                 F.min("piece").alias("component"), (F.min("piece") != F.max("piece")).alias("is_contact")
@@ -59,6 +51,20 @@ def _label(edges: DataFrame, batch_edges: int, seed: int) -> DataFrame:
     return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
 
 
+def _merge_neighbours(edges: DataFrame, batch_edges: int, seed: int) -> DataFrame:
+    """Each ``node`` with its ``piece`` in every batch. Full batches leave the fewest contacts between them."""
+    in_full_batches = edges.orderBy("source", "target").coalesce(edges.count() // batch_edges + 1)
+    ranked = in_full_batches.select(
+        "*",
+        F.xxhash64(F.lit(seed), "source").alias("source_rank"),
+        F.xxhash64(F.lit(seed), "target").alias("target_rank"),
+    )
+    kind = edges.schema["source"].dataType.simpleString()
+    return ranked.mapInArrow(
+        lambda batches: map(_merge_batch, _rebatch(batches, batch_edges)), f"node {kind}, piece {kind}"
+    )
+
+
 def _rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     pending = None
     for batch in batches:
