@@ -57,13 +57,6 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_heads(*columns)), len(columns[0]))
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one-to-one, with the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut consecutive items into slices that exceed ``limit`` by less than their last item."""
     for start, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist()):

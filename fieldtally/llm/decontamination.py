@@ -64,9 +64,8 @@ def cut_contamination(marked: DataFrame) -> DataFrame:
 
 def _item_blocks(files: list[str]) -> Iterator[pa.RecordBatch]:
     for location in files:
-        system, path = shared_files.resolve(location)
-        with pq.ParquetFile(path, filesystem=system) as file:
-            yield from text_blocks(file.iter_batches(batch_size=8192, use_threads=False), BLOCK_BYTES)
+        with shared_files.open_file(location) as file:
+            yield from text_blocks(pq.ParquetFile(file).iter_batches(batch_size=8192, use_threads=False), BLOCK_BYTES)
 
 
 def _search_shard(texts: pa.Array, item_blocks: Iterable[pa.RecordBatch], window: int, id_list: pa.DataType) -> Columns:

@@ -72,11 +72,11 @@ def map_texts(
     return extend_batches(docs, added, extend)
 
 
-def attach_by_text(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Give each document the columns of the row of ``results`` that has its text's ``digest``, or nulls."""
+def attach(docs: DataFrame, results: DataFrame, digest: Column) -> DataFrame:
+    """Give each document the other columns of the one row of ``results`` that has its ``digest``, or nulls."""
     docs = docs.drop(*results.drop("digest").columns)
     key = free_name(docs, "digest")
-    return lookup(docs.withColumn(key, text_digest()), results.withColumnRenamed("digest", key), [key]).drop(key)
+    return lookup(docs.withColumn(key, digest), results.withColumnRenamed("digest", key), [key]).drop(key)
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:

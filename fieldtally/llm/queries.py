@@ -3,16 +3,65 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.llm.corpus import is_held_out, read_corpus_table, training_labels
+from fieldtally.llm import bpe
+from fieldtally.llm.corpus import (
+    RANKS_FILE,
+    TOKENIZER_FILE,
+    is_held_out,
+    read_corpus_table,
+    tokenizer_path,
+    training_labels,
+)
 from fieldtally.llm.decontamination import find_contamination
 from fieldtally.llm.frames import whole_text
+from fieldtally.llm.kneser_ney import train_language_model
+from fieldtally.llm.markov import default_samples, train_randomness_model
+from fieldtally.llm.near_duplicates import group_near_duplicates
 from fieldtally.llm.quality_classifier import score_quality, train_quality_model
+from fieldtally.llm.quality_rules import apply_quality_rules
+from fieldtally.llm.repeats import remove_repeats
+from fieldtally.llm.secrets import scan_secrets
 from fieldtally.llm.sharding import read_shards, shuffle_into_shards, write_shards
+from fieldtally.llm.token_store import TokenStore, write_token_store
 from fieldtally.scratch import new_folder
 
 SHARDS = 8
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the multilingual byte-level vocabulary, decode the ids, and digest both."""
+    vocabulary = bpe.Vocabulary.read(tokenizer_path(RANKS_FILE))
+    return bpe.encode(_texts(spark, data_dir), vocabulary, round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials: the count and digest of the pattern matches, and all spans."""
+    docs = _texts(spark, data_dir)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = ("assign", "access", "hex")
+    return scan_secrets(docs, train_randomness_model(default_samples(docs))).select(
+        "doc_id",
+        *map(count, by_pattern),
+        _list_digest(spelled(of_kinds(*by_pattern))).alias("base_sha256"),
+        F.array_join(spelled(F.col("secrets")), ",").alias("spans"),
+        count("random"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into eight shards of equal row counts, and report what the written shards hold."""
     sharded = shuffle_into_shards(_texts(spark, data_dir), SHARDS)
@@ -41,6 +90,33 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("repeat_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents to a token store, then fetch each one by its key and checksum its ids."""
+    docs = _texts(spark, data_dir)
+    folder = new_folder(spark, "tokens")
+    write_token_store(docs, tokenizer_path(TOKENIZER_FILE), folder)
+    fetched = TokenStore.open(spark, folder).fetch(docs, packed=True)
+    return fetched.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and perplexity, its language's perplexity band, and whether the rules keep it."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return apply_quality_rules(docs, train_language_model(docs)).drop("text", "lang")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that has not seen the labels of the held-out fifth."""
     docs = _texts(spark, data_dir)
@@ -48,6 +124,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, named after the member that stays."""
+    return group_near_duplicates(_texts(spark, data_dir)).drop("text")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

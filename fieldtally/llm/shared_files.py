@@ -1,7 +1,13 @@
-"""Reaching the cluster's shared storage from inside a task."""
+"""Reaching the cluster's shared storage from inside a task.
 
+Locations have a scheme and are not URL-encoded, as ``filesystem.qualified`` spells them. Any store that Arrow can
+open will do: a mounted folder, HDFS, S3, Google Cloud Storage or Azure.
+"""
+
+import posixpath
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -14,8 +20,18 @@ def files_of(table: DataFrame) -> list[str]:
     return sorted(unquote(uri) for uri in table.inputFiles())
 
 
-def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a location that has a scheme and is not URL-encoded."""
+def open_file(location: str) -> pa.NativeFile:
+    system, path = _resolve(location)
+    return system.open_input_file(path)
+
+
+def create_file(location: str) -> pa.NativeFile:
+    system, path = _resolve(location)
+    system.create_dir(posixpath.dirname(path))
+    return system.open_output_stream(path, compression=None)
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     scheme, _, path = location.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + path.lstrip("/")

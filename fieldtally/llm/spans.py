@@ -5,6 +5,33 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.frames import let
 
+# Appending to an array copies it, so running totals are built in blocks of this many values.
+_BLOCK = 128
+
+
+def running_totals(values: Column) -> Column:
+    """The sum of each prefix of a non-empty array of numbers."""
+
+    def totals_from(start: Column, numbers: Column) -> Column:
+        return F.aggregate(numbers, F.array(start), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
+
+    def in_blocks(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(whole), F.lit(_BLOCK)), lambda at: F.slice(whole, at, _BLOCK))
+
+    def add_up(blocks: Column) -> Column:
+        zero = F.lit(0).cast("long")
+        starts = totals_from(zero, F.transform(blocks, lambda block: F.aggregate(block, zero, lambda a, b: a + b)))
+        starts = F.slice(starts, 1, F.size(blocks))
+        return F.flatten(F.zip_with(starts, blocks, lambda start, block: F.slice(totals_from(start, block), 2, _BLOCK)))
+
+    return let(let(values, in_blocks), add_up)
+
+
+def match_ends(text: Column, pattern: str, matches: Column) -> Column:
+    """Where each of ``matches``, all that ``pattern`` has in ``text`` and at least one, ends in code points."""
+    before = F.slice(F.split(text, pattern), 1, F.size(matches))
+    return running_totals(F.zip_with(before, matches, lambda gap, match: F.length(gap) + F.length(match)))
+
 
 def gaps_between(spans: Column, length: Column) -> Column:
     """What lies before, between and after the maximal runs that ``spans`` cover, in order.
