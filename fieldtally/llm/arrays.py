@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 import xxhash
 
 WHITESPACE = b"\t\n\v\f\r "
+# All of ASCII but letters and digits.
+ASCII_MARKS = bytes(value for value in range(128) if not chr(value).isalnum())
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
 

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from fieldtally.llm import shared_files
-from fieldtally.llm.arrays import Words, list_array, merge_spans, offsets_of, owners_of, ranges, text_blocks
+from fieldtally.llm.arrays import (
+    ASCII_MARKS,
+    Words,
+    list_array,
+    merge_spans,
+    offsets_of,
+    owners_of,
+    ranges,
+    text_blocks,
+)
 from fieldtally.llm.fm_index import FmIndex
 from fieldtally.llm.frames import BLOCK_BYTES, Columns, map_texts, stage
 from fieldtally.llm.spans import replace_spans
@@ -26,7 +35,6 @@ WINDOW_WORDS = 10
 # One suffix position in this many is stored. Locating an occurrence takes up to as many steps.
 SAMPLE_RATE = 16
 
-_SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 _END_OF_DOCUMENT, _FIRST_WORD = 1, 2
 
 
@@ -69,7 +77,7 @@ def _item_blocks(files: list[str]) -> Iterator[pa.RecordBatch]:
 
 
 def _search_shard(texts: pa.Array, item_blocks: Iterable[pa.RecordBatch], window: int, id_list: pa.DataType) -> Columns:
-    words = Words.split(texts, _SEPARATORS, lower=True)
+    words = Words.split(texts, ASCII_MARKS, lower=True)
     index = FmIndex(np.insert(words.codes + _FIRST_WORD, words.word_offsets[1:], _END_OF_DOCUMENT), SAMPLE_RATE)
     document_at = owners_of(words.word_offsets + np.arange(len(texts) + 1))
 
@@ -101,7 +109,7 @@ def _occurring_phrases(
     index: FmIndex, vocabulary: pa.Array, items: pa.RecordBatch, window: int
 ) -> dict[tuple[int, int, int], set]:
     """The ids of the items behind each distinct window that occurs, keyed by (first row, rows, words)."""
-    words = Words.split(items["text"], _SEPARATORS, lower=True)
+    words = Words.split(items["text"], ASCII_MARKS, lower=True)
     codes = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.codes]
     widths = np.minimum(words.counts, window)
     windows_per_item = np.where(widths > 0, words.counts - widths + 1, 0)

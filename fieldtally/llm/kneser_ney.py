@@ -18,7 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.llm.arrays import flatten, list_array, offsets_of, owners_of, ranges, run_offsets, text_blocks
+from fieldtally.llm.arrays import (
+    ASCII_MARKS,
+    byte_set,
+    count_between,
+    flatten,
+    is_in,
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    text_blocks,
+)
 from fieldtally.llm.frames import Columns, stage, text_digest
 from fieldtally.llm.hashing import eight_bytes, spark_xxhash64
 from fieldtally.operators.skew import lookup
@@ -35,6 +47,7 @@ _UNIFORM = 1 / 256
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 # A code is an n-gram's bytes, its length from this bit on, and a flag for a back-off weight.
 _LENGTH_SHIFT, _BACKOFF = 56, 1 << 60
+# Enough to number the texts of a block.
 _OWNER_BITS = 15
 
 
@@ -52,7 +65,7 @@ def language_key() -> Column:
 
 
 def scored_text_digest() -> Column:
-    """What identifies a row of ``perplexities``: a text in a language."""
+    """What identifies a row of ``log_perplexities``: a text in a language."""
     return F.concat(text_digest(), F.unhex(F.hex(language_key())))
 
 
@@ -66,7 +79,8 @@ def train_language_model(docs: DataFrame, *, order: int = ORDER) -> LanguageMode
             grams, counts = np.unique(_grams(block["text"], order)[0], return_counts=True)
             yield pa.record_batch({"language": np.full(len(grams), language), "gram": grams, "count": counts})
 
-    counted = docs.select(language_key().alias("language"), "text").mapInArrow(count, "language long, gram long, count long")
+    texts = docs.select(language_key().alias("language"), "text")
+    counted = texts.mapInArrow(count, "language long, gram long, count long")
     levels = {order: stage(counted.groupBy("language", "gram").agg(F.sum("count").alias("count")))}
     # Below the top, an n-gram counts once for each byte that it has been seen to follow.
     for length in range(order - 1, 0, -1):
@@ -76,10 +90,12 @@ def train_language_model(docs: DataFrame, *, order: int = ORDER) -> LanguageMode
     return LanguageModel(order, stage(stage(_interpolated(weights, order)).orderBy("key")))
 
 
-def perplexities(docs: DataFrame, model: LanguageModel, *, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
-    """The ``perplexity`` per byte of each distinct text and ``language``, under its ``scored_text_digest``.
+def log_perplexities(docs: DataFrame, model: LanguageModel, *, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
+    """The ``log_perplexity`` of each distinct text and ``language``, under its ``scored_text_digest``.
 
-    The end of a text is predicted too, so an empty text has a perplexity. In an unknown language it is 256.
+    Every byte and the text's end are predicted, but their cost is spread over the end and the letters, digits and
+    non-ASCII bytes only. So padding a text with predictable marks makes it worse, not better. In a language that the
+    model lacks, all bytes are equally likely.
     """
     order = model.order
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_entries(model, frequent_grams))
@@ -90,7 +106,7 @@ def perplexities(docs: DataFrame, model: LanguageModel, *, frequent_grams: int =
             yield pa.record_batch({"digest": block["digest"], "language": block["language"], **scores})
 
     keyed = docs.select(scored_text_digest().alias("digest"), language_key().alias("language"), "text")
-    schema = "digest binary, language long, n_grams long, frequent_log double, rare array<long>"
+    schema = "digest binary, language long, n_letters long, frequent_log double, rare array<long>"
     partial = stage(keyed.mapInArrow(score, schema).dropDuplicates(["digest"]))
 
     rare = partial.select("digest", "language", F.explode("rare").alias("gram"))
@@ -98,7 +114,7 @@ def perplexities(docs: DataFrame, model: LanguageModel, *, frequent_grams: int =
     rare_logs = lookup(rare, looked_up, ["language", "gram"], "inner").groupBy("digest").agg(F.sum("log").alias("log"))
     log_likelihood = F.col("frequent_log") + F.coalesce("log", F.lit(0.0))
     return partial.join(rare_logs, "digest", "left").select(
-        "digest", "language", F.round(F.exp(-log_likelihood / F.col("n_grams")), 6).alias("perplexity")
+        "digest", "language", F.round(-log_likelihood / F.col("n_letters"), 6).alias("log_perplexity")
     )
 
 
@@ -110,8 +126,8 @@ def _discounted(counts: DataFrame) -> DataFrame:
     discounts = F.when(F.forall(estimates, lambda each: each > 0), estimates).otherwise(F.lit(list(_DEFAULT_DISCOUNTS)))
     per_level = stage(counts.groupBy("language", "length").agg(*seen).withColumn("discounts", discounts))
 
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    rows = lookup(counts, per_level, ["language", "length"], "inner").select(*counts.columns, discount.alias("discount"))
+    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int")).alias("discount")
+    rows = lookup(counts, per_level, ["language", "length"], "inner").select(*counts.columns, discount)
     context = Window.partitionBy("language", "length", F.shiftright("gram", 8))
     total = F.sum("count").over(context)
     return rows.withColumns(
@@ -187,9 +203,11 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _score_block(texts: pa.Array, language: int, order: int, keys: np.ndarray, values: np.ndarray) -> Columns:
-    """Each text's number of n-grams, the log probability of those among ``keys``, and a list of the others."""
+    """Each text's letters, the log probability of its n-grams among ``keys``, and a list of the others."""
     grams, offsets = _grams(texts, order)
-    grams, owners = np.divmod(np.sort(grams << _OWNER_BITS | owners_of(offsets)), 1 << _OWNER_BITS)
+    letters = np.diff(offsets) - count_between(is_in(grams.astype(np.uint8), byte_set(ASCII_MARKS)), offsets)
+    packed = np.sort(grams << _OWNER_BITS | owners_of(offsets))
+    grams, owners = packed >> _OWNER_BITS, packed & (1 << _OWNER_BITS) - 1
     runs = run_offsets(grams)
     seed = int(spark_xxhash64(np.array([language]))[0])
     wanted = spark_xxhash64(grams[runs[:-1]] + (order << _LENGTH_SHIFT), seed)
@@ -203,7 +221,7 @@ def _score_block(texts: pa.Array, language: int, order: int, keys: np.ndarray, v
     rare = ranges(runs[:-1][~is_known], np.diff(runs)[~is_known])
     rare = rare[np.argsort(owners[rare])]
     return {
-        "n_grams": np.diff(offsets),
+        "n_letters": letters,
         "frequent_log": np.bincount(owners, logs.repeat(np.diff(runs))),
         "rare": list_array(grams[rare], np.searchsorted(owners[rare], np.arange(len(texts) + 1))),
     }

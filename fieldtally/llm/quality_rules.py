@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import Words
 from fieldtally.llm.frames import attach, map_texts, stage
-from fieldtally.llm.kneser_ney import LanguageModel, perplexities, scored_text_digest
+from fieldtally.llm.kneser_ney import LanguageModel, log_perplexities, scored_text_digest
 from fieldtally.llm.text_statistics import rule_counts
 from fieldtally.operators.skew import lookup
 
@@ -13,8 +13,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # A band reaches this many interquartile ranges of log perplexity beyond the quartiles.
 FENCE = 3.0
-# However alike a language's documents are, its band spans these multiples of their median perplexity.
-NARROWEST_BAND = (0.8, 1.5)
+# However alike a language's documents are, its band spans these multiples of their median log perplexity.
+NARROWEST_BAND = (0.75, 1.1)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -34,31 +34,32 @@ def apply_quality_rules(
     * ``n_dup_lines``, lines with a word that equal an earlier line;
     * ``n_repeat_words``, words in 3-word windows that the text has more than once;
     * ``base_failed``, for fewer than 50 words or more than half of them in such windows;
-    * ``kept``, if that is false and ``perplexity`` lies from ``min_perplexity`` to ``max_perplexity``.
+    * ``kept``, if that is false and ``log_perplexity`` lies from ``band_low`` to ``band_high``.
 
     A language's band comes from all its distinct texts that pass the counts, so copies cannot shift it; without
     any, it is null. Null is a language of its own. Null and empty texts have counts of 0 and fail. Long texts,
     repeated rows, empty input and other columns follow the rules of this package.
     """
     keyed = docs.select(scored_text_digest().alias("digest"), "text")
-    counted = map_texts(keyed, ", ".join(f"{name} long" for name in COUNTS), lambda texts: rule_counts(Words.split(texts)))
+    declared = ", ".join(f"{name} long" for name in COUNTS)
+    counted = map_texts(keyed, declared, lambda texts: rule_counts(Words.split(texts)))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     measured = stage(
         counted.drop("text")
         .distinct()
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
-        .join(perplexities(docs, model), "digest")
+        .join(log_perplexities(docs, model), "digest")
     )
     bands = stage(_bands(measured.where(~F.col("base_failed")), fence, narrowest_band))
-    in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+    in_band = F.col("log_perplexity").between(F.col("band_low"), F.col("band_high"))
     verdicts = lookup(measured, bands, ["language"]).withColumn("kept", ~F.col("base_failed") & in_band)
-    columns = (*COUNTS, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
+    columns = (*COUNTS, "base_failed", "kept", "log_perplexity", "band_low", "band_high")
     return attach(docs, verdicts.select("digest", *columns), scored_text_digest())
 
 
 def _bands(texts: DataFrame, fence: float, narrowest_band: tuple[float, float]) -> DataFrame:
-    """Rounded logs take a few thousand values at most, so their quartiles are exact in bounded memory."""
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75])
+    """Values are rounded to a thousandth of themselves. Few remain, so their quartiles take bounded memory."""
+    quartiles = F.percentile(F.exp(F.round(F.log("log_perplexity"), 3)), [0.25, 0.5, 0.75])
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     reach = fence * (upper - lower)
     return (
@@ -66,7 +67,7 @@ def _bands(texts: DataFrame, fence: float, narrowest_band: tuple[float, float])
         .agg(quartiles.alias("quartiles"))
         .select(
             "language",
-            F.least(F.exp(lower - reach), F.exp(median) * narrowest_band[0]).alias("min_perplexity"),
-            F.greatest(F.exp(upper + reach), F.exp(median) * narrowest_band[1]).alias("max_perplexity"),
+            F.least(lower - reach, median * narrowest_band[0]).alias("band_low"),
+            F.greatest(upper + reach, median * narrowest_band[1]).alias("band_high"),
         )
     )
