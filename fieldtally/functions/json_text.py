@@ -4,6 +4,8 @@ On its own, ``from_json`` ignores whatever follows the first value, returns the
 document that was cut off, and rewrites fractional numbers through a double.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -16,6 +18,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A member name that no delivered text can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _SPACE = r"[ \t\r\n]*+"
 _NOTHING = rf"\A{_SPACE}(?:null|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}\z"
 # The end of a member's name, and its value if that is a number but no integer. A quote that follows a
@@ -25,12 +29,12 @@ _FRACTION_MEMBER = r'"(?<=\w")\s*+:\s*+(-?\d++[.eE][-+\deE]*+)'
 
 def is_object(text: Column) -> Column:
     """Whether the text is one complete JSON object; never null."""
-    return _sole_value(text, "struct<>").isNotNull()
+    return _sole_value(text, in_array=False).isNotNull()
 
 
 def is_array_of_objects(text: Column) -> Column:
     """Whether the text is one complete JSON array that holds only objects; never null."""
-    elements = _sole_value(text, "array<struct<>>")
+    elements = _sole_value(text, in_array=True)
     return F.coalesce(F.forall(elements, lambda element: element.isNotNull()), F.lit(False))
 
 
@@ -44,19 +48,21 @@ def parse_json(text: Column, schema: DataType | str) -> Column:
     return F.from_json(F.regexp_replace(text, _FRACTION_MEMBER, '":"$1"'), schema)
 
 
-def _sole_value(text: Column, shape: str) -> Column:
-    """The text's value if it has that shape and nothing follows it, else null.
+def _sole_value(text: Column, *, in_array: bool) -> Column:
+    """The text's value if it is an object, or an array of them, and nothing else; otherwise null.
 
-    The text is parsed inside an envelope, where leftovers show as a second value or a syntax error.
+    The text is parsed as the first element of an array whose second is a seal. Only if it is exactly one
+    value does the seal come out second, and a text can forge neither the seal nor the array's name.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content array<{shape}>, closed boolean, corrupt string",
-        _STRICT,
-    )
+    shape, seal = f"struct<{_SEAL}: boolean>", f'{{"{_SEAL}":true}}'
+    if in_array:
+        shape, seal = f"array<{shape}>", f"[{seal}]"
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    envelope = F.from_json(wrapped, f"{_SEAL} array<{shape}>, corrupt string", _STRICT)
+
+    def is_sound(parsed: Column) -> Column:
+        second = F.get(parsed[_SEAL], 1)
+        return parsed.corrupt.isNull() & (F.get(second, 0) if in_array else second)[_SEAL]
+
     # Going through a lambda makes Spark parse the text once, however many fields are looked at.
-    sound = F.filter(
-        F.array(envelope),
-        lambda parsed: parsed.corrupt.isNull() & parsed.closed & (F.size(parsed.content) == 1),
-    )
-    return F.get(F.get(sound, 0).content, 0)
+    return F.get(F.get(F.filter(F.array(envelope), is_sound), 0)[_SEAL], 0)

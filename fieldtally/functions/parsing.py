@@ -15,7 +15,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _ISO_TIME = rf"\A{_DATE}(?:[T ]{_CLOCK}(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 _MONTH_FIRST_TIME = rf"\A(\d\d)/(\d\d)/(\d\d\d\d)( {_CLOCK})?\z"
-_DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,3})? *\z"
+_DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 # Seconds since 1970 at which the year 1 starts and the year 9999 ends.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_800)
@@ -57,7 +57,10 @@ def cell_text(text: str, is_number: str) -> Column:
 
 
 def _decimal(text: str, kind: str) -> str:
-    return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS {kind}), NULL)"
+    """Any exponent fits a double, so that sorts out the sizes at which a decimal cast would fail or never end."""
+    size = f"abs(try_cast({text} AS double))"
+    value = f"CASE WHEN {size} < 1e-20 THEN '0' WHEN {size} < 1e39 THEN {text} END"
+    return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({value} AS {kind}), NULL)"
 
 
 def _iso_seconds(text: str) -> str:

@@ -14,6 +14,9 @@ WHITE_SPACE = (
 _COMBINING_ACCENTS = range(0x0300, 0x0370)
 # Everything after ASCII up to the end of the Latin, Greek and Cyrillic letters that carry accents.
 _ACCENTED_ALPHABETS = range(0x00C0, 0x2000)
+# Letters that Unicode does not decompose, but that its collation treats as these plain ones with a mark.
+_PLAIN_FORMS = {"ª": "a", "º": "o", "µ": "μ", "ð": "d", "ø": "o", "đ": "d", "ħ": "h", "ŀ": "l", "ł": "l"}
+_LIGATURES = {"ß": "ss", "æ": "ae", "ĳ": "ij", "ŉ": "ʼn", "œ": "oe"}
 
 
 def strip(text: Column | str) -> Column:
@@ -39,16 +42,19 @@ def match_key(text: Column | str) -> Column:
     """
     lowered = F.lower(text)
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, lowered).otherwise(F.translate(lowered, *_accent_translation()))
+    bare = F.translate(lowered, *_accent_translation())
+    for ligature, letters in _LIGATURES.items():
+        bare = F.replace(bare, F.lit(ligature), F.lit(letters))
+    return F.when(is_ascii, lowered).otherwise(bare)
 
 
 @cache
 def _accent_translation() -> tuple[str, str]:
     """Lower-case letters and their bare forms. Loose accents come last, so ``translate`` drops them."""
     loose_accents = dict.fromkeys(_COMBINING_ACCENTS)
-    letters = {}
+    letters = dict(_PLAIN_FORMS)
     for letter in filter(str.islower, map(chr, _ACCENTED_ALPHABETS)):
         bare = unicodedata.normalize("NFD", letter).translate(loose_accents).casefold()
         if len(bare) == 1 and bare != letter:
-            letters[letter] = bare
+            letters[letter] = _PLAIN_FORMS.get(bare, bare)
     return "".join(letters) + "".join(map(chr, _COMBINING_ACCENTS)), "".join(letters.values())

@@ -1,6 +1,9 @@
+import json
+import random
 import sys
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,7 +59,8 @@ def test_sheet_times(check):
 
 def test_parse_money(check):
     amounts = {"1.005": "1.01", "-1.005": "-1.01", " +1.25E3 ": "1250", ".5": "0.5", "5.": "5", "1e-30": "0"}
-    rejected = ["1,200.50", "$5", "", "NaN", "1e400", "9999999999.995", "1 2", "1d", None]
+    amounts |= dict.fromkeys(["1e-1000", "0e1000", "-1e-99999999999999999999"], "0") | {f"0.{'0' * 999}7e1000": "7"}
+    rejected = ["1,200.50", "$5", "", "NaN", "1e400", "1e99999999999999", "9999999999.995", "1 2", "1d", None]
     cases = {given: Decimal(amount) for given, amount in amounts.items()} | dict.fromkeys(rejected)
     check(parsing.parse_money, cases, by_name=True)
 
@@ -104,6 +108,17 @@ def test_match_key_drops_only_case_and_accents(check):
     check(text.match_key, {"FACTÉ-1": "facte-1", combined: "e", "Ñ\xa0 ": "n\xa0 ", "ΟΔΌΣ": "οδοσ", None: None})
 
 
+def test_match_key_groups_latin_letters_as_the_unicode_collation_does(spark):
+    letters = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
+    pairs = map("".join, product("abcdefghijklmnopqrstuvwxyzʼ", repeat=2))
+    texts = spark.createDataFrame(zip([*letters, *pairs, "μ"]), "text string")
+    by_key, by_collation = (
+        sorted(row[1] for row in texts.groupBy(key).agg(F.sort_array(F.collect_list("text"))).collect())
+        for key in (text.match_key("text"), F.collate("text", "UNICODE_CI_AI"))
+    )
+    assert by_key == by_collation
+
+
 @pytest.mark.parametrize(
     ("automated", "expected"),
     [
@@ -127,6 +142,29 @@ def test_json_must_be_complete_and_alone(check):
     check(json_text.is_array_of_objects, {'[{"a": 1},\n{}]': True} | dict.fromkeys(not_arrays, False))
 
 
+def test_json_checks_agree_with_a_strict_parser_on_cut_and_spliced_documents(check):
+    # Made-up damaged documents, some of which try to close whatever they are wrapped in.
+    closers = ['{"duns":"7"}],"x":[1', '[{"itemID":"R1"}]],"x":[1', '{},{}]}', '[{}],[{}]]}', '{},"x":1']
+    whole = ['{"a":[1,{"b":null}],"c":"}]\\""}', '[{"a":-1.5e3},{"b":[[],{}]}]', "{}", "[]", *closers]
+    chance = random.Random(1)
+    spliced = (
+        head[: chance.randint(0, len(head))] + tail[chance.randint(0, len(tail)) :]
+        for head, tail in product(whole, repeat=2)
+        for _ in range(60)
+    )
+
+    def strict(document: str):
+        try:
+            return json.loads(document)
+        except ValueError:
+            return None
+
+    parsed = {document: strict(document) for document in (*whole, *spliced)}
+    check(json_text.is_object, {document: type(value) is dict for document, value in parsed.items()})
+    arrays = {document: type(value) is list and set(map(type, value)) <= {dict} for document, value in parsed.items()}
+    check(json_text.is_array_of_objects, arrays)
+
+
 def test_json_numbers_keep_their_spelling(check):
     documents = {
         '{"n": 12345678.90}': "12345678.90",
