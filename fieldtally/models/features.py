@@ -21,15 +21,14 @@ CATEGORIES = (
     "major",
 )
 
-# The smallest and largest hash space, as powers of two.
-_HASH_BITS = (13, 18)
-_TICKETS_PER_SLOT = 32
+# The size of the hash space, whatever the number of tickets.
+NUM_FEATURES = 1 << 16
 # Amounts enter as the logarithm of their ratio to this one, which keeps the feature near zero.
 _TYPICAL_AMOUNT = 1_000
 
 
-def with_features(tickets: DataFrame, training_count: int) -> DataFrame:
-    """Add ``features``. The hash space grows with ``training_count``, up to a fixed limit."""
+def with_features(tickets: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Add ``features``, a sparse vector of ``num_features`` slots."""
     amount = F.abs("total_amount").cast("double")
     days_late = F.greatest(fractional_days("service_date_to", "ticket_created_timestamp"), F.lit(0.0))
     measures = {
@@ -41,8 +40,6 @@ def with_features(tickets: DataFrame, training_count: int) -> DataFrame:
     }
     measured = tickets.withColumns({name: F.zeroifnull(value.cast("double")) for name, value in measures.items()})
 
-    fewest, most = _HASH_BITS
-    slots = 2 ** min(max((training_count // _TICKETS_PER_SLOT).bit_length(), fewest), most)
     # The measures are hashed too: a VectorAssembler would put metadata for every slot into the plan.
-    hasher = FeatureHasher(inputCols=[*CATEGORIES, *measures], outputCol="features", numFeatures=slots)
+    hasher = FeatureHasher(inputCols=[*CATEGORIES, *measures], outputCol="features", numFeatures=num_features)
     return hasher.transform(measured).drop(*measures)

@@ -4,6 +4,7 @@ Both are linear models with a ridge penalty of fixed total strength. A buyer or
 tickets is pulled toward the average, and the pull fades as the evidence grows.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from fieldtally.functions.times import fractional_days
 from fieldtally.models.features import with_features
 
+logger = logging.getLogger(__name__)
+
 # The ridge penalty on the summed loss. For disputes it expects effects of about 0.3 in log-odds.
 RIDGE_STRENGTH = 10.0
-# Each iteration is a pass over the training tickets; held-out accuracy stops improving before this many.
-MAX_ITERATIONS = 20
+# A fit stops when a pass improves its loss by less than this share. One that runs out of passes first warns.
+TOLERANCE = 1e-5
+MAX_ITERATIONS = 1_000
 # Keeps the logarithm of an instant approval finite.
 _DAYS_OFFSET = 0.1
 # No prediction exceeds the span of the calendar.
@@ -65,6 +69,8 @@ def _fit_and_predict(
     count, lowest, highest = training.select(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return scoring.withColumn("estimate", F.lit(lowest or 0.0))
-    learner = estimator(regParam=RIDGE_STRENGTH / count, standardization=False, maxIter=MAX_ITERATIONS)
-    model = learner.fit(with_features(training, count).select("label", "features"))
-    return model.transform(with_features(scoring, count)).withColumn("estimate", output)
+    learner = estimator(regParam=RIDGE_STRENGTH / count, standardization=False, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+    model = learner.fit(with_features(training).select("label", "features"))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        logger.warning("The fit has not converged after %d passes.", MAX_ITERATIONS)
+    return model.transform(with_features(scoring)).withColumn("estimate", output)
