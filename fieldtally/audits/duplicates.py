@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.links import PAIR
-from fieldtally.operators.skew import number_within
+from fieldtally.operators.skew import HOT_GROUP_ROWS, lookup, number_within
 from fieldtally.scratch import stage
 
 
@@ -26,15 +26,28 @@ def resubmissions(tickets: DataFrame, *, include_unnumbered: bool = True) -> Dat
     return _sorted(tickets.join(repeated, "receipt_id"), "ticket_number", "created_order")
 
 
-def true_duplicates(tickets: DataFrame) -> DataFrame:
-    """For each group of tickets created together under one number, every ticket with that number."""
-    groups = (
-        tickets.groupBy("ticket_number", "ticket_created_timestamp")
-        .agg(F.count("*").alias("cnt"))
-        .where(F.col("cnt") > 1)
+def true_duplicates(tickets: DataFrame, *, rows_per_salt: int = HOT_GROUP_ROWS) -> DataFrame:
+    """For each group of tickets created together under one number, every ticket with that number.
+
+    A number gives tickets times groups rows, which Spark cannot foresee. So its tickets are dealt over as many
+    salts as that needs, and its groups are copied to each.
+    """
+    sizes = tickets.groupBy("ticket_number", "ticket_created_timestamp").agg(F.count("*").alias("cnt"))
+    is_group = F.col("cnt") > 1
+    salts = F.least(F.ceil(F.sum("cnt") / rows_per_salt * F.count_if(is_group)), F.sum("cnt"))
+    numbers = stage(sizes.groupBy("ticket_number").agg(salts.alias("_salts")).where("_salts > 0"))
+
+    groups = lookup(sizes.where(is_group), numbers, ["ticket_number"], "inner").select(
+        "ticket_number", "cnt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+    )
+    partitions = int(tickets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (
+        lookup(tickets, numbers, ["ticket_number"], "inner")
+        .withColumn("_salt", F.pmod(F.xxhash64("receipt_id"), "_salts"))
+        .repartition(partitions, "ticket_number", "_salt")
     )
-    found = tickets.join(groups.select("ticket_number", "cnt"), "ticket_number").select(*tickets.columns, "cnt")
-    return _sorted(found, "ticket_number", "receipt_id")
+    found = dealt.join(groups, ["ticket_number", "_salt"]).select(*tickets.columns, "cnt")
+    return found.orderBy("ticket_number", "receipt_id")
 
 
 def resubmission_count(tickets: DataFrame) -> DataFrame:

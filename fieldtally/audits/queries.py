@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.audits import billing, coverage, duplicates, integrity, ledgers, parties
+from fieldtally.audits import billing, coverage, duplicates, integrity, ledgers, parties, unparsed
 from fieldtally.schemas import (
     INVOICE_LINKS,
     INVOICE_WORKBOOKS,
@@ -11,9 +11,11 @@ from fieldtally.schemas import (
     LEDGER_TICKETS,
     PARTIES,
     QUEUE_MESSAGES,
+    RECEIPTS,
     TICKETS,
 )
 from fieldtally.sources.tables import read_table, read_tables
+from fieldtally.sources.workbooks import workbook_table
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +84,11 @@ def upload_notification_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.upload_gaps(*read_tables(spark, data_dir, QUEUE_MESSAGES, INVOICE_WORKBOOKS))
 
 
+def unparsed_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered amounts and dates the two loads turn into null, per supplier and column."""
+    return unparsed.unparsed_values(read_table(spark, data_dir, RECEIPTS), workbook_table(spark, data_dir))
+
+
 def billing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket value against invoice value, per group of tickets and invoices that links tie together."""
     return billing.billing_clusters(*read_tables(spark, data_dir, TICKETS, INVOICE_LINKS, INVOICES))

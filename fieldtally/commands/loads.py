@@ -13,9 +13,10 @@ from fieldtally.commands.options import (
     input_table,
     job,
     optional,
+    output,
     required,
 )
-from fieldtally.plans import invoice_load, log_load, ticket_load
+from fieldtally.plans import invoice_load, log_load, response_archive, ticket_load
 from fieldtally.sinks.store import Store
 from fieldtally.sources.live_service import HttpsTransport, LiveService
 from fieldtally.sources.ticket_service import LOOK_BACK_DAYS, RecordedService, TicketService
@@ -76,6 +77,13 @@ def refetch_gaps(store: Store, args: Namespace) -> None:
     ticket_load.refetch_gaps(store, _service(store, args), given_messages(store, args), args.run_time)
 
 
+@job(required("--responses", "Parquet table of recorded calls to the ticket service"))
+def archive_responses(store: Store, args: Namespace) -> None:
+    """Archive the raw answers of recorded calls, dead-letter hopeless requests, and count the outcomes."""
+    calls = input_table(store, args.responses, schemas.SERVICE_RESPONSES)
+    output(response_archive.archive_calls(store, calls).groupBy("outcome").count())
+
+
 @job(WORKBOOKS_OPTION, optional("--messages", "Parquet table of queue messages; default: load every file"))
 def load_invoices(store: Store, args: Namespace) -> None:
     """Merge invoice workbooks into the invoice table."""
@@ -83,7 +91,7 @@ def load_invoices(store: Store, args: Namespace) -> None:
     if args.messages:
         invoice_load.load_announced_workbooks(store, given_messages(store, args), workbooks, args.run_time)
     else:
-        invoice_load.load_workbooks(store, workbooks, args.run_time)
+        invoice_load.load_workbooks(store, workbooks.read_all(), args.run_time)
 
 
 @job(required("--log", "Parquet table of logged invoice statuses"))
@@ -104,7 +112,7 @@ def append_ticket_log(store: Store, args: Namespace) -> None:
 def append_invoice_log(store: Store, args: Namespace) -> None:
     """Append workbook rows to the append-only invoice log."""
     log = log_load.open_log(store, schemas.INVOICE_LOG, args.table)
-    log_load.append_workbooks(log, store, given_workbooks(store, args))
+    log_load.append_workbooks(log, store, given_workbooks(store, args).read_all())
 
 
 def _service(store: Store, args: Namespace) -> TicketService:

@@ -7,12 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from fieldtally import schemas
-from fieldtally.operators.skew import spread
 from fieldtally.sinks.csv_export import write_csv
 from fieldtally.sinks.store import Store
-from fieldtally.sources.receipt_files import receipt_file_folder
+from fieldtally.sources.files import FileFolder, FileSource, FileTable
 from fieldtally.sources.tables import read_parquet
-from fieldtally.sources.workbooks import workbook_folder
 
 Job = Callable[[Store, Namespace], None]
 Option = tuple[str, dict]
@@ -48,6 +46,10 @@ def instant(text: str) -> datetime:
 
 RECEIPTS_OPTION = required("--receipts", "Parquet table of delivered receipts")
 WORKBOOKS_OPTION = required("--workbooks", "folder of XLSX files, or a *.parquet table of them")
+ARCHIVE_OPTIONS = (
+    optional("--files", "folder of archived JSON files, or a *.parquet table of them"),
+    optional("--archive", "without --files, the archive folder of a store; default: this store's"),
+)
 OUTPUT_OPTIONS = (
     optional("--to", "a new folder for the result; default: show its first rows"),
     optional("--format", "default: %(default)s", choices=("parquet", "csv"), default="parquet"),
@@ -70,16 +72,12 @@ def given_messages(store: Store, args: Namespace) -> DataFrame:
     return input_table(store, args.messages, schemas.QUEUE_MESSAGES)
 
 
-def given_workbooks(store: Store, args: Namespace) -> DataFrame:
-    if _is_table(args.workbooks):
-        return spread(input_table(store, args.workbooks, schemas.INVOICE_WORKBOOKS))
-    return workbook_folder(store.spark, args.workbooks)
+def given_workbooks(store: Store, args: Namespace) -> FileSource:
+    return _file_source(store, args.workbooks, schemas.INVOICE_WORKBOOKS)
 
 
-def given_receipt_files(store: Store, args: Namespace) -> DataFrame:
-    if _is_table(args.files):
-        return spread(input_table(store, args.files, schemas.RECEIPT_FILES))
-    return receipt_file_folder(store.spark, args.files)
+def given_receipt_files(store: Store, args: Namespace) -> FileSource:
+    return _file_source(store, args.files, schemas.RECEIPT_FILES)
 
 
 def output(result: DataFrame, folder: str | None = None, file_format: str = "parquet") -> None:
@@ -92,5 +90,7 @@ def output(result: DataFrame, folder: str | None = None, file_format: str = "par
         result.write.parquet(folder)
 
 
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _file_source(store: Store, path: str, spec: schemas.TableSpec) -> FileSource:
+    if path.rstrip("/").endswith(".parquet"):
+        return FileTable(lambda: input_table(store, path, spec))
+    return FileFolder(store.spark, path)

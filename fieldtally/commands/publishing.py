@@ -2,6 +2,7 @@
 
 import json
 from argparse import Namespace
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from fieldtally.commands.options import (
     output,
     required,
 )
-from fieldtally.plans import exchange, reporting
+from fieldtally.plans import exchange, lookups, reporting
 from fieldtally.sinks.database import Database
 from fieldtally.sinks.store import STORED_TABLES, Store
 
@@ -55,7 +56,7 @@ def update_scorecard(store: Store, args: Namespace) -> None:
 @job(RECEIPTS_OPTION, WORKBOOKS_OPTION, _DATABASE)
 def load_and_publish(store: Store, args: Namespace) -> None:
     """Load receipts, then workbooks, and publish the dashboard's joined report."""
-    inputs = given_receipts(store, args), given_workbooks(store, args)
+    inputs = given_receipts(store, args), given_workbooks(store, args).read_all()
     reporting.load_and_publish(store, *inputs, args.run_time, args.database)
 
 
@@ -66,6 +67,23 @@ def sql(store: Store, args: Namespace) -> None:
     output(store.spark.sql(args.statement), args.to, args.format)
 
 
+@job(
+    optional("--ids", "receipt ids", nargs="+"),
+    optional("--supplier", "a supplier's exact name, with --month"),
+    optional("--month", "any day of the month of creation", type=date.fromisoformat),
+    *OUTPUT_OPTIONS,
+)
+def find_tickets(store: Store, args: Namespace) -> None:
+    """Look up current tickets by id, or by supplier and month, reading only the files that can hold them."""
+    if args.ids:
+        found = lookups.tickets_by_id(store, store.spark.createDataFrame(zip(args.ids), "receipt_id string"))
+    elif args.supplier and args.month:
+        found = lookups.tickets_of_supplier_month(store, args.supplier, args.month)
+    else:
+        raise SystemExit("Give --ids, or --supplier and --month.")
+    output(found, args.to, args.format)
+
+
 @job(required("--to", "a new folder for the CSV files"))
 def export_audit(store: Store, args: Namespace) -> None:
     """Export the line-level view of tickets and invoices as CSV."""

@@ -5,37 +5,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fieldtally import schemas
-from fieldtally.commands.options import given_receipt_files, instant, job, optional, output
-from fieldtally.plans import archive_repair, maintenance
+from fieldtally import filesystem, schemas
+from fieldtally.commands.options import ARCHIVE_OPTIONS, given_receipt_files, instant, job, optional, output, required
+from fieldtally.operators.constraints import no_rows
+from fieldtally.plans import archive_repair, field_backfill, maintenance
 from fieldtally.sinks import archive, quarantine
 from fieldtally.sinks.store import Store
-from fieldtally.sources.receipt_files import open_receipt_files
-
-_ARCHIVE = (
-    optional("--files", "folder of archived JSON files, or a *.parquet table of them"),
-    optional("--archive", "without --files, the archive folder of a store; default: this store's"),
-)
+from fieldtally.sources.receipt_files import as_text, open_receipt_files
 
 
-@job(*_ARCHIVE)
+@job(*ARCHIVE_OPTIONS)
 def replay_archive(store: Store, args: Namespace) -> None:
     """Repair tickets' invoice lists and links from the raw archive."""
     archive_repair.replay_archive(store, _archived(store, args, archive_repair.REPLAY_FIELDS), args.run_time)
 
 
-@job(*_ARCHIVE)
+@job(*ARCHIVE_OPTIONS)
 def backfill_links(store: Store, args: Namespace) -> None:
     """Add the links that only the raw archive knows."""
     archive_repair.backfill_links(store, _archived(store, args, archive_repair.REPLAY_FIELDS), args.run_time)
 
 
-@job(*_ARCHIVE)
+@job(*ARCHIVE_OPTIONS)
 def rebuild(store: Store, args: Namespace) -> None:
     """Fill a new store from a raw archive alone."""
     archive_repair.rebuild_store(store, _archived(store, args, schemas.RECEIPT.names), args.run_time)
 
 
+@job(
+    required("--field", "path in the raw receipts, such as siteNote.text"),
+    required("--column", "name of the new text column"),
+    optional("--files", "archived JSON files to search besides the store's archive: a folder or a *.parquet table"),
+)
+def backfill_field(store: Store, args: Namespace) -> None:
+    """Add a column to the tickets and fill it from a field that only the raw archives kept."""
+    files = no_rows(store.spark, schemas.RECEIPT_FILES.schema)
+    if args.files:
+        files = as_text(given_receipt_files(store, args).read_all())
+    filesystem.make_folder(store.spark, store.archive)
+    pages = archive.read_pages(store.spark, store.archive)
+    field_backfill.backfill_field(store, files, pages, args.field, args.column, args.run_time)
+
+
+@job(required("--to", "the folder that stream-replays watches"))
+def queue_replays(store: Store, args: Namespace) -> None:
+    """Queue a replay message for every response in the store's archive."""
+    messages = archive.replay_messages(archive.read_pages(store.spark, store.archive), store.archive, args.run_time)
+    messages.write.mode("append").parquet(args.to)
+
+
 @job()
 def clean_links(store: Store, args: Namespace) -> None:
     """Remove repeated pairs from the link table."""
@@ -54,10 +72,10 @@ def repair_party_ids(store: Store, args: Namespace) -> None:
     maintenance.repair_party_ids(store, args.run_time)
 
 
-@job(optional("--buckets", "buckets for tickets and invoices; default: by their size", type=int))
+@job()
 def compact(store: Store, args: Namespace) -> None:
     """Merge each table into one snapshot, and list the folders that are no longer needed."""
-    for folder in maintenance.compact_store(store, args.buckets):
+    for folder in maintenance.compact_store(store):
         print(folder)
 
 
@@ -75,5 +93,5 @@ def show_quarantine(store: Store, args: Namespace) -> None:
 
 def _archived(store: Store, args: Namespace, fields: Sequence[str]) -> DataFrame:
     if args.files:
-        return open_receipt_files(given_receipt_files(store, args), fields)
-    return archive.archived_receipts(archive.read_pages(store.spark, args.archive or store.archive))
+        return open_receipt_files(given_receipt_files(store, args).read_all(), fields)
+    return archive.open_pages(archive.read_pages(store.spark, args.archive or store.archive), fields)

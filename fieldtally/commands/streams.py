@@ -1,18 +1,16 @@
 """Commands that run a streaming job over a landing folder."""
 
 from argparse import Namespace
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fieldtally import schemas
-from fieldtally.commands.options import given_receipt_files, job, optional, required
+from fieldtally.commands.options import ARCHIVE_OPTIONS, given_receipt_files, job, optional, required
 from fieldtally.sinks.store import Store
-from fieldtally.sources.workbooks import workbook_folder
+from fieldtally.sources.files import FileFolder
 from fieldtally.streaming import loads, replay_queue, status_totals
 from fieldtally.streaming.running import StreamSettings, utc_now, watch_folder
 
-_FILES = required("--files", "folder of archived JSON files, or a *.parquet table of them")
 _STREAM = (
     required("--source", "folder in which new files land"),
     required("--checkpoint", "shared folder for the stream's progress"),
@@ -31,8 +29,8 @@ def stream_tickets(store: Store, args: Namespace) -> None:
 @job(*_STREAM)
 def stream_invoices(store: Store, args: Namespace) -> None:
     """Load XLSX workbooks as they land."""
-    workbooks = workbook_folder(store.spark, args.source, streaming=True, files_per_batch=args.files_per_batch)
-    loads.start_invoice_load(store, workbooks, _stream_settings(args)).awaitTermination()
+    uploads = FileFolder(store.spark, args.source)
+    loads.start_invoice_folder_load(store, uploads, _stream_settings(args), args.files_per_batch).awaitTermination()
 
 
 @job(*_STREAM)
@@ -49,12 +47,15 @@ def stream_status_totals(store: Store, args: Namespace) -> None:
     status_totals.start_status_totals(store, receipts, _stream_settings(args)).awaitTermination()
 
 
-@job(*_STREAM, _FILES)
+@job(*_STREAM, *ARCHIVE_OPTIONS)
 def stream_replays(store: Store, args: Namespace) -> None:
-    """Replay archived files as Parquet files of queue messages land, dead-lettering the failures."""
+    """Replay archived responses as Parquet files of queue messages land, dead-lettering the failures."""
     messages = _landed(store, args, schemas.QUEUE_MESSAGES)
-    read_files = partial(given_receipt_files, store, args)
-    replay_queue.start_replay_queue(store, messages, read_files, _stream_settings(args)).awaitTermination()
+    if args.files:
+        opener = replay_queue.from_files(given_receipt_files(store, args))
+    else:
+        opener = replay_queue.from_archive(args.archive or store.archive)
+    replay_queue.start_replay_queue(store, messages, opener, _stream_settings(args)).awaitTermination()
 
 
 def _landed(store: Store, args: Namespace, spec: schemas.TableSpec) -> DataFrame:

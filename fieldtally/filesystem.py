@@ -19,6 +19,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, path = locate(spark, source)
+    if not system.rename(path, locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself just made, under a name of its own choosing."""
+    system, path = locate(spark, folder)
+    system.delete(path, True)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder does not exist."""
     system, path = locate(spark, folder)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_new_ids(rows: DataFrame, name: str, stored: DataFrame) -> DataFrame:
-    """Add distinct ids above all of those in ``stored``. If ``rows`` is sorted, they rise in that order.
+def with_new_ids(rows: DataFrame, name: str, stored: DataFrame, floor: int = 0) -> DataFrame:
+    """Add distinct ids above ``floor`` and all of those in ``stored``. If ``rows`` is sorted, they rise in that order.
 
-    Each partition counts within its own range of ids, so there are gaps but no central counter.
+    Each partition counts within its own range of ids, so there are gaps but no central counter. Stored files
+    whose ids are all below the floor are skipped by their statistics, so a floor that rises with time spares a scan.
     """
-    highest = stored.select(F.max(name)).first()[0] or 0
+    highest = stored.where(F.col(name) > floor).select(F.max(name)).first()[0] or floor
     return rows.withColumn(name, F.monotonically_increasing_id() + (highest + 1))

@@ -21,13 +21,12 @@ def is_overlong_number() -> Column:
     return F.length("invoice_number") > INVOICE_LINKS.widths["invoice_number"]
 
 
-def compare_with_links(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Each distinct pair with its ``outcome``: ``known``, else ``too_long``, else ``added``.
+def compare_with_links(offered: DataFrame, links: DataFrame) -> DataFrame:
+    """Each of some distinct pairs with its ``outcome``: ``known``, else ``too_long``, else ``added``.
 
-    The links are first cut down to the offered pairs, so a small batch does not shuffle the table.
+    ``links`` need only hold the stored links that have an offered pair.
     """
-    offered = pairs.select(*PAIR).distinct()
-    known = lookup(links.select(*PAIR), offered, PAIR, "left_semi").distinct()
+    known = links.select(*PAIR).distinct()
     outcome = F.when(F.col("is_known"), "known").when(is_overlong_number(), "too_long").otherwise("added")
     compared = offered.join(known.withColumn("is_known", F.lit(True)), PAIR, "left")
     return compared.select(*PAIR, outcome.alias("outcome"))

@@ -11,8 +11,6 @@ from fieldtally.scratch import stage
 
 # A group with more rows than this is not sorted by a single task.
 HOT_GROUP_ROWS = 100_000
-# The most keys that are ever broadcast on purpose, as hashes of eight bytes each.
-BROADCAST_KEYS = 2_000_000
 
 
 def lookup(
@@ -32,18 +30,6 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def near_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut ``table`` down to the rows whose key is in ``batch``, plus at most a few others, before a join.
-
-    Up to ``BROADCAST_KEYS`` batch rows, the table is filtered where it is read. Beyond that this is an
-    ordinary semi join, which does not move a bucketed table either.
-    """
-    if batch.count() > BROADCAST_KEYS:
-        return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
-    return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan that is costly per byte. Large scans are left as they are.
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.actions import cancelled_at, creation_action, last_disputed_at
@@ -114,19 +114,27 @@ def invoice_list_patches(receipts: DataFrame, arrival: Sequence[str]) -> DataFra
     ).dropna(subset=["receipt_id", "invoice_number"])
 
 
-def patch_invoice_lists(
-    tickets: DataFrame, patches: DataFrame, arrival: Sequence[str], run_time: datetime
-) -> DataFrame:
-    """The stored tickets whose invoice list differs from their latest patch, with that list.
+def is_overlong_list() -> Column:
+    return F.length("invoice_number") > TICKETS.widths["invoice_number"]
+
+
+def latest_invoice_lists(receipts: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Each ticket's last patch that fits the table."""
+    fitting = invoice_list_patches(receipts, arrival).where(~is_overlong_list())
+    latest = fitting.groupBy("receipt_id").agg(F.max(F.struct(*arrival, "invoice_number")).alias("patch"))
+    return latest.select("receipt_id", "patch.*")
+
+
+def patch_invoice_lists(tickets: DataFrame, lists: DataFrame, run_time: datetime) -> DataFrame:
+    """The stored tickets whose invoice list differs from their one row in ``lists``, with that list.
 
     A patch repairs a column that earlier loads left incomplete, so no version guards it.
     """
-    latest = patches.groupBy("receipt_id").agg(F.max_by("invoice_number", F.struct(*arrival)).alias("patch"))
     return (
-        tickets.join(latest, "receipt_id")
-        .where(~F.col("patch").eqNullSafe(F.col("invoice_number")))
-        .withColumns({"invoice_number": F.col("patch"), "last_updated": F.lit(run_time)})
-        .drop("patch")
+        tickets.join(lists.select("receipt_id", F.col("invoice_number").alias("_patch")), "receipt_id")
+        .where(~F.col("_patch").eqNullSafe(F.col("invoice_number")))
+        .withColumns({"invoice_number": F.col("_patch"), "last_updated": F.lit(run_time)})
+        .drop("_patch")
     )
 
 

@@ -12,7 +12,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.operators.skew import near_keys
 from fieldtally.schemas import INVOICES, TICKETS, TableSpec
 
 
@@ -33,6 +32,11 @@ class UpsertRule:
         """The columns that a newer version overwrites."""
         return [name for name in self.table.data_columns if name not in (*self.table.key, *self.fixed)]
 
+    def widened_to(self, table: TableSpec) -> "UpsertRule":
+        """The same rule for a table with added columns, which it never overwrites."""
+        added = [name for name in table.columns if name not in self.table.columns]
+        return replace(self, table=table, fixed=(*self.fixed, *added))
+
     def changing_only(self, *names: str) -> "UpsertRule":
         """The same rule, but overwriting nothing except the version and ``names``."""
         now_fixed = [name for name in self.changing if name not in (self.version, *names)]
@@ -81,13 +85,13 @@ def upsert_changes(
 ) -> DataFrame:
     """The rows of ``current`` that applying ``batch`` in ``arrival`` order inserts or really changes.
 
-    They get ``run_time`` as ``last_updated``, and inserted ones as ``created_at`` too. The table is
-    first cut down to the batch's keys, so a small batch does not shuffle it.
+    They get ``run_time`` as ``last_updated``, and inserted ones as ``created_at`` too. ``current``
+    need only hold the stored rows that have a key of the batch.
     """
     key = list(rule.table.key)
     # A strictly newer version is a change in itself, so the stored values need not even be read.
     compared = rule.changing if rule.ties_overwrite else [rule.version]
-    stored = near_keys(current, batch, key).select(
+    stored = current.select(
         *key,
         F.struct(*rule.fixed).alias("stored_fixed"),
         F.struct(*compared).alias("stored"),

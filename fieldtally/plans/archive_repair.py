@@ -1,17 +1,23 @@
 """Repairing and rebuilding the store from the raw archive.
 
-Each job takes opened receipt files, or the receipts of the store's own archive, and parses them once.
+Each job takes opened receipt files, or opened pages of the store's own archive, and parses them once.
 """
 
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fieldtally.operators.links import compare_with_links, listed_pairs, mark_orphans
-from fieldtally.operators.skew import near_keys
-from fieldtally.operators.tickets import check_receipts, invoice_list_patches, patch_invoice_lists
-from fieldtally.plans.ticket_load import add_links, merge_checked
+from fieldtally.operators.links import listed_pairs, mark_orphans
+from fieldtally.operators.narrowing import staged_keys
+from fieldtally.operators.tickets import (
+    check_receipts,
+    invoice_list_patches,
+    is_overlong_list,
+    latest_invoice_lists,
+    patch_invoice_lists,
+)
+from fieldtally.plans.ticket_load import add_links, compared_with_store, merge_checked
 from fieldtally.schemas import ARCHIVE_ARRIVAL, TICKETS
 from fieldtally.scratch import stage, staged
 from fieldtally.sinks import quarantine
@@ -26,31 +32,39 @@ REPLAY_FIELDS = ("itemID", "invoiceNumber")
 def replay_archive(store: Store, opened: DataFrame, run_time: datetime) -> DataFrame:
     """Give stored tickets their last archived invoice list, add missing links, and return what changed."""
     with staged(opened) as archive:
-        patches = invoice_list_patches(archive, ARCHIVE_ARRIVAL)
-        is_overlong = F.length("invoice_number") > TICKETS.widths["invoice_number"]
-        tickets = near_keys(store.tickets.read(), patches, TICKETS.key)
-        patched = patch_invoice_lists(tickets, patches.where(~is_overlong), ARCHIVE_ARRIVAL, run_time)
-        compared = _compare_pairs(store, patches, tickets)
-        entries = [
-            quarantine.broken_receipt_files(archive),
-            quarantine.overlong_lists(patches.where(is_overlong), ARCHIVE_ARRIVAL),
-            quarantine.overlong_numbers(listed_pairs(patches)),
-        ]
-        changed, *_ = run_together(
+        return apply_lists(store, archive, latest_invoice_lists(archive, ARCHIVE_ARRIVAL), run_time)
+
+
+def apply_lists(store: Store, archive: DataFrame, lists: DataFrame, run_time: datetime) -> DataFrame:
+    """Patch tickets with ``lists``, chosen from ``archive``, then add all its links. Returns the changed tickets."""
+    patches = invoice_list_patches(archive, ARCHIVE_ARRIVAL)
+    entries = [
+        quarantine.broken_receipt_files(archive),
+        quarantine.overlong_lists(patches.where(is_overlong_list()), ARCHIVE_ARRIVAL),
+        quarantine.overlong_numbers(listed_pairs(patches)),
+    ]
+    with ExitStack() as stack:
+
+        def patch_tickets() -> tuple[DataFrame, DataFrame]:
+            stored = store.tickets.read_keys(stack.enter_context(staged_keys(patches, TICKETS.key)))
+            return stored, store.tickets.upsert(patch_invoice_lists(stored, lists, run_time))
+
+        (tickets, changed), compared, _ = run_together(
             store.spark,
-            lambda: store.tickets.upsert(patched),
-            lambda: add_links(store, compared, run_time),
+            patch_tickets,
+            lambda: stack.enter_context(compared_with_store(store, listed_pairs(patches))),
             lambda: quarantine.set_aside(store, *entries),
         )
+        add_links(store, mark_orphans(compared, tickets), run_time)
     return changed
 
 
 def backfill_links(store: Store, opened: DataFrame, run_time: datetime) -> DataFrame:
     """Add the archived pairs that are new and have a stored ticket. Returns every pair's ``outcome``."""
     with staged(opened) as archive:
-        patches = invoice_list_patches(archive, ARCHIVE_ARRIVAL)
-        tickets = near_keys(store.tickets.read(), patches, TICKETS.key)
-        compared = stage(_compare_pairs(store, patches, tickets))
+        pairs = listed_pairs(invoice_list_patches(archive, ARCHIVE_ARRIVAL))
+        with staged_keys(pairs, TICKETS.key) as keys, compared_with_store(store, pairs) as against_links:
+            compared = stage(mark_orphans(against_links, store.tickets.read_keys(keys)))
         entries = [quarantine.broken_receipt_files(archive), quarantine.overlong_numbers(compared)]
         run_together(
             store.spark,
@@ -67,7 +81,3 @@ def rebuild_store(store: Store, opened: DataFrame, run_time: datetime) -> None:
     with staged(check_receipts(opened)) as checked:
         broken = quarantine.broken_receipt_files(checked)
         merge_checked(store, receipts_of(checked), ARCHIVE_ARRIVAL, run_time, broken)
-
-
-def _compare_pairs(store: Store, patches: DataFrame, tickets: DataFrame) -> DataFrame:
-    return mark_orphans(compare_with_links(listed_pairs(patches), store.invoice_links.read()), tickets)

@@ -7,28 +7,15 @@ from pyspark.sql import DataFrame
 from fieldtally.audits.integrity import check_unique
 from fieldtally.operators.invoices import fill_party_ids, relabel_channels
 from fieldtally.operators.links import PAIR, drop_repeated_links
-from fieldtally.schemas import INVOICES, TICKETS
 from fieldtally.scratch import stage
-from fieldtally.sinks.store import STORED_TABLES, Store, Table
+from fieldtally.sinks.store import STORED_TABLES, Store
 
-# The tables that loads join by a unique key. Links are joined by ticket, and a hot bucket could not be split.
-BUCKETED_TABLES = (TICKETS, INVOICES)
-BYTES_PER_BUCKET = 512 << 20
-# Fewer buckets would only cost parallelism, and Spark allows no more.
-_FEWEST_BUCKETS, _MOST_BUCKETS = 16, 100_000
 
-
-def compact_store(store: Store, buckets: int | None = None) -> list[str]:
-    """Merge each table into one snapshot, and return the folders that are no longer needed.
-
-    Tickets and invoices get ``buckets`` buckets. By default that follows their size, and small tables stay as they are.
-    """
+def compact_store(store: Store) -> list[str]:
+    """Merge each table into one snapshot in the store's layout, and return the folders that are no longer needed."""
     tables = [table for table in map(store.table, STORED_TABLES) if table.exists()]
     for table in tables:
-        if table.spec in BUCKETED_TABLES:
-            table.compact(_buckets_by_size(table) if buckets is None else buckets)
-        else:
-            table.compact()
+        table.compact()
     return [folder for table in tables for folder in table.superseded()]
 
 
@@ -49,9 +36,3 @@ def repair_party_ids(store: Store, run_time: datetime) -> DataFrame:
     repaired = stage(fill_party_ids(store.invoices.read(), store.parties.read(), run_time))
     store.invoices.upsert(repaired)
     return repaired
-
-
-def _buckets_by_size(table: Table) -> int:
-    """Changes only when the table has doubled, so that a second compaction has nothing to do."""
-    needed = min(table.total_bytes // BYTES_PER_BUCKET, _MOST_BUCKETS)
-    return needed if needed >= max(_FEWEST_BUCKETS, 2 * table.buckets) else table.buckets

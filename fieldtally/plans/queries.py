@@ -10,33 +10,48 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.functions.times import utc_date
 from fieldtally.operators.constraints import accepted
-from fieldtally.operators.links import PAIR, compare_with_links, listed_pairs
+from fieldtally.operators.links import PAIR, listed_pairs
+from fieldtally.operators.skew import spread
 from fieldtally.operators.tickets import check_receipts
 from fieldtally.operators.upsert import TICKET_STATUS_UPSERT
-from fieldtally.plans import archive_repair, exchange, invoice_load, log_load, maintenance, reporting, ticket_load
+from fieldtally.plans import (
+    archive_repair,
+    exchange,
+    field_backfill,
+    invoice_load,
+    log_load,
+    lookups,
+    maintenance,
+    reporting,
+    response_archive,
+    ticket_load,
+)
 from fieldtally.schemas import (
     AUDIT_COLUMNS,
     INVOICE_LOG,
+    INVOICE_WORKBOOKS,
     INVOICES,
     PARTIES,
     QUEUE_MESSAGES,
     RECEIPT_ARRIVAL,
     RECEIPTS,
+    SERVICE_RESPONSES,
     TICKET_LOG,
     TICKETS,
     TableSpec,
 )
 from fieldtally.scratch import new_folder, staged
-from fieldtally.sinks import quarantine
+from fieldtally.sinks import archive, quarantine
 from fieldtally.sinks.database import Database
 from fieldtally.sinks.logs import Log
 from fieldtally.sinks.store import Store
 from fieldtally.sources.receipt_files import open_receipt_files, receipt_file_table
-from fieldtally.sources.tables import read_table
+from fieldtally.sources.tables import file_table, read_table
 from fieldtally.sources.ticket_service import RecordedService
 from fieldtally.sources.workbooks import workbook_table
-from fieldtally.trial import HISTORY_START, RUN_TIME, SYNC_DATE, trial_store
+from fieldtally.trial import HISTORY_START, LOOKUP_MONTH, RUN_TIME, SYNC_DATE, trial_store
 
 
 def ticket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +84,25 @@ def ticket_gap_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.tickets.read().drop(*AUDIT_COLUMNS)
 
 
+def service_response_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recorded call to the ticket service, with what became of it and what the archive holds of its answer."""
+    return response_archive.archive_calls(trial_store(spark), spread(read_table(spark, data_dir, SERVICE_RESPONSES)))
+
+
+def ticket_store_lookup(
+    spark: SparkSession, data_dir: str, fetched_on: date = SYNC_DATE, month: date = LOOKUP_MONTH
+) -> DataFrame:
+    """Two lookups right after a load: the tickets fetched on one day, and a month's tickets of its busiest supplier."""
+    store, receipts = trial_store(spark), read_table(spark, data_dir, RECEIPTS)
+    store.tickets.replace(read_table(spark, data_dir, TICKETS))
+    with staged(check_receipts(receipts)) as checked:
+        ticket_load.upsert_tickets(store, accepted(checked), RECEIPT_ARRIVAL, RUN_TIME)
+    ids = receipts.where(utc_date("fetched_at") == fetched_on).select(F.col("receipt.itemID").alias("receipt_id"))
+    by_id = lookups.tickets_by_id(store, ids).select(F.lit("by_id").alias("lookup"), "*")
+    by_supplier = lookups.tickets_of_supplier_month(store, lookups.busiest_supplier(store, month), month)
+    return by_id.union(by_supplier.select(F.lit("by_supplier_month"), "*")).drop(*AUDIT_COLUMNS)
+
+
 def ticket_upsert_status_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table after a load in which newer versions move only status, amount and version."""
     store = trial_store(spark, data_dir)
@@ -81,8 +115,11 @@ def invoice_links_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table after adding the delivered receipts' unseen pairs, which are marked as new."""
     store = trial_store(spark, data_dir)
     stored = store.invoice_links.read()
-    with staged(listed_pairs(_valid_tickets(spark, data_dir))) as pairs:
-        added = ticket_load.add_links(store, compare_with_links(pairs, stored), RUN_TIME)
+    with (
+        staged(listed_pairs(_valid_tickets(spark, data_dir))) as pairs,
+        ticket_load.compared_with_store(store, pairs) as compared,
+    ):
+        added = ticket_load.add_links(store, compared, RUN_TIME)
         quarantine.set_aside(store, quarantine.overlong_numbers(pairs))
     return _mark_new(stored, added).select(*PAIR, "is_new")
 
@@ -98,7 +135,7 @@ def parties_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice table after loading the workbooks that upload messages announce."""
     store, messages = trial_store(spark, data_dir), read_table(spark, data_dir, QUEUE_MESSAGES)
-    invoice_load.load_announced_workbooks(store, messages, workbook_table(spark, data_dir), RUN_TIME)
+    invoice_load.load_announced_workbooks(store, messages, file_table(spark, data_dir, INVOICE_WORKBOOKS), RUN_TIME)
     return store.invoices.read().drop(*AUDIT_COLUMNS)
 
 
@@ -131,6 +168,15 @@ def ticket_store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.tickets.read().drop(*AUDIT_COLUMNS)
 
 
+def ticket_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket table with a new column of site notes, filled from the receipt files and the archived calls."""
+    store = trial_store(spark, data_dir)
+    response_archive.archive_answers(store, spread(read_table(spark, data_dir, SERVICE_RESPONSES)))
+    files, pages = receipt_file_table(spark, data_dir), archive.read_pages(spark, store.archive)
+    field_backfill.backfill_field(store, files, pages, "siteNote.text", "site_note", RUN_TIME)
+    return store.tickets.read()
+
+
 def invoice_link_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table without repeated pairs."""
     store = trial_store(spark, data_dir)
@@ -204,7 +250,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many inputs the ticket load and the invoice load set aside, per kind and reason."""
     store, messages = trial_store(spark, data_dir), read_table(spark, data_dir, QUEUE_MESSAGES)
     ticket_load.merge_receipts(store, read_table(spark, data_dir, RECEIPTS), RUN_TIME)
-    invoice_load.load_announced_workbooks(store, messages, workbook_table(spark, data_dir), RUN_TIME)
+    invoice_load.load_announced_workbooks(store, messages, file_table(spark, data_dir, INVOICE_WORKBOOKS), RUN_TIME)
     return quarantine.summary(store)
 
 

@@ -89,11 +89,15 @@ def publish_scorecard(store: Store, database: str | None = None) -> DataFrame:
 
 
 def update_scorecard(store: Store, changed_tickets: DataFrame, database: str | None = None) -> DataFrame:
-    """Bring the published monthly scorecard up to date for ``changed_tickets``; returns the changed rows."""
+    """Bring the published monthly scorecard up to date for ``changed_tickets``; returns the changed rows.
+
+    Only the months in which they were created are read, and the calendar bounds how many those can be.
+    """
     table = report_table(store, MONTHLY_SCORECARD, _whole_scorecard(store), scorecards.MONTHLY_KEY)
     if table.version == 0:
         raise ValueError(f"{store.root} has no published scorecard to update.")
-    changes = stage(scorecards.scorecard_changes(table.read(), store.tickets.read(), changed_tickets))
+    months = [month for (month,) in ticket_facts(changed_tickets).select("month").distinct().collect()]
+    changes = stage(scorecards.scorecard_changes(table.read(), store.tickets.read_months(months)))
     table.upsert(changes)
     register_view(table, database)
     return changes

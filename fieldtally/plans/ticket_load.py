@@ -1,24 +1,28 @@
 """Loading tickets: delivered receipts, the weekly sync and the historical backfill."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.audits.coverage import coverage_gaps
+from fieldtally.functions.times import MICROS_PER_SECOND
 from fieldtally.operators.constraints import accepted
 from fieldtally.operators.ids import with_new_ids
-from fieldtally.operators.links import compare_with_links, listed_pairs
+from fieldtally.operators.links import PAIR, compare_with_links, listed_pairs
+from fieldtally.operators.narrowing import staged_keys
 from fieldtally.operators.parties import extract_parties, suppliers, unseen_parties
 from fieldtally.operators.tickets import check_receipts
 from fieldtally.operators.upsert import TICKET_UPSERT, UpsertRule, upsert_changes
-from fieldtally.schemas import RECEIPT_ARRIVAL
+from fieldtally.schemas import RECEIPT_ARRIVAL, TEXT
 from fieldtally.scratch import staged
 from fieldtally.sinks import quarantine
 from fieldtally.sinks.archive import write_archive
 from fieldtally.sinks.store import Store
 from fieldtally.sources.messages import parse_fetch_requests
+from fieldtally.sources.responses import receipt_pages
 from fieldtally.sources.ticket_service import (
     LOOK_BACK_DAYS,
     REQUEST,
@@ -59,21 +63,20 @@ def refetch_gaps(store: Store, service: TicketService, messages: DataFrame, run_
 
 
 def fetch_and_load(store: Store, service: TicketService, requests: DataFrame, run_time: datetime) -> None:
-    """Load the answers to ``requests``. Requests that fail go to the quarantine."""
+    """Load the answers to ``requests``. Requests that fail, and whatever is no receipt, go to the quarantine."""
     responses = service.fetch(requests)
     if responses.failed is not None:
-        quarantine.set_aside(store, quarantine.failed_requests(responses.failed))
-    load_receipts(store, responses.receipts, run_time, empty_responses=responses.empty)
+        unusable = quarantine.unusable_payloads(responses.pages)
+        quarantine.set_aside(store, quarantine.failed_requests(responses.failed), unusable)
+    load_receipts(store, responses.receipts, run_time, pages=responses.pages)
 
 
-def load_receipts(
-    store: Store, receipts: DataFrame, run_time: datetime, *, empty_responses: DataFrame | None = None
-) -> None:
-    """Archive raw receipts and merge them into the store. A failure of the archive only warns."""
+def load_receipts(store: Store, receipts: DataFrame, run_time: datetime, *, pages: DataFrame | None = None) -> None:
+    """Archive receipts, or the raw ``pages`` that they came from, and merge them. A failed archive only warns."""
 
     def archive() -> None:
         with optional_step("archive the responses"):
-            write_archive(receipts, store.archive, empty_responses)
+            write_archive(receipt_pages(receipts) if pages is None else pages, store.archive)
 
     run_together(store.spark, archive, lambda: merge_receipts(store, receipts, run_time))
 
@@ -94,8 +97,13 @@ def merge_checked(
     tickets = accepted(checked)
 
     def write_tables() -> None:
-        upsert_tickets(store, tickets, arrival, run_time)
-        add_links(store, compare_with_links(listed_pairs(tickets), store.invoice_links.read()), run_time)
+        with ExitStack() as stack:
+            _, compared = run_together(
+                store.spark,
+                lambda: upsert_tickets(store, tickets, arrival, run_time),
+                lambda: stack.enter_context(compared_with_store(store, listed_pairs(tickets))),
+            )
+            add_links(store, compared, run_time)
         with optional_step("add the new parties"):
             add_parties(store, tickets, arrival, run_time)
 
@@ -110,13 +118,26 @@ def upsert_tickets(
     store: Store, tickets: DataFrame, arrival: Sequence[str], run_time: datetime, rule: UpsertRule = TICKET_UPSERT
 ) -> DataFrame:
     """Apply valid ticket rows, and return the tickets that this inserted or changed."""
-    return store.tickets.upsert(upsert_changes(store.tickets.read(), tickets, rule, arrival, run_time))
+    added = [name for name in store.tickets.spec.columns if name not in rule.table.columns]
+    batch = tickets.withColumns(dict.fromkeys(added, F.lit(None).cast(TEXT)))
+    with staged_keys(batch, rule.table.key) as keys:
+        stored = store.tickets.read_keys(keys)
+        changes = upsert_changes(stored, batch, rule.widened_to(store.tickets.spec), arrival, run_time)
+        return store.tickets.upsert(changes)
+
+
+@contextmanager
+def compared_with_store(store: Store, pairs: DataFrame) -> Iterator[DataFrame]:
+    """Each distinct pair with its outcome against the stored links, for use inside the block."""
+    with staged_keys(pairs, PAIR) as offered:
+        yield compare_with_links(offered, store.invoice_links.read_keys(offered))
 
 
 def add_links(store: Store, compared_pairs: DataFrame, run_time: datetime) -> DataFrame:
-    """Insert the pairs whose outcome is ``added``, and return the new links."""
+    """Insert the pairs whose outcome is ``added``, and return the new links. Their ids start at the run time."""
     added = compared_pairs.where(F.col("outcome") == "added").withColumn("created_at", F.lit(run_time))
-    return store.invoice_links.insert(with_new_ids(added, "id", store.invoice_links.read()))
+    floor = int(run_time.timestamp()) * MICROS_PER_SECOND
+    return store.invoice_links.insert(with_new_ids(added, "id", store.invoice_links.read(), floor))
 
 
 def add_parties(store: Store, tickets: DataFrame, arrival: Sequence[str], run_time: datetime) -> DataFrame:

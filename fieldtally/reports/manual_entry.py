@@ -19,7 +19,7 @@ _NAME, _EMAIL = "ticket_created_name", "ticket_created_email"
 
 @dataclass(frozen=True)
 class EntryEffort:
-    """What manual entry is assumed to take. Tickets record neither typing time nor wages."""
+    """What manual entry is assumed to take where a supplier's own figure is unknown."""
 
     minutes_per_ticket: int = 8
     minutes_per_correction: int = 12
@@ -72,27 +72,38 @@ def monthly_ranking(tickets: DataFrame) -> DataFrame:
     return lookup(users, standings, [*group, "ticket_count"], "inner", match_nulls=True)
 
 
-def payroll_cost(tickets: DataFrame, effort: EntryEffort = EntryEffort()) -> DataFrame:
-    """Estimated hours and payroll that each supplier spends typing tickets and correcting disputed ones."""
+def payroll_cost(tickets: DataFrame, entry_costs: DataFrame, assumed: EntryEffort = EntryEffort()) -> DataFrame:
+    """Estimated hours and payroll that each supplier spends typing tickets and correcting disputed ones.
+
+    ``entry_costs`` has the minutes and hourly cost per exact supplier id. ``assumed`` fills in whatever it lacks.
+    """
     month = month_start("ticket_created_timestamp")
-    suppliers = (
+    per_id = (
         manual_only(tickets)
-        .groupBy("supplier")
+        .groupBy("supplier", "supplier_duns")
         .agg(
-            F.count("*").alias("manual_tickets"),
-            F.count("last_disputed_timestamp").alias("corrected_tickets"),
-            (F.months_between(F.max(month), F.min(month)) + 1).cast("int").alias("months_spanned"),
+            F.count("*").alias("typed"),
+            F.count("last_disputed_timestamp").alias("corrected"),
+            F.min(month).alias("first_month"),
+            F.max(month).alias("last_month"),
         )
     )
-    entry_minutes = F.col("manual_tickets") * effort.minutes_per_ticket
-    correction_minutes = F.col("corrected_tickets") * effort.minutes_per_correction
-    cost = (entry_minutes + correction_minutes) * F.lit(effort.hourly_cost) / 60
-    return suppliers.select(
-        "*",
-        (entry_minutes / 60).alias("entry_hours"),
-        (correction_minutes / 60).alias("correction_hours"),
-        cost.cast(MONEY_TOTAL).alias("payroll_cost"),
-        (cost / F.col("months_spanned")).cast(MONEY_TOTAL).alias("payroll_cost_per_month"),
+    entry_minutes = F.col("typed") * F.coalesce("ticket_minutes", F.lit(assumed.minutes_per_ticket))
+    correction_minutes = F.col("corrected") * F.coalesce("correction_minutes", F.lit(assumed.minutes_per_correction))
+    cost = F.sum((entry_minutes + correction_minutes) * F.coalesce("hourly_cost", F.lit(assumed.hourly_cost))) / 60
+    months = (F.months_between(F.max("last_month"), F.min("first_month")) + 1).cast("int")
+    return (
+        lookup(per_id, entry_costs, ["supplier_duns"])
+        .groupBy("supplier")
+        .agg(
+            F.sum("typed").alias("manual_tickets"),
+            F.sum("corrected").alias("corrected_tickets"),
+            months.alias("months_spanned"),
+            (F.sum(entry_minutes) / 60).alias("entry_hours"),
+            (F.sum(correction_minutes) / 60).alias("correction_hours"),
+            cost.cast(MONEY_TOTAL).alias("payroll_cost"),
+            (cost / months).cast(MONEY_TOTAL).alias("payroll_cost_per_month"),
+        )
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.reports import channels, legacy, manual_entry, scorecards, statuses, turnaround, volumes
 from fieldtally.reports.distinct_volumes import distinct_volumes
 from fieldtally.reports.facts import invoice_facts, ticket_facts
-from fieldtally.schemas import INVOICE_LINKS, INVOICE_LOG, INVOICES, RECEIPTS, TICKET_LOG, TICKETS
-from fieldtally.sources.tables import read_table, read_tables
+from fieldtally.schemas import ENTRY_COSTS, INVOICE_LINKS, INVOICE_LOG, INVOICES, RECEIPTS, TICKET_LOG, TICKETS
+from fieldtally.sinks.store import Store
+from fieldtally.sources.tables import read_stored, read_table, read_tables
 
 AGING_DATE = datetime(2026, 3, 2, tzinfo=UTC)
 
@@ -84,8 +85,9 @@ def manual_entry_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def manual_entry_payroll_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours and payroll that typing tickets costs each supplier, under the default assumptions."""
-    return manual_entry.payroll_cost(read_table(spark, data_dir, TICKETS))
+    """Hours and payroll that typing tickets costs each supplier, at its own rates where they are known."""
+    entry_costs = read_stored(Store(spark, data_dir), ENTRY_COSTS)
+    return manual_entry.payroll_cost(read_table(spark, data_dir, TICKETS), entry_costs)
 
 
 def ticket_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

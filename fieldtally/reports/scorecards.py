@@ -39,14 +39,13 @@ def quarterly_scorecard(monthly: DataFrame) -> DataFrame:
     )
 
 
-def scorecard_changes(published: DataFrame, tickets: DataFrame, changed_tickets: DataFrame) -> DataFrame:
-    """The monthly rows that differ from ``published`` after a load, marked ``insert`` or ``update``.
+def scorecard_changes(published: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The monthly rows that differ from ``published``, marked ``insert`` or ``update``.
 
-    Only the groups of ``changed_tickets`` are scored again. A ticket never moves to another group, so no
-    published row can disappear.
+    ``tickets`` need only hold whole months, those that a load has touched. A ticket never moves to another
+    group, so no published row can disappear.
     """
-    touched = ticket_facts(changed_tickets).select(*_GROUP).distinct()
-    fresh = _score(lookup(ticket_facts(tickets), touched, _GROUP, "left_semi", match_nulls=True))
+    fresh = _score(ticket_facts(tickets))
     measures = [name for name in fresh.columns if name not in MONTHLY_KEY]
     before = published.select(*MONTHLY_KEY, F.struct(*measures).alias("before"))
     change = F.when(F.col("before").isNull(), "insert").otherwise("update")

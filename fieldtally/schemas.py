@@ -30,12 +30,15 @@ class TableSpec:
     """A table's columns, key and rules.
 
     A ``VarcharType`` declares a width that loads check; the column itself is stored as plain text.
+    The store lays its files out by ``cluster_by``, and by the month of the unchanging time ``month_of``.
     """
 
     name: str
     columns: Mapping[str, DataType]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
+    month_of: str | None = None
 
     @property
     def widths(self) -> dict[str, int]:
@@ -105,6 +108,8 @@ TICKETS = TableSpec(
     },
     key=("receipt_id",),
     required=("receipt_id", "last_action_timestamp"),
+    cluster_by=("receipt_id",),
+    month_of="ticket_created_timestamp",
 )
 
 INVOICES = TableSpec(
@@ -128,6 +133,7 @@ INVOICES = TableSpec(
     },
     key=("invoice_number", "supplier", "buyer"),
     required=("invoice_number", "supplier", "buyer"),
+    cluster_by=("invoice_number", "supplier", "buyer"),
 )
 
 INVOICE_LINKS = TableSpec(
@@ -135,6 +141,7 @@ INVOICE_LINKS = TableSpec(
     {"id": LongType(), "receipt_id": VarcharType(15), "invoice_number": VarcharType(40), "created_at": TIME},
     key=("id",),
     required=("id", "receipt_id"),
+    cluster_by=("receipt_id", "invoice_number"),
 )
 
 PARTIES = TableSpec(
@@ -222,6 +229,20 @@ RECEIPTS = TableSpec(
     "receipts", {"supplier_duns": TEXT, "fetched_at": TIME, "item_pos": IntegerType(), "receipt": RECEIPT}
 )
 
+SERVICE_RESPONSES = TableSpec(
+    "service_responses",
+    {
+        "call_id": LongType(),
+        "request_id": LongType(),
+        "supplier_duns": TEXT,
+        "start_date": TEXT,
+        "end_date": TEXT,
+        "fetched_at": TIME,
+        "status_code": IntegerType(),
+        "body": TEXT,
+    },
+)
+
 RECEIPT_FILES = TableSpec("receipt_files", {"file_key": TEXT, "body": TEXT})
 
 INVOICE_WORKBOOKS = TableSpec(
@@ -232,6 +253,11 @@ QUEUE_MESSAGES = TableSpec(
     "queue_messages", {"message_id": TEXT, "queue_name": TEXT, "sent_at": TIME, "body": TEXT}
 )
 
+ENTRY_COSTS = TableSpec(
+    "entry_costs",
+    {"supplier_duns": TEXT, "ticket_minutes": IntegerType(), "correction_minutes": IntegerType(), "hourly_cost": MONEY},
+)
+
 LEDGER_TICKETS = TableSpec(
     "ledger_tickets",
     {"number": TEXT, "vendor_duns": TEXT, "ship_to_duns": TEXT, "invoice_operation_id": LongType()},

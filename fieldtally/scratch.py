@@ -40,13 +40,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def own_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new location for the length of a block. This is the only place where the library deletes files."""
+    """A new location for the length of a block. Its files are then removed."""
     folder = new_folder(spark, label)
     try:
         yield folder
     finally:
-        system, path = filesystem.locate(spark, folder)
-        system.delete(path, True)
+        filesystem.remove_own_folder(spark, folder)
 
 
 @contextmanager

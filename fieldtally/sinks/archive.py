@@ -1,89 +1,144 @@
-"""The archive of raw responses, from which the store can be repaired or rebuilt.
+"""The archive of raw responses, from which the store can be repaired, widened or rebuilt.
 
-It is JSON lines in one folder per fetch date. A line names its response and holds a page of the
-response's receipt array, so that no task ever has to hold a whole response. Writes only append, and a
-response that is archived twice is still read once.
+It is JSON lines in one folder per fetch date. A line names its response and holds one page of it, as
+``sources.responses`` cuts them, with the text as delivered but for line breaks. Writes only append what is new.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, IntegerType
 
+from fieldtally import filesystem
 from fieldtally.functions.archive_names import archive_name
 from fieldtally.functions.json_text import EXACT_TIMES
-from fieldtally.functions.times import utc_date
-from fieldtally.schemas import RECEIPT, TEXT, TIME, record
-
-PAGE_RECEIPTS = 200
-
-_RESPONSE = ["supplier_duns", "fetched_at"]
-_PAGE = record(
-    supplier_duns=TEXT,
-    fetched_at=TIME,
-    archive_name=TEXT,
-    positions=ArrayType(IntegerType()),
-    receipts=ArrayType(RECEIPT),
-    fetch_date=DateType(),
-)
-
-
-def write_archive(receipts: DataFrame, folder: str, empty_responses: DataFrame | None = None) -> None:
-    """Append the responses that ``receipts`` came in, and those that brought nothing."""
-    entries = receipts.select(*_RESPONSE, F.struct("item_pos", "receipt").alias("entry"))
-    if empty_responses is not None:
-        entries = entries.unionByName(empty_responses, allowMissingColumns=True)
-    pages = entries.groupBy(*_RESPONSE, F.floor(F.col("entry.item_pos") / PAGE_RECEIPTS)).agg(
-        F.sort_array(F.collect_set("entry")).alias("entries")
-    )
-    lines = pages.select(
-        *_RESPONSE,
-        archive_name(F.col("supplier_duns"), F.col("fetched_at")),
-        "entries.item_pos",
-        "entries.receipt",
-        utc_date("fetched_at"),
-    ).toDF(*_PAGE.names)
-    lines.write.options(**EXACT_TIMES).partitionBy("fetch_date").mode("append").json(folder)
+from fieldtally.functions.parsing import parse_date
+from fieldtally.functions.times import utc_date, utc_text
+from fieldtally.schemas import RECEIPT
+from fieldtally.sources.receipt_files import parse_receipts, receipts_of
+from fieldtally.sources.responses import RESPONSE, holds_receipts, is_malformed
+
+_HEAD = "supplier_duns string, fetched_at timestamp, call_id bigint, archive_name string, positions array<int>"
+# What comes between a line's head and its payload. Quotes inside the head's strings are escaped.
+_PAYLOAD_MEMBER = ',"receipts":'
+
+
+def write_archive(pages: DataFrame, folder: str) -> None:
+    """Append the pages that the archive lacks. It is searched only in the folders of their days."""
+    spark = pages.sparkSession
+    name = archive_name(F.col("supplier_duns"), F.col("fetched_at")).alias("archive_name")
+    head = F.rtrim(F.to_json(F.struct(*RESPONSE, name, "positions"), EXACT_TIMES), F.lit("}"))
+    payload = F.replace(F.replace("payload", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    line = F.concat(head, F.lit(_PAYLOAD_MEMBER), payload, F.lit("}"))
+    lines = pages.select(line.alias("value"), utc_date("fetched_at").alias("fetch_date"))
+    if filesystem.exists(spark, folder):
+        known = _on_days_of(lines, _read_lines(spark, folder)).select(F.sha2("value", 256).alias("digest"))
+        lines = lines.join(known, F.sha2("value", 256) == F.col("digest"), "left_anti")
+    lines.write.partitionBy("fetch_date").mode("append").text(folder)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive's lines. Filter them on ``fetch_date`` to read only those days' folders."""
-    return spark.read.schema(_PAGE).options(mode="FAILFAST", **EXACT_TIMES).json(folder)
+    """The archive's pages. Filter them on ``fetch_date`` to read only those days' folders."""
+    head = F.substring_index("value", _PAYLOAD_MEMBER, 1)
+    start = F.length(head) + len(_PAYLOAD_MEMBER) + 1
+    lines = _read_lines(spark, folder).select(
+        F.from_json(F.concat(head, F.lit("}")), _HEAD, {"mode": "FAILFAST", **EXACT_TIMES}).alias("head"),
+        F.substring("value", start, F.length("value") - start).alias("payload"),
+        "fetch_date",
+    )
+    return lines.select("head.*", "payload", "fetch_date")
+
+
+def response_key() -> Column:
+    """What a replay message calls a response: ``<day>/<time>/<call id, if any>/<supplier id>``."""
+    time = utc_text(F.col("fetched_at"), "yyyy-MM-dd/HHmmss.SSSSSS")
+    return F.concat_ws("/", time, F.coalesce(F.col("call_id").cast("string"), F.lit("-")), "supplier_duns")
+
 
+def named_pages(spark: SparkSession, folder: str, named: DataFrame) -> DataFrame:
+    """The pages of the responses whose ``response_key`` is a ``file_key`` in ``named``."""
+    keys = named.select("file_key", parse_date("left(file_key, 10)").alias("fetch_date")).dropna().distinct()
+    return _on_days_of(keys, read_pages(spark, folder)).join(keys, response_key() == F.col("file_key"), "left_semi")
 
-def archived_receipts(pages: DataFrame) -> DataFrame:
-    """Each receipt once, in the shape of opened receipt files, so that it can be replayed like them."""
-    entries = pages.select(
-        F.col("archive_name").alias("file_key"),
-        *_RESPONSE,
-        F.inline(F.arrays_zip("positions", "receipts")).alias("item_pos", "receipt"),
+
+def open_pages(pages: DataFrame, fields: Sequence[str] = tuple(RECEIPT.names)) -> DataFrame:
+    """Pages in the shape of opened receipt files, so that they can be replayed like them.
+
+    A page without receipts gives one row without an ``item_pos``, which has a ``broken_body`` if it is malformed.
+    """
+    receipts = F.when(holds_receipts(), F.arrays_zip("positions", parse_receipts(F.col("payload"), fields)))
+    return pages.select(
+        response_key().alias("file_key"),
+        "supplier_duns",
+        "fetched_at",
+        F.when(is_malformed(), F.col("payload")).alias("broken_body"),
+        F.inline_outer(receipts).alias("item_pos", "receipt"),
     )
-    return entries.dropDuplicates([*_RESPONSE, "item_pos"]).withColumn("broken_body", F.lit(None).cast(TEXT))
 
 
 def find_response(pages: DataFrame, supplier_duns: str, fetched_at: datetime) -> DataFrame:
-    """The receipts of one response."""
+    """The receipts that one supplier's fetch at one time brought."""
     on_that_day = pages.where(F.col("fetch_date") == fetched_at.astimezone(UTC).date())
     is_wanted = (F.col("supplier_duns") == supplier_duns) & (F.col("fetched_at") == fetched_at)
-    return archived_receipts(on_that_day.where(is_wanted)).select("item_pos", "receipt")
+    return receipts_of(open_pages(on_that_day.where(is_wanted))).select("item_pos", "receipt")
 
 
 def list_responses(pages: DataFrame) -> DataFrame:
     """One row per archived response, with its size and its first and last ticket."""
-    response = [*_RESPONSE, "archive_name"]
-    entries = pages.select(
-        *response, F.inline_outer(F.arrays_zip("positions", "receipts")).alias("item_pos", "receipt")
-    )
+    response = ["file_key", "supplier_duns", "fetched_at"]
     action_count = F.coalesce(F.array_size("receipt.actions"), F.lit(0))
     return (
-        entries.select(*response, "item_pos", "receipt.itemID", action_count.alias("action_count"))
+        open_pages(pages, ["itemID", "actions"])
+        .select(*response, "item_pos", "receipt.itemID", action_count.alias("action_count"))
         .distinct()
-        .groupBy(*response)
+        .groupBy(*response, archive_name(F.col("supplier_duns"), F.col("fetched_at")).alias("archive_name"))
         .agg(
             F.count("item_pos").alias("receipt_count"),
             F.sum("action_count").alias("action_count"),
             F.min_by("itemID", "item_pos").alias("first_item_id"),
             F.max_by("itemID", "item_pos").alias("last_item_id"),
         )
+        .drop("file_key")
+    )
+
+
+def describe_calls(pages: DataFrame) -> DataFrame:
+    """Per ``call_id``: its ``outcome`` and, if delivered, its objects, other elements and the objects' member names."""
+    objects = F.from_json(F.when(holds_receipts(), F.col("payload")).otherwise("[]"), "array<string>")
+    names = F.array_distinct(F.flatten(F.transform(objects, lambda text: F.json_object_keys(text))))
+    is_delivered = F.max(F.size("positions")) > 0
+
+    def elements(is_counted: Column) -> Column:
+        return F.when(is_delivered, F.sum(F.when(is_counted, F.size("positions")).otherwise(0)))
+
+    all_names = F.sort_array(F.array_distinct(F.flatten(F.collect_set(names))))
+    return pages.groupBy("call_id").agg(
+        F.when(is_delivered, "delivered").when(F.bool_or(is_malformed()), "malformed").otherwise("empty").alias("outcome"),
+        elements(holds_receipts()).alias("receipt_count"),
+        elements(~holds_receipts()).alias("rejected_count"),
+        F.when(is_delivered, F.array_join(all_names, ",")).alias("field_names"),
+    )
+
+
+def replay_messages(pages: DataFrame, bucket: str, sent_at: datetime) -> DataFrame:
+    """A queue message for each archived response, which asks for its replay."""
+    keys = pages.select(response_key().alias("key")).distinct()
+    return keys.select(
+        F.sha2("key", 256).alias("message_id"),
+        F.lit("replay").alias("queue_name"),
+        F.lit(sent_at).alias("sent_at"),
+        F.to_json(F.struct(F.lit(bucket).alias("bucket"), F.url_encode("key").alias("key"))).alias("body"),
     )
+
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The day is declared as text, since a text source without any day folder accepts no other type."""
+    lines = spark.read.schema("value string, fetch_date string").text(folder)
+    return lines.withColumn("fetch_date", F.col("fetch_date").cast("date"))
+
+
+def _on_days_of(wanted: DataFrame, archived: DataFrame) -> DataFrame:
+    """The calendar bounds how many days can reach the driver."""
+    days = [day for (day,) in wanted.select("fetch_date").distinct().collect()]
+    return archived.where(F.col("fetch_date").isin(days))

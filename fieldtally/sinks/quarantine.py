@@ -23,6 +23,7 @@ from fieldtally.operators.upsert import last_per_key
 from fieldtally.schemas import INVOICES, TEXT, TICKETS, TIME, TableSpec, record
 from fieldtally.sinks.store import Store
 from fieldtally.sources.receipt_files import BROKEN_FILE_ERROR
+from fieldtally.sources.responses import RESPONSE, is_malformed, rejected_elements
 from fieldtally.sources.ticket_service import REQUEST
 from fieldtally.steps import log_written
 
@@ -99,6 +100,15 @@ def broken_receipt_files(opened: DataFrame) -> DataFrame:
     return _entries(broken, "receipt_file", ["file_key"], "broken_file", BROKEN_FILE_ERROR, body)
 
 
+def unusable_payloads(pages: DataFrame) -> DataFrame:
+    """What responses held in place of an array of receipts, or in place of one receipt, with its raw text."""
+    malformed, rejected = pages.where(is_malformed()), rejected_elements(pages)
+    no_array, no_object = "the member receipts is neither null nor an array", "the element is not a JSON object"
+    return _entries(malformed, "response", RESPONSE, "malformed", no_array, F.col("payload")).union(
+        _entries(rejected, "response_element", [*RESPONSE, "item_pos"], "not_an_object", no_object, F.col("element"))
+    )
+
+
 def bad_workbooks(opened: DataFrame) -> DataFrame:
     """Workbooks that neither load nor are merely empty."""
     bad = opened.where(F.col("error_text").isNotNull())

@@ -1,20 +1,21 @@
-"""The store: a folder of plain Parquet tables that loads add to and never rewrite.
+"""The store: a folder of plain Parquet tables that loads add to.
 
 Spark cannot update Parquet in place, and rewriting a large table for every load would cost far more
 than the load. So each write goes to a new numbered folder and holds only the rows that it touches::
 
-    tickets/00000001-snapshot-…/           the whole table
+    tickets/00000001-snapshot-…/           the whole table, laid out as ``sinks.layout`` describes
     tickets/00000002-changes-…/            rows that replace those with the same key
-    tickets/00000033-changes-…-folded/     all writes since the snapshot, as one
     invoice_links/00000002-additions-…/    rows with new keys
 
-A folder counts once Spark has left its ``_SUCCESS`` marker, so a failed write is never read. Nothing is
-ever deleted here. One job writes to a table at a time; any number can read it.
+A folder counts once it has its ``_SUCCESS`` marker, so a failed write is never read. One job writes to a
+table at a time; any number can read it.
 """
 
 import json
 import re
-from datetime import UTC, datetime
+from collections.abc import Callable, Collection
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,30 +23,26 @@ from pyspark.sql import functions as F
 
 from fieldtally import filesystem
 from fieldtally.operators.constraints import conform, no_rows
+from fieldtally.operators.narrowing import key_filter
 from fieldtally.operators.skew import lookup
 from fieldtally.operators.upsert import last_per_key
-from fieldtally.schemas import INVOICE_LINKS, INVOICES, PARTIES, TICKETS, TableSpec
-from fieldtally.sinks.buckets import read_bucketed, write_bucketed
+from fieldtally.schemas import INVOICE_LINKS, INVOICES, PARTIES, TEXT, TICKETS, TableSpec
+from fieldtally.sinks import layout
 from fieldtally.steps import log_written
 
 STORED_TABLES = (TICKETS, INVOICES, INVOICE_LINKS, PARTIES)
 
-# When this many writes follow a snapshot, they are folded into one, so that readers open few folders.
-WRITES_PER_FOLD = 32
-# A fold rewrites the snapshot too only if those writes have grown to this share of its size.
+# After every so many writes, a table is compacted if they have grown to this share of its snapshot.
+WRITES_PER_CHECK = 32
 REWRITE_SHARE = 0.2
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_FOLDER_NAME = re.compile(
-    r"(?P<version>\d{8})-(?P<kind>additions|changes|snapshot)-\w+(?:-in-(?P<buckets>\d+)-buckets|(?P<folded>-folded))?"
-)
+_FOLDER_NAME = re.compile(r"(?P<version>\d{8})-(?P<kind>additions|changes|snapshot)-.+")
 
 
 class _Write(NamedTuple):
     version: int
     kind: str
     path: str
-    buckets: int = 0
 
 
 class Table:
@@ -53,39 +50,30 @@ class Table:
 
     def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, origin: str | None = None):
         self.spark = spark
-        self.spec = spec
         self.folder = folder
         self._origin = origin
+        added = filesystem.child_names(spark, f"{folder}/_columns")
+        self.spec = replace(spec, columns={**spec.columns, **dict.fromkeys(added, TEXT)})
 
     @property
     def version(self) -> int:
-        """The number of completed writes. Folds and compactions change no content and do not count."""
+        """The number of completed writes. A compaction changes no content and does not count."""
         return max((write.version for write in self._live_writes()), default=0)
 
-    @property
-    def buckets(self) -> int:
-        """The number of buckets of the current snapshot; 0 if it has none."""
-        return max((write.buckets for write in self._live_writes()), default=0)
-
-    @property
-    def total_bytes(self) -> int:
-        """The size of the files that the table is read from."""
-        return sum(filesystem.total_bytes(self.spark, write.path) for write in self._live_writes())
-
     def exists(self) -> bool:
         return bool(self._live_writes())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not show in the result."""
-        if not (writes := self._live_writes()):
-            return no_rows(self.spark, self.spec.schema)
-        snapshot, *later = writes
-        rows = self._scan_snapshot(snapshot)
-        if additions := [write.path for write in later if write.kind == "additions"]:
-            rows = rows.union(self._scan(*additions))
-        if changes := [write.path for write in later if write.kind == "changes"]:
-            rows = self._with_changes(rows, changes)
-        return rows
+        return self._merged(lambda part: part)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, which ``narrowing.staged_keys`` gives. Other rows are never shuffled."""
+        return self._merged(key_filter(keys)) if self.exists() else self.read()
+
+    def read_months(self, months: Collection[date | None]) -> DataFrame:
+        """The rows whose ``spec.month_of`` lies in the months that start on these days. None stands for null."""
+        return self._merged(lambda part: layout.in_months(part, self.spec, months))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, at most one per key. Like all writes, returns the rows as written."""
@@ -96,93 +84,77 @@ class Table:
         return self._add(rows, "additions")
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._scan(self._write(rows, self.version + 1, "snapshot", self.buckets))
+        """Make ``rows`` the whole table, even if there are none."""
+        return self._write(rows, self.version + 1, "snapshot", True)
 
-    def compact(self, buckets: int | None = None) -> str:
-        """Merge all writes into one snapshot, and return its path for readers that only know Parquet.
+    def add_text_column(self, name: str) -> None:
+        """Widen the table. No file is rewritten: rows that lack the column read as null."""
+        filesystem.make_folder(self.spark, f"{self.folder}/_columns/{name}")
+        self.spec = replace(self.spec, columns={**self.spec.columns, name: TEXT})
 
-        With ``buckets``, this and all later snapshots are bucketed by key. However large a batch is,
-        loads and reads then shuffle only the rows that it touches.
-        """
-        writes, buckets = self._live_writes(), self.buckets if buckets is None else buckets
-        if len(writes) == 1 and buckets == writes[0].buckets:
-            return writes[0].path
-        return self._write(self.read(), self.version, "snapshot", buckets)
+    def compact(self) -> str:
+        """Merge all writes into one snapshot, and return its path for readers that only know Parquet."""
+        last = self._live_writes()[-1]
+        if last.kind != "snapshot" or last.path == self._origin:
+            self._write(self.read(), last.version, "snapshot", True)
+        return self._live_writes()[0].path
 
     def superseded(self) -> list[str]:
-        """Folders that a later one has replaced. They can go once no running job still reads them."""
-        live = [write.path for write in self._live_writes() if write.path != self._origin]
+        """Folders that a later snapshot has replaced. They can go once no running job still reads them."""
+        oldest_live = min((write.path for write in self._live_writes() if write.path != self._origin), default="")
         names = filter(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.folder))
-        paths = [f"{self.folder}/{name}" for name in names]
-        return [path for path in paths if path not in live and path < max(live, default="")]
+        return [path for name in names if (path := f"{self.folder}/{name}") < oldest_live]
 
     def _add(self, rows: DataFrame, kind: str) -> DataFrame:
-        earlier = self._live_writes()
-        if not earlier:
-            return self.replace(rows)
-        path = self._write(rows, earlier[-1].version + 1, kind)
-        if len(earlier) >= WRITES_PER_FOLD:
-            self._fold()
-        return self._scan(path)
-
-    def _fold(self) -> None:
-        """Merge the writes since the snapshot. Many small batches thus never rewrite a large table."""
-        snapshot, *later = self._live_writes()
-        paths, version = [write.path for write in later], later[-1].version
-        if self.total_bytes >= (1 + REWRITE_SHARE) * filesystem.total_bytes(self.spark, snapshot.path):
-            self.compact()
-        elif all(write.kind == "additions" for write in later):
-            self._write(self._scan(*paths), version, "additions", suffix="-folded")
-        else:
-            self._write(self._newest(paths), version, "changes", suffix="-folded")
-
-    def _write(self, rows: DataFrame, version: int, kind: str, buckets: int = 0, suffix: str = "") -> str:
-        path = f"{self.folder}/{version:08d}-{kind}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}{suffix}"
-        rows = conform(rows, self.spec.schema)
-        if buckets:
-            path += f"-in-{buckets}-buckets"
-            write_bucketed(rows, path, self.spec, buckets, _MARK_SUCCESS)
-        else:
-            rows.write.options(**_MARK_SUCCESS).parquet(path)
-        log_written(self.spark, path, rows.schema)
-        return path
+        if not (earlier := self._live_writes()):
+            return self._write(rows, 1, "snapshot", False)
+        written = self._write(rows, earlier[-1].version + 1, kind, False)
+        if len(earlier) % WRITES_PER_CHECK == 0:
+            snapshot_bytes, *later = (filesystem.total_bytes(self.spark, write.path) for write in self._live_writes())
+            if sum(later) >= REWRITE_SHARE * snapshot_bytes:
+                self.compact()
+        return written
+
+    def _write(self, rows: DataFrame, version: int, kind: str, even_if_empty: bool) -> DataFrame:
+        path = f"{self.folder}/{version:08d}-{kind}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        write = layout.write_snapshot if kind == "snapshot" else layout.write_batch
+        write(conform(rows, self.spec.schema), path, self.spec)
+        written = self._scan(path).select(*self.spec.columns)
+        if not even_if_empty and written.isEmpty():
+            filesystem.remove_own_folder(self.spark, path)
+            return no_rows(self.spark, self.spec.schema)
+        filesystem.write_note(self.spark, f"{path}/_SUCCESS", "")
+        log_written(self.spark, path, self.spec.schema)
+        return written
 
     def _live_writes(self) -> list[_Write]:
-        """The last completed snapshot and the completed writes that still count after it, oldest first."""
-        writes, behind_fold = [], False
+        """The last completed snapshot and the completed writes after it, oldest first."""
+        writes = []
         for name in reversed(filesystem.child_names(self.spark, self.folder)):
             parts, path = _FOLDER_NAME.fullmatch(name), f"{self.folder}/{name}"
-            if not parts or (behind_fold and parts["kind"] != "snapshot"):
-                continue
-            if filesystem.exists(self.spark, f"{path}/_SUCCESS"):
-                writes.insert(0, _Write(int(parts["version"]), parts["kind"], path, int(parts["buckets"] or 0)))
+            if parts and filesystem.exists(self.spark, f"{path}/_SUCCESS"):
+                writes.insert(0, _Write(int(parts["version"]), parts["kind"], path))
                 if parts["kind"] == "snapshot":
                     return writes
-                behind_fold = bool(parts["folded"])
         return [_Write(0, "snapshot", self._origin), *writes] if self._origin else writes
 
-    def _with_changes(self, rows: DataFrame, paths: list[str]) -> DataFrame:
-        key = list(self.spec.key)
-        changed_keys = self._scan(*paths).select(*key)
+    def _merged(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge the writes after cutting each down. ``narrow`` must treat all versions of a row alike."""
+        if not (writes := self._live_writes()):
+            return no_rows(self.spark, self.spec.schema)
+        key, columns = list(self.spec.key), list(self.spec.columns)
+        rows = narrow(layout.read_snapshot(self.spark, writes[0].path, self.spec)).select(columns)
+        if additions := [write.path for write in writes if write.kind == "additions"]:
+            rows = rows.union(narrow(self._scan(*additions)).select(columns))
+        if not (changes := [write.path for write in writes if write.kind == "changes"]):
+            return rows
+        changed = narrow(self._scan(*changes).withColumn("_file", F.col("_metadata.file_path")))
         if set(key) <= set(self.spec.required):
-            unchanged = rows.join(changed_keys, key, "left_anti").select(*self.spec.columns)
+            unchanged = rows.join(changed.select(key), key, "left_anti")
         else:
-            unchanged = lookup(rows, changed_keys, key, "left_anti", match_nulls=True)
-        return unchanged.unionByName(self._newest(paths))
-
-    def _newest(self, paths: list[str]) -> DataFrame:
-        """Each key's row from the last of these writes that has one."""
-        rows = self._scan(*paths)
-        if len(paths) == 1:
-            return rows
-        in_write_order = rows.withColumn("_file", F.col("_metadata.file_path"))
-        return last_per_key(in_write_order, self.spec.key, ["_file"]).drop("_file")
-
-    def _scan_snapshot(self, snapshot: _Write) -> DataFrame:
-        if snapshot.buckets:
-            return read_bucketed(self.spark, snapshot.path, self.spec, snapshot.buckets)
-        return self._scan(snapshot.path)
+            unchanged = lookup(rows, changed.select(key), key, "left_anti", match_nulls=True)
+        newest = last_per_key(changed, key, ["_file"]) if len(changes) > 1 else changed
+        return unchanged.select(columns).union(newest.select(columns))
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(*paths)

@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DateType, IntegerType
+from pyspark.sql.types import DateType, IntegerType
 
-from fieldtally.functions.json_text import parse_json
 from fieldtally.schemas import RECEIPT, RECEIPTS, TEXT, TIME, record
 from fieldtally.scratch import stage
+from fieldtally.sinks.archive import open_pages
+from fieldtally.sources.receipt_files import receipts_of
+from fieldtally.sources.responses import MAX_ATTEMPTS, response_pages
 from fieldtally.sources.ticket_service import REQUEST, Responses
 
 # Takes a supplier id, a start date and an optional end date; returns the response body or raises.
@@ -83,21 +85,24 @@ class LiveService:
 
     transport: Transport
     concurrency: int = 5
-    max_attempts: int = 3
+    max_attempts: int = MAX_ATTEMPTS
     first_pause_seconds: float = 2.0
 
     def fetch(self, requests: DataFrame) -> Responses:
-        return split_calls(self.call(requests))
+        """The receipts are read from the same raw pages that go to the archive."""
+        calls = self.call(requests)
+        answered = calls.where(F.col("error_text").isNull()).withColumnRenamed("duns", "supplier_duns")
+        pages = stage(response_pages(answered.withColumn("call_id", F.lit(None).cast("long"))))
+        failed = calls.where(F.col("error_text").isNotNull()).select(*REQUEST, "error_text")
+        return Responses(receipts_of(open_pages(pages)).select(*RECEIPTS.columns), pages, failed)
 
     def call(self, requests: DataFrame) -> DataFrame:
-        """One row per distinct request, with ``attempts`` and either ``receipts`` or an ``error_text``.
+        """One row per distinct request, with ``attempts`` and either a ``body`` or an ``error_text``.
 
         The answers are written down at once, so that no later step or retry calls the service again.
         """
         lanes = requests.select(*REQUEST).distinct().repartition(self.concurrency)
-        calls = lanes.mapInArrow(self._call_each, _CALL)
-        receipts = parse_json(F.col("body"), record(receipts=ArrayType(RECEIPT))).receipts
-        return stage(calls.withColumn("receipts", receipts).drop("body"))
+        return stage(lanes.mapInArrow(self._call_each, _CALL))
 
     def _call_each(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(_CALL)
@@ -119,19 +124,7 @@ class LiveService:
         raise ValueError("max_attempts must be at least 1.")
 
 
-def split_calls(calls: DataFrame) -> Responses:
-    """Sort the result of ``LiveService.call`` into receipts, empty responses and failures."""
-    answered = calls.where(F.col("error_text").isNull()).withColumnRenamed("duns", "supplier_duns")
-    is_empty = F.coalesce(F.array_size("receipts"), F.lit(0)) == 0
-    receipts = answered.select("supplier_duns", "fetched_at", F.posexplode("receipts"))
-    return Responses(
-        receipts=receipts.toDF(*RECEIPTS.columns),
-        empty=answered.where(is_empty).select("supplier_duns", "fetched_at"),
-        failed=calls.where(F.col("error_text").isNotNull()).select(*REQUEST, "error_text"),
-    )
-
-
 def _require_object(body: str) -> None:
     """A response that was cut off counts as a failed call. Its content is left for Spark to read."""
-    if json.loads(body, object_pairs_hook=lambda _: {}) != {}:
+    if json.loads(body, object_pairs_hook=lambda _: {}, parse_constant=int) != {}:
         raise ValueError("the response is not a JSON object")

@@ -4,26 +4,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from fieldtally.functions.archive_names import archived_at, archived_supplier
 from fieldtally.functions.json_text import holds_nothing, is_array_of_objects, parse_json
-from fieldtally.operators.skew import spread
-from fieldtally.schemas import RECEIPT, RECEIPT_FILES
-from fieldtally.sources.tables import read_files, read_table
+from fieldtally.schemas import RECEIPT, RECEIPT_FILES, TEXT, record
+from fieldtally.sources.tables import file_table
 
 BROKEN_FILE_ERROR = "the body is not one complete JSON array of objects"
 
 
 def receipt_file_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were packed into a table of ``file_key`` and ``body``."""
-    return spread(read_table(spark, data_dir, RECEIPT_FILES))
+    return file_table(spark, data_dir, RECEIPT_FILES).read_all()
 
 
-def receipt_file_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of JSON files, in the shape of ``receipt_file_table``."""
-    body = F.make_valid_utf8(F.col("content").cast("string"))
-    return read_files(spark, folder).select("file_key", body.alias("body"))
+def as_text(files: DataFrame) -> DataFrame:
+    """``file_key`` and ``body``, whether the files come from a folder, with binary ``content``, or from a table."""
+    body = F.make_valid_utf8(F.col("content").cast("string")) if "content" in files.columns else F.col("body")
+    return files.select("file_key", body.alias("body"))
+
+
+def parse_receipts(objects: Column, fields: Sequence[str] = tuple(RECEIPT.names)) -> Column:
+    """The given ``fields`` of a valid JSON array of objects.
+
+    Lists are read entry by entry, so that an entry of the wrong shape becomes null and spares the others.
+    """
+    kinds = {name: RECEIPT[name].dataType for name in fields}
+    lists = [name for name, kind in kinds.items() if isinstance(kind, ArrayType)]
+    receipts = parse_json(objects, ArrayType(record(**kinds | dict.fromkeys(lists, ArrayType(TEXT)))))
+
+    def entries(texts: Column, kind: ArrayType) -> Column:
+        return F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, kind.elementType)))
+
+    def with_lists(receipt: Column) -> Column:
+        return F.struct(
+            *((entries(receipt[name], kinds[name]) if name in lists else receipt[name]).alias(name) for name in fields)
+        )
+
+    return F.transform(receipts, with_lists) if lists else receipts
 
 
 def is_broken(body: Column) -> Column:
@@ -32,24 +51,23 @@ def is_broken(body: Column) -> Column:
 
 
 def open_receipt_files(files: DataFrame, fields: Sequence[str] = tuple(RECEIPT.names)) -> DataFrame:
-    """Parse each file once, into one row per receipt or a single row for a broken file.
+    """Parse each file once, into one row per receipt or a single row for a file without any.
 
     Receipt rows have ``item_pos`` and a ``receipt`` of the given ``fields``. The row of a broken file has
     ``broken_body`` instead. ``supplier_duns`` and ``fetched_at`` come from the file's name.
     """
     body = F.col("body")
-    schema = ArrayType(StructType([RECEIPT[name] for name in fields]))
-    judged = files.where(~holds_nothing(body)).withColumn("is_readable", is_array_of_objects(body))
+    judged = as_text(files).withColumn("is_readable", is_array_of_objects(body))
     parsed = judged.select(
         "file_key",
         archived_supplier("file_key").alias("supplier_duns"),
         archived_at("file_key").alias("fetched_at"),
-        F.when(~F.col("is_readable"), body).alias("broken_body"),
-        F.when(F.col("is_readable"), parse_json(body, schema)).alias("receipts"),
+        F.when(~F.col("is_readable") & ~holds_nothing(body), body).alias("broken_body"),
+        F.when(F.col("is_readable"), parse_receipts(body, fields)).alias("receipts"),
     )
     return parsed.select("*", F.posexplode_outer("receipts").alias("item_pos", "receipt")).drop("receipts")
 
 
 def receipts_of(opened: DataFrame) -> DataFrame:
-    """The receipts among opened files, without the rows that stand for broken ones."""
+    """The receipts among opened files, without the rows that stand for empty or broken ones."""
     return opened.where(F.col("item_pos").isNotNull()).drop("broken_body")

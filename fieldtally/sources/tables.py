@@ -1,16 +1,11 @@
-"""Reading tables and folders of whole files."""
+"""Reading tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from fieldtally import filesystem
 from fieldtally.schemas import TableSpec
 from fieldtally.sinks.store import Store
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# The most file keys that are ever spelled out in a filter, as hashes.
-LISTED_KEYS = 20_000
+from fieldtally.sources.files import FileTable
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -35,39 +30,6 @@ def read_stored(store: Store, spec: TableSpec) -> DataFrame:
     return read_parquet(store.spark, path, spec) if filesystem.exists(store.spark, path) else store.table(spec).read()
 
 
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes late files. By default Spark skips any that are a week older than the newest."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.options(maxFileAge="36500d", **limits)
-
-
-def read_files(
-    spark: SparkSession, folder: str, *, streaming: bool = False, files_per_batch: int | None = None
-) -> DataFrame:
-    """One row per file below a folder: ``file_key`` (its relative path), ``uploaded_at`` and ``content``.
-
-    Spark does not list files of zero bytes, nor names that start with a dot or an underscore.
-    """
-    reader = file_stream_reader(spark, files_per_batch) if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder, recursiveFileLookup=True)
-    prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
-    # Unlike the column "path", this one lets a filter on the key skip files before they are opened.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.substr(path, F.lit(len(prefix) + 1)).alias("file_key"),
-        F.col("modificationTime").alias("uploaded_at"),
-        "content",
-    )
-
-
-def named_files(files: DataFrame, named: DataFrame) -> DataFrame:
-    """The ``files`` whose ``file_key`` occurs in ``named``.
-
-    A join alone would read the content of a whole folder for every batch of messages. So up to
-    ``LISTED_KEYS`` keys also become a filter, which Spark applies to the folder's listing.
-    """
-    keys = named.select("file_key").dropna().distinct()
-    hashes = [f"{row[0]}L" for row in keys.select(F.xxhash64("file_key")).take(LISTED_KEYS + 1)]
-    if len(hashes) <= LISTED_KEYS:
-        files = files.where(f"xxhash64(file_key) IN ({', '.join(hashes) or 'NULL'})")
-    return files.join(keys, "file_key", "left_semi")
+def file_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> FileTable:
+    """The files that one of a data folder's tables holds."""
+    return FileTable(lambda: read_table(spark, data_dir, spec))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.parsing import parse_time
 from fieldtally.functions.times import utc_date
+from fieldtally.sources.responses import receipt_pages
 
 LOOK_BACK_DAYS = 7
 REQUEST = ("duns", "start_date", "end_date")
@@ -22,17 +23,18 @@ REQUEST = ("duns", "start_date", "end_date")
 class Responses:
     """What a set of requests brought.
 
-    ``receipts`` is shaped like the receipts table. ``empty`` has the ``supplier_duns`` and ``fetched_at`` of
-    responses without receipts. ``failed``, if the source can fail, has requests and their ``error_text``.
+    ``receipts`` is shaped like the receipts table. ``pages`` is every response, empty ones too, as the
+    archive takes it. ``failed``, if the source can fail, has requests and their ``error_text``.
     """
 
     receipts: DataFrame
-    empty: DataFrame
+    pages: DataFrame
     failed: DataFrame | None = None
 
 
 class TicketService(Protocol):
     """Whatever answers requests: the remote service, or receipts recorded earlier."""
+
     def fetch(self, requests: DataFrame) -> Responses:
         """Answer all requests. One that fails is reported, not raised."""
 
@@ -48,10 +50,9 @@ class RecordedService:
         dated = self.receipts.withColumn("action_date", last_action_date())
         active_days = dated.select("supplier_duns", "action_date").distinct()
         unanswered = requests.join(active_days, _is_requested(), "left_anti")
-        return Responses(
-            receipts=dated.join(requests, _is_requested(), "left_semi").drop("action_date"),
-            empty=unanswered.select("duns", F.lit(self.now)).toDF("supplier_duns", "fetched_at"),
-        )
+        receipts = dated.join(requests, _is_requested(), "left_semi").drop("action_date")
+        empty = unanswered.select("duns", F.lit(self.now)).toDF("supplier_duns", "fetched_at")
+        return Responses(receipts, receipt_pages(receipts, empty))
 
 
 def plan_recent_requests(

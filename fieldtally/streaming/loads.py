@@ -4,17 +4,21 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from fieldtally.operators.skew import spread
 from fieldtally.operators.upsert import INVOICE_UPSERT, current_state
 from fieldtally.plans.invoice_load import load_workbooks
 from fieldtally.plans.ticket_load import load_receipts
-from fieldtally.schemas import INVOICE_LOG, INVOICES, LOG_ARRIVAL
+from fieldtally.schemas import INVOICE_LOG, INVOICES, LOG_ARRIVAL, TEXT, TableSpec
+from fieldtally.scratch import staged
 from fieldtally.session import session_settings
 from fieldtally.sinks.store import Store
+from fieldtally.sources.files import FileFolder
 from fieldtally.streaming.running import StreamSettings
 
 LATEST_INVOICES = replace(INVOICE_LOG, name="latest_invoices", key=INVOICES.key)
+SWEPT_FILES = TableSpec("swept_files", {"file_key": TEXT, "size": LongType()})
 
 
 def start_ticket_load(store: Store, receipts: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -27,6 +31,26 @@ def start_invoice_load(store: Store, workbooks: DataFrame, settings: StreamSetti
     return settings.start(workbooks, lambda batch: load_workbooks(store, spread(batch), settings.clock()))
 
 
+def start_invoice_folder_load(
+    store: Store, uploads: FileFolder, settings: StreamSettings, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """``start_invoice_load`` for a folder. Files that its stream cannot see are loaded at each start and batch."""
+    swept = store.table(SWEPT_FILES)
+
+    def sweep() -> None:
+        with staged(uploads.unwatched().subtract(swept.read())) as new_files:
+            if not new_files.isEmpty():
+                load_workbooks(store, uploads.read_named(new_files), settings.clock())
+                swept.insert(new_files)
+
+    def handle_batch(batch: DataFrame) -> None:
+        load_workbooks(store, spread(batch), settings.clock())
+        sweep()
+
+    sweep()
+    return settings.start(uploads.watch(files_per_batch), handle_batch)
+
+
 def start_latest_invoices(store: Store, status_rows: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Keep the table ``latest_invoices`` from log rows that come in any order and any number of times.
 

@@ -1,70 +1,98 @@
 """Each streaming job as a trial run: a stored table is replayed through it, with a restart per batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.schemas import (
     AUDIT_COLUMNS,
     INVOICE_LOG,
     INVOICE_WORKBOOKS,
+    LOG_ARRIVAL,
     QUEUE_MESSAGES,
+    RECEIPT_ARRIVAL,
     RECEIPT_FILES,
     RECEIPTS,
     TableSpec,
 )
+from fieldtally.scratch import staged
+from fieldtally.sinks import archive
 from fieldtally.sinks.store import Store
-from fieldtally.sources.tables import read_table
+from fieldtally.sources.responses import receipt_pages
+from fieldtally.sources.tables import file_table, read_table
 from fieldtally.streaming import loads, replay_queue, status_totals
 from fieldtally.streaming.running import StreamSettings, replay_table
 from fieldtally.trial import RUN_TIME, trial_store
 
+_Job = Callable[..., StreamingQuery]
+_MESSAGE_ARRIVAL = ("sent_at", "message_id")
+
 
 def stream_ticket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table after the receipts have streamed in."""
     store = trial_store(spark, data_dir)
-    _replay(store, data_dir, RECEIPTS, "fetched_at", loads.start_ticket_load)
+    _replay(store, data_dir, RECEIPTS, RECEIPT_ARRIVAL, loads.start_ticket_load)
     return store.tickets.read().drop(*AUDIT_COLUMNS)
 
 
 def stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice table after the workbooks have streamed in."""
     store = trial_store(spark, data_dir)
-    _replay(store, data_dir, INVOICE_WORKBOOKS, "uploaded_at", loads.start_invoice_load)
+    _replay(store, data_dir, INVOICE_WORKBOOKS, ["uploaded_at", "file_key"], loads.start_invoice_load)
     return store.invoices.read().drop(*AUDIT_COLUMNS)
 
 
 def stream_latest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice's current state after the log's status rows have streamed in."""
     store = trial_store(spark)
-    _replay(store, data_dir, INVOICE_LOG, "log_id", loads.start_latest_invoices)
+    _replay(store, data_dir, INVOICE_LOG, LOG_ARRIVAL, loads.start_latest_invoices)
     return store.table(loads.LATEST_INVOICES).read()
 
 
 def stream_ticket_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live totals per supplier, channel and status after the receipts have streamed in."""
     store = trial_store(spark)
-    _replay(store, data_dir, RECEIPTS, "fetched_at", status_totals.start_status_totals)
+    _replay(store, data_dir, RECEIPTS, RECEIPT_ARRIVAL, status_totals.start_status_totals)
     return status_totals.current_totals(store)
 
 
 def stream_replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replay messages that fail, after the whole queue has streamed in."""
-    store, read_files = trial_store(spark), partial(read_table, spark, data_dir, RECEIPT_FILES)
-    start = partial(replay_queue.start_replay_queue, read_files=read_files, repair=False)
-    _replay(store, data_dir, QUEUE_MESSAGES, "sent_at", start)
+    store, opener = trial_store(spark, data_dir), replay_queue.from_files(file_table(spark, data_dir, RECEIPT_FILES))
+    _replay(store, data_dir, QUEUE_MESSAGES, _MESSAGE_ARRIVAL, partial(replay_queue.start_replay_queue, opener=opener))
     return store.table(replay_queue.DEAD_LETTERS).read()
 
 
-def _replay(
-    store: Store, data_dir: str, spec: TableSpec, arrived: str, start_job: Callable[..., StreamingQuery]
-) -> None:
+def stream_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's invoice list and links after the archived receipts were queued and replayed in no special order."""
+    store = trial_store(spark, data_dir)
+    stored_lists = store.tickets.read().select("receipt_id", F.col("invoice_number").alias("stored_list"))
+    archive.write_archive(receipt_pages(read_table(spark, data_dir, RECEIPTS)), store.archive)
+    start = partial(replay_queue.start_replay_queue, opener=replay_queue.from_archive(store.archive))
+    with staged(archive.replay_messages(archive.read_pages(spark, store.archive), "archive", RUN_TIME)) as messages:
+        _replay_rows(store, messages, QUEUE_MESSAGES, _MESSAGE_ARRIVAL, start)
+
+    link_counts = store.invoice_links.read().groupBy("receipt_id").agg(F.count_distinct("invoice_number").alias("links"))
+    return store.tickets.read().join(stored_lists, "receipt_id").join(link_counts, "receipt_id", "left").select(
+        "receipt_id",
+        "invoice_number",
+        (~F.col("invoice_number").eqNullSafe(F.col("stored_list"))).alias("changed"),
+        F.zeroifnull("links").alias("link_count"),
+    )
+
+
+def _replay(store: Store, data_dir: str, spec: TableSpec, arrival: Sequence[str], start_job: _Job) -> None:
+    _replay_rows(store, read_table(store.spark, data_dir, spec), spec, arrival, start_job)
+
+
+def _replay_rows(store: Store, rows: DataFrame, spec: TableSpec, arrival: Sequence[str], start_job: _Job) -> None:
     cores = store.spark.sparkContext.defaultParallelism
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
         settings = StreamSettings(checkpoint, clock=lambda: RUN_TIME, state_partitions=cores)
         return start_job(store, stream, settings=settings)
 
-    replay_table(read_table(store.spark, data_dir, spec), spec, arrived, start)
+    replay_table(rows, spec, arrival, start)

@@ -1,20 +1,26 @@
 """Working through the queue of archive replay messages."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType
 
+from fieldtally.operators.narrowing import staged_keys
 from fieldtally.operators.skew import lookup
-from fieldtally.plans.archive_repair import REPLAY_FIELDS, replay_archive
-from fieldtally.schemas import TEXT, TIME, TableSpec
+from fieldtally.operators.tickets import latest_invoice_lists
+from fieldtally.plans.archive_repair import REPLAY_FIELDS, apply_lists
+from fieldtally.schemas import ARCHIVE_ARRIVAL, TEXT, TICKETS, TIME, TableSpec
 from fieldtally.scratch import staged
+from fieldtally.sinks import archive
 from fieldtally.sinks.quarantine import MISSING_FILE_ERROR
 from fieldtally.sinks.store import Store
+from fieldtally.sources.files import FileSource
 from fieldtally.sources.messages import ACCEPTED, parse_file_notifications
-from fieldtally.sources.receipt_files import BROKEN_FILE_ERROR, is_broken, open_receipt_files
-from fieldtally.sources.tables import named_files
+from fieldtally.sources.receipt_files import BROKEN_FILE_ERROR, open_receipt_files
+from fieldtally.steps import run_together
 from fieldtally.streaming.running import StreamSettings
 
 DEAD_LETTERS = TableSpec(
@@ -22,36 +28,49 @@ DEAD_LETTERS = TableSpec(
     {"message_id": TEXT, "sent_at": TIME, "reason": TEXT, "body": TEXT, "error_text": TEXT},
     key=("message_id",),
 )
+# Where the latest list that the queue has brought each ticket lies in the archive.
+REPLAYED_LISTS = TableSpec(
+    "replayed_lists",
+    {"receipt_id": TEXT, "fetched_at": TIME, "file_key": TEXT, "item_pos": IntegerType()},
+    key=TICKETS.key,
+    required=TICKETS.key,
+    cluster_by=TICKETS.key,
+)
+
+# Takes rows with a ``file_key`` and opens what they name. Whatever it finds gives at least one row.
+Opener = Callable[[DataFrame], DataFrame]
+
+
+def from_files(files: FileSource) -> Opener:
+    """Messages name receipt files."""
+    return lambda named: open_receipt_files(files.read_named(named), REPLAY_FIELDS)
 
 
-def start_replay_queue(
-    store: Store,
-    messages: DataFrame,
-    read_files: Callable[[], DataFrame],
-    settings: StreamSettings,
-    *,
-    repair: bool = True,
-) -> StreamingQuery:
-    """Replay the files that messages name, and send each message that fails to the dead letters.
+def from_archive(folder: str) -> Opener:
+    """Messages name responses in a store's archive, as ``archive.replay_messages`` writes them."""
+    return lambda named: archive.open_pages(archive.named_pages(named.sparkSession, folder, named), REPLAY_FIELDS)
 
-    ``read_files`` is called for every batch, so files that are archived meanwhile are found. Within a
-    batch a ticket's latest list wins; across batches, the one replayed last. Without ``repair`` the
-    files are only checked, and tickets and links stay as they are.
+
+def start_replay_queue(store: Store, messages: DataFrame, opener: Opener, settings: StreamSettings) -> StreamingQuery:
+    """Replay what messages name, and send each message that fails to the dead letters.
+
+    Each ticket ends with its latest archived list, whatever the order, batching or redelivery of the messages.
     """
 
     def handle_batch(batch: DataFrame) -> None:
-        with staged(parse_file_notifications(batch, "replay")) as notifications:
-            named = named_files(read_files(), notifications)
-            store.table(DEAD_LETTERS).upsert(dead_letters(notifications, named))
-            if repair:
-                replay_archive(store, open_receipt_files(named, REPLAY_FIELDS), settings.clock())
+        with staged(parse_file_notifications(batch, "replay")) as notifications, staged(opener(notifications)) as opened:
+            run_together(
+                store.spark,
+                lambda: store.table(DEAD_LETTERS).upsert(dead_letters(notifications, opened)),
+                lambda: _replay_unless_outdated(store, opened, settings.clock()),
+            )
 
     return settings.start(messages, handle_batch)
 
 
-def dead_letters(notifications: DataFrame, files: DataFrame) -> DataFrame:
+def dead_letters(notifications: DataFrame, opened: DataFrame) -> DataFrame:
     """The parsed messages that are unusable, or whose file is missing or broken."""
-    verdicts = files.select("file_key", is_broken(F.col("body")).alias("is_broken"))
+    verdicts = opened.groupBy("file_key").agg((F.count("broken_body") > 0).alias("is_broken"))
     failure = (
         F.when(F.col("outcome") != ACCEPTED, F.array("outcome", "error_text"))
         .when(F.col("is_broken").isNull(), F.lit(["missing_file", MISSING_FILE_ERROR]))
@@ -59,3 +78,15 @@ def dead_letters(notifications: DataFrame, files: DataFrame) -> DataFrame:
     )
     failed = lookup(notifications, verdicts, ["file_key"]).where(failure.isNotNull())
     return failed.select("message_id", "sent_at", failure[0], "body", failure[1]).toDF(*DEAD_LETTERS.columns)
+
+
+def _replay_unless_outdated(store: Store, opened: DataFrame, run_time: datetime) -> None:
+    """A list is noted before it is applied, and one that equals the note is applied again. So a retry completes."""
+    replayed, arrival = store.table(REPLAYED_LISTS), F.struct(*ARCHIVE_ARRIVAL)
+    latest = latest_invoice_lists(opened, ARCHIVE_ARRIVAL)
+    with staged_keys(latest, TICKETS.key) as keys:
+        earlier = replayed.read_keys(keys).select("receipt_id", arrival.alias("replayed"))
+        is_current = F.col("replayed").isNull() | (arrival >= F.col("replayed"))
+        with staged(latest.join(earlier, "receipt_id", "left").where(is_current)) as current:
+            replayed.upsert(current)
+            apply_lists(store, opened, current, run_time)

@@ -1,16 +1,17 @@
 """Reading and starting streams, and replaying a stored table through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldtally import filesystem
 from fieldtally.schemas import TableSpec
 from fieldtally.scratch import own_folder
-from fieldtally.sources.tables import file_stream_reader
+from fieldtally.sources.files import file_stream_reader
 
 
 def utc_now() -> datetime:
@@ -46,21 +47,21 @@ def watch_folder(spark: SparkSession, folder: str, spec: TableSpec, files_per_ba
 def replay_table(
     rows: DataFrame,
     spec: TableSpec,
-    arrived: str,
+    arrival: Sequence[str],
     start: Callable[[DataFrame, str], StreamingQuery],
     batches: int = 3,
 ) -> None:
-    """Feed stored rows to a streaming job in batches, in the order of the column ``arrived``.
+    """Feed stored rows to a streaming job in batches, in the order of the columns ``arrival``.
 
     ``start`` takes the stream and a checkpoint folder. It is called again after each batch has landed, so
     the job stops and resumes from its checkpoint every time, as it would under a scheduler.
     """
-    spark, position = rows.sparkSession, F.col(arrived)
-    quantiles = F.percentile_approx(position, [(batch + 1) / batches for batch in range(batches)])
-    batch_ends = sorted(set(rows.select(quantiles).first()[0] or []))
+    spark = rows.sparkSession
     with own_folder(spark, "replay") as folder:
-        for end in batch_ends:
-            landing = rows if end == batch_ends[-1] else rows.where(position.isNull() | (position <= end))
-            landing.write.mode("append").parquet(f"{folder}/landing")
+        rows.repartitionByRange(max(batches, rows.rdd.getNumPartitions()), *arrival).write.parquet(f"{folder}/waiting")
+        files = [name for name in filesystem.child_names(spark, f"{folder}/waiting") if name.startswith("part-")]
+        filesystem.make_folder(spark, f"{folder}/landing")
+        for _, batch in groupby(enumerate(files), lambda file: file[0] * batches // len(files)):
+            for _, name in batch:
+                filesystem.move(spark, f"{folder}/waiting/{name}", f"{folder}/landing/{name}")
             start(watch_folder(spark, f"{folder}/landing", spec), f"{folder}/checkpoint").awaitTermination()
-            rows = rows.where(position > end)

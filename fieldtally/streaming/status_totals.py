@@ -4,6 +4,7 @@ A ticket that changes status must leave its former group. So each ticket's state
 adds the new states to the totals and subtracts the ones that they replace.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql.types import LongType
 
 from fieldtally.functions.numbers import flag, money_total
 from fieldtally.operators.constraints import accepted
+from fieldtally.operators.narrowing import staged_keys
 from fieldtally.operators.tickets import check_receipts
 from fieldtally.operators.upsert import UpsertRule, upsert_changes
 from fieldtally.schemas import AUDIT_COLUMNS, MONEY_TOTAL, RECEIPT_ARRIVAL, TEXT, TICKETS, TableSpec
@@ -23,8 +25,11 @@ from fieldtally.streaming.running import StreamSettings
 _GROUP = ("supplier_duns", "submission_source", "ticket_status")
 _STATE_COLUMNS = ("receipt_id", *_GROUP, "last_action_timestamp", "total_amount", *AUDIT_COLUMNS)
 
-TICKET_STATES = TableSpec("ticket_states", {name: TICKETS.columns[name] for name in _STATE_COLUMNS}, TICKETS.key)
-# The count of amounts tells a total of zero from a group that has no amounts left.
+TICKET_STATES = replace(
+    TICKETS, name="ticket_states", columns={name: TICKETS.columns[name] for name in _STATE_COLUMNS}, month_of=None
+)
+# The count of amounts tells a total of zero from a group that has no amounts left. ``states_version`` is the
+# version of the states that the totals add up.
 STATUS_TOTALS = TableSpec(
     "ticket_status_totals",
     {
@@ -32,6 +37,7 @@ STATUS_TOTALS = TableSpec(
         "ticket_count": LongType(),
         "ticket_amount": MONEY_TOTAL,
         "amount_count": LongType(),
+        "states_version": LongType(),
     },
 )
 
@@ -45,23 +51,26 @@ def start_status_totals(store: Store, receipts: DataFrame, settings: StreamSetti
 
 def current_totals(store: Store) -> DataFrame:
     """The totals after the last completed batch."""
-    return store.table(STATUS_TOTALS).read().drop("amount_count")
+    return store.table(STATUS_TOTALS).read().drop("amount_count", "states_version")
 
 
 def update_totals(store: Store, receipts: DataFrame, run_time: datetime) -> None:
     """Apply one batch, and publish the totals as the view ``ticket_status_totals``."""
     states, totals = store.table(TICKET_STATES), store.table(STATUS_TOTALS)
     needed = dict.fromkeys([*TICKET_STATES.data_columns, *RECEIPT_ARRIVAL, "is_valid"])
-    before = states.read()
     with (
         staged(check_receipts(receipts).select(*needed)) as checked,
+        staged_keys(accepted(checked), TICKET_STATES.key) as keys,
+        staged(states.read_keys(keys)) as before,
         staged(upsert_changes(before, accepted(checked), _STATE_UPSERT, RECEIPT_ARRIVAL, run_time)) as changed,
     ):
-        # Every batch writes each table once, totals first. If the totals are a version ahead, the last
-        # attempt at this batch stopped in between, and they must not move twice.
-        if totals.version == states.version:
+        # Totals are written first. If they are ahead of the states, the last attempt at this batch stopped
+        # in between, and they must not move twice.
+        next_version = states.version + 1
+        if not changed.isEmpty() and totals.read().where(F.col("states_version") == next_version).isEmpty():
             replaced = before.join(changed, "receipt_id", "left_semi")
-            totals.replace(_add_up(totals.read(), _counted(changed, 1), _counted(replaced, -1)))
+            moved = _add_up(totals.read(), _counted(changed, 1), _counted(replaced, -1))
+            totals.replace(moved.withColumn("states_version", F.lit(next_version)))
         states.upsert(changed)
     current_totals(store).createOrReplaceTempView(STATUS_TOTALS.name)
 
@@ -73,7 +82,8 @@ def _counted(states: DataFrame, sign: int) -> DataFrame:
 
 def _add_up(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
     return (
-        totals.union(added)
+        totals.drop("states_version")
+        .union(added)
         .union(removed)
         .groupBy(*_GROUP)
         .agg(

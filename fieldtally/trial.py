@@ -10,6 +10,7 @@ from fieldtally.sinks.store import Store
 RUN_TIME = datetime(2026, 6, 1, tzinfo=UTC)
 SYNC_DATE = date(2026, 5, 25)
 HISTORY_START = date(2025, 1, 1)
+LOOKUP_MONTH = date(2026, 2, 1)
 
 
 def trial_store(spark: SparkSession, data_dir: str | None = None) -> Store:

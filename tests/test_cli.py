@@ -54,7 +54,7 @@ def test_a_day_in_the_life_of_a_store(spark, run, small_data_dir, tmp_path, caps
     with pytest.raises(SystemExit, match="set aside"):
         run("show-quarantine TMP/store --alert")
     run("show-quarantine TMP/store --alert --since 9999-01-01")
-    run("compact TMP/store --buckets 2")
+    run("compact TMP/store")
     assert "/tickets/00000001-changes" in capsys.readouterr().out
     run("export-audit TMP/store --to TMP/audit")
     run(f"load-database TMP/store --url '{Database.embedded(spark).url}'")
@@ -65,6 +65,17 @@ def test_a_day_in_the_life_of_a_store(spark, run, small_data_dir, tmp_path, caps
     assert violations["link_pair_unique"] == violations["invoice_channel_allowed"] == 0
 
 
+def test_archived_calls_feed_a_new_column_and_the_replay_queue(spark, run, tmp_path):
+    run("adopt TMP/store --tables DATA")
+    run("archive-responses TMP/store --responses DATA/service_responses.parquet")
+    run("backfill-field TMP/store --field siteNote.text --column site_note")
+    run("queue-replays TMP/store --to TMP/queue")
+    run("stream-replays TMP/store --source TMP/queue --checkpoint TMP/checkpoint")
+    noted = Store(spark, str(tmp_path / "store")).tickets.read().dropna(subset="site_note").first()
+    run(f"find-tickets TMP/store --ids {noted.receipt_id} unknown --to TMP/found")
+    assert values(spark.read.parquet(str(tmp_path / "found")), "site_note") == [noted.site_note]
+
+
 def test_a_run_logs_what_it_wrote_and_leaves_no_scratch_files(spark, run, tmp_path, caplog):
     before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
     run("query invoice_link_cleanup DATA --to TMP/links")

@@ -4,6 +4,7 @@ from fieldtally.plans import invoice_load, maintenance, reporting
 from fieldtally.schemas import AUDIT_COLUMNS, INVOICE_LOG, INVOICE_WORKBOOKS, PARTIES, QUEUE_MESSAGES, RECEIPTS
 from fieldtally.sinks import quarantine
 from fieldtally.sinks.store import Store
+from fieldtally.sources.files import FileTable
 from tests.builders import (
     LATER_RUN_TIME,
     RUN_TIME,
@@ -58,7 +59,7 @@ def test_everything_unusable_is_quarantined_once(spark, store):
     messages = [message(key, "upload", upload_event(key, "unannounced.xlsx")) for key in keys]
     messages.append(message("test", "upload", {"Event": "test"}))
     for run_time in (RUN_TIME, LATER_RUN_TIME):
-        inputs = frame(spark, QUEUE_MESSAGES, messages), frame(spark, INVOICE_WORKBOOKS, files)
+        inputs = frame(spark, QUEUE_MESSAGES, messages), FileTable(lambda: frame(spark, INVOICE_WORKBOOKS, files))
         invoice_load.load_announced_workbooks(store, *inputs, run_time)
 
     assert values(store.invoices.read(), "invoice_number", *AUDIT_COLUMNS) == [("1", RUN_TIME, RUN_TIME)]

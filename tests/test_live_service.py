@@ -48,6 +48,21 @@ def test_failures_are_retried_then_set_aside_while_the_others_load(spark, store,
     ]
 
 
+def test_unknown_fields_reach_the_archive_and_a_bad_element_spares_the_others(spark, store):
+    first, second = json.dumps(receipt("R1", afeNumber="A-1")), json.dumps(receipt("R2"))
+    bodies = {"mixed": f'{{"receipts": [{first}, "x", {second}]}}', "object": f'{{"receipts": {second}}}'}
+    messages = frame(spark, QUEUE_MESSAGES, [message(duns, "fetch", {"duns": duns}) for duns in bodies])
+    ticket_load.fetch_queued(store, LiveService(lambda duns, start, end: bodies[duns]), messages, RUN_TIME)
+
+    assert values(store.tickets.read(), "receipt_id") == ["R1", "R2"]
+    assert values(quarantine.read(store), "reason", "content") == [("malformed", second), ("not_an_object", '"x"')]
+    assert values(archive.read_pages(spark, store.archive), "positions", "payload") == [
+        ([], second),
+        ([0, 2], f"[{first},{second}]"),
+        ([1], '["x"]'),
+    ]
+
+
 def test_no_more_tasks_call_the_service_than_allowed(spark):
     def transport(duns, start, end):
         return json.dumps({"receipts": [{"itemID": TaskContext.get().partitionId()}]})

@@ -10,7 +10,7 @@ from fieldtally.audits import duplicates, ledgers
 from fieldtally.plans import reporting
 from fieldtally.reports import manual_entry, scorecards, volumes
 from fieldtally.reports.facts import invoice_facts, ticket_facts
-from fieldtally.schemas import INVOICES, LEDGER_INVOICES, TICKETS
+from fieldtally.schemas import ENTRY_COSTS, INVOICES, LEDGER_INVOICES, TICKETS
 from fieldtally.sinks.store import Store
 from tests.builders import frame, invoice, ticket
 from tests.compare import assert_same_rows, nulls_first, records, values
@@ -72,8 +72,11 @@ def test_payroll_cost_follows_its_assumptions(spark):
         ticket("R3"),
     ]
     effort = manual_entry.EntryEffort(minutes_per_ticket=15, minutes_per_correction=30, hourly_cost=Decimal("20.00"))
-    assert values(manual_entry.payroll_cost(frame(spark, TICKETS, tickets), effort)) == [
-        ("Acme Hauling", 2, 1, 3, 0.5, 0.5, Decimal("20.00"), Decimal("6.67"))
+    tickets.append(ticket("R4", **manual, supplier="Bolt", supplier_duns="008", last_disputed_timestamp="2025-03-02"))
+    costs = [{"supplier_duns": "008", "ticket_minutes": 6, "hourly_cost": "50"}, {"supplier_duns": "7", "hourly_cost": "1"}]
+    assert values(manual_entry.payroll_cost(frame(spark, TICKETS, tickets), frame(spark, ENTRY_COSTS, costs), effort)) == [
+        ("Acme Hauling", 2, 1, 3, 0.5, 0.5, Decimal("20.00"), Decimal("6.67")),
+        ("Bolt", 1, 1, None, 0.1, 0.5, Decimal("30.00"), None),
     ]
 
 

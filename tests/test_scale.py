@@ -3,14 +3,17 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import date
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldtally import catalog
+from fieldtally.audits.duplicates import true_duplicates
 from fieldtally.operators import components, skew
 from fieldtally.operators.constraints import accepted
 from fieldtally.operators.ids import with_new_ids
@@ -18,14 +21,14 @@ from fieldtally.operators.similar_names import within_two_edits
 from fieldtally.operators.skew import lookup, number_within
 from fieldtally.operators.tickets import check_receipts
 from fieldtally.operators.upsert import TICKET_UPSERT, upsert_changes
-from fieldtally.plans.ticket_load import upsert_tickets
-from fieldtally.schemas import RECEIPT_ARRIVAL, RECEIPTS, TICKETS
+from fieldtally.plans import reporting
+from fieldtally.plans.ticket_load import merge_receipts
+from fieldtally.schemas import INVOICE_LINKS, RECEIPT_ARRIVAL, RECEIPTS, TICKETS
 from fieldtally.scratch import stage
 from fieldtally.session import session_settings
-from fieldtally.sinks.store import Store
-from fieldtally.sources import tables
+from fieldtally.sinks.store import Store, Table
 from fieldtally.sources.tables import read_table
-from tests.builders import RUN_TIME
+from tests.builders import RUN_TIME, frame, receipt, response
 from tests.compare import assert_same_rows, physical_plan, run_sql, values
 
 QUERIES = catalog.all_queries()
@@ -90,25 +93,65 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregations(spark, how):
     assert "skew=true" in physical_plan(result)
 
 
-def test_a_large_load_shuffles_only_the_touched_rows_of_a_bucketed_table(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
-    store = Store.adopt(spark, str(tmp_path / "it's a store"), awkward_dir)
-    known_tables = spark.catalog.listTables()
-    store.tickets.compact(buckets=8)
-    batch = stage(accepted(check_receipts(read_table(spark, awkward_dir, RECEIPTS))))
+@pytest.fixture
+def executed_plans(monkeypatch) -> dict[str, list]:
+    """Runs whatever is written to a table once more, and keeps those frames by table."""
+    frames, add = defaultdict(list), Table._add
+
+    def run_and_add(table, rows, kind):
+        rows.collect()
+        frames[table.spec.name].append(rows)
+        return add(table, rows, kind)
+
+    monkeypatch.setattr(Table, "_add", run_and_add)
+    return frames
+
+
+def test_no_load_or_read_shuffles_a_snapshot_that_the_store_wrote(spark, awkward_dir, tmp_path, executed_plans):
+    store, known_tables = Store(spark, str(tmp_path / "it's a store")), spark.catalog.listTables()
+    for spec in (TICKETS, INVOICE_LINKS):
+        store.table(spec).replace(read_table(spark, awkward_dir, spec))
     with session_settings(spark, MANY_PARTITIONS):
-        upsert_tickets(store, batch, RECEIPT_ARRIVAL, RUN_TIME)
+        merge_receipts(store, read_table(spark, awkward_dir, RECEIPTS), RUN_TIME)
         loaded = store.tickets.read()
         assert "Exchange" not in steps_above(physical_plan(loaded), "Bucketed: true")
-        next_load = upsert_changes(loaded, batch, TICKET_UPSERT, RECEIPT_ARRIVAL, RUN_TIME)
-        whole_table, cut_to_batch, _ = steps_above(physical_plan(next_load), "Bucketed: true").partition("LeftSemi")
-        assert cut_to_batch and "Exchange" not in whole_table
-        assert_same_rows(loaded, run_sql(awkward_dir, catalog.plain_sql("ticket_ingest")))
-    assert store.tickets.compact().endswith("-in-8-buckets")
-    assert_same_rows(store.tickets.read(), loaded)
+        merge_receipts(store, frame(spark, RECEIPTS, response(receipt("R1", "2030-01-01", invoiceNumber="Z"))), RUN_TIME)
+    for table in ("tickets", "invoice_links"):
+        plan = physical_plan(executed_plans[table][-1]).partition("== Initial Plan ==")[2]
+        whole_table, cut_to_batch, _ = steps_above(plan, "Bucketed: true").partition("LeftSemi")
+        assert cut_to_batch and "Exchange" not in whole_table and plan.count("Bucketed: true") == 1
+    assert_same_rows(loaded, run_sql(awkward_dir, catalog.plain_sql("ticket_ingest")))
     assert spark.catalog.listTables() == known_tables
 
 
+def test_a_second_small_load_shuffles_only_its_own_rows_of_adopted_tables(spark, data_dir, tmp_path, executed_plans):
+    store = Store.adopt(spark, str(tmp_path), data_dir)
+    keys = values(store.invoice_links.read().select("receipt_id").distinct())[::700]
+    with session_settings(spark, MANY_PARTITIONS):
+        for year in (2030, 2031):
+            rows = response(*(receipt(key, f"{year}-01-01", invoiceNumber=str(year)) for key in keys))
+            merge_receipts(store, frame(spark, RECEIPTS, rows), RUN_TIME)
+    for table in ("tickets", "invoice_links"):
+        plan = spark._jvm.PythonSQLUtils.explainString(executed_plans[table][-1]._jdf.queryExecution(), "formatted")
+        shuffled = [float(rows) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)]
+        assert 0 < max(shuffled) < 10 * len(keys) < 100
+        assert f"GreaterThanOrEqual(receipt_id,{keys[1]})" in plan
+    ids = values(store.invoice_links.read(), "id")
+    assert len(set(ids)) == len(ids)
+
+
+def test_a_change_in_one_month_reads_only_that_month(spark, store, small_data_dir):
+    store.tickets.replace(read_table(spark, small_data_dir, TICKETS))
+    reporting.publish_scorecard(store)
+    february = store.tickets.read_months([date(2026, 2, 1)])
+    changed = store.tickets.upsert(february.orderBy("receipt_id").limit(1).withColumn("total_amount", F.lit(12_345)))
+    for file in Path(store.tickets.folder).glob("*/stored_month=*/*.parquet"):
+        if "2026-02-01" not in file.parent.name:
+            # Corrupted on purpose, so that reading it would fail.
+            file.write_bytes(bytes(file.stat().st_size))
+    assert values(reporting.update_scorecard(store, changed), "month", "change") == [(date(2026, 2, 1), "update")]
+
+
 def test_a_ticket_load_does_not_read_the_stored_columns_that_it_overwrites(spark, small_data_dir):
     batch = stage(accepted(check_receipts(read_table(spark, small_data_dir, RECEIPTS))))
     stored = read_table(spark, small_data_dir, TICKETS)
@@ -207,9 +250,14 @@ def test_the_scorecard_reads_only_its_columns_and_shuffles_only_totals(spark, sm
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_sorting_duplicates_samples_a_shuffle_instead_of_the_table(spark, small_data_dir):
-    plan = physical_plan(QUERIES["ticket_true_duplicates"](spark, small_data_dir))
-    assert re.search(r"Exchange rangepartitioning.*\n.*Exchange hashpartitioning", plan)
+def test_a_hot_ticket_number_is_expanded_by_many_tasks(spark, monkeypatch):
+    tickets = spark.range(0, 200, 1, 1).selectExpr(
+        "string(id) AS receipt_id", "'hot' AS ticket_number", "timestamp_seconds(id div 2) AS ticket_created_timestamp"
+    )
+    monkeypatch.setattr(type(tickets), "orderBy", lambda unsorted, *_: unsorted)
+    expanded = true_duplicates(tickets, rows_per_salt=500)
+    rows_per_task = values(expanded.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(rows_per_task) == 200 * 100 and max(rows_per_task) < 200 * 100 / 3
 
 
 def test_log_deduplication_drops_rows_before_the_shuffle(spark, small_data_dir):
@@ -219,22 +267,3 @@ def test_log_deduplication_drops_rows_before_the_shuffle(spark, small_data_dir):
 
 def test_cleaning_receipts_needs_no_shuffle_and_no_python(spark, small_data_dir):
     assert not re.search("Exchange|Python|Arrow", physical_plan(QUERIES["ticket_normalize"](spark, small_data_dir)))
-
-
-@pytest.mark.parametrize(("listed_keys", "opened_files"), [(100, 4), (2, 24)])
-def test_only_the_named_files_of_a_folder_are_opened(spark, tmp_path, monkeypatch, listed_keys, opened_files):
-    monkeypatch.setattr(tables, "LISTED_KEYS", listed_keys)
-    wanted = ["100%25 #1?.json", "a b.json", "a+b.json", "sub folder/é😀.json"]
-    folder = tmp_path / "it's 5% + more"
-    (folder / "sub folder").mkdir(parents=True)
-    for name in [*wanted, *map(str, range(20))]:
-        (folder / name).write_bytes(name.encode())
-
-    files = tables.read_files(spark, str(folder))
-    named = spark.createDataFrame(zip([*wanted, *wanted, "absent", None]), "file_key string")
-    one_file_per_task = {"spark.sql.files.openCostInBytes": "1g"}
-    with session_settings(spark, one_file_per_task):
-        found = tables.named_files(files, stage(named))
-        assert values(found, "file_key", "content") == [(name, name.encode()) for name in wanted]
-        assert found.rdd.getNumPartitions() == opened_files
-    assert tables.named_files(files, named.limit(0)).isEmpty()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fieldtally import scratch
 from fieldtally.plans import maintenance
 from fieldtally.schemas import PARTIES, TEXT, TableSpec
+from fieldtally.sinks import layout
 from fieldtally.sinks import store as store_module
 from fieldtally.sinks.store import Store, Table
 from fieldtally.sources.tables import read_table
@@ -61,7 +62,7 @@ def test_a_failed_write_is_never_read(store, named):
 
 
 def test_compaction_keeps_content_version_and_files(spark, store, named, monkeypatch):
-    monkeypatch.setattr(store_module, "WRITES_PER_FOLD", 3)
+    monkeypatch.setattr(store_module, "WRITES_PER_CHECK", 3)
     for name in "1234":
         store.parties.upsert(named(a=name, **{f"n{name}": name}))
     expected = {"a": "4", "n1": "1", "n2": "2", "n3": "3", "n4": "4"}
@@ -71,45 +72,31 @@ def test_compaction_keeps_content_version_and_files(spark, store, named, monkeyp
 
 
 @pytest.mark.parametrize("write", [Table.insert, Table.upsert])
-def test_small_writes_are_folded_without_rewriting_a_large_snapshot(spark, store, named, monkeypatch, write):
-    monkeypatch.setattr(store_module, "WRITES_PER_FOLD", 3)
+def test_small_writes_never_rewrite_a_large_snapshot_and_empty_ones_leave_nothing(spark, store, named, monkeypatch, write):
+    monkeypatch.setattr(store_module, "WRITES_PER_CHECK", 3)
     table = store.parties
+    assert write(table, named()).isEmpty() and not table.exists()
     table.replace(spark.range(20_000).selectExpr("string(id) AS duns", "md5(string(id)) AS name"))
     expected = content(table.read())
     for step in "abcdef":
         batch = {step: step} if write is Table.insert else {step: step, "7": step}
         write(table, named(**batch))
         expected |= batch
-
-    folders = sorted(Path(table.folder).iterdir())
-    kept = [folder.name for folder in folders if str(folder) not in table.superseded()]
-    assert [(int(name[:8]), name.endswith("-folded")) for name in kept] == [(1, False), (6, True), (7, False)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == set(kept)
+    write(table, named())
+    assert (len(list(Path(table.folder).iterdir())), table.superseded()) == (7, [])
     assert (table.version, content(table.read())) == (7, expected)
 
 
-def test_a_fold_keeps_the_change_to_an_added_row_and_survives_a_failure(store, named, monkeypatch):
-    monkeypatch.setattr(store_module, "WRITES_PER_FOLD", 3)
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", 1_000)
-    store.parties.replace(named(a="1"))
-    store.parties.insert(named(b="2"))
-    store.parties.upsert(named(b="3"))
-    named(b="half written").write.parquet(f"{store.parties.folder}/00000003-changes-unfinished-folded/part")
-    assert content(store.parties.read()) == {"a": "1", "b": "3"}
-    store.parties.insert(named(c="4"))
-    assert content(store.parties.read()) == {"a": "1", "b": "3", "c": "4"}
-    assert len(store.parties.superseded()) == 4
-
-
-def test_compaction_buckets_a_table_once_it_is_large(spark, small_data_dir, tmp_path, monkeypatch):
+def test_compaction_gives_adopted_tables_the_layout_that_their_size_needs(spark, small_data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "BYTES_PER_BUCKET", 20_000)
     store = Store.adopt(spark, str(tmp_path / "store"), small_data_dir)
     before = store.tickets.read()
-    assert maintenance.compact_store(store) == [] and store.tickets.buckets == 0
-
-    monkeypatch.setattr(maintenance, "BYTES_PER_BUCKET", store.tickets.total_bytes // 16)
-    maintenance.compact_store(store)
-    assert (store.tickets.buckets, store.invoices.buckets, store.parties.buckets) == (16, 0, 0)
+    assert maintenance.compact_store(store) == []
+    snapshot = Path(store.tickets.compact())
+    assert list(snapshot.parent.iterdir()) == [snapshot]
+    assert int((snapshot / "_buckets").read_text()) > 1 and len(list(snapshot.glob("stored_month=*"))) > 12
     assert_same_rows(store.tickets.read(), before)
+    assert store.tickets.replace(before.limit(0)).isEmpty() and store.tickets.read().isEmpty()
 
 
 def test_adopted_tables_are_read_in_place_and_never_changed(spark, tmp_path, named):

@@ -2,7 +2,6 @@
 
 import os
 from decimal import Decimal
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,14 +9,14 @@ from pyspark.sql import functions as F
 
 from fieldtally import catalog
 from fieldtally.plans import ticket_load
-from fieldtally.schemas import INVOICE_LOG, PARTIES, QUEUE_MESSAGES, RECEIPTS, TICKETS
-from fieldtally.sinks import quarantine
+from fieldtally.schemas import INVOICE_LOG, PARTIES, QUEUE_MESSAGES, RECEIPT_ARRIVAL, RECEIPTS, TICKETS
+from fieldtally.sinks import archive, quarantine
 from fieldtally.sinks.store import STORED_TABLES, Store, Table
-from fieldtally.sources.receipt_files import receipt_file_folder
+from fieldtally.sources.files import FileFolder
+from fieldtally.sources.responses import receipt_pages
 from fieldtally.sources.tables import read_table
-from fieldtally.sources.workbooks import workbook_folder
 from fieldtally.streaming import loads, replay_queue, status_totals
-from fieldtally.streaming.running import StreamSettings, watch_folder
+from fieldtally.streaming.running import StreamSettings, replay_table, watch_folder
 from tests.builders import RUN_TIME, at, frame, invoice_report, message, receipt, response, status_row, ticket
 from tests.compare import assert_same_rows, run_sql, values
 
@@ -104,18 +103,21 @@ def test_workbooks_load_as_they_land_however_old_they_are(spark, store, tmp_path
     def upload(name: str, content: bytes, modified: str) -> None:
         (folder / name).write_bytes(content)
         os.utime(folder / name, (at(modified).timestamp(),) * 2)
-        stream = workbook_folder(spark, str(folder), streaming=True)
-        loads.start_invoice_load(store, stream, settings).awaitTermination()
+        loads.start_invoice_folder_load(store, FileFolder(spark, str(folder)), settings).awaitTermination()
 
     upload("new.xlsx", invoice_report(status_row("1", "Paid", "2026-05-09")), "2026-05-10")
-    upload("bad.xlsx", b"not a workbook", "2026-05-11")
+    (folder / "zero.xlsx").touch()
+    (folder / "_hidden").write_bytes(invoice_report(status_row("3")))
+    os.utime(folder / "_hidden", (0, 0))
+    upload("bad 5%+.xlsx", b"not a workbook", "2026-05-11")
     store.parties.replace(frame(spark, PARTIES, [{"duns": "B-1", "name": "Basin Oil"}]))
     upload("old.xlsx", invoice_report(status_row("1"), status_row("2")), "2025-01-01")
     assert values(store.invoices.read(), "invoice_number", "status", "buyer_duns", "ingested_at") == [
         ("1", "Paid", None, at("2026-05-10")),
         ("2", "Submitted", "B-1", at("2025-01-01")),
+        ("3", "Submitted", None, at("1970-01-01")),
     ]
-    assert values(quarantine.read(store), "reason") == ["unreadable"]
+    assert values(quarantine.read(store), "item") == ['{"file_key":"bad 5%+.xlsx"}', '{"file_key":"zero.xlsx"}']
 
 
 def test_replays_repair_tickets_while_failures_become_dead_letters(spark, store, tmp_path, land, settings):
@@ -129,10 +131,41 @@ def test_replays_repair_tickets_while_failures_become_dead_letters(spark, store,
 
     def deliver() -> list:
         stream = land(QUEUE_MESSAGES, messages * 2)
-        read_files = partial(receipt_file_folder, spark, str(folder))
-        replay_queue.start_replay_queue(store, stream, read_files, settings).awaitTermination()
+        opener = replay_queue.from_files(FileFolder(spark, str(folder)))
+        replay_queue.start_replay_queue(store, stream, opener, settings).awaitTermination()
         return values(store.table(replay_queue.DEAD_LETTERS).read(), "message_id", "reason")
 
     assert deliver() == deliver() == [("", "incomplete"), ("absent", "missing_file"), ("cut", "broken_file")]
     assert values(store.tickets.read(), "invoice_number") == ["A"]
     assert values(store.invoice_links.read(), "invoice_number") == ["A"]
+
+
+def test_an_older_response_replayed_later_never_undoes_a_newer_one(spark, store, land, settings, fail_next_write):
+    store.tickets.replace(frame(spark, TICKETS, [ticket("R1")]))
+    deliveries = [("new", "12-1", "2026-02-01"), ("tied", "12", "2026-02-01"), ("old", "a/b +%", "2026-01-01T00:00:00.5")]
+    for name, duns, fetched_at in deliveries:
+        rows = response(receipt("R1", invoiceNumber=name), duns=duns, fetched_at=fetched_at)
+        archive.write_archive(receipt_pages(frame(spark, RECEIPTS, rows)), store.archive)
+
+    def replay(condition: str) -> None:
+        messages = archive.replay_messages(archive.read_pages(spark, store.archive).where(condition), "own", RUN_TIME)
+        opener = replay_queue.from_archive(store.archive)
+        replay_queue.start_replay_queue(store, land(QUEUE_MESSAGES, messages), opener, settings).awaitTermination()
+
+    fail_next_write("tickets")
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        replay("supplier_duns = '12-1'")
+    replay("supplier_duns <> '12-1'")
+    assert values(store.tickets.read(), "invoice_number") == ["new"]
+    assert values(store.invoice_links.read(), "invoice_number") == ["new", "old", "tied"]
+    assert not store.table(replay_queue.DEAD_LETTERS).exists()
+
+
+def test_rows_that_arrived_at_the_same_time_still_come_in_several_batches(spark):
+    batches = []
+
+    def start(stream, checkpoint: str):
+        return StreamSettings(checkpoint).start(stream, lambda batch: batches.append(values(batch, "item_pos")))
+
+    replay_table(frame(spark, RECEIPTS, response(*[receipt("R")] * 30)), RECEIPTS, RECEIPT_ARRIVAL, start)
+    assert len(batches) == 3 and sum(batches, []) == list(range(30))

@@ -10,6 +10,7 @@ from fieldtally.schemas import AUDIT_COLUMNS, PARTIES, QUEUE_MESSAGES, RECEIPT_F
 from fieldtally.sinks import archive, quarantine
 from fieldtally.sinks.store import STORED_TABLES, Store
 from fieldtally.sources.receipt_files import open_receipt_files
+from fieldtally.sources.responses import PAGE_RECEIPTS, receipt_pages
 from fieldtally.sources.tables import read_table
 from fieldtally.sources.ticket_service import RecordedService, plan_monthly_requests
 from tests.builders import LATER_RUN_TIME, RUN_TIME, action, at, frame, message, receipt, response, ticket
@@ -82,9 +83,14 @@ def test_a_second_run_and_an_empty_batch_change_nothing(spark, awkward_dir, tmp_
     loaded = everything(store)
     link_ids = values(store.invoice_links.read(), "id")
     assert len(set(link_ids)) == len(link_ids) > 400
+
+    def files() -> set[Path]:
+        return set(tmp_path.rglob("*")) - set(tmp_path.glob("quarantine/**/*"))
+
+    written = files()
     ticket_load.load_receipts(store, receipts, LATER_RUN_TIME)
     load(store, [])
-    assert everything(store) == loaded
+    assert everything(store) == loaded and files() == written
 
 
 @pytest.mark.parametrize("step", ["write_archive", "add_parties"])
@@ -141,18 +147,19 @@ def test_monthly_requests_are_cut_to_the_range(spark):
 
 def test_a_long_response_is_archived_in_pages_and_read_back_exactly(spark, tmp_path):
     odd = {"actions": [None, action("SAVE", None, "soon", ' "é"\n')], "links": [], "totalAmount": "1.50", "afe": {}}
-    rows = response(*(receipt(str(index), **odd) for index in range(2 * archive.PAGE_RECEIPTS + 1)))
+    rows = response(*(receipt(str(index), **odd) for index in range(2 * PAGE_RECEIPTS + 1)))
+    pages = receipt_pages(frame(spark, RECEIPTS, rows * 2 + response(receipt("x"), duns="7")))
     for _ in range(2):
-        archive.write_archive(frame(spark, RECEIPTS, rows * 2 + response(receipt("x"), duns="7")), str(tmp_path))
+        archive.write_archive(pages, str(tmp_path))
     lines = [json.loads(line) for file in tmp_path.glob("*/*.json") for line in file.read_text().splitlines()]
-    assert sorted(len(line["receipts"]) for line in lines) == [1] * 4 + [archive.PAGE_RECEIPTS] * 4
+    assert sorted(len(line["receipts"]) for line in lines) == [1] * 2 + [PAGE_RECEIPTS] * 2
     found = archive.find_response(archive.read_pages(spark, str(tmp_path)), "007", at("2026-05-25"))
     assert records(found.orderBy("item_pos")) == records(frame(spark, RECEIPTS, rows).select("item_pos", "receipt"))
 
 
 def test_a_store_can_be_rebuilt_from_its_own_archive(spark, store, awkward_dir, tmp_path):
     ticket_load.load_receipts(store, read_table(spark, awkward_dir, RECEIPTS), RUN_TIME)
-    archived = archive.archived_receipts(archive.read_pages(spark, store.archive))
+    archived = archive.open_pages(archive.read_pages(spark, store.archive))
     rebuilt = Store(spark, str(tmp_path / "rebuilt"))
     archive_repair.rebuild_store(rebuilt, archived, RUN_TIME)
     for spec in STORED_TABLES:
