@@ -16,8 +16,9 @@ def unparsed_values(receipts: DataFrame, workbooks: DataFrame) -> DataFrame:
 
     Blank values are not given. A receipt that was delivered twice counts once.
     """
-    fields = {name: f"receipt.{field}" for name, field in RECEIPT_FIELDS.items() if TICKETS.columns[name] in (TIME, MONEY)}
-    cells = {name: f"cells.{name}" for name in HEADERS if INVOICES.columns[name] in (TIME, MONEY)}
+    parsed = (TIME, MONEY)
+    fields = {name: f"receipt.{field}" for name, field in RECEIPT_FIELDS.items() if TICKETS.columns[name] in parsed}
+    cells = {name: f"cells.{name}" for name in HEADERS if INVOICES.columns[name] in parsed}
     delivered = _losses(flatten_receipts(receipts), fields, *RECEIPT_ARRIVAL).distinct()
     uploaded = _losses(rows_of(open_workbooks(workbooks, with_cells=True)), cells, "supplier")
     return _count(delivered, "receipts", "supplier_duns").union(_count(uploaded, "workbooks", "supplier"))

@@ -9,16 +9,19 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from fieldtally import filesystem
 from fieldtally.functions.archive_names import archive_name
 from fieldtally.functions.json_text import EXACT_TIMES
 from fieldtally.functions.parsing import parse_date
 from fieldtally.functions.times import utc_date, utc_text
-from fieldtally.schemas import RECEIPT
+from fieldtally.operators.constraints import no_rows
+from fieldtally.schemas import RECEIPT, TEXT, record
 from fieldtally.sources.receipt_files import parse_receipts, receipts_of
 from fieldtally.sources.responses import RESPONSE, holds_receipts, is_malformed
 
+_LINE = record(value=TEXT, fetch_date=DateType())
 _HEAD = "supplier_duns string, fetched_at timestamp, call_id bigint, archive_name string, positions array<int>"
 # What comes between a line's head and its payload. Quotes inside the head's strings are escaped.
 _PAYLOAD_MEMBER = ',"receipts":'
@@ -112,9 +115,10 @@ def describe_calls(pages: DataFrame) -> DataFrame:
     def elements(is_counted: Column) -> Column:
         return F.when(is_delivered, F.sum(F.when(is_counted, F.size("positions")).otherwise(0)))
 
+    outcome = F.when(is_delivered, "delivered").when(F.bool_or(is_malformed()), "malformed").otherwise("empty")
     all_names = F.sort_array(F.array_distinct(F.flatten(F.collect_set(names))))
     return pages.groupBy("call_id").agg(
-        F.when(is_delivered, "delivered").when(F.bool_or(is_malformed()), "malformed").otherwise("empty").alias("outcome"),
+        outcome.alias("outcome"),
         elements(holds_receipts()).alias("receipt_count"),
         elements(~holds_receipts()).alias("rejected_count"),
         F.when(is_delivered, F.array_join(all_names, ",")).alias("field_names"),
@@ -133,9 +137,9 @@ def replay_messages(pages: DataFrame, bucket: str, sent_at: datetime) -> DataFra
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The day is declared as text, since a text source without any day folder accepts no other type."""
-    lines = spark.read.schema("value string, fetch_date string").text(folder)
-    return lines.withColumn("fetch_date", F.col("fetch_date").cast("date"))
+    if filesystem.exists(spark, folder) and not any("=" in name for name in filesystem.child_names(spark, folder)):
+        return no_rows(spark, _LINE)
+    return spark.read.schema(_LINE).text(folder)
 
 
 def _on_days_of(wanted: DataFrame, archived: DataFrame) -> DataFrame:

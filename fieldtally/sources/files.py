@@ -124,5 +124,7 @@ def _open_each(location: str, keys: Iterable[str]) -> Iterator[pa.RecordBatch]:
 
 
 def _is_plain_path(key: str) -> bool:
+    """Whether a key stays inside its folder and is short enough for any file system."""
     names = key.encode().split(b"/")
-    return len(key) <= 1_024 and all(0 < len(name) < 256 and name not in (b".", b"..") and 0 not in name for name in names)
+    is_short = len(key) <= 1_024 and max(map(len, names)) < 256
+    return is_short and "\0" not in key and {b"", b".", b".."}.isdisjoint(names)

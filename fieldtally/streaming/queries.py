@@ -75,8 +75,9 @@ def stream_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     with staged(archive.replay_messages(archive.read_pages(spark, store.archive), "archive", RUN_TIME)) as messages:
         _replay_rows(store, messages, QUEUE_MESSAGES, _MESSAGE_ARRIVAL, start)
 
-    link_counts = store.invoice_links.read().groupBy("receipt_id").agg(F.count_distinct("invoice_number").alias("links"))
-    return store.tickets.read().join(stored_lists, "receipt_id").join(link_counts, "receipt_id", "left").select(
+    links = store.invoice_links.read().groupBy("receipt_id").agg(F.count_distinct("invoice_number").alias("links"))
+    tickets = store.tickets.read().join(stored_lists, "receipt_id").join(links, "receipt_id", "left")
+    return tickets.select(
         "receipt_id",
         "invoice_number",
         (~F.col("invoice_number").eqNullSafe(F.col("stored_list"))).alias("changed"),

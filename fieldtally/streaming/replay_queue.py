@@ -58,7 +58,10 @@ def start_replay_queue(store: Store, messages: DataFrame, opener: Opener, settin
     """
 
     def handle_batch(batch: DataFrame) -> None:
-        with staged(parse_file_notifications(batch, "replay")) as notifications, staged(opener(notifications)) as opened:
+        with (
+            staged(parse_file_notifications(batch, "replay")) as notifications,
+            staged(opener(notifications)) as opened,
+        ):
             run_together(
                 store.spark,
                 lambda: store.table(DEAD_LETTERS).upsert(dead_letters(notifications, opened)),

@@ -73,8 +73,9 @@ def test_payroll_cost_follows_its_assumptions(spark):
     ]
     effort = manual_entry.EntryEffort(minutes_per_ticket=15, minutes_per_correction=30, hourly_cost=Decimal("20.00"))
     tickets.append(ticket("R4", **manual, supplier="Bolt", supplier_duns="008", last_disputed_timestamp="2025-03-02"))
-    costs = [{"supplier_duns": "008", "ticket_minutes": 6, "hourly_cost": "50"}, {"supplier_duns": "7", "hourly_cost": "1"}]
-    assert values(manual_entry.payroll_cost(frame(spark, TICKETS, tickets), frame(spark, ENTRY_COSTS, costs), effort)) == [
+    own_rates = {"supplier_duns": "008", "ticket_minutes": 6, "hourly_cost": "50"}
+    costs = frame(spark, ENTRY_COSTS, [own_rates, {"supplier_duns": "7", "hourly_cost": "1"}])
+    assert values(manual_entry.payroll_cost(frame(spark, TICKETS, tickets), costs, effort)) == [
         ("Acme Hauling", 2, 1, 3, 0.5, 0.5, Decimal("20.00"), Decimal("6.67")),
         ("Bolt", 1, 1, None, 0.1, 0.5, Decimal("30.00"), None),
     ]

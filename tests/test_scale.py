@@ -115,7 +115,8 @@ def test_no_load_or_read_shuffles_a_snapshot_that_the_store_wrote(spark, awkward
         merge_receipts(store, read_table(spark, awkward_dir, RECEIPTS), RUN_TIME)
         loaded = store.tickets.read()
         assert "Exchange" not in steps_above(physical_plan(loaded), "Bucketed: true")
-        merge_receipts(store, frame(spark, RECEIPTS, response(receipt("R1", "2030-01-01", invoiceNumber="Z"))), RUN_TIME)
+        one_row = response(receipt("R1", "2030-01-01", invoiceNumber="Z"))
+        merge_receipts(store, frame(spark, RECEIPTS, one_row), RUN_TIME)
     for table in ("tickets", "invoice_links"):
         plan = physical_plan(executed_plans[table][-1]).partition("== Initial Plan ==")[2]
         whole_table, cut_to_batch, _ = steps_above(plan, "Bucketed: true").partition("LeftSemi")

@@ -72,7 +72,7 @@ def test_compaction_keeps_content_version_and_files(spark, store, named, monkeyp
 
 
 @pytest.mark.parametrize("write", [Table.insert, Table.upsert])
-def test_small_writes_never_rewrite_a_large_snapshot_and_empty_ones_leave_nothing(spark, store, named, monkeypatch, write):
+def test_small_writes_spare_a_large_snapshot_and_empty_ones_leave_nothing(spark, store, named, monkeypatch, write):
     monkeypatch.setattr(store_module, "WRITES_PER_CHECK", 3)
     table = store.parties
     assert write(table, named()).isEmpty() and not table.exists()

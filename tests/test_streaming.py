@@ -142,7 +142,8 @@ def test_replays_repair_tickets_while_failures_become_dead_letters(spark, store,
 
 def test_an_older_response_replayed_later_never_undoes_a_newer_one(spark, store, land, settings, fail_next_write):
     store.tickets.replace(frame(spark, TICKETS, [ticket("R1")]))
-    deliveries = [("new", "12-1", "2026-02-01"), ("tied", "12", "2026-02-01"), ("old", "a/b +%", "2026-01-01T00:00:00.5")]
+    deliveries = [("new", "12-1", "2026-02-01"), ("tied", "12", "2026-02-01")]
+    deliveries.append(("old", "a/b +%", "2026-01-01T00:00:00.5"))
     for name, duns, fetched_at in deliveries:
         rows = response(receipt("R1", invoiceNumber=name), duns=duns, fetched_at=fetched_at)
         archive.write_archive(receipt_pages(frame(spark, RECEIPTS, rows)), store.archive)
