@@ -118,13 +118,13 @@ def _cell_sums(term: Term, cells: np.ndarray, slopes: tuple[np.ndarray, np.ndarr
 
 
 def _tree(sums: np.ndarray, depth: int) -> np.ndarray:
-    """Each cell's Newton step under a greedy tree. The first axis of ``sums`` is (gradient, curvature)."""
-    axes = range(1, sums.ndim)
-    total = sums.sum(axis=tuple(axes))
+    """Each cell's Newton step under a shallow tree. The first axis of ``sums`` is (gradient, curvature)."""
+    total = sums.reshape(2, -1).sum(axis=1)
     best_gain, best_cut = _gain(total), None
-    for axis in axes if depth else ():
-        left = sums.sum(axis=tuple(other for other in axes if other != axis)).cumsum(axis=1)[:, :-1]
-        gains = _gain(left) + _gain(total[:, None] - left)
+    for axis in range(1, sums.ndim) if depth else ():
+        grid = np.moveaxis(sums, axis, 1).reshape(2, sums.shape[axis], -1)
+        below = (grid if depth > 1 else grid.sum(axis=2, keepdims=True)).cumsum(axis=1)
+        gains = _gain_after_crosscut(below[:, :-1]) + _gain_after_crosscut(below[:, -1:] - below[:, :-1])
         if gains.max(initial=0) > best_gain:
             best_gain, best_cut = gains.max(), (axis, int(gains.argmax()) + 1)
     if best_cut is None:
@@ -133,5 +133,11 @@ def _tree(sums: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate([_tree(side, depth - 1) for side in np.split(sums, [cut], axis)], axis - 1)
 
 
+def _gain_after_crosscut(sides: np.ndarray) -> np.ndarray:
+    """Each side's gain after its best cut by the other feature. No single cut would reveal a pure interaction."""
+    before = sides.cumsum(axis=2)
+    return (_gain(before) + _gain(before[:, :, -1:] - before)).max(axis=1)
+
+
 def _gain(sums: np.ndarray) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + _RIDGE)

@@ -105,7 +105,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False)
                 ids = cache.encode(block["text"])
                 yield with_columns(block, {"token_ids": ids} | ({"decoded": codec.decode(ids)} if round_trip else {}))
 
-    return extend_batches(docs, "token_ids array<int>" + (", decoded binary" if round_trip else ""), extend)
+    return extend_batches(docs, "text", "token_ids array<int>" + (", decoded binary" if round_trip else ""), extend)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -117,7 +117,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for batch in filter(len, batches):
                 yield with_columns(batch, {"decoded": codec.decode(batch["token_ids"])})
 
-    return extend_batches(rows, "decoded binary", extend)
+    return extend_batches(rows, "token_ids", "decoded binary", extend)
 
 
 class Codec:

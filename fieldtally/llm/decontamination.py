@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from fieldtally.llm import shared_files
+from fieldtally import shared_files
 from fieldtally.llm.arrays import (
     ASCII_MARKS,
     Words,

@@ -37,6 +37,10 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_neutral_names(rows: DataFrame, but: str) -> DataFrame:
+    return rows.toDF(*(name if name == but else f"column_{index}" for index, name in enumerate(rows.columns)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Spark shares no subexpressions inside lambda functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -52,12 +56,16 @@ def with_columns(batch: pa.RecordBatch, columns: Columns) -> pa.RecordBatch:
 
 
 def extend_batches(
-    rows: DataFrame, added: str, extend: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    rows: DataFrame, read: str, added: str, extend: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 ) -> DataFrame:
-    """Let ``extend`` append the columns that ``added`` declares to the batches of each partition."""
+    """Let ``extend`` append the columns that ``added`` declares to the batches of each partition.
+
+    Only the column ``read`` has its name there. Spark would trip over others that repeat or hold a dot.
+    """
     fields = StructType.fromDDL(added)
     rows = rows.drop(*fields.names)
-    return rows.mapInArrow(extend, StructType([*rows.schema, *fields]))
+    neutral = with_neutral_names(rows, but=read)
+    return neutral.mapInArrow(extend, StructType([*neutral.schema, *fields])).toDF(*rows.columns, *fields.names)
 
 
 def map_texts(
@@ -69,7 +77,7 @@ def map_texts(
         for block in text_blocks(batches, block_bytes):
             yield with_columns(block, compute(block["text"]))
 
-    return extend_batches(docs, added, extend)
+    return extend_batches(docs, "text", added, extend)
 
 
 def attach(docs: DataFrame, results: DataFrame, digest: Column) -> DataFrame:

@@ -72,11 +72,11 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = MIN_REPEAT_BYTES, group_
 
     windows = findings.select("digest", F.inline("windows"))
     repeated = windows.groupBy("fingerprint").count().where("count > 1")
-    between_groups = lookup(windows, repeated, ["fingerprint"], "left_semi").withColumn("end", F.col("start") + min_bytes)
+    between_groups = lookup(windows, repeated, ["fingerprint"], "left_semi")
     copied = texts.where((F.col("copies") > 1) & (F.col("size") >= min_bytes))
     spans = stage(
         findings.select("digest", F.inline("spans"))
-        .union(between_groups.select("digest", "start", "end"))
+        .union(between_groups.select("digest", "start", F.col("start") + min_bytes))
         .union(copied.select("digest", F.lit(0), "size"))
         .groupBy("digest")
         .agg(let(F.collect_list(F.struct("start", "end")), _maximal_runs).alias("repeat_spans"))
@@ -104,8 +104,9 @@ def _cut_fragments(texts: pa.Array, min_bytes: int) -> Columns:
         anchors, starts, ends, owners = np.stack([anchors, starts, ends, owners])[:, starts < window_limits[owners]]
         runs = run_offsets(owners, anchors)
         heads, tails = runs[:-1], runs[1:] - 1
-        found.append(np.stack([owners[heads], anchors[heads], np.diff(runs), starts[heads], ends[tails] + min_bytes - 1]))
+        found.append(np.stack([owners[heads], anchors[heads], np.diff(runs), starts[heads], ends[tails]]))
     owners, anchors, uses, starts, ends = np.concatenate(found, axis=1)
+    ends += min_bytes - 1
     columns = {"anchor": anchors, "uses": uses, "start": starts - offsets[owners], "end": ends - offsets[owners]}
     return {"fragments": _lists_by_owner(columns, owners, len(texts))}
 

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.llm.frames import with_neutral_names
+
 
 def on_text_alone(docs: DataFrame, operation: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let ``operation`` drop rows or rewrite ``text``, and return exactly the columns of ``docs``.
@@ -12,11 +14,11 @@ def on_text_alone(docs: DataFrame, operation: Callable[[DataFrame], DataFrame])
     The other columns travel under neutral names, so none can be replaced by a result of the same name. If there
     is an ``n_chars``, it is counted again in the rows whose text changed in length.
     """
-    neutral = [name if name == "text" else f"column_{index}" for index, name in enumerate(docs.columns)]
-    result = operation(docs.toDF(*neutral).withColumn("length_before", F.length("text")))
+    neutral = with_neutral_names(docs, but="text")
+    result = operation(neutral.withColumn("length_before", F.length("text")))
     if "n_chars" in docs.columns:
-        n_chars = neutral[docs.columns.index("n_chars")]
+        n_chars = neutral.columns[docs.columns.index("n_chars")]
         recounted = F.length("text").cast(result.schema[n_chars].dataType)
         is_changed = F.length("text") != F.col("length_before")
         result = result.withColumn(n_chars, F.when(is_changed, recounted).otherwise(F.col(n_chars)))
-    return result.select(*neutral).toDF(*docs.columns)
+    return result.select(*neutral.columns).toDF(*docs.columns)
