@@ -12,13 +12,13 @@ def on_text_alone(docs: DataFrame, operation: Callable[[DataFrame], DataFrame])
     """Let ``operation`` drop rows or rewrite ``text``, and return exactly the columns of ``docs``.
 
     The other columns travel under neutral names, so none can be replaced by a result of the same name. If there
-    is an ``n_chars``, it is counted again in the rows whose text changed in length.
+    is an ``n_chars``, it is counted again in the rows whose text changed.
     """
     neutral = with_neutral_names(docs, but="text")
-    result = operation(neutral.withColumn("length_before", F.length("text")))
+    result = operation(neutral.withColumn("hash_before", F.xxhash64("text")))
     if "n_chars" in docs.columns:
         n_chars = neutral.columns[docs.columns.index("n_chars")]
         recounted = F.length("text").cast(result.schema[n_chars].dataType)
-        is_changed = F.length("text") != F.col("length_before")
+        is_changed = F.xxhash64("text") != F.col("hash_before")
         result = result.withColumn(n_chars, F.when(is_changed, recounted).otherwise(F.col(n_chars)))
     return result.select(*neutral.columns).toDF(*docs.columns)
