@@ -151,7 +151,7 @@ def test_a_long_response_is_archived_in_pages_and_read_back_exactly(spark, tmp_p
     pages = receipt_pages(frame(spark, RECEIPTS, rows * 2 + response(receipt("x"), duns="7")))
     for _ in range(2):
         archive.write_archive(pages, str(tmp_path))
-    lines = [json.loads(line) for file in tmp_path.glob("*/*.json") for line in file.read_text().splitlines()]
+    lines = [json.loads(line) for file in tmp_path.glob("*/part-*") for line in file.read_text().splitlines()]
     assert sorted(len(line["receipts"]) for line in lines) == [1] * 2 + [PAGE_RECEIPTS] * 2
     found = archive.find_response(archive.read_pages(spark, str(tmp_path)), "007", at("2026-05-25"))
     assert records(found.orderBy("item_pos")) == records(frame(spark, RECEIPTS, rows).select("item_pos", "receipt"))
