@@ -20,8 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 
 from fieldtally.llm.arrays import flatten, list_array, offsets_of, owners_of, slices_by_size, text_blocks
-from fieldtally.llm.chunk_cache import CACHED_BLOCK_BYTES, ChunkCache, join_lists
-from fieldtally.llm.frames import extend_batches, with_columns
+from fieldtally.llm.chunk_cache import ChunkCache, join_lists
+from fieldtally.llm.frames import BLOCK_BYTES, extend_batches, with_columns
 
 # How byte-level BPE vocabularies split a text into words: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -101,7 +101,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False)
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(Codec(Vocabulary(*shared.value))) as codec:
             cache = ChunkCache(codec.encode)
-            for block in text_blocks(batches, CACHED_BLOCK_BYTES):
+            for block in text_blocks(batches, BLOCK_BYTES):
                 ids = cache.encode(block["text"])
                 yield with_columns(block, {"token_ids": ids} | ({"decoded": codec.decode(ids)} if round_trip else {}))
 

@@ -12,12 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fieldtally.llm.arrays import WHITESPACE, binary_array, byte_set, flatten, is_in, list_array
+from fieldtally.llm.arrays import WHITESPACE, binary_array, byte_set, flatten, hash_strings, is_in, list_array
 
 # At this size the cache forgets the later half of its chunks. Frequent ones tend to be met early.
-CACHE_BYTES = 48 << 20
-# How much text to encode at a time. Every call looks through the whole cache once.
-CACHED_BLOCK_BYTES = 6 << 20
+CACHE_BYTES = 32 << 20
 
 _ASCII_SPACE = byte_set(WHITESPACE)
 _ASCII_LETTER = byte_set(string.ascii_letters.encode())
@@ -52,16 +50,37 @@ class ChunkCache:
     def __init__(self, encode_chunks: Callable[[pa.Array], pa.ListArray], max_bytes: int = CACHE_BYTES):
         self._encode_chunks, self._max_bytes = encode_chunks, max_bytes
         self._chunks, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        # The known chunks' hashes in ascending order, and the place of each in the two arrays above.
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         while self._chunks.nbytes + self._ids.nbytes > self._max_bytes:
-            half = len(self._chunks) // 2
-            self._chunks, self._ids = self._chunks[:half], self._ids[:half]
+            self._forget_from(len(self._chunks) // 2)
         chunks, offsets = split_chunks(texts)
-        known = len(self._chunks)
-        # Codes are handed out in order of first appearance, so known chunks keep theirs.
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        if len(coded.dictionary) > known:
-            self._chunks = coded.dictionary
-            self._ids = pa.concat_arrays([self._ids, self._encode_chunks(self._chunks[known:])])
-        return join_lists(self._ids.take(coded.indices[known:]), offsets)
+        coded = chunks.dictionary_encode()
+        places = self._find_or_add(coded.dictionary)
+        return join_lists(self._ids.take(places).take(coded.indices), offsets)
+
+    def _find_or_add(self, chunks: pa.Array) -> np.ndarray:
+        """The place of each of these distinct chunks. A hash only suggests a place; the bytes decide."""
+        hashes = hash_strings(chunks)
+        by_hash = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[by_hash])
+        suggested = pa.array(np.append(self._places, 0)[slots], mask=slots == len(self._places))
+        is_same = pc.equal(self._chunks.take(suggested), chunks.take(by_hash)).fill_null(False)
+        is_new = ~is_same.to_numpy(zero_copy_only=False)
+
+        places = np.empty(len(chunks), np.int32)
+        places[by_hash] = suggested.fill_null(0).to_numpy()
+        if len(new := by_hash[is_new]):
+            places[new] = len(self._chunks) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+            self._places = np.insert(self._places, slots[is_new], places[new])
+            self._ids = pa.concat_arrays([self._ids, self._encode_chunks(chunks.take(new))])
+            self._chunks = pa.concat_arrays([self._chunks, chunks.take(new)])
+        return places
+
+    def _forget_from(self, place: int) -> None:
+        stays = self._places < place
+        self._hashes, self._places = self._hashes[stays], self._places[stays]
+        self._chunks, self._ids = self._chunks[:place], self._ids[:place]

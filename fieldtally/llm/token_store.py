@@ -28,8 +28,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from fieldtally import filesystem, shared_files
 from fieldtally.llm.arrays import binary_array, list_array, offsets_of, run_offsets, slices_by_size, text_blocks
-from fieldtally.llm.chunk_cache import CACHED_BLOCK_BYTES, ChunkCache
-from fieldtally.llm.frames import stage
+from fieldtally.llm.chunk_cache import ChunkCache
+from fieldtally.llm.frames import BLOCK_BYTES, stage
 from fieldtally.llm.hashing import mix, spark_xxhash64
 from fieldtally.llm.perfect_hash import PerfectHash
 
@@ -227,7 +227,7 @@ def _write_payload(
     name = f"payload/{shard:06}-{uuid.uuid4().hex}.bin"
     encode = _encoder(definition)
     with shared_files.create_file(f"{folder}/{name}") as file:
-        for block in text_blocks(batches, CACHED_BLOCK_BYTES):
+        for block in text_blocks(batches, BLOCK_BYTES):
             ids = encode(block["text"])
             lengths = ids.value_lengths().to_numpy().astype(np.int64)
             offsets = file.tell() // id_bytes + offsets_of(lengths + 1)[:-1]
