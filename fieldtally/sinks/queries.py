@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.schemas import RECEIPTS
 from fieldtally.scratch import new_folder
 from fieldtally.sinks import archive
+from fieldtally.sources.responses import receipt_pages
 from fieldtally.sources.tables import read_table
 
 
 def receipt_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses in a new scratch archive, after the delivered receipts are written to it."""
     folder = new_folder(spark, "archive")
-    archive.write_archive(read_table(spark, data_dir, RECEIPTS), folder)
+    archive.write_archive(receipt_pages(read_table(spark, data_dir, RECEIPTS)), folder)
     return archive.list_responses(archive.read_pages(spark, folder))
