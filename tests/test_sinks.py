@@ -79,6 +79,14 @@ def test_every_stored_table_can_be_copied_to_a_database(spark, small_data_dir, t
     assert_same_rows(exchange.copy_to_database(store, spec, Database.embedded(spark)), store.table(spec).read())
 
 
+def test_a_database_table_without_the_digest_columns_is_refused_untouched(spark):
+    database = Database.embedded(spark)
+    spark.range(1).write.jdbc(database.url, "invoices")
+    with pytest.raises(ValueError, match="lacks key_digest"):
+        database.load("invoices", frame(spark, INVOICES, [invoice("A")]), INVOICES)
+    assert values(spark.read.jdbc(database.url, "invoices")) == [0]
+
+
 def test_the_database_holds_utc_whatever_the_zone_of_the_jvm(spark):
     skipped_hour, repeated_hour = ["2025-03-09T02:30:00.25"], ["2025-11-02T07:30:00", "2025-11-02T08:30:00"]
     times = ["1900-01-01", *skipped_hour, *repeated_hour, "9999-12-31T23:59:59.999999", None]
