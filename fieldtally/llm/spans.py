@@ -1,5 +1,7 @@
 """Column expressions over arrays of half-open spans, which are structs with ``start`` and ``end``."""
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,14 @@ def pieces_at(value: Column, spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """``text`` with one ``replacement`` for each maximal run of code points that the spans cover."""
-    rest = pieces_at(text, gaps_between(spans, F.length(text)))
+    """``text`` with one ``replacement`` for each maximal run of code points that the spans cover.
+
+    Pieces are cut from UTF-32, where finding a code point takes no walk from the start of the text.
+    """
+    gaps = F.transform(
+        gaps_between(spans, F.length(text)),
+        lambda gap: F.struct((4 * gap["start"]).alias("start"), (4 * gap["end"]).alias("end")),
+    )
+    pieces = pieces_at(F.encode(text, "UTF-32"), gaps)
+    rest = F.transform(pieces, lambda piece: F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32"))
     return F.when(F.size(spans) > 0, F.array_join(rest, replacement)).otherwise(text)

@@ -65,9 +65,9 @@ def test_unseen_random_strings_are_found_and_identifiers_are_not(spark, model):
 
 def test_overlapping_secrets_are_redacted_once(spark, model):
     key = "9f86d081884c7d659a2feaa0c55ad015"
-    texts = [f'é token = "{key}" and {key}', f"{key} x", "clean", "", None]
+    texts = [f'é token = "{key}" and {key}', f"{key}\ufeff😀" * 5_000, "clean", "", None]
     redacted = redact_secrets(scan_secrets(documents(spark, enumerate(texts)), model))
-    expected = ['é token = "<SECRET>" and <SECRET>', "<SECRET> x", "clean", "", None]
+    expected = ['é token = "<SECRET>" and <SECRET>', "<SECRET>\ufeff😀" * 5_000, "clean", "", None]
     assert values(redacted, "doc_id", "text") == list(enumerate(expected))
 
 
