@@ -143,6 +143,6 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _on_days_of(wanted: DataFrame, archived: DataFrame) -> DataFrame:
-    """The calendar bounds how many days can reach the driver."""
+    """The calendar bounds how many days are collected."""
     days = [day for (day,) in wanted.select("fetch_date").distinct().collect()]
     return archived.where(F.col("fetch_date").isin(days))
