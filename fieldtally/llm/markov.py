@@ -50,7 +50,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Count the transitions of each ``sample`` for the chain that ``is_random`` names.
 
     Rows with a null are skipped, and repeated rows count again. Without samples, every string scores 0. At most
-    two counts per pair of characters reach the driver.
+    two counts per pair of characters are collected.
     """
     steps = samples.select("is_random", "sample").dropna().select("is_random", F.explode(_transitions(F.col("sample"))))
     counts = Counter({(is_random, step): n for is_random, step, n in steps.groupBy(*steps.columns).count().collect()})

@@ -98,7 +98,7 @@ def _entries(rules: DataFrame, listed: DataFrame | None) -> DataFrame:
 def _rule_keys(url: Column, rules: DataFrame) -> Column:
     """The key that a fitting rule would have, for each (host labels, path length) that the rules use.
 
-    Only those pairs of small numbers reach the driver, however many rules there are.
+    Only those pairs of small numbers are collected, however many rules there are.
     """
     shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
 
