@@ -72,12 +72,14 @@ class MinHash:
     def estimate(self, left: Column, right: Column) -> Column:
         """The similarity of two signatures, corrected for minima whose low bits agree by chance."""
         lowest_bits = F.lit(int(np.uint64((2**64 - 1) // (2**self.bits - 1)).view(np.int64))).cast("long")
-        differing = F.lit(0)
-        for word in range(self.permutations * self.bits // 64):
-            changed = left[word].bitwiseXOR(right[word])
+
+        def count_differing(left_word: Column, right_word: Column) -> Column:
+            changed = left_word.bitwiseXOR(right_word)
             for power in range(self.bits.bit_length() - 1):
                 changed = changed.bitwiseOR(F.shiftrightunsigned(changed, 2**power))
-            differing += F.bit_count(changed.bitwiseAND(lowest_bits))
+            return F.bit_count(changed.bitwiseAND(lowest_bits))
+
+        differing = F.aggregate(F.zip_with(left, right, count_differing), F.lit(0), lambda total, count: total + count)
         return 1 - differing / (self.permutations * (1 - 2.0**-self.bits))
 
     def lowest_plausible_estimate(self) -> float:
@@ -86,6 +88,10 @@ class MinHash:
         differ = (1 - threshold) * informative
         return threshold - self.margin * math.sqrt(differ * (1 - differ) / self.permutations) / informative
 
+    def needed_overlap(self, left_size: Column, right_size: Column) -> Column:
+        """How many shingles two sets of these sizes must share to be linked."""
+        return F.ceil((left_size + right_size) * self.percent / (100 + self.percent))
+
     def are_linked(self, left: np.ndarray, right: np.ndarray) -> bool:
         """The exact test on two full shingle sets."""
         shared = len(np.intersect1d(left, right, assume_unique=True))

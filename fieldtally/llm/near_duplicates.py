@@ -4,24 +4,25 @@ Equal texts become one node. Nodes that agree on a band of minima share a bucket
 A candidate is screened by its packed signatures and then confirmed on the full shingle sets.
 
 Groups need only enough links to connect them, so buckets are not expanded into all their pairs. Members are first
-compared with their bucket's most central member, which joins a flood of near copies in linear work. After that,
-only pairs that are still in different groups are screened, in tiles of bounded size. No candidate is skipped.
+compared with their bucket's most central member, which joins a flood of near copies in linear work. Where a bucket
+still holds several groups, an exact prefix filter finds the few pairs across them that could yet be linked.
 """
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.llm.arrays import slices_by_size
-from fieldtally.llm.frames import BLOCK_BYTES, attach, distinct_texts, free_name, map_texts, stage, text_digest
+from fieldtally.llm.arrays import list_array, offsets_of, slices_by_size
+from fieldtally.llm.frames import BLOCK_BYTES, Columns, attach, distinct_texts, free_name, map_texts, stage, text_digest
 from fieldtally.llm.minhash import SKETCH_COLUMNS, MinHash
 from fieldtally.operators.components import connected_components
 from fieldtally.operators.skew import lookup
 
-# A tile compares about this many members of a bucket with as many others.
+# A tile compares about this many holders of a shingle with as many others.
 TILE_SIDE = 512
 
 
@@ -70,10 +71,10 @@ def _groups(docs: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
 
     links = stage(_confirm(_pairs_with_centres(candidates, minhash), candidates, minhash))
     labels = connected_components(links)
-    late_pairs = stage(_pairs_across_groups(_with_component(candidates, labels), minhash, tile_side))
-    late_links = stage(_confirm(late_pairs, candidates, minhash))
-    if not late_links.isEmpty():
-        labels = connected_components(links.unionByName(late_links))
+    unsettled = stage(_unsettled_nodes(_with_component(candidates, labels), minhash))
+    if not unsettled.isEmpty():
+        late_pairs = _pairs_across_groups(stage(_rarest_shingles(unsettled, minhash)), minhash, tile_side)
+        labels = connected_components(links.unionByName(_confirm(late_pairs, candidates, minhash)))
 
     labelled = _with_component(nodes.drop("bands", "signature"), labels)
     groups = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.sum("rows").alias("group_rows"))
@@ -83,7 +84,7 @@ def _groups(docs: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
 def _bucketed_nodes(nodes: DataFrame) -> DataFrame:
     """The nodes that share any bucket, with those ``buckets`` and, as ``centrality``, their total size."""
     members = nodes.where("n_shingles > 0").select("node", F.explode("bands").alias("bucket"))
-    shared = stage(members.groupBy("bucket").count().where("count > 1"))
+    shared = members.groupBy("bucket").count().where("count > 1")
     bucketed = (
         lookup(members, shared, ["bucket"], "inner")
         .groupBy("node")
@@ -96,17 +97,12 @@ def _with_component(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _members(candidates: DataFrame, *fields: str) -> DataFrame:
-    member = F.struct(*fields, "node", "n_shingles", "signature")
-    return candidates.select(F.explode("buckets").alias("bucket"), member.alias("member"))
-
-
 def _screen(pairs: DataFrame, minhash: MinHash) -> DataFrame:
-    """The distinct (source, target) nodes of those ``member`` and ``other`` whose sizes and signatures allow a link."""
+    """The distinct (source, target) of each ``member`` and ``other`` whose counts and signatures allow a link."""
     member, other = F.col("member"), F.col("other")
-    sizes = member.n_shingles, other.n_shingles
+    needed = minhash.needed_overlap(member.n_shingles, other.n_shingles)
     return (
-        pairs.where(100 * F.least(*sizes) >= minhash.percent * F.greatest(*sizes))
+        pairs.where(F.least(member.most_shared, other.most_shared) >= needed)
         .where(minhash.estimate(member.signature, other.signature) >= minhash.lowest_plausible_estimate())
         .select(F.least(member.node, other.node).alias("source"), F.greatest(member.node, other.node).alias("target"))
         .distinct()
@@ -114,29 +110,67 @@ def _screen(pairs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _pairs_with_centres(candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    members = _members(candidates, "centrality")
+    member = F.struct("centrality", "node", "n_shingles", F.col("n_shingles").alias("most_shared"), "signature")
+    members = candidates.select(F.explode("buckets").alias("bucket"), member.alias("member"))
     centres = members.groupBy("bucket").agg(F.max("member").alias("other"))
     return _screen(lookup(members, centres, ["bucket"], "inner").where("member.node <> other.node"), minhash)
 
 
-def _pairs_across_groups(candidates: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
-    """Compare each bucket's outsiders, those not in its largest group, with all its members in other groups."""
-    members = _members(candidates, "component")
-    buckets = (
-        members.groupBy("bucket", "member.component")
+def _unsettled_nodes(candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The nodes in buckets that still hold several groups, with their ``shingles`` and ``smallest_partner``."""
+    members = candidates.select(F.explode("buckets").alias("bucket"), "node", "component", "n_shingles")
+    is_mixed = (F.min("component") < F.max("component")) & (F.count("*") > 2)
+    buckets = members.groupBy("bucket").agg(is_mixed.alias("is_mixed"), F.min("n_shingles").alias("smallest"))
+    unsettled = (
+        lookup(members, buckets.where("is_mixed"), ["bucket"], "inner")
+        .groupBy("node")
+        .agg(F.min("smallest").alias("smallest_partner"))
+        .join(candidates.select("node", "component", "n_shingles", "signature", "text"), "node")
+    )
+
+    def shingle(texts: pa.Array) -> Columns:
+        sets = minhash.shingle_sets(texts)
+        return {"shingles": list_array(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))}
+
+    return map_texts(unsettled, "shingles array<long>", shingle).drop("text")
+
+
+def _rarest_shingles(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``shingle`` that could be the rarest one that a ``member`` has in common with a near duplicate.
+
+    The two then share at most that one and the member's more frequent ones, which ``most_shared`` counts. What a
+    whole family has in common comes too late in that order to pair up members that have strayed from it.
+    """
+    held = nodes.select("node", F.explode("shingles").alias("shingle"))
+    rarest_first = (
+        lookup(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle.alias("shared"))
+    )
+    size = F.col("n_shingles")
+    needed = minhash.needed_overlap(size, F.greatest("smallest_partner", F.ceil(size * minhash.percent / 100)))
+    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
+    counted = rarest_first.withColumn("n_shared", F.size("shared")).join(nodes, "node")
+    prefixes = counted.select("component", "node", size, "signature", "n_shared", F.posexplode(prefix))
+    member = F.struct("component", "node", size, F.expr("n_shared - pos AS most_shared"), "signature")
+    return prefixes.select(F.col("col").alias("shingle"), member.alias("member"))
+
+
+def _pairs_across_groups(holders: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
+    """Compare each shingle's outsiders, those not in its largest group, with its holders in other groups."""
+    shingles = (
+        holders.groupBy("shingle", "member.component")
         .count()
-        .groupBy("bucket")
+        .groupBy("shingle")
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
-        .where("size > largest.count AND size > 2")
+        .where("size > largest.count")
     )
-    mixed = stage(
-        lookup(members, buckets, ["bucket"], "inner").select(
-            "bucket",
-            "member",
-            F.expr("member.component <> largest.component").alias("is_outsider"),
-            F.ceil(F.expr("size - largest.count") / tile_side).alias("tile_rows"),
-            F.ceil(F.col("size") / tile_side).alias("tile_columns"),
-        )
+    mixed = lookup(holders, stage(shingles), ["shingle"], "inner").select(
+        "shingle",
+        "member",
+        F.expr("member.component <> largest.component").alias("is_outsider"),
+        F.ceil(F.expr("size - largest.count") / tile_side).alias("tile_rows"),
+        F.ceil(F.col("size") / tile_side).alias("tile_columns"),
     )
 
     def one_of(count: str) -> Column:
@@ -146,12 +180,12 @@ def _pairs_across_groups(candidates: DataFrame, minhash: MinHash, tile_side: int
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     outsiders = mixed.where("is_outsider").select(
-        "bucket", one_of("tile_rows").alias("row"), all_of("tile_columns").alias("column"), "member"
+        "shingle", one_of("tile_rows").alias("row"), all_of("tile_columns").alias("column"), "member"
     )
     others = mixed.select(
-        "bucket", all_of("tile_rows").alias("row"), one_of("tile_columns").alias("column"), "is_outsider", "member"
+        "shingle", all_of("tile_rows").alias("row"), one_of("tile_columns").alias("column"), "is_outsider", "member"
     )
-    tiles = outsiders.join(others.withColumnRenamed("member", "other"), ["bucket", "row", "column"])
+    tiles = outsiders.join(others.withColumnRenamed("member", "other"), ["shingle", "row", "column"])
     once = tiles.where("member.component <> other.component AND (member.node < other.node OR NOT is_outsider)")
     return _screen(once, minhash)
 
