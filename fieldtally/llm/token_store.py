@@ -12,6 +12,7 @@ a lost executor leaves at most an unused file behind, and a folder without a man
 
 import io
 import json
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fieldtally import filesystem, shared_files
 from fieldtally.llm.arrays import binary_array, list_array, offsets_of, run_offsets, slices_by_size, text_blocks
@@ -198,7 +199,11 @@ def _in_order(rows: DataFrame, partitions: int, *order: str) -> DataFrame:
 
 
 def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    # A task has one core. The library's own word cache outlives its tokenizer, so it would grow with every task.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
+    if isinstance(tokenizer.model, models.BPE):
+        tokenizer.model._resize_cache(0)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
