@@ -61,11 +61,19 @@ class TokenStore:
             raise FileNotFoundError(f"{folder} holds no complete token store.")
         return cls(**json.loads(manifest) | {"folder": filesystem.qualified(spark, folder)})
 
-    def get(self, key: int) -> np.ndarray | None:
-        """One document's ids, or None for an unknown key. This reads one index part and one range of ids."""
-        keys = np.array([key], np.int64)
-        found, entries = self._index_part(spark_xxhash64(keys)[0] % len(self.index_files))(keys)
-        return self._read_ids(*(entries[name] for name in _PLACE)) if len(found) else None
+    def reader(self, cached_parts: int = 64) -> Callable[[int], np.ndarray | None]:
+        """A function from one key to its ids, or None if it is unknown, for data loaders outside Spark.
+
+        Once the key's index part is in memory, that takes three probes and one read, whatever the store's size.
+        """
+        index_part = lru_cache(cached_parts)(self._index_part)
+
+        def get(key: int) -> np.ndarray | None:
+            keys = np.array([key], np.int64)
+            found, entries = index_part(int(spark_xxhash64(keys)[0]) % len(self.index_files))(keys)
+            return self._read_ids(*(entries[name] for name in _PLACE)) if len(found) else None
+
+        return get
 
     def fetch(self, keys: DataFrame, *, packed: bool = False) -> DataFrame:
         """For each row whose ``doc_id`` is stored: ``start`` in the whole id stream, ``n_tokens`` and ``token_ids``.

@@ -36,6 +36,7 @@ def test_raw_files_hold_all_rows_in_key_order_and_keys_lead_to_their_ids(spark,
     (folder / "payload" / "000000-of-a-lost-executor.bin").write_bytes(b"half")
 
     store = TokenStore.open(spark, str(folder))
+    get = store.reader()
     stream = np.concatenate([np.fromfile(folder / name, "<u2") for name in store.shard_files if name]).tolist()
     assert len(stream) == sum(len(encode(text)) + 1 for _, text in rows)
     fetched = records(store.fetch(docs.select("doc_id").union(spark.range(1_000, 3_000))))
@@ -45,8 +46,8 @@ def test_raw_files_hold_all_rows_in_key_order_and_keys_lead_to_their_ids(spark,
         assert row["token_ids"] in [[*encode(text), 0] for key, text in rows if key == row["doc_id"]]
         assert row["start"] == sum(size for key, size in sizes if key is None or key < row["doc_id"])
         assert row["token_ids"] == stream[row["start"] : row["start"] + row["n_tokens"]]
-        assert row["token_ids"] == store.get(row["doc_id"]).tolist()
-    assert store.get(2) is None
+        assert row["token_ids"] == get(row["doc_id"]).tolist()
+    assert get(2) is None
 
 
 def test_wide_ids_and_a_tokenizer_that_cannot_be_cut_into_chunks(spark, tmp_path):
@@ -59,7 +60,7 @@ def test_wide_ids_and_a_tokenizer_that_cannot_be_cut_into_chunks(spark, tmp_path
 def test_an_empty_store_and_folders_that_are_taken_or_unfinished(spark, tmp_path):
     arguments = documents(spark, []), tokenizer_path(TOKENIZER_FILE), str(tmp_path / "store")
     store = write_token_store(*arguments)
-    assert store.get(1) is None and records(store.fetch(documents(spark, [(1, "")]))) == []
+    assert store.reader()(1) is None and records(store.fetch(documents(spark, [(1, "")]))) == []
     with pytest.raises(FileExistsError):
         write_token_store(*arguments)
     with pytest.raises(FileNotFoundError):
