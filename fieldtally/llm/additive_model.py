@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 
 # Added to every leaf's curvature, so that leaves with little evidence take small steps.
-_RIDGE = 5.0
+_RIDGE = 0.2
 
 
 @dataclass(frozen=True)
@@ -53,13 +53,13 @@ class AdditiveModel:
 def fit_additive_model(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosting()) -> AdditiveModel:
     """Fit single features, then the pairs that best explain what is left.
 
-    Without examples of both labels there is nothing to tell apart, and the model is the smoothed share of ones.
+    Both labels weigh the same in total, so that a rare one is learnt from few examples. Without examples of both
+    there is nothing to tell apart, and the model is the smoothed share of ones.
     """
     ones = labels.sum()
-    intercept = float(np.log((ones + 1) / (len(labels) - ones + 1)))
     if ones in (0, len(labels)):
-        return AdditiveModel(intercept, ())
-    log_odds = np.full(len(labels), intercept)
+        return AdditiveModel(float(np.log((ones + 1) / (len(labels) - ones + 1))), ())
+    log_odds = np.zeros(len(labels))
 
     fine = [_bin_edges(column, settings.bins) for column in rows.T]
     singles = [_empty_term((feature,), fine) for feature in range(len(fine))]
@@ -75,7 +75,7 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, settings: Boosting
     candidates = [_empty_term(pair, coarse) for pair in combinations(range(len(coarse)), 2)]
     pairs = sorted(candidates, key=strength, reverse=True)[: settings.pairs]
     _boost(pairs, rows, labels, log_odds, settings.pair_cycles, settings)
-    return AdditiveModel(intercept, (*singles, *pairs))
+    return AdditiveModel(0.0, (*singles, *pairs))
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -108,9 +108,10 @@ def _boost(
 
 
 def _slopes(labels: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient and curvature of each row's log-likelihood."""
-    predicted = _sigmoid(log_odds)
-    return labels - predicted, predicted * (1 - predicted)
+    """The gradient and curvature of each row's log-likelihood, with the rarer label's rows weighted up."""
+    predicted, counts = _sigmoid(log_odds), np.bincount(labels)
+    weights = (counts.max() / counts)[labels]
+    return weights * (labels - predicted), weights * predicted * (1 - predicted)
 
 
 def _cell_sums(term: Term, cells: np.ndarray, slopes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

@@ -33,7 +33,7 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, *, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``score``, the probability of label 1, and ``predicted``: 1 if it reaches ``threshold``, else 0.
+    """Add ``score``, the probability of label 1 at even prior odds, and ``predicted``: 1 from ``threshold`` on.
 
     Empty and null texts get the score of a text without words. Long texts, repeated rows and other columns follow
     the rules of this package. Nothing is shuffled.

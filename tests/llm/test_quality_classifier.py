@@ -1,7 +1,9 @@
 import numpy as np
 
 from fieldtally.llm.additive_model import Boosting, fit_additive_model
+from fieldtally.llm.corpus import read_corpus_table
 from fieldtally.llm.quality_classifier import score_quality, train_quality_model
+from fieldtally.llm.queries import quality_scores
 from fieldtally.llm.sampling import bounded_sample
 from tests.compare import physical_plan, records, values
 from tests.llm.checks import assert_all_rows_kept
@@ -50,3 +52,11 @@ def test_no_labels_one_label_and_no_rows(spark):
 def test_a_sample_keeps_its_bound_whatever_the_partitioning(spark):
     samples = [values(bounded_sample(spark.range(0, 5_000, 1, partitions), 40)) for partitions in (1, 7)]
     assert len(samples[0]) == 40 and samples[0] == samples[1]
+
+
+def test_held_out_accuracy_on_the_large_tables(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    held_out = quality_scores(spark, folder).where("held_out")
+    outcomes = values(held_out.join(read_corpus_table(spark, folder, "labels"), "doc_id"), "quality", "predicted")
+    for label in (0, 1):
+        assert np.mean([predicted == label for quality, predicted in outcomes if quality == label]) >= 0.98
