@@ -4,10 +4,12 @@ Each pass sorts the edges so that neighbours land together, merges what is conne
 bounded batch of edges, and shuffles by node to find the pieces that touch across batches. Those
 contacts form the much smaller graph of the next pass. A piece is named after its node with the lowest
 hash, under a new seed in every pass, so chains shrink by a constant factor per pass however their nodes
-are named. The edges of a hub are simply spread over many batches.
+are named. The edges of a hub are simply spread over many batches. The last pass is one that finds no
+contacts, or whose edges fit a single batch.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,13 @@ def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> Da
 
 
 def _label(edges: DataFrame, batch_edges: int, seed: int) -> DataFrame:
-    with staged(edges) as known, staged(_merge_neighbours(known, batch_edges, seed)) as pieces:
+    with ExitStack() as stack:
+        edges = stack.enter_context(staged(edges))
+        batches = edges.count() // batch_edges + 1
+        pieces = _merge_neighbours(edges, batches, batch_edges, seed)
+        if batches == 1:
+            return stage(pieces.toDF("node", "component"))
+        pieces = stack.enter_context(staged(pieces))
         nodes = stage(
             pieces.groupBy("node").agg(
                 F.min("piece").alias("component"), (F.min("piece") != F.max("piece")).alias("is_contact")
@@ -51,9 +59,9 @@ def _label(edges: DataFrame, batch_edges: int, seed: int) -> DataFrame:
     return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
 
 
-def _merge_neighbours(edges: DataFrame, batch_edges: int, seed: int) -> DataFrame:
+def _merge_neighbours(edges: DataFrame, batches: int, batch_edges: int, seed: int) -> DataFrame:
     """Each ``node`` with its ``piece`` in every batch. Full batches leave the fewest contacts between them."""
-    in_full_batches = edges.orderBy("source", "target").coalesce(edges.count() // batch_edges + 1)
+    in_full_batches = edges.orderBy("source", "target").coalesce(batches)
     ranked = in_full_batches.select(
         "*",
         F.xxhash64(F.lit(seed), "source").alias("source_rank"),
