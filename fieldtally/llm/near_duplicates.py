@@ -17,7 +17,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import list_array, offsets_of, slices_by_size
-from fieldtally.llm.frames import BLOCK_BYTES, Columns, attach, distinct_texts, free_name, map_texts, stage, text_digest
+from fieldtally.llm.frames import (
+    BLOCK_BYTES,
+    Columns,
+    attach,
+    distinct_texts,
+    free_name,
+    map_texts,
+    stage,
+    text_digest,
+    whole_text,
+)
 from fieldtally.llm.minhash import SKETCH_COLUMNS, MinHash
 from fieldtally.operators.components import connected_components
 from fieldtally.operators.skew import lookup
@@ -34,7 +44,11 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, tile
     and repeated rows get the same result. A null id names a group only if no member has another. Long texts, empty
     input and other columns follow the rules of this package.
     """
-    groups = _groups(docs, minhash, tile_side).select("digest", "n_shingles", "component_id")
+    nodes, labels = _link(docs, minhash, tile_side)
+    names = _with_component_id(nodes.join(labels, "node")).select("node", "component_id")
+    groups = nodes.join(names, "node", "left").select(
+        "digest", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     grouped = attach(docs.drop("kept"), groups, text_digest()).withColumn("component_id", component_id)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -43,20 +57,26 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, tile
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, tile_side: int = TILE_SIDE) -> DataFrame:
     """Exactly one row of each group of ``group_near_duplicates``, with the columns of ``docs``.
 
-    If several rows have the group's smallest id, their hash decides. Rows without words all stay.
+    If several rows have the group's smallest id, their hashes decide. Rows without words all stay.
     """
-    groups = _groups(docs, minhash, tile_side).where("n_shingles > 0 AND group_rows > 1")
-    group = free_name(docs, "group")
-    duplicated = stage(groups.select("digest", F.struct("component", "component_id").alias(group)))
-    marked = attach(docs, duplicated, text_digest())
-    alone = marked.where(F.col(group).isNull())
-    smallest = marked.where(F.col(group).isNotNull() & F.col("doc_id").eqNullSafe(F.col(group).component_id))
-    rank = F.row_number().over(Window.partitionBy(F.col(group).component).orderBy(F.xxhash64(F.to_json(F.struct("*")))))
-    return alone.drop(group).union(smallest.withColumn(group, rank).where(F.col(group) == 1).drop(group))
-
-
-def _groups(docs: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
-    """One row per distinct text, with its ``component`` and that group's ``component_id`` and ``group_rows``."""
+    nodes, labels = _link(docs, minhash, tile_side)
+    linked = nodes.join(labels, "node")
+    precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    winners = linked.groupBy("component").agg(F.min_by("node", precedence).alias("node"))
+    key, rank = free_name(docs, "digest"), free_name(docs, "rank")
+    outranked = linked.join(winners, "node", "left_anti").select(F.col("digest").alias(key))
+
+    # Texts are shuffled once, by digest, and each task sends only its best row of each.
+    has_words = whole_text().rlike(r"\S")
+    best_first = Window.partitionBy(key).orderBy(F.asc_nulls_last("doc_id"), rank)
+    tie = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
+    keyed = docs.where(has_words).withColumns({key: text_digest(), rank: tie})
+    one_per_text = keyed.withColumn(rank, F.row_number().over(best_first)).where(F.col(rank) == 1)
+    return one_per_text.join(outranked, key, "left_anti").drop(key, rank).union(docs.where(~has_words))
+
+
+def _link(docs: DataFrame, minhash: MinHash, tile_side: int) -> tuple[DataFrame, DataFrame]:
+    """A ``node`` per distinct text, with its ``rows`` and smallest ``doc_id``, and the linked ones' ``component``."""
     sketches = map_texts(docs.select("doc_id", text_digest().alias("digest"), "text"), SKETCH_COLUMNS, minhash.sketch)
     nodes = stage(
         sketches.groupBy("digest")
@@ -75,10 +95,11 @@ def _groups(docs: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
     if not unsettled.isEmpty():
         late_pairs = _pairs_across_groups(stage(_rarest_shingles(unsettled, minhash)), minhash, tile_side)
         labels = connected_components(links.unionByName(_confirm(late_pairs, candidates, minhash)))
+    return nodes.drop("bands", "signature"), labels
+
 
-    labelled = _with_component(nodes.drop("bands", "signature"), labels)
-    groups = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.sum("rows").alias("group_rows"))
-    return lookup(labelled, groups, ["component"], "inner")
+def _with_component_id(nodes: DataFrame) -> DataFrame:
+    return lookup(nodes, nodes.groupBy("component").agg(F.min("doc_id").alias("component_id")), ["component"], "inner")
 
 
 def _bucketed_nodes(nodes: DataFrame) -> DataFrame:
