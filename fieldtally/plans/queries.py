@@ -128,8 +128,8 @@ def parties_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The party table after adding the delivered receipts' unseen companies, which are marked as new."""
     store = trial_store(spark, data_dir)
     stored = store.parties.read()
-    added = ticket_load.add_parties(store, _valid_tickets(spark, data_dir), RECEIPT_ARRIVAL, RUN_TIME)
-    return _mark_new(stored, added).drop(*AUDIT_COLUMNS)
+    unseen = ticket_load.new_parties(store, _valid_tickets(spark, data_dir), RECEIPT_ARRIVAL, RUN_TIME)
+    return _mark_new(stored, store.parties.insert(unseen)).drop(*AUDIT_COLUMNS)
 
 
 def invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

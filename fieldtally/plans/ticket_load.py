@@ -93,19 +93,31 @@ def merge_checked(
     """Write tickets, then links, then parties, so that a link never precedes its ticket.
 
     Each write works from the batch, not from the write before it, so a rerun completes a run that stopped.
+    That also lets the new links and parties be found while the tickets are still being written.
     """
     tickets = accepted(checked)
 
+    def find_links(stack: ExitStack) -> DataFrame:
+        with compared_with_store(store, listed_pairs(tickets)) as compared:
+            return stack.enter_context(staged(compared))
+
+    def find_parties(stack: ExitStack) -> DataFrame | None:
+        with optional_step("find the new parties"):
+            return stack.enter_context(staged(new_parties(store, tickets, arrival, run_time)))
+        return None
+
     def write_tables() -> None:
         with ExitStack() as stack:
-            _, compared = run_together(
+            _, compared, parties = run_together(
                 store.spark,
                 lambda: upsert_tickets(store, tickets, arrival, run_time),
-                lambda: stack.enter_context(compared_with_store(store, listed_pairs(tickets))),
+                lambda: find_links(stack),
+                lambda: find_parties(stack),
             )
             add_links(store, compared, run_time)
-        with optional_step("add the new parties"):
-            add_parties(store, tickets, arrival, run_time)
+            if parties is not None:
+                with optional_step("add the new parties"):
+                    store.parties.insert(parties)
 
     def write_quarantine() -> None:
         invalid = quarantine.invalid_receipts(checked, arrival)
@@ -140,6 +152,6 @@ def add_links(store: Store, compared_pairs: DataFrame, run_time: datetime) -> Da
     return store.invoice_links.insert(with_new_ids(added, "id", store.invoice_links.read(), floor))
 
 
-def add_parties(store: Store, tickets: DataFrame, arrival: Sequence[str], run_time: datetime) -> DataFrame:
-    """Insert the companies on valid ticket rows that the store lacks, and return them."""
-    return store.parties.insert(unseen_parties(store.parties.read(), extract_parties(tickets, arrival), run_time))
+def new_parties(store: Store, tickets: DataFrame, arrival: Sequence[str], run_time: datetime) -> DataFrame:
+    """The companies on valid ticket rows that the store lacks."""
+    return unseen_parties(store.parties.read(), extract_parties(tickets, arrival), run_time)

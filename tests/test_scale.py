@@ -21,10 +21,10 @@ from fieldtally.operators.similar_names import within_two_edits
 from fieldtally.operators.skew import lookup, number_within
 from fieldtally.operators.tickets import check_receipts
 from fieldtally.operators.upsert import TICKET_UPSERT, upsert_changes
-from fieldtally.plans import reporting
+from fieldtally.plans import reporting, ticket_load
 from fieldtally.plans.ticket_load import merge_receipts
 from fieldtally.schemas import INVOICE_LINKS, RECEIPT_ARRIVAL, RECEIPTS, TICKETS
-from fieldtally.scratch import stage
+from fieldtally.scratch import stage, staged
 from fieldtally.session import session_settings
 from fieldtally.sinks.store import Store, Table
 from fieldtally.sources.tables import read_table
@@ -95,7 +95,7 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregations(spark, how):
 
 @pytest.fixture
 def executed_plans(monkeypatch) -> dict[str, list]:
-    """Runs whatever is written to a table once more, and keeps those frames by table."""
+    """Runs each write to a table, and each comparison with the stored links, once more, and keeps those frames."""
     frames, add = defaultdict(list), Table._add
 
     def run_and_add(table, rows, kind):
@@ -103,7 +103,14 @@ def executed_plans(monkeypatch) -> dict[str, list]:
         frames[table.spec.name].append(rows)
         return add(table, rows, kind)
 
+    def run_and_stage(rows):
+        if "outcome" in rows.columns:
+            rows.collect()
+            frames["compared_links"].append(rows)
+        return staged(rows)
+
     monkeypatch.setattr(Table, "_add", run_and_add)
+    monkeypatch.setattr(ticket_load, "staged", run_and_stage)
     return frames
 
 
@@ -117,10 +124,11 @@ def test_no_load_or_read_shuffles_a_snapshot_that_the_store_wrote(spark, awkward
         assert "Exchange" not in steps_above(physical_plan(loaded), "Bucketed: true")
         one_row = response(receipt("R1", "2030-01-01", invoiceNumber="Z"))
         merge_receipts(store, frame(spark, RECEIPTS, one_row), RUN_TIME)
-    for table in ("tickets", "invoice_links"):
+    for table in ("tickets", "compared_links"):
         plan = physical_plan(executed_plans[table][-1]).partition("== Initial Plan ==")[2]
         whole_table, cut_to_batch, _ = steps_above(plan, "Bucketed: true").partition("LeftSemi")
         assert cut_to_batch and "Exchange" not in whole_table and plan.count("Bucketed: true") == 1
+    assert "Bucketed: true" not in physical_plan(executed_plans["invoice_links"][-1])
     assert_same_rows(loaded, run_sql(awkward_dir, catalog.plain_sql("ticket_ingest")))
     assert spark.catalog.listTables() == known_tables
 
@@ -132,7 +140,7 @@ def test_a_second_small_load_shuffles_only_its_own_rows_of_adopted_tables(spark,
         for year in (2030, 2031):
             rows = response(*(receipt(key, f"{year}-01-01", invoiceNumber=str(year)) for key in keys))
             merge_receipts(store, frame(spark, RECEIPTS, rows), RUN_TIME)
-    for table in ("tickets", "invoice_links"):
+    for table in ("tickets", "compared_links"):
         plan = spark._jvm.PythonSQLUtils.explainString(executed_plans[table][-1]._jdf.queryExecution(), "formatted")
         shuffled = [float(rows) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)]
         assert 0 < max(shuffled) < 10 * len(keys) < 100

@@ -93,7 +93,7 @@ def test_a_second_run_and_an_empty_batch_change_nothing(spark, awkward_dir, tmp_
     assert everything(store) == loaded and files() == written
 
 
-@pytest.mark.parametrize("step", ["write_archive", "add_parties"])
+@pytest.mark.parametrize("step", ["write_archive", "new_parties"])
 def test_an_optional_step_only_warns(store, monkeypatch, caplog, step):
     monkeypatch.setattr(ticket_load, step, fail)
     load(store, response(receipt("R1", invoiceNumber="A")))
@@ -101,6 +101,24 @@ def test_an_optional_step_only_warns(store, monkeypatch, caplog, step):
     assert store.tickets.read().count() == store.invoice_links.read().count() == 1
 
 
+def test_a_failed_party_write_only_warns_and_a_rerun_makes_up_for_it(store, monkeypatch, caplog):
+    rows = response(receipt("R1", invoiceNumber="A"))
+    with monkeypatch.context() as patched:
+        patched.setattr(store.parties, "insert", fail)
+        load(store, rows)
+    assert "carrying on" in caplog.text
+    assert [table.read().count() for table in (store.tickets, store.invoice_links, store.parties)] == [1, 1, 0]
+    load(store, rows)
+    assert [table.read().count() for table in (store.tickets, store.invoice_links, store.parties)] == [1, 1, 2]
+
+
+def test_no_link_or_party_is_written_if_the_tickets_fail(store, monkeypatch):
+    monkeypatch.setattr(ticket_load, "upsert_tickets", fail)
+    with pytest.raises(OSError):
+        load(store, response(receipt("R1", invoiceNumber="A")))
+    assert not store.invoice_links.exists() and not store.parties.exists()
+
+
 def test_a_rerun_completes_a_load_that_stopped_after_the_tickets(store, monkeypatch):
     rows = response(receipt("R1", invoiceNumber="A"))
     with monkeypatch.context() as patched, pytest.raises(OSError):
