@@ -38,9 +38,9 @@ def runs(flags: list[bool]) -> list[tuple[int, int]]:
     return [(places[0], places[-1] + 1) for places in stretches]
 
 
-def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in _SECRETS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

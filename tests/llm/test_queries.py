@@ -57,7 +57,7 @@ def test_secret_spans(result, texts):
         digest = sha256(joined(":".join(map(str, span)) for span in spans))
         return {"base_sha256": digest} | {f"n_{kind}": kinds[kind] for kind in ("assign", "access", "hex")}
 
-    assert_columns(result, [describe(brute_force.pattern_secrets(text)) for text in texts])
+    assert_columns(result, [describe(brute_force.pattern_secrets(text, whole_matches=True)) for text in texts])
     assert all(sha256(row["spans"]) == row["base_sha256"] for row in result if not row["n_random"])
 
 

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.llm.markov import ALPHABET, default_samples, train_randomness_model
+from fieldtally.llm.queries import secret_spans
 from fieldtally.llm.secrets import redact_secrets, scan_secrets
 from tests.compare import physical_plan, records, values
-from tests.llm.brute_force import pattern_secrets
+from tests.llm.brute_force import pattern_secrets, sha256
 from tests.llm.checks import assert_all_rows_kept
 from tests.llm.samples import documents, odd_rows, prose, with_clashes
 
@@ -53,6 +54,19 @@ def test_pattern_spans_equal_those_of_plain_regular_expressions(spark, model):
     assert {kind for row in result for kind, *_ in spans(row)} == {"assign", "access", "hex", "random"}
 
 
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    expected = {
+        '😀 "Password" : "hunter22"': "assign:3:24",
+        "token=12345 passwd=123456": "assign:12:25",
+        "secret=" + "a" * 24: "assign:0:31,hex:7:31",
+        "0" * 23 + "apikey=AKIA" + "B" * 16: "hex:0:24,assign:23:50,access:30:50",
+        None: "",
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    reported = values(secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert reported == [(doc_id, listed, sha256(listed)) for doc_id, listed in enumerate(expected.values())]
+
+
 def test_unseen_random_strings_are_found_and_identifiers_are_not(spark, model):
     chance = random.Random(2)
     alphabets = [ALPHABET, string.ascii_letters, string.ascii_uppercase + "234567", string.hexdigits.upper()]
