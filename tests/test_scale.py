@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldtally import catalog
 from fieldtally.audits.duplicates import true_duplicates
-from fieldtally.operators import components, skew
+from fieldtally.operators import components, narrowing, skew
 from fieldtally.operators.constraints import accepted
 from fieldtally.operators.ids import with_new_ids
 from fieldtally.operators.similar_names import within_two_edits
@@ -26,6 +26,7 @@ from fieldtally.plans.ticket_load import merge_receipts
 from fieldtally.schemas import INVOICE_LINKS, RECEIPT_ARRIVAL, RECEIPTS, TICKETS
 from fieldtally.scratch import stage, staged
 from fieldtally.session import session_settings
+from fieldtally.sinks import layout
 from fieldtally.sinks.store import Store, Table
 from fieldtally.sources.tables import read_table
 from tests.builders import RUN_TIME, frame, receipt, response
@@ -149,6 +150,25 @@ def test_a_second_small_load_shuffles_only_its_own_rows_of_adopted_tables(spark,
     assert len(set(ids)) == len(ids)
 
 
+def test_rows_that_compress_well_are_not_left_to_one_task(spark, store, monkeypatch):
+    monkeypatch.setattr(layout, "BYTES_PER_BUCKET", 1 << 20)
+    store.tickets.replace(spark.range(6_000).selectExpr("string(id) AS receipt_id", "repeat('x', 1000) AS href"))
+    per_file = store.tickets.read().groupBy(F.input_file_name()).agg(F.sum(F.octet_length("href")).alias("size"))
+    sizes = values(per_file, "size")
+    assert sum(sizes) == 6_000_000 and max(sizes) <= layout.BYTES_PER_BUCKET
+
+
+@pytest.mark.parametrize("count", [0, 1, 32, 33, 34, 3_000])
+@pytest.mark.parametrize("underestimated", [False, True])
+def test_few_ranges_cover_every_key(spark, monkeypatch, count, underestimated):
+    if underestimated:
+        monkeypatch.setattr(narrowing, "_prefix_length", lambda keys: 64)
+    rows = spark.range(6_000).selectExpr("if(id = 0, '', concat(if(id % 5 = 0, '😀', ''), id * 7919)) AS key", "id")
+    keys = rows.where(F.col("id") < count).select("key")
+    assert len(narrowing._covering_ranges(keys)) <= narrowing.KEY_RANGES
+    assert values(narrowing.key_filter(keys)(rows), "id") == list(range(count))
+
+
 def test_a_change_in_one_month_reads_only_that_month(spark, store, small_data_dir):
     store.tickets.replace(read_table(spark, small_data_dir, TICKETS))
     reporting.publish_scorecard(store)
