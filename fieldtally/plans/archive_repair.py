@@ -3,7 +3,6 @@
 Each job takes opened receipt files, or opened pages of the store's own archive, and parses them once.
 """
 
-from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -31,31 +30,31 @@ REPLAY_FIELDS = ("itemID", "invoiceNumber")
 
 def replay_archive(store: Store, opened: DataFrame, run_time: datetime) -> DataFrame:
     """Give stored tickets their last archived invoice list, add missing links, and return what changed."""
-    with staged(opened) as archive:
-        return apply_lists(store, archive, latest_invoice_lists(archive, ARCHIVE_ARRIVAL), run_time)
-
+    with staged(opened) as archive, staged_keys(invoice_list_patches(archive, ARCHIVE_ARRIVAL), TICKETS.key) as keys:
+        lists = latest_invoice_lists(archive, ARCHIVE_ARRIVAL)
+        return apply_lists(store, archive, lists, store.tickets.read_keys(keys), run_time)
 
-def apply_lists(store: Store, archive: DataFrame, lists: DataFrame, run_time: datetime) -> DataFrame:
-    """Patch tickets with ``lists``, chosen from ``archive``, then add all its links. Returns the changed tickets."""
-    patches = invoice_list_patches(archive, ARCHIVE_ARRIVAL)
-    entries = [
-        quarantine.broken_receipt_files(archive),
-        quarantine.overlong_lists(patches.where(is_overlong_list()), ARCHIVE_ARRIVAL),
-        quarantine.overlong_numbers(listed_pairs(patches)),
-    ]
-    with ExitStack() as stack:
 
-        def patch_tickets() -> tuple[DataFrame, DataFrame]:
-            stored = store.tickets.read_keys(stack.enter_context(staged_keys(patches, TICKETS.key)))
-            return stored, store.tickets.upsert(patch_invoice_lists(stored, lists, run_time))
+def apply_lists(
+    store: Store, archive: DataFrame, lists: DataFrame, tickets: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Patch tickets with ``lists``, chosen from ``archive``, then add all its links. Returns the changed tickets.
 
-        (tickets, changed), compared, _ = run_together(
+    ``tickets`` are the stored rows of every id that has a list in ``archive``.
+    """
+    patches = invoice_list_patches(archive, ARCHIVE_ARRIVAL)
+    with compared_with_store(store, listed_pairs(patches)) as against_links, staged(against_links) as compared:
+        entries = [
+            quarantine.broken_receipt_files(archive),
+            quarantine.overlong_lists(patches.where(is_overlong_list()), ARCHIVE_ARRIVAL),
+            quarantine.overlong_numbers(compared),
+        ]
+        changed, _ = run_together(
             store.spark,
-            patch_tickets,
-            lambda: stack.enter_context(compared_with_store(store, listed_pairs(patches))),
+            lambda: store.tickets.upsert(patch_invoice_lists(tickets, lists, run_time)),
             lambda: quarantine.set_aside(store, *entries),
         )
-        add_links(store, mark_orphans(compared, tickets), run_time)
+        add_links(store, mark_orphans(compared.where("outcome = 'added'"), tickets), run_time)
     return changed
 
 

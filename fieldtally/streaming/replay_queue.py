@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from fieldtally.operators.narrowing import staged_keys
 from fieldtally.operators.skew import lookup
-from fieldtally.operators.tickets import latest_invoice_lists
+from fieldtally.operators.tickets import invoice_list_patches, latest_invoice_lists
 from fieldtally.plans.archive_repair import REPLAY_FIELDS, apply_lists
 from fieldtally.schemas import ARCHIVE_ARRIVAL, TEXT, TICKETS, TIME, TableSpec
 from fieldtally.scratch import staged
@@ -87,9 +87,13 @@ def _replay_unless_outdated(store: Store, opened: DataFrame, run_time: datetime)
     """A list is noted before it is applied, and one that equals the note is applied again. So a retry completes."""
     replayed, arrival = store.table(REPLAYED_LISTS), F.struct(*ARCHIVE_ARRIVAL)
     latest = latest_invoice_lists(opened, ARCHIVE_ARRIVAL)
-    with staged_keys(latest, TICKETS.key) as keys:
+    with staged_keys(invoice_list_patches(opened, ARCHIVE_ARRIVAL), TICKETS.key) as keys:
         earlier = replayed.read_keys(keys).select("receipt_id", arrival.alias("replayed"))
         is_current = F.col("replayed").isNull() | (arrival >= F.col("replayed"))
-        with staged(latest.join(earlier, "receipt_id", "left").where(is_current)) as current:
+        with (
+            staged(latest.join(earlier, "receipt_id", "left").where(is_current)) as current,
+            # Patches and links both need the batch's tickets, which are few beside the table that holds them.
+            staged(store.tickets.read_keys(keys)) as tickets,
+        ):
             replayed.upsert(current)
-            apply_lists(store, opened, current, run_time)
+            apply_lists(store, opened, current, tickets, run_time)

@@ -2,10 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from fieldtally.session import build_session
+from fieldtally.session import build_session, session_settings
 from fieldtally.sinks.store import Store
 from tests.awkward_tables import write_awkward_tables
+from tests.compare import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +56,17 @@ def any_dir(request) -> str:
 def store(spark, tmp_path) -> Store:
     """An empty store."""
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every frame that is written as Parquet, with the full paths of what it scans."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans

@@ -17,7 +17,19 @@ from fieldtally.sources.responses import receipt_pages
 from fieldtally.sources.tables import read_table
 from fieldtally.streaming import loads, replay_queue, status_totals
 from fieldtally.streaming.running import StreamSettings, replay_table, watch_folder
-from tests.builders import RUN_TIME, at, frame, invoice_report, message, receipt, response, status_row, ticket
+from tests.builders import (
+    RUN_TIME,
+    at,
+    frame,
+    invoice_report,
+    links,
+    message,
+    receipt,
+    response,
+    status_row,
+    ticket,
+    write_tables,
+)
 from tests.compare import assert_same_rows, run_sql, values
 
 
@@ -162,6 +174,50 @@ def test_an_older_response_replayed_later_never_undoes_a_newer_one(spark, store,
     assert not store.table(replay_queue.DEAD_LETTERS).exists()
 
 
+@pytest.fixture
+def replay_in_one_batch(spark, tmp_path, land, settings):
+    """Archives receipts and replays them into a store that starts from the given tables."""
+
+    def replay(receipts: list[dict], **tables) -> Store:
+        store = Store.adopt(spark, str(tmp_path / "adopted"), write_tables(tmp_path / "tables", **tables))
+        archive.write_archive(receipt_pages(frame(spark, RECEIPTS, receipts)), store.archive)
+        messages = archive.replay_messages(archive.read_pages(spark, store.archive), "own", RUN_TIME)
+        opener = replay_queue.from_archive(store.archive)
+        replay_queue.start_replay_queue(store, land(QUEUE_MESSAGES, messages), opener, settings).awaitTermination()
+        return store
+
+    return replay
+
+
+def test_a_replay_batch_scans_each_table_once(replay_in_one_batch, written_plans):
+    receipts = response(receipt("R1", invoiceNumber="A,B"))
+    replay_in_one_batch(receipts, tickets=[ticket("R1")], invoice_links=links(("R1", "A")))
+    plans = "".join(written_plans)
+    assert plans.count("/tickets.parquet") == plans.count("/invoice_links.parquet") == 1
+
+
+def test_a_replay_batch_with_null_repeated_unknown_and_overlong_rows(replay_in_one_batch):
+    long_number = "9" * 251
+    lists = [("R1", "A"), ("R1", "B"), ("R1", None), (None, "C"), ("R2", ""), ("unknown", "D")]
+    lists.append(("Z1", f"E,{long_number}"))
+    store = replay_in_one_batch(
+        response(*(receipt(item, invoiceNumber=listed) for item, listed in lists)) * 2,
+        tickets=[ticket(item, invoice_number="stored") for item in (None, "R1", "R2", "R3", "R3", "Z1")],
+        invoice_links=links(("R1", "A"), ("R1", None), ("Z1", "E")),
+    )
+    expected = [(None, "stored"), ("R1", "B"), ("R2", ""), ("R3", "stored"), ("R3", "stored"), ("Z1", "stored")]
+    assert values(store.tickets.read(), "receipt_id", "invoice_number") == expected
+    expected = [("R1", None), ("R1", "A"), ("R1", "B"), ("R2", ""), ("Z1", "E")]
+    assert values(store.invoice_links.read(), "receipt_id", "invoice_number") == expected
+    expected = [("invoice_link", long_number), ("invoice_list", f"E,{long_number}")]
+    assert values(quarantine.read(store), "kind", "content") == expected
+
+
+def test_a_replay_batch_without_lists_changes_nothing(replay_in_one_batch):
+    store = replay_in_one_batch(response(receipt("R1")), tickets=[ticket("R1")])
+    assert store.tickets.version == store.invoice_links.version == 0
+
+
 def test_rows_that_arrived_at_the_same_time_still_come_in_several_batches(spark):
     batches = []
 
