@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from fieldtally.functions.archive_names import archived_at
-from fieldtally.functions.json_text import is_array_of_objects
 from fieldtally.operators.narrowing import staged_keys
 from fieldtally.schemas import TICKETS, record
 from fieldtally.scratch import staged
@@ -35,38 +34,48 @@ def backfill_field(
     if column in TICKETS.columns or not re.fullmatch("[a-z][a-z0-9_]*", column):
         raise ValueError(f"{column!r} must be a plain lower-case name that no declared ticket column has.")
     path = field_path.split(".")
-    broken = files.where(is_broken(F.col("body"))).withColumnRenamed("body", "broken_body")
-    quarantine.set_aside(store, quarantine.broken_receipt_files(broken))
-
-    from_files = files.where(is_array_of_objects(F.col("body"))).select(
-        "file_key", archived_at("file_key").alias("fetched_at"), _offers(F.col("body"), path)
-    )
-    from_calls = (
-        pages.where(holds_receipts())
-        .select("fetched_at", F.lit(True).alias("is_call"), "call_id", "positions", _offers(F.col("payload"), path))
-        .withColumn("item_pos", F.get("positions", "item_pos"))
+    from_calls = _offers(pages.where(holds_receipts()), F.col("payload"), path).select(
+        "fetched_at", F.lit(True).alias("is_call"), "call_id", F.get("positions", "item_pos").alias("item_pos"), "offer"
     )
-    latest = (
-        from_files.unionByName(from_calls, allowMissingColumns=True)
-        .where(F.col("offer.text").isNotNull())
-        .groupBy("offer.receipt_id")
-        .agg(F.max_by("offer.text", F.struct(*_OFFER_ORDER)).alias("_offered"))
-    )
-    store.tickets.add_text_column(column)
-    with staged(latest) as offers, staged_keys(offers, TICKETS.key) as keys:
-        offered = store.tickets.read_keys(keys).join(offers, "receipt_id")
-        differing = offered.where(~F.col("_offered").eqNullSafe(F.col(column)))
-        return store.tickets.upsert(differing.withColumns({column: F.col("_offered"), "last_updated": F.lit(run_time)}))
+    with staged(_open_files(files, path)) as from_files:
+        quarantine.set_aside(store, quarantine.broken_receipt_files(from_files))
+        latest = (
+            from_files.unionByName(from_calls, allowMissingColumns=True)
+            .where(F.col("offer.text").isNotNull())
+            .groupBy("offer.receipt_id")
+            .agg(F.max_by("offer.text", F.struct(*_OFFER_ORDER)).alias("_offered"))
+        )
+        store.tickets.add_text_column(column)
+        with staged(latest) as offers, staged_keys(offers, TICKETS.key) as keys:
+            offered = store.tickets.read_keys(keys).join(offers, "receipt_id")
+            differing = offered.where(~F.col("_offered").eqNullSafe(F.col(column)))
+            filled = differing.withColumns({column: F.col("_offered"), "last_updated": F.lit(run_time)})
+            return store.tickets.upsert(filled)
+
 
+def _open_files(files: DataFrame, path: Sequence[str]) -> DataFrame:
+    """Read each file once, into a row per ``offer`` of a text, or a single row with its ``broken_body``."""
+    body, broken = F.col("body"), F.col("is_broken")
+    judged = files.withColumn("is_broken", is_broken(body)).withColumn("broken_body", F.when(broken, body))
+    opened = _offers(judged, F.when(~broken, body), path).where(broken | F.col("offer.text").isNotNull())
+    return opened.select("file_key", archived_at("file_key").alias("fetched_at"), "item_pos", "offer", "broken_body")
 
-def _offers(receipts: Column, path: Sequence[str]) -> Column:
-    """A row of ``item_pos`` and ``offer`` per object. Read as a variant, a string can be told from a number."""
+
+def _offers(rows: DataFrame, receipts: Column, path: Sequence[str]) -> DataFrame:
+    """Each row with an ``item_pos`` and ``offer`` per object in ``receipts``, or with nulls if none has a text.
+
+    Read as a variant, a string can be told from a number. Ids take a second parse, so they are read only for an offer.
+    """
     shape = reduce(lambda inner, name: record(**{name: inner}), reversed(path), VariantType())
 
-    def offer(identified: Column, holder: Column) -> Column:
+    def text_of(holder: Column) -> Column:
         value = reduce(lambda outer, name: outer[name], path, holder)
-        text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    def offer(identified: Column, text: Column) -> Column:
         return F.struct(identified.itemID.alias("receipt_id"), text.alias("text"))
 
-    offers = F.zip_with(parse_receipts(receipts, ["itemID"]), F.from_json(receipts, ArrayType(shape)), offer)
-    return F.posexplode(offers).alias("item_pos", "offer")
+    parsed = rows.withColumn("texts", F.transform(F.from_json(receipts, ArrayType(shape)), text_of))
+    has_text = F.exists("texts", lambda text: text.isNotNull())
+    offers = F.when(has_text, F.zip_with(parse_receipts(receipts, ["itemID"]), "texts", offer))
+    return parsed.select(*rows.columns, F.posexplode_outer(offers).alias("item_pos", "offer"))

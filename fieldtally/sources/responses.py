@@ -84,9 +84,16 @@ def is_malformed() -> Column:
 
 
 def rejected_elements(pages: DataFrame) -> DataFrame:
-    """The ``item_pos`` and raw ``element`` of everything in an array of receipts that is no object."""
+    """The ``item_pos`` and raw ``element`` of everything in an array of receipts that is no object.
+
+    A malformed payload is rejected whole, as one element without an ``item_pos``.
+    """
     split = F.arrow_udf(_split_arrays, "array<string>")
-    rejected = pages.where((F.size("positions") > 0) & ~holds_receipts()).withColumn("elements", split("payload"))
+    # Spark calls a Python function for every row, even in a branch that is not taken.
+    array = F.when(is_malformed(), "[]").otherwise(F.col("payload"))
+    elements = F.when(is_malformed(), F.array("payload")).otherwise(split(array))
+    holds_others = (F.size("positions") > 0) & ~holds_receipts()
+    rejected = pages.where(is_malformed() | holds_others).withColumn("elements", elements)
     return rejected.select(*RESPONSE, F.inline(F.arrays_zip("positions", "elements")).alias("item_pos", "element"))
 
 
