@@ -1,5 +1,6 @@
 """Archiving recorded calls to the ticket service without losing anything that they delivered."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,19 +10,22 @@ from fieldtally.schemas import SERVICE_RESPONSES
 from fieldtally.scratch import stage, staged
 from fieldtally.sinks import archive, quarantine
 from fieldtally.sinks.store import Store
-from fieldtally.sources.responses import has_failed, judge_calls, response_pages
+from fieldtally.sources.responses import has_failed, judge_calls, open_calls, response_pages
 from fieldtally.steps import run_together
 
 DEAD_REQUESTS = replace(SERVICE_RESPONSES, name="dead_requests", key=("call_id",))
 
 
-def archive_answers(store: Store, calls: DataFrame) -> None:
-    """Archive what the calls that did not fail brought, and quarantine the parts of it that are no receipts."""
-    with staged(response_pages(calls.where(~has_failed()))) as pages:
+def archive_answers(store: Store, calls: DataFrame, *, pages: DataFrame | None = None) -> None:
+    """Archive what the calls that did not fail brought, and quarantine the parts of it that are no receipts.
+
+    If the ``pages`` of those calls are staged already, pass them, and the calls are not read again.
+    """
+    with staged(response_pages(calls.where(~has_failed()))) if pages is None else nullcontext(pages) as answers:
         run_together(
             store.spark,
-            lambda: archive.write_archive(pages, store.archive),
-            lambda: quarantine.set_aside(store, quarantine.unusable_payloads(pages)),
+            lambda: archive.write_archive(answers, store.archive),
+            lambda: quarantine.set_aside(store, quarantine.unusable_payloads(answers)),
         )
 
 
@@ -30,7 +34,12 @@ def archive_calls(store: Store, calls: DataFrame) -> DataFrame:
 
     Returns every call with its attempt, its outcome, and what the archive now holds of it. A second run adds nothing.
     """
-    judged, _ = run_together(store.spark, lambda: stage(judge_calls(calls)), lambda: archive_answers(store, calls))
+    with staged(open_calls(calls)) as opened:
+        judged, _ = run_together(
+            store.spark,
+            lambda: stage(judge_calls(opened)),
+            lambda: archive_answers(store, calls, pages=opened.where("NOT failed")),
+        )
     dead_requests = store.table(DEAD_REQUESTS)
     newly_dead = judged.where("is_dead").join(dead_requests.read(), "call_id", "left_anti")
     dead_requests.insert(calls.join(newly_dead, "call_id", "left_semi"))

@@ -6,7 +6,7 @@ elements at ``positions``, either all objects or none. Any other payload is one
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.json_text import is_object
 from fieldtally.operators.skew import number_within
-from fieldtally.scratch import stage
 
 PAGE_RECEIPTS = 200
 RESPONSE = ["supplier_duns", "fetched_at", "call_id"]
@@ -29,12 +28,24 @@ def has_failed() -> Column:
     return status.isNull() | status.between(400, 599) | ~is_object(F.col("body"))
 
 
-def judge_calls(calls: DataFrame) -> DataFrame:
+def open_calls(calls: DataFrame) -> DataFrame:
+    """The pages of every call, with its ``request_id`` and whether it ``failed``, in one pass over the bodies.
+
+    A failed call gives a single page that holds nothing.
+    """
+    answers = calls.withColumn("body", F.when(~has_failed(), F.col("body")))
+    judged = answers.withColumns({"failed": F.col("body").isNull(), "body": F.coalesce("body", F.lit("{}"))})
+    return response_pages(judged, keep=["request_id", "failed"])
+
+
+def judge_calls(opened: DataFrame) -> DataFrame:
     """Each call without its body, with its ``attempt`` at its request, and whether it ``failed`` or ``is_dead``.
 
-    A request is dead at its third attempt if that and both earlier ones failed.
+    A request is dead at its third attempt if that and both earlier ones failed. ``opened`` is what ``open_calls``
+    gives. It is read more than once, so stage it first.
     """
-    judged = stage(calls.select("request_id", *RESPONSE, has_failed().alias("failed")))
+    is_first_page = F.zeroifnull(F.get("positions", 0)) == 0
+    judged = opened.where(is_first_page).select("request_id", *RESPONSE, "failed")
     numbered = number_within(judged, ["request_id"], ["fetched_at", "call_id"])
     attempt = F.col("position")
     same_round = Window.partitionBy("request_id", F.floor((attempt - 1) / MAX_ATTEMPTS))
@@ -42,10 +53,14 @@ def judge_calls(calls: DataFrame) -> DataFrame:
     return numbered.select(*judged.columns, attempt.cast("int").alias("attempt"), is_dead.alias("is_dead"))
 
 
-def response_pages(answered: DataFrame) -> DataFrame:
-    """The pages of calls whose ``body`` is a JSON object. An absent member ``receipts`` counts as null."""
+def response_pages(answered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The pages of calls whose ``body`` is a JSON object, each with its call's columns ``keep``.
+
+    An absent member ``receipts`` counts as null.
+    """
+    call = [*RESPONSE, *keep]
     split = F.arrow_udf(_split_bodies, "struct<whole: string, elements: array<string>>")
-    parts = answered.select(*RESPONSE, split("body").alias("parts")).select(*RESPONSE, "parts.*")
+    parts = answered.select(*call, split("body").alias("parts")).select(*call, "parts.*")
 
     def pages_from(first: Column) -> Column:
         entries = F.transform(
@@ -58,7 +73,7 @@ def response_pages(answered: DataFrame) -> DataFrame:
 
     paged = F.flatten(F.transform(F.sequence(F.lit(0), F.size("elements") - 1, F.lit(PAGE_RECEIPTS)), pages_from))
     single = F.array(F.struct(F.array().cast("array<int>").alias("positions"), F.col("whole").alias("payload")))
-    return parts.select(*RESPONSE, F.inline(F.when(F.col("whole").isNull(), paged).otherwise(single)))
+    return parts.select(*call, F.inline(F.when(F.col("whole").isNull(), paged).otherwise(single)))
 
 
 def receipt_pages(receipts: DataFrame, empty_responses: DataFrame | None = None) -> DataFrame:
